@@ -1,0 +1,123 @@
+"""Reruns, resets and restarts: the procedures for a wave that didn't go to plan."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from contextlib import suppress
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wavelift import codes
+from wavelift.functions.logic import total
+from wavelift.jobs.migration import Migration
+from wavelift.operators.reshape import stack
+from wavelift.schemas import SUBSCRIBER_TARGETS, TARGETS, WAVE, WAVE_TABLES
+from wavelift.settings import DEFAULTS, Settings
+from wavelift.sources.store import TableStore
+
+# The flag that marks a row of note, in the tables that have one.
+_FLAGGED = {
+    "whitelist": f"mig_status_flg = '{codes.YES}'",
+    "whitelist_check": f"mig_status_flg_check = '{codes.MISCOUNTED}'",
+}
+
+
+def rerun_wave(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run selection, staging and validation a second time on purpose, and size up all tables.
+
+    A rerun has a ``run_id`` of its own, which tells it from a restart. Appended tables grow (the
+    staged rows double, and validation marks them), while rebuilt tables are replaced.
+    """
+    first = Migration(spark, source_dir, settings)
+    for stage in (Migration.select, Migration.stage, Migration.validate):
+        stage(first)
+        stage(first.varied(run_id=f"{settings.run_id} rerun"))
+
+    def size(table: str) -> DataFrame:
+        flagged = F.count_if(F.expr(_FLAGGED[table])) if table in _FLAGGED else F.lit(None)
+        return first.store.read(table).agg(
+            F.lit(table).alias("table_name"),
+            F.count("*").alias("row_count"),
+            flagged.cast("long").alias("flagged_rows"),
+        )
+
+    return stack(*map(size, WAVE_TABLES))
+
+
+def reset_and_restage(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    tables: Sequence[str] = SUBSCRIBER_TARGETS,
+) -> DataFrame:
+    """Empty the named ``tables`` and stage the wave again, so that their rows don't double.
+
+    The previous wave and this one are staged first if they aren't yet. Tables that aren't named
+    keep all their rows and get the new ones on top. Returns the row count per table and wave.
+    """
+    migration = Migration(spark, source_dir, settings)
+    again = migration.varied(run_id=f"{settings.run_id} restage")
+    if not again.finished("reset"):
+        migration.varied(wave=settings.wave - 1).ensure_staged()
+        migration.ensure_staged()
+    again.reset(tables)
+    again.stage()
+    staged = [
+        migration.store.read(name).select(F.lit(name).alias("table_name"), WAVE) for name in TARGETS
+    ]
+    return stack(*staged).groupBy("table_name", WAVE).agg(F.count("*").alias("row_count"))
+
+
+class PlannedStop(RuntimeError):
+    """The failure that a restart drill causes on purpose."""
+
+
+class _StopsAfterServices(TableStore):
+    """A store on which staging writes the services' files and then fails."""
+
+    def write_files(self, table: str, rows: DataFrame, wave: int | None) -> list[str]:
+        if table in TARGETS and table != "services":
+            raise PlannedStop(table)
+        return super().write_files(table, rows, wave)
+
+
+def migrate_wave_restart(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rehearse recovery: stop a wave in mid-staging and after validation, restarting each time.
+
+    Every restart knows only what the store holds, as a new process would. Returns the rows and
+    distinct rows of every table, which are those of an uninterrupted run.
+    """
+    doomed = Migration(spark, source_dir, settings)
+    root = doomed.store.files.root
+    doomed.store = _StopsAfterServices(spark, root, doomed.sources.initial_state)
+    with suppress(PlannedStop):
+        doomed.run()
+
+    def restarted() -> Migration:
+        migration = Migration(spark, source_dir, settings)
+        migration.store = TableStore(spark, root, migration.sources.initial_state)
+        return migration
+
+    second = restarted()
+    second.select()
+    second.stage()
+    second.validate()
+    last = restarted()
+    last.run()
+
+    def size(table: str) -> DataFrame:
+        rows = last.store.read(table)
+        return (
+            rows.groupBy(*rows.columns)
+            .count()
+            .agg(
+                F.lit(table).alias("table_name"),
+                total("count").alias("row_count"),
+                F.count("*").alias("distinct_rows"),
+            )
+        )
+
+    return stack(*map(size, WAVE_TABLES))
