@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 from contextlib import suppress
 
@@ -13,6 +14,7 @@ from wavelift.functions.logic import total
 from wavelift.jobs.migration import Migration
 from wavelift.operators.reshape import stack
 from wavelift.schemas import SUBSCRIBER_TARGETS, TARGETS, WAVE, WAVE_TABLES
+from wavelift.session import scratch_path
 from wavelift.settings import DEFAULTS, Settings
 from wavelift.sources.store import TableStore
 
@@ -32,7 +34,7 @@ def rerun_wave(spark: SparkSession, source_dir: str, settings: Settings = DEFAUL
     first = Migration(spark, source_dir, settings)
     for stage in (Migration.select, Migration.stage, Migration.validate):
         stage(first)
-        stage(first.varied(run_id=f"{settings.run_id} rerun"))
+        stage(first.renamed("rerun"))
 
     def size(table: str) -> DataFrame:
         flagged = F.count_if(F.expr(_FLAGGED[table])) if table in _FLAGGED else F.lit(None)
@@ -57,9 +59,9 @@ def reset_and_restage(
     keep all their rows and get the new ones on top. Returns the row count per table and wave.
     """
     migration = Migration(spark, source_dir, settings)
-    again = migration.varied(run_id=f"{settings.run_id} restage")
+    again = migration.renamed("restage")
     if not again.finished("reset"):
-        migration.varied(wave=settings.wave - 1).ensure_staged()
+        migration.for_wave(settings.wave - 1).ensure_staged()
         migration.ensure_staged()
     again.reset(tables)
     again.stage()
@@ -90,22 +92,20 @@ def migrate_wave_restart(
     Every restart knows only what the store holds, as a new process would. Returns the rows and
     distinct rows of every table, which are those of an uninterrupted run.
     """
-    doomed = Migration(spark, source_dir, settings)
-    root = doomed.store.files.root
-    doomed.store = _StopsAfterServices(spark, root, doomed.sources.initial_state)
+    settings = dataclasses.replace(
+        settings, store_dir=settings.store_dir or scratch_path(spark, "store")
+    )
+    first = Migration(spark, source_dir, settings)
+    first.store = _StopsAfterServices(spark, settings.store_dir, first.sources.initial_state)
     with suppress(PlannedStop):
-        doomed.run()
-
-    def restarted() -> Migration:
-        migration = Migration(spark, source_dir, settings)
-        migration.store = TableStore(spark, root, migration.sources.initial_state)
-        return migration
+        first.run()
 
-    second = restarted()
+    second = Migration(spark, source_dir, settings)
     second.select()
     second.stage()
     second.validate()
-    last = restarted()
+
+    last = Migration(spark, source_dir, settings)
     last.run()
 
     def size(table: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelift import schemas
@@ -31,29 +31,29 @@ def ingest_sources(
 
     Nothing is written if any table lacks a column or has a wrong type. The copy is an input folder
     for the other jobs, partitioned by ``repo`` so that they scan only the repository they need.
-    ``cleaned_dir`` must not hold the tables yet. Row and null counts are taken from the copy.
+    ``cleaned_dir`` must not hold the tables yet.
     """
     sources = Sources(spark, source_dir)
     copies = Sources(spark, cleaned_dir or scratch_path(spark, "cleaned"))
     in_parallel(spark, sources.verify, schemas.INPUTS)
 
-    def copy(table: str) -> DataFrame:
-        rows, emptied = sources.raw(table), Observation()
-        counters = [F.count_if(F.col(name) == "").alias(name) for name in text_columns(rows)]
-        writer = empty_as_null(rows.observe(emptied, *counters)).write
-        writer.parquet(copies.path(table), partitionBy="repo" if "repo" in rows.columns else None)
-        return _column_counts(table, copies.raw(table), emptied.get)
+    def copy(table: str) -> None:
+        rows = sources.table(table)
+        rows.write.parquet(copies.path(table), partitionBy="repo" if "repo" in rows.columns else None)
 
-    return stack(*in_parallel(spark, copy, schemas.INPUTS))
+    in_parallel(spark, copy, schemas.INPUTS)
+    return stack(*[_column_counts(table, sources.raw(table)) for table in schemas.INPUTS])
 
 
-def _column_counts(table: str, rows: DataFrame, emptied: dict[str, int]) -> DataFrame:
-    columns = [
+def _column_counts(table: str, rows: DataFrame) -> DataFrame:
+    text = text_columns(rows)
+    emptied = {name: f"count_if({name} = '')" if name in text else "0L" for name in rows.columns}
+    lines = [
         f"""struct('{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
-            {emptied.get(name, 0)}L AS emptied_count, count(*) - count({name}) AS null_count)"""
-        for name in rows.columns
+            {count} AS emptied_count, count(*) - count({name}) + {count} AS null_count)"""
+        for name, count in emptied.items()
     ]
-    return rows.selectExpr(f"array({', '.join(columns)}) AS counts").select(F.inline("counts"))
+    return rows.selectExpr(f"array({', '.join(lines)}) AS lines").select(F.inline("lines"))
 
 
 def read_target_acks(

@@ -6,11 +6,11 @@ import copy
 import dataclasses
 import logging
 from collections.abc import Iterable, Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wavelift.operators.changes import insert
 from wavelift.operators.reshape import stack
 from wavelift.plans import confirmation, names, selection, staging, validation
 from wavelift.schemas import SUBSCRIBER_TARGETS, TARGETS, WAVE
@@ -39,6 +39,7 @@ class Migration:
         self.spark = spark
         self.settings = settings
         self.sources = Sources(spark, source_dir, settings.remote_names, settings.ack_tables)
+        self.screening = selection.Screening(self.sources)
         root = settings.store_dir or scratch_path(spark, "store")
         self.store = TableStore(spark, root, self.sources.initial_state)
 
@@ -47,16 +48,23 @@ class Migration:
         """The wave that this run works on."""
         return self.settings.wave
 
-    def varied(self, **changes: object) -> Migration:
-        """A run on the same sources and store with another ``wave``, ``run_id`` or the like."""
+    def for_wave(self, wave: int) -> Migration:
+        """The same run for another wave."""
+        return self._varied(wave=wave)
+
+    def renamed(self, suffix: str) -> Migration:
+        """A run of this wave that repeats finished stages, as its ``run_id`` has a suffix."""
+        return self._varied(run_id=f"{self.settings.run_id} {suffix}")
+
+    def with_options(self, **switches: bool) -> Migration:
+        """The same run with some options changed."""
+        return self._varied(options=dataclasses.replace(self.settings.options, **switches))
+
+    def _varied(self, **changes: object) -> Migration:
         other = copy.copy(self)
         other.settings = dataclasses.replace(self.settings, **changes)
         return other
 
-    def with_options(self, **switches: bool) -> Migration:
-        """This run with some options changed."""
-        return self.varied(options=dataclasses.replace(self.settings.options, **switches))
-
     def step(self, name: str) -> str:
         """The name under which the store records a step of this wave and run."""
         return f"{name}/wave={self.wave}/run={self.settings.run_id}"
@@ -65,11 +73,6 @@ class Migration:
         """Whether a step of this wave and run has been published."""
         return self.store.finished(self.step(name))
 
-    @cached_property
-    def holds(self) -> DataFrame:
-        """The subscribers that the sources hold back. Varied runs made afterwards share them."""
-        return materialize(selection.source_holds(self.sources))
-
     def run(self) -> None:
         """Take the wave through all four stages, or through those that are still to do."""
         self.select()
@@ -81,19 +84,16 @@ class Migration:
         """List the subscribers who may move, and register the new ones in ``progress``."""
         if self._skips("select"):
             return
-        options = self.settings.options
+        wave, options = self.wave, self.settings.options
         with self.store.transaction(self.step("select")) as tables:
-            progress = tables.read("progress")
-            whitelist = selection.next_whitelist(
-                tables.read("whitelist"),
-                selection.candidates(self.sources, self.holds, self.wave),
-                selection.exclusions(self.holds, progress, options),
-                self.wave,
-                self.settings.run_time,
+            before, progress = tables.read("whitelist"), tables.read("progress")
+            entrants = self.screening.entrants(wave, self.settings.run_time)
+            reasons = selection.exclusions(self.screening.holds, progress, options)
+            listed = insert(selection.retire_wave(before, wave), entrants)
+            tables.write(
+                replace("whitelist", selection.apply_exclusions(listed, reasons, wave)),
+                append("progress", selection.new_progress_rows(progress, listed, options)),
             )
-            (whitelist,) = tables.write(replace("whitelist", whitelist))
-            newcomers = selection.new_progress_rows(progress, whitelist, options)
-            tables.write(append("progress", newcomers))
 
     def staging_plan(self, subscribers: DataFrame | None = None) -> staging.Staging:
         """The target's records for some subscribers; by default for all that may move now."""
@@ -152,19 +152,26 @@ class Migration:
         whitelist = self.store.read("whitelist")
         return materialize(validation.crosswalk(self.sources, whitelist, self.settings.options))
 
-    def confirm(self) -> None:
-        """Fill in customers and set the flags of all that the target accepted in this wave."""
-        self._update_progress("confirm", confirmation.acceptances(self.sources, self.wave))
+    def confirm(self, crosswalk: DataFrame | None = None) -> None:
+        """Fill in customers and set the flags of all that the target accepted in this wave.
+
+        Customers come from :meth:`crosswalk`, unless the caller already has one.
+        """
+        accepted = confirmation.acceptances(self.sources, self.wave)
+        self._update_progress("confirm", crosswalk, accepted)
 
     def fill_customers(self) -> None:
         """The first half of :meth:`confirm`, for when a stream sets the flags."""
-        self._update_progress("fill customers", accepted=None)
+        self._update_progress("fill customers", crosswalk=None, accepted=None)
 
-    def _update_progress(self, name: str, accepted: DataFrame | None) -> None:
+    def _update_progress(
+        self, name: str, crosswalk: DataFrame | None, accepted: DataFrame | None
+    ) -> None:
         if self._skips(name):
             return
         with self.store.transaction(self.step(name)) as tables:
-            progress, crosswalk = tables.read("progress"), self.crosswalk()
+            progress = tables.read("progress")
+            crosswalk = self.crosswalk() if crosswalk is None else crosswalk
             report = self.ambiguity_report([confirmation.fill_ambiguities(progress, crosswalk)])
             progress = confirmation.fill_customers(progress, crosswalk)
             if accepted is not None:

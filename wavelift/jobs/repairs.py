@@ -150,7 +150,8 @@ def catch_up_acks(spark: SparkSession, source_dir: str, settings: Settings = DEF
     with migration.store.transaction() as tables:
         before = tables.read("progress")
         tables.write(replace("progress", confirmation.set_flags(before, accepted)))
-    missed = spread_join(confirmation.unset_flags(before), accepted, ["target_table", "record_id"])
+    unset = confirmation.flag_rows(before).where("NOT is_set")
+    missed = spread_join(unset, accepted, ["target_table", "record_id"])
     return missed.groupBy("subscriber_id", "flag_name").agg(F.min("first_wave").alias("first_wave"))
 
 

@@ -1,15 +1,6 @@
-WITH flags AS (
-    SELECT subscriber_id,
-           unnest(['service_flg', 'service_attr_flg', 'service_point_flg', 'customer_flg'])
-               AS flag_name,
-           unnest([service_flg, service_attr_flg, service_point_flg, customer_flg]) AS state,
-           unnest(['services', 'service_attrs', 'service_points', 'customers']) AS target_table,
-           unnest([subscriber_id, subscriber_id, subscriber_id, customer_id]) AS record_id
-    FROM ledger
-)
 SELECT subscriber_id, flag_name, min(mig_load_num) AS first_wave
-FROM flags
+FROM $progress_flags
 JOIN acks USING (target_table, record_id)
 JOIN run ON mig_load_num < wave
-WHERE mig_status_flg = 'S' AND state IS DISTINCT FROM 'Y' AND subscriber_id IS NOT NULL
+WHERE mig_status_flg = 'S' AND state IS DISTINCT FROM 'Y'
 GROUP BY ALL

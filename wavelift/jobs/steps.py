@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wavelift.jobs.migration import Migration
 from wavelift.jobs.preview import WavePreview
-from wavelift.plans import confirmation, names, validation
+from wavelift.plans import names, validation
 from wavelift.settings import DEFAULTS, Settings
 from wavelift.sources.store import append, replace
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,7 +127,7 @@ def select_next_wave(
     """
     migration = Migration(spark, source_dir, settings)
     migration.run()
-    migration.varied(wave=settings.wave + 1).select()
+    migration.for_wave(settings.wave + 1).select()
     listed = migration.store.read("whitelist").groupBy("subscriber_id", WAVE, "mig_status_flg")
     return listed.agg(F.count("*").alias("row_count"))
 
@@ -139,17 +141,21 @@ def replay_waves(
     confirmed, and the size of both tables after each is returned. A stopped replay resumes at
     the step that it didn't finish.
     """
-    migration = Migration(spark, source_dir, settings).varied(run_id=f"{settings.run_id} replay")
-    migration.reset(["whitelist", "progress", "replay_summary"])
-    for wave in range(first_wave, settings.wave + 1):
-        migration = migration.varied(wave=wave)
+    replay = Migration(spark, source_dir, settings).renamed("replay")
+    replay.reset(["whitelist", "progress", "replay_summary"])
+    crosswalk = None
+    for migration in map(replay.for_wave, range(first_wave, settings.wave + 1)):
+        if migration.finished("summarize"):
+            continue
         migration.select()
-        migration.confirm()
-        if not migration.finished("summarize"):
-            with migration.store.transaction(migration.step("summarize")) as tables:
-                summary = _ledger_summary(tables.read("whitelist", wave), tables.read("progress"))
-                tables.write(replace("replay_summary", summary.withColumn(WAVE, F.lit(wave)), wave))
-    return migration.store.read("replay_summary")
+        # Every wave lists the same subscribers, as the sources don't change, so one will do.
+        crosswalk = migration.crosswalk() if crosswalk is None else crosswalk
+        migration.confirm(crosswalk)
+        wave = migration.wave
+        with migration.store.transaction(migration.step("summarize")) as tables:
+            summary = _ledger_summary(tables.read("whitelist", wave), tables.read("progress"))
+            tables.write(replace("replay_summary", summary.withColumn(WAVE, F.lit(wave)), wave))
+    return replay.store.read("replay_summary")
 
 
 def _ledger_summary(listed: DataFrame, progress: DataFrame) -> DataFrame:
@@ -165,7 +171,7 @@ def _ledger_summary(listed: DataFrame, progress: DataFrame) -> DataFrame:
     return facts.agg(*[total(F.col(name).cast("int")).alias(name) for name in facts.columns])
 
 
-def _staged(migration: Migration, tables=TARGETS) -> dict[str, DataFrame]:
+def _staged(migration: Migration, tables: Iterable[str] = TARGETS) -> dict[str, DataFrame]:
     return {name: migration.store.read(name, migration.wave) for name in tables}
 
 

@@ -11,7 +11,7 @@ from wavelift.functions.text import decode_prefix
 from wavelift.models.classifier import LABEL, magnitude, score, train, traits
 from wavelift.operators.joins import spread_join
 from wavelift.operators.reshape import stack
-from wavelift.session import in_parallel, materialize
+from wavelift.session import in_parallel, materialize, scratch_path
 from wavelift.settings import DEFAULTS, Settings
 from wavelift.sources.inputs import Sources
 
@@ -59,8 +59,9 @@ def infer_account_type(
 
     def score_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        model = train(accounts.where(~held_out).dropna(subset=LABEL))
-        return score(model, accounts.where(held_out), "p_business")
+        model = scratch_path(spark, "model")
+        train(accounts.where(~held_out).dropna(subset=LABEL), model)
+        return score(accounts.where(held_out), model, "p_business")
 
     scored = stack(*in_parallel(spark, score_fold, range(folds)))
     return scored.select("customer_id", "known_type", "p_business")

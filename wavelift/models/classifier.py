@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -20,16 +19,10 @@ _RIDGE = 0.002
 _MAX_ITERATIONS = 25
 
 
-def traits(facts: Mapping[str, Column | str]) -> Column:
+def traits(facts: Mapping[str, Column]) -> Column:
     """An array of ``name=value`` texts that describes a row. A null is a value like any other."""
-    return F.array(
-        *[F.concat_ws("=", F.lit(name), value) for name, value in _as_text(facts).items()]
-    ).alias(TRAITS)
-
-
-def _as_text(facts: Mapping[str, Column | str]) -> dict[str, Column]:
-    columns = {name: F.col(fact) if isinstance(fact, str) else fact for name, fact in facts.items()}
-    return {name: column.cast("string") for name, column in columns.items()}
+    texts = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in facts.items()]
+    return F.array(*texts).alias(TRAITS)
 
 
 def magnitude(count: str) -> Column:
@@ -37,14 +30,14 @@ def magnitude(count: str) -> Column:
     return F.ceil(F.log2(F.coalesce(F.col(count), F.lit(0)) + 1))
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit a model to rows of ``traits`` and a boolean ``label``.
+def train(examples: DataFrame, path: str) -> None:
+    """Fit a model to rows of ``traits`` and a boolean ``label``, and save it to a new folder.
 
     Equal examples are merged into one weighted row first. With few distinct traits that leaves a
     small table, so the optimizer's many passes don't scan the source rows. One traitless example
     of each outcome acts as a prior, which gives a model even without any data.
     """
-    prior = examples.sparkSession.range(2).select(
+    prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.array().cast("array<string>").alias(TRAITS), (F.col("id") == 1).alias(LABEL)
     )
     weighted = (
@@ -53,7 +46,6 @@ def train(examples: DataFrame) -> PipelineModel:
         .groupBy(TRAITS, F.col(LABEL).cast("double").alias(LABEL))
         .agg(F.count("*").cast("double").alias("weight"))
     )
-    hashing = HashingTF(inputCol=TRAITS, outputCol="features", numFeatures=_DIMENSIONS, binary=True)
     regression = LogisticRegression(
         family="binomial",
         weightCol="weight",
@@ -61,10 +53,15 @@ def train(examples: DataFrame) -> PipelineModel:
         maxIter=_MAX_ITERATIONS,
         standardization=False,
     )
-    return Pipeline(stages=[hashing, regression]).fit(weighted)
+    regression.fit(_with_features(weighted)).save(path)
 
 
-def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` with the estimated chance of a true label in column ``name``."""
-    chance = vector_to_array("probability")[1]
-    return model.transform(rows).select(*rows.columns, chance.alias(name))
+def score(rows: DataFrame, path: str, name: str) -> DataFrame:
+    """``rows`` with the chance of a true label, by the model at ``path``, in column ``name``."""
+    scored = LogisticRegressionModel.load(path).transform(_with_features(rows))
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol=TRAITS, outputCol="features", numFeatures=_DIMENSIONS, binary=True)
+    return hashing.transform(rows)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelift import codes
@@ -65,16 +64,15 @@ def predict_load_rejection(
             "subscriber_id",
             "chosen",
             LABEL,
-            traits({**{name: name for name in _LABELS}, **{n: magnitude(n) for n in _COUNTS}}),
+            traits({n: F.col(n) for n in _LABELS} | {n: magnitude(n) for n in _COUNTS}),
         )
     )
-    path = migration.store.files.path(f"models/load_rejection/wave={settings.wave}/{uuid.uuid4().hex}")
-    train(subscribers.dropna(subset=LABEL)).save(path)
-    scored = score(PipelineModel.load(path), subscribers.where("chosen"), "risk")
-    return scored.select("subscriber_id", "risk")
+    model = migration.store.files.path(f"models/load_rejection/{uuid.uuid4().hex}")
+    train(subscribers.dropna(subset=LABEL), model)
+    return score(subscribers.where("chosen"), model, "risk").select("subscriber_id", "risk")
 
 
-def _merged_facts() -> list:
+def _merged_facts() -> list[Column]:
     return [F.min(name).alias(name) for name in _LABELS] + [total(n).alias(n) for n in _COUNTS]
 
 

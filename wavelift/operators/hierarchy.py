@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavelift.operators.joins import semi_join, spread_join
-from wavelift.session import materialize_measured
+from wavelift.session import materialize
 
 
 def lift(rows: DataFrame, nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -41,12 +41,10 @@ def distances_to(links: DataFrame, targets: DataFrame) -> DataFrame:
     steps = steps.withColumn("distance", F.lit(1).cast("long"))
     span = 1
     while True:
-        steps, found = materialize_measured(
-            steps.groupBy("node", "via", "arrived").agg(F.min("distance").alias("distance")),
-            longest=F.max(F.when(F.col("arrived"), F.col("distance"))),
-        )
+        shortest = steps.groupBy("node", "via", "arrived").agg(F.min("distance").alias("distance"))
+        steps = materialize(shortest)
         paths = steps.where("arrived")
-        if found["longest"] != span:
+        if paths.where(F.col("distance") == span).isEmpty():
             return paths.select("node", F.col("via").alias("target"), "distance")
         jumps = steps.where("NOT arrived").selectExpr("node AS origin", "via AS node")
         onward = spread_join(jumps, steps, "node").select(

@@ -1 +1 @@
-"""The migration rules, as functions from DataFrames to DataFrames that publish nothing."""
+"""The migration rules, as DataFrame transformations that publish nothing."""

@@ -84,8 +84,11 @@ def confirmed_progress(progress: DataFrame, crosswalk: DataFrame, accepted: Data
     return set_flags(fill_customers(progress, crosswalk), accepted)
 
 
-def unset_flags(progress: DataFrame) -> DataFrame:
-    """``subscriber_id``, ``flag_name``, ``target_table``, ``record_id`` of flags that aren't 'Y'."""
+def flag_rows(progress: DataFrame) -> DataFrame:
+    """A row per known subscriber's progress row and flag, with the record that it stands for.
+
+    Returns ``subscriber_id``, ``flag_name``, ``target_table``, ``record_id``, ``is_set``.
+    """
     flags = [
         F.struct(
             F.lit(target.progress_flag).alias("flag_name"),
@@ -95,8 +98,8 @@ def unset_flags(progress: DataFrame) -> DataFrame:
         )
         for name, target in TARGETS.items()
     ]
-    rows = progress.dropna(subset="subscriber_id").select("subscriber_id", F.inline(F.array(*flags)))
-    return rows.where("NOT is_set").drop("is_set")
+    known = progress.dropna(subset="subscriber_id")
+    return known.select("subscriber_id", F.inline(F.array(*flags)))
 
 
 def answer_counts(sources: Sources, wave: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from wavelift import codes
 from wavelift.functions.logic import any_of, in_any_row
 from wavelift.functions.times import wall_clock
-from wavelift.operators.changes import insert, merge_inserts, update, update_in
+from wavelift.operators.changes import merge_inserts, update, update_in
 from wavelift.operators.joins import not_in, spread_join
 from wavelift.operators.reshape import stack
 from wavelift.plans.orders import open_order_subscribers
 from wavelift.plans.products import multi_dsl_subscribers, subscriber_products
 from wavelift.schemas import PROGRESS_FLAGS, TARGETS, WAVE
+from wavelift.session import in_parallel, materialize
 from wavelift.settings import Options
 from wavelift.sources.inputs import Sources
 
@@ -41,31 +43,51 @@ def moved(progress: DataFrame, options: Options) -> DataFrame:
 
 
 def source_holds(sources: Sources) -> DataFrame:
-    """One row per subscriber that the sources hold back, with a flag per reason.
-
-    This is the costly part of a selection. It depends on neither the wave nor the state, and is
-    small, so callers compute it once.
-    """
+    """One row per subscriber that the sources hold back, with a flag per reason."""
     several_lines = multi_dsl_subscribers(sources).selectExpr("subscriber_id", "true AS multi_dsl")
     reasons = [in_any_row(reason).alias(reason) for reason in HOLD_REASONS]
     held = stack(open_order_subscribers(sources), several_lines)
     return held.groupBy("subscriber_id").agg(*reasons)
 
 
-def candidates(sources: Sources, holds: DataFrame, wave: int) -> DataFrame:
-    """The wave's new whitelist rows before exclusions: live internet subscriptions.
+def subscriptions(sources: Sources) -> DataFrame:
+    """``subscriber_id``, ``sub_type`` of the live internet subscriptions still to be moved."""
+    rows = subscriber_products(sources, prod_num=codes.INTERNET_CODE)
+    return rows.selectExpr("subscriber_id", "prod_num AS sub_type")
 
-    A subscriber with an ``open_item`` in ``holds`` gets no row at all.
-    """
-    subscriptions = subscriber_products(sources, prod_num=codes.INTERNET_CODE)
-    return not_in(subscriptions, holds.where("open_item"), "subscriber_id").select(
-        "subscriber_id",
-        F.col("prod_num").alias("sub_type"),
-        F.lit(codes.YES).alias("mig_status_flg"),
-        F.lit(wave).cast("long").alias(WAVE),
+
+def candidates(subscribed: DataFrame, holds: DataFrame, wave: int) -> DataFrame:
+    """The wave's new whitelist rows before exclusions. An ``open_item`` gives no row at all."""
+    return not_in(subscribed, holds.where("open_item"), "subscriber_id").withColumns(
+        {"mig_status_flg": F.lit(codes.YES), WAVE: F.lit(wave).cast("long")}
     )
 
 
+class Screening:
+    """The costly part of a selection, which depends on the sources alone.
+
+    It is computed once, when first needed, and then serves every wave and rerun of a process.
+    """
+
+    def __init__(self, sources: Sources):
+        self._sources = sources
+
+    @cached_property
+    def _tables(self) -> list[DataFrame]:
+        plans = (source_holds, subscriptions)
+        return in_parallel(self._sources.spark, lambda plan: materialize(plan(self._sources)), plans)
+
+    @property
+    def holds(self) -> DataFrame:
+        """The :func:`source_holds`."""
+        return self._tables[0]
+
+    def entrants(self, wave: int, run_time: datetime) -> DataFrame:
+        """The :func:`candidates` of a wave, stamped with the time of the run."""
+        holds, subscribed = self._tables
+        return candidates(subscribed, holds, wave).withColumn("created", wall_clock(run_time))
+
+
 def retire_wave(whitelist: DataFrame, wave: int) -> DataFrame:
     """Set a wave's rows to 'N'. Whitelist rows are never deleted."""
     return update(whitelist, F.col(WAVE) == wave, _EXCLUDED)
@@ -83,23 +105,24 @@ def exclusions(holds: DataFrame, progress: DataFrame, options: Options) -> DataF
     return stack(holds, started).groupBy("subscriber_id").agg(*reasons)
 
 
-def apply_exclusions(whitelist: DataFrame, reasons: DataFrame, wave: int) -> DataFrame:
-    """Set rows to 'N' for the :func:`exclusions`, all in one join.
+def exclusion_rules(wave: int) -> dict[str, Column]:
+    """When a whitelist row that is joined to its :func:`exclusions` turns 'N'.
 
     Several DSL lines or an earlier move bar a subscriber in every wave. An open order header
     bars it in this wave only, so its rows of earlier waves stay as they are.
     """
-    barred = F.col("multi_dsl") | F.col("moved") | (F.col("open_header") & (F.col(WAVE) == wave))
-    judged = spread_join(whitelist, reasons, "subscriber_id", "left")
-    return update(judged, barred, _EXCLUDED).select(whitelist.columns)
+    return {
+        "multi_dsl": F.col("multi_dsl"),
+        "open_header": F.col("open_header") & (F.col(WAVE) == wave),
+        "migrated": F.col("moved"),
+    }
 
 
-def next_whitelist(
-    whitelist: DataFrame, entrants: DataFrame, reasons: DataFrame, wave: int, run_time: datetime
-) -> DataFrame:
-    """The whitelist after a selection: earlier rows of the wave retired, ``entrants`` added."""
-    stamped = entrants.withColumn("created", wall_clock(run_time))
-    return apply_exclusions(insert(retire_wave(whitelist, wave), stamped), reasons, wave)
+def apply_exclusions(whitelist: DataFrame, reasons: DataFrame, wave: int) -> DataFrame:
+    """Set rows to 'N' by the :func:`exclusion_rules`, all in one join."""
+    judged = spread_join(whitelist, reasons, "subscriber_id", "left")
+    barred = any_of(exclusion_rules(wave).values())
+    return update(judged, barred, _EXCLUDED).select(whitelist.columns)
 
 
 def new_progress_rows(progress: DataFrame, whitelist: DataFrame, options: Options) -> DataFrame:

@@ -17,6 +17,7 @@ from wavelift.reports.selection import (
     selection_drift,
     stuck_subscribers,
     whitelist_candidates,
+    whitelist_exclusions,
 )
 from wavelift.reports.source_quality import (
     account_type_conflicts,
@@ -32,6 +33,9 @@ from wavelift.reports.target import (
     customer_flag_lockouts,
     customer_migration_status,
     partial_attr_loads,
+    provisioning_gaps,
+    repeated_loads,
+    unsupported_flags,
     wave_scorecard,
 )
 from wavelift.reports.validation import (
@@ -42,6 +46,7 @@ from wavelift.reports.validation import (
     reconcile_with_zeros,
     shared_service_points,
     staged_integrity,
+    stale_customer_names,
     top_error_customers,
 )
 
@@ -71,16 +76,21 @@ __all__ = [
     "precheck_installed_base",
     "product_attribute_record",
     "product_tree_roots",
+    "provisioning_gaps",
     "reconcile_detail",
     "reconcile_with_zeros",
+    "repeated_loads",
     "selection_drift",
     "shared_service_points",
     "staged_integrity",
+    "stale_customer_names",
     "status_order_mismatches",
     "stuck_subscribers",
     "subscriber_products",
     "tariff_mix",
     "top_error_customers",
+    "unsupported_flags",
     "wave_scorecard",
     "whitelist_candidates",
+    "whitelist_exclusions",
 ]

@@ -9,7 +9,7 @@ from wavelift import codes
 from wavelift.functions.logic import first_that_applies, in_any_row
 from wavelift.jobs.migration import Migration
 from wavelift.operators.joins import spread_join
-from wavelift.operators.reshape import stack
+from wavelift.operators.reshape import labels_that_apply, stack
 from wavelift.plans import orders, products, selection
 from wavelift.schemas import WAVE
 from wavelift.settings import DEFAULTS, Settings
@@ -24,7 +24,8 @@ def whitelist_candidates(
 ) -> DataFrame:
     """The internet subscriptions that enter the wave's whitelist, before any is excluded."""
     sources = Sources(spark, source_dir)
-    return selection.candidates(sources, orders.open_order_subscribers(sources), settings.wave)
+    blocked = orders.open_order_subscribers(sources)
+    return selection.candidates(selection.subscriptions(sources), blocked, settings.wave)
 
 
 def open_order_subscribers(
@@ -119,10 +120,10 @@ def selection_drift(
     Each side says ``selected``, ``excluded`` or ``absent``. No table is changed.
     """
     migration = Migration(spark, source_dir, settings)
-    store, wave = migration.store, settings.wave
+    store, screening, wave = migration.store, migration.screening, settings.wave
     fresh = selection.apply_exclusions(
-        selection.candidates(migration.sources, migration.holds, wave),
-        selection.exclusions(migration.holds, store.read("progress"), settings.options),
+        screening.entrants(wave, settings.run_time),
+        selection.exclusions(screening.holds, store.read("progress"), settings.options),
         wave,
     )
     sides = {"stored_state": store.read("whitelist", wave), "fresh_state": fresh}
@@ -165,3 +166,21 @@ def stuck_subscribers(
         .where((F.col("waves_listed") >= min_waves) & ~F.col("moved"))
         .drop("moved")
     )
+
+
+def whitelist_exclusions(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every rule by which a selection now would take a 'Y' away from a stored whitelist row.
+
+    The wave's own rows are ``retired`` and then listed afresh. ``multi_dsl`` and ``migrated`` reach
+    into earlier waves too; ``open_header`` doesn't, which is how leftovers still get staged.
+    """
+    migration = Migration(spark, source_dir, settings)
+    store = migration.store
+    holds = selection.source_holds(migration.sources)
+    reasons = selection.exclusions(holds, store.read("progress"), settings.options)
+    chosen = store.read("whitelist").where(selection.may_move()).dropna(subset="subscriber_id")
+    rows = spread_join(chosen.select("subscriber_id", WAVE).distinct(), reasons, "subscriber_id", "left")
+    rules = {"retired": F.col(WAVE) == settings.wave, **selection.exclusion_rules(settings.wave)}
+    return labels_that_apply(rows, ["subscriber_id", WAVE], "rule", rules)

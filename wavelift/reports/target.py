@@ -10,9 +10,9 @@ from wavelift.functions.logic import all_of, any_of, first_that_applies, in_any_
 from wavelift.functions.times import seconds_between
 from wavelift.jobs.migration import Migration
 from wavelift.jobs.preview import WavePreview
-from wavelift.operators.joins import mark, spread_join
+from wavelift.operators.joins import anti_join, mark, semi_join, spread_join
 from wavelift.operators.reshape import stack, sum_side_by_side
-from wavelift.plans import confirmation, staging
+from wavelift.plans import confirmation, products, staging
 from wavelift.schemas import PROGRESS_FLAGS, SUBSCRIBER_TARGETS, TARGETS, WAVE
 from wavelift.settings import DEFAULTS, Settings
 
@@ -186,3 +186,56 @@ def approx_ack_latency(
             *[estimates[number].alias(name) for number, name in enumerate(_PERCENTILES)],
         )
     )
+
+
+def unsupported_flags(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The 'Y' flags in the ledger for which the target has no acceptance in any wave.
+
+    Each bars a subscriber from all waves on no evidence. ``record_id`` is what the target should
+    have accepted: the subscriber, or the row's customer, which may be missing or outdated.
+    """
+    migration = Migration(spark, source_dir, settings)
+    claimed = confirmation.flag_rows(migration.store.read("progress")).where("is_set")
+    accepted = confirmation.acceptances(migration.sources)
+    unsupported = anti_join(claimed, accepted, ["target_table", "record_id"])
+    return unsupported.select("subscriber_id", "flag_name", "record_id").distinct()
+
+
+def repeated_loads(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The records that the target accepted in several waves, and so may hold several times."""
+    accepted = confirmation.acceptances(Migration(spark, source_dir, settings).sources)
+    return (
+        accepted.groupBy("target_table", "record_id")
+        .agg(
+            F.count_distinct(WAVE).alias("waves_accepted"),
+            F.min(WAVE).alias("first_wave"),
+            F.max(WAVE).alias("last_wave"),
+        )
+        .where("waves_accepted > 1")
+    )
+
+
+def provisioning_gaps(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Live internet subscribers about whose move the ledger and the product tree disagree.
+
+    ``not_provisioned``: the target accepted the service, but no product is marked as running there.
+    ``not_recorded``: all its products are so marked, but the ledger has no accepted service.
+    """
+    migration = Migration(spark, source_dir, settings)
+    sources = migration.sources
+    live = sources.products(prod_num=codes.INTERNET_CODE).where(products.is_live())
+    carriers = semi_join(products.known_subscribers(sources), live, "prod_ident")
+    facts = stack(
+        mark(carriers, products.provisioned_products(sources), "prod_ident", "provisioned"),
+        migration.store.read("progress").select("subscriber_id", "service_flg"),
+    )
+    recorded = in_any_row(F.col("service_flg") == codes.YES)
+    gaps = {
+        "not_provisioned": recorded & ~F.bool_or("provisioned"),
+        "not_recorded": ~recorded & F.bool_and("provisioned"),
+    }
+    return facts.groupBy("subscriber_id").agg(first_that_applies(gaps).alias("gap")).dropna()

@@ -11,8 +11,8 @@ from wavelift.jobs.migration import Migration
 from wavelift.jobs.preview import WavePreview
 from wavelift.operators.joins import anti_join, spread_join
 from wavelift.operators.ordering import top_per_group
-from wavelift.operators.reshape import labels_that_apply, stack, sum_side_by_side
-from wavelift.plans import confirmation, products, validation
+from wavelift.operators.reshape import labels_that_apply, stack, sum_side_by_side, to_attributes
+from wavelift.plans import confirmation, names, products, validation
 from wavelift.schemas import WAVE
 from wavelift.session import materialize
 from wavelift.settings import DEFAULTS, Settings
@@ -165,3 +165,26 @@ def shared_service_points(
         )
         .where("subscribers > 1")
     )
+
+
+def stale_customer_names(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The local names of the wave that the remote system has corrected since they were copied.
+
+    Validation never refreshes a copied name, so it keeps judging these by their old values.
+    Returns each differing ``column_name`` with the newest local and the newest remote value.
+    """
+    migration = Migration(spark, source_dir, settings)
+    compared = ("first_name", "family_name", "name", "account_type", "customer_code")
+
+    def cells(rows: DataFrame, side: str) -> DataFrame:
+        values = {name: F.col(name) for name in compared}
+        pairs = to_attributes(names.latest_versions(rows), ["customer_id"], values)
+        return pairs.toDF("customer_id", "column_name", side)
+
+    return spread_join(
+        cells(migration.store.read("customer_names", settings.wave), "local_value"),
+        cells(migration.sources.remote_names(settings.wave), "remote_value"),
+        ["customer_id", "column_name"],
+    ).where("local_value IS DISTINCT FROM remote_value")

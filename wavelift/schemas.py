@@ -219,6 +219,7 @@ STORED = {
         batch_id=_LONG,
     ),
     "latest_names": extended(NAMES, batch_id=_LONG),
+    "admitted_subscribers": _schema(subscriber_id=_TEXT),
     "order_holds": _schema(subscriber_id=_TEXT, order_id=_TEXT, mig_load_num=_LONG),
     "answer_periods": _schema(
         subscriber_id=_TEXT, mig_load_num=_LONG, period=_LONG, earliest=_TIME, latest=_TIME

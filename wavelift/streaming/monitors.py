@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from wavelift import codes
 from wavelift.functions.logic import all_of
 from wavelift.functions.times import start_of_hour
+from wavelift.jobs.migration import Migration
 from wavelift.plans.names import latest_versions
 from wavelift.schemas import NAMES, SUBSCRIBER_TARGETS, WAVE
 from wavelift.sources.inputs import cleaned
-from wavelift.sources.store import TableStore
 from wavelift.streaming.runner import CATCH_UP, Pace, UpsertedTable
 
 ACK_COUNTS = UpsertedTable("ack_counts", ["target_table", "hour_start"])
@@ -25,7 +25,7 @@ LATEST_NAMES = UpsertedTable("latest_names", ["customer_id"])
 
 
 def count_acks(
-    acks: DataFrame, store: TableStore, pace: Pace = CATCH_UP, alert_one_in: int = 5
+    acks: DataFrame, migration: Migration, pace: Pace = CATCH_UP, alert_one_in: int = 5
 ) -> StreamingQuery:
     """Keep ``ack_counts``: the target's answers per table and hour, redeliveries counted once.
 
@@ -46,10 +46,10 @@ def count_acks(
             (rejected * alert_one_in > F.count("*")).alias("alert"),
         )
     )
-    return ACK_COUNTS.follow(counts, store, pace)
+    return ACK_COUNTS.follow(counts, migration.store, pace)
 
 
-def announce_completions(acks: DataFrame, store: TableStore, pace: Pace = CATCH_UP) -> StreamingQuery:
+def announce_completions(acks: DataFrame, migration: Migration, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``completed_services``: subscribers whose every piece was accepted within one wave.
 
     The pieces are the service, its service point and its six characteristics. The state is the
@@ -68,10 +68,10 @@ def announce_completions(acks: DataFrame, store: TableStore, pace: Pace = CATCH_
         .where(all_of(F.col(name).isNotNull() for name in times))
         .withColumns({"started_at": F.least(*times), "completed_at": F.greatest(*times)})
     )
-    return COMPLETED_SERVICES.follow(completed, store, pace)
+    return COMPLETED_SERVICES.follow(completed, migration.store, pace)
 
 
-def follow_names(names: DataFrame, store: TableStore, pace: Pace = CATCH_UP) -> StreamingQuery:
+def follow_names(names: DataFrame, migration: Migration, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``latest_names``: each customer's newest remote row, whatever order they arrive in."""
     remote = cleaned(names, repo=codes.REMOTE).select(NAMES.names)
-    return LATEST_NAMES.follow(latest_versions(remote), store, pace)
+    return LATEST_NAMES.follow(latest_versions(remote), migration.store, pace)

@@ -18,11 +18,12 @@ from pyspark.sql.streaming import StreamingQuery
 from wavelift import codes
 from wavelift.functions.logic import in_any_row
 from wavelift.functions.times import seconds_between, wall_clock
+from wavelift.jobs.migration import Migration
 from wavelift.operators.joins import spread_join
 from wavelift.operators.reshape import stack
 from wavelift.schemas import WAVE
 from wavelift.sources.inputs import cleaned
-from wavelift.sources.store import TableStore, Transaction, append, replace
+from wavelift.sources.store import Transaction, append, replace
 from wavelift.streaming.runner import CATCH_UP, Pace, start_stream
 
 _EPOCH = datetime(1970, 1, 1)
@@ -32,7 +33,7 @@ _PERIOD_KEY = ["subscriber_id", WAVE, "period"]
 def watch_overdue(
     whitelist: DataFrame,
     acks: DataFrame,
-    store: TableStore,
+    migration: Migration,
     pace: Pace = CATCH_UP,
     deadline: timedelta = timedelta(hours=48),
 ) -> StreamingQuery:
@@ -57,7 +58,7 @@ def watch_overdue(
         tables.write(replace("overdue_selections", still_waiting))
 
     events = selections.unionByName(answers).dropna()
-    return start_stream(events, store, "overdue_selections", apply_batch, pace)
+    return start_stream(events, migration.store, "overdue_selections", apply_batch, pace)
 
 
 def _period(time: str, deadline: timedelta) -> Column:

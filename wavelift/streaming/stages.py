@@ -28,10 +28,13 @@ def stage_services_continuously(
     """Append a subscriber's services when its first 'Y' row arrives, and never again."""
     sources, wave, options = migration.sources, migration.wave, migration.settings.options
 
-    def apply_batch(newcomers: DataFrame, batch_id: int, tables: Transaction) -> None:
-        products = staging.wave_products(sources, newcomers, options)
-        services = staging.Staging(sources, products, wave, options).services()
-        tables.write(append("services", services, wave))
+    def apply_batch(batch: DataFrame, batch_id: int, tables: Transaction) -> None:
+        # Written first, so that the stateful batch is read once and whole, whatever the joins do.
+        (subscribers,) = tables.write(append("admitted_subscribers", batch))
+        products = staging.wave_products(sources, subscribers, options)
+        plan = staging.Staging(sources, products, wave, options)
+        report = migration.ambiguity_report(plan.ambiguities(["services"]))
+        tables.write(append("services", plan.services(), wave), *report)
 
     newcomers = staging.admitted(cleaned(whitelist), wave, options).dropDuplicates()
     return start_stream(newcomers, migration.store, f"services_of_wave_{wave}", apply_batch, pace)
