@@ -136,14 +136,16 @@ class Migration:
             errors = validation.error_report(staged, bad_names, wave, options)
 
             listed = tables.read("whitelist", wave)
+            if options.quarantine:
+                cleared = selection.exclude(listed, errors, wave)
+                (listed,) = tables.write(replace("whitelist", cleared, wave))
+
             wrong = validation.miscounted(staged, wave_names, crosswalk, listed, options)
-            errors, *_ = tables.write(
+            tables.write(
                 replace("errors", errors),
                 replace("whitelist_check", validation.whitelist_check(listed, crosswalk, wrong)),
                 *self.ambiguity_report([validation.snapshot_ambiguities(listed, crosswalk)]),
             )
-            if options.quarantine:
-                tables.write(replace("whitelist", selection.exclude(listed, errors, wave), wave))
 
     def crosswalk(self) -> DataFrame:
         """The crosswalk that this run's validation wrote, or else one from today's sources."""

@@ -18,8 +18,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-    # Stated, because a guessed line ending is rewritten inside quoted values too.
-    "lineSep": "\n",
 }
 
 

@@ -178,6 +178,10 @@ class Transaction:
         """The paths of the folders that make up a table, or one wave of it."""
         return [self._store.files.path(folder) for folder in _of_wave(self._folders(table), wave)]
 
+    def write_count(self, table: str) -> int:
+        """How many writes a table's folders come from."""
+        return len({folder.split("/")[1] for folder in self._folders(table)})
+
     def clear(self, table: str) -> None:
         """Empty a table. It stays readable, with its schema."""
         if table not in STORED:

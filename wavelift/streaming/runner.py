@@ -14,8 +14,8 @@ from wavelift.schemas import BATCH, INPUTS
 from wavelift.sources.store import TableStore, Transaction, append, replace
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-# An upserted table is rewritten when it has piled up this many folders of changes.
-_COMPACT_AT_FOLDERS = 64
+# An upserted table is rewritten when it has piled up this many writes.
+_COMPACT_AT_WRITES = 16
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -103,7 +103,7 @@ class UpsertedTable:
     def upsert(self, changed: DataFrame, batch_id: int, tables: Transaction) -> None:
         """Make ``changed``, which has one row per key, the current rows of its keys."""
         tables.write(append(self.name, changed.withColumn(BATCH, F.lit(batch_id))))
-        if len({folder.split("/wave=")[0] for folder in tables.folders(self.name)}) >= _COMPACT_AT_FOLDERS:
+        if tables.write_count(self.name) >= _COMPACT_AT_WRITES:
             tables.write(replace(self.name, self._newest(tables.read(self.name))))
 
     def follow(self, rows: DataFrame, store: TableStore, pace: Pace) -> StreamingQuery:
