@@ -19,6 +19,7 @@ SUBSCRIBER_ATTR = "subscriber_id"
 ADDRESS_ATTR = "installation_address"
 PROFILE_ATTR = "mmo_profile"
 PROVISIONED_ATTR = "oss_provisioning"
+WAVE_ATTRS = (SUBSCRIBER_ATTR, ADDRESS_ATTR, PROFILE_ATTR, PROVISIONED_ATTR)
 
 # Roles that a party can have on a product.
 CUSTOMER_ROLE = "customer"

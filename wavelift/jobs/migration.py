@@ -5,7 +5,7 @@ from __future__ import annotations
 import copy
 import dataclasses
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,12 +95,11 @@ class Migration:
                 append("progress", selection.new_progress_rows(progress, listed, options)),
             )
 
-    def staging_plan(self, subscribers: DataFrame | None = None) -> staging.Staging:
-        """The target's records for some subscribers; by default for all that may move now."""
+    def staging_plan(self, targets: Collection[str] = TARGETS) -> staging.Staging:
+        """The records of all that may move now, for the named staging tables."""
         options = self.settings.options
-        if subscribers is None:
-            subscribers = staging.admitted(self.store.read("whitelist"), self.wave, options)
-        products = materialize(staging.wave_products(self.sources, subscribers, options))
+        subscribers = staging.admitted(self.store.read("whitelist"), self.wave, options)
+        products = materialize(staging.wave_products(self.sources, subscribers, options, targets))
         return staging.Staging(self.sources, products, self.wave, options)
 
     def stage(self, targets: Iterable[str] = TARGETS) -> None:
@@ -109,7 +108,7 @@ class Migration:
         if not pending:
             return
         with self.store.transaction(*[self.step(f"stage {name}") for name in pending]) as tables:
-            plan = self.staging_plan()
+            plan = self.staging_plan(pending)
             report = self.ambiguity_report(plan.ambiguities(pending))
             tables.write(*[append(name, plan.table(name), self.wave) for name in pending], *report)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,12 @@ class WavePreview:
     """What a stage has published, or else what it would publish if it ran now.
 
     Reports use this, so the same report serves before a run, to find trouble, and after it, to
-    explain it. Nothing here changes the store.
+    explain it. Nothing here changes the store. A reader that needs only some staging tables names
+    them in ``targets``, which spares the sources of the others.
     """
 
-    def __init__(self, migration: Migration):
-        self.migration = migration
+    def __init__(self, migration: Migration, targets: Collection[str] = TARGETS):
+        self.migration, self._targets = migration, targets
         self.sources, self.store = migration.sources, migration.store
         self.wave, self.options = migration.wave, migration.settings.options
 
@@ -35,7 +36,7 @@ class WavePreview:
     @cached_property
     def staging_plan(self) -> staging.Staging:
         """What staging would write now."""
-        return self.migration.staging_plan()
+        return self.migration.staging_plan(self._targets)
 
     def listed(self) -> DataFrame:
         """The wave's whitelist rows."""

@@ -31,9 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def star_links(members: DataFrame, group: str, member: str) -> DataFrame:
-    """Links that connect the members of each group: one per member, to the group's least."""
-    least = members.groupBy(group).agg(F.min(member).alias("_least"))
-    return spread_join(members, least, group).select(member, "_least")
+    """Links that connect the members of each group: one per member, to the group's least.
+
+    Groups of one, which are the rule, drop out before the join.
+    """
+    least = F.when(F.min(member) < F.max(member), F.min(member))
+    shared = members.groupBy(group).agg(least.alias("_least")).dropna()
+    return spread_join(members, shared, group).select(member, "_least")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavelift.operators.joins import semi_join, spread_join
+from wavelift.operators.joins import mark, spread_join
 from wavelift.session import materialize
 
 
@@ -31,27 +31,30 @@ def distances_to(links: DataFrame, targets: DataFrame) -> DataFrame:
 
     Every pass doubles the length of the jumps, so depth ``d`` takes about ``log2(d)`` passes. A
     shortest path contains shortest paths of all smaller lengths, so the walk is over as soon as
-    a pass finds no path of the full length that it could find. That also ends it on cycles.
+    a pass finds no path of the full length that it could find. That also ends it on cycles. A
+    pass writes only what is new, so the many shallow nodes aren't rewritten for a few deep ones.
     """
-    links = links.select("node", F.col("parent").alias("via")).dropna()
-    arrivals = semi_join(links, targets.select(F.col("node").alias("via")), "via")
-    steps = links.withColumn("arrived", F.lit(False)).unionByName(
-        arrivals.withColumn("arrived", F.lit(True))
+    links = links.select("node", F.col("parent").alias("via")).dropna().distinct()
+    ends = targets.select(F.col("node").alias("via"))
+    latest = materialize(mark(links, ends, "via", "arrived").selectExpr("*", "1L AS distance"))
+    paths, span = latest.where("arrived"), 1
+    while not (jumps := latest.where(F.col("distance") == span)).where("arrived").isEmpty():
+        latest = materialize(_beyond(jumps, paths, span))
+        paths, span = paths.unionByName(latest.where("arrived")), span * 2
+    return paths.select("node", F.col("via").alias("target"), "distance")
+
+
+def _beyond(jumps: DataFrame, paths: DataFrame, span: int) -> DataFrame:
+    """The jumps of twice ``span``, and the shortest paths that are up to that long and new.
+
+    A node that jumps also stays where it is for a distance of 0. That brings its known ``paths``
+    along in the same join, and they outbid any longer way to the same target.
+    """
+    starts = jumps.selectExpr("node AS origin", f"stack(2, via, {span}L, node, 0L) AS (node, head)")
+    steps = paths.unionByName(jumps.where("NOT arrived"))
+    return (
+        spread_join(starts, steps, "node")
+        .groupBy("via", F.col("origin").alias("node"), "arrived")
+        .agg(F.min(F.col("head") + F.col("distance")).alias("distance"))
+        .where(F.col("distance") > span)
     )
-    steps = steps.withColumn("distance", F.lit(1).cast("long"))
-    span = 1
-    while True:
-        shortest = steps.groupBy("node", "via", "arrived").agg(F.min("distance").alias("distance"))
-        steps = materialize(shortest)
-        paths = steps.where("arrived")
-        if paths.where(F.col("distance") == span).isEmpty():
-            return paths.select("node", F.col("via").alias("target"), "distance")
-        jumps = steps.where("NOT arrived").selectExpr("node AS origin", "via AS node")
-        onward = spread_join(jumps, steps, "node").select(
-            F.col("origin").alias("node"),
-            "via",
-            "arrived",
-            (F.col("distance") + span).alias("distance"),
-        )
-        steps = paths.unionByName(onward)
-        span *= 2

@@ -60,10 +60,9 @@ def not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     If ``others`` is empty every row stays, and if it holds a null none does. Otherwise the rows
     with a matching or a null key go.
     """
-    keys = _distinct_keys(others, key)
-    census = keys.agg(F.struct(F.count("*").alias("all"), F.count(key).alias("known"))).scalar()
+    census = others.agg(F.struct(F.count("*").alias("all"), F.count(key).alias("known"))).scalar()
     comparable = F.col(key).isNotNull() & (census["known"] == census["all"])
-    return spread_join(rows, keys, key, "left_anti").where((census["all"] == 0) | comparable)
+    return anti_join(rows, others, key).where((census["all"] == 0) | comparable)
 
 
 def mark(rows: DataFrame, others: DataFrame, on: Keys, name: str) -> DataFrame:

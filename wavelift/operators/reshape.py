@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wavelift.functions.logic import total
+from wavelift.functions.logic import in_any_row, total
 from wavelift.operators.joins import Keys, key_list
 
 COPIES = "copies"
+# The most copies that are made of one row without spreading the work.
+_COPIES_AT_ONCE = 1000
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -38,12 +40,38 @@ def sum_side_by_side(on: Keys, *parts: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums)
 
 
+def merge_flags(on: Keys, *parts: DataFrame) -> DataFrame:
+    """One row per key found in any part, saying of each other column whether it is ever true."""
+    keys = key_list(on)
+    rows = stack(*parts)
+    flags = [in_any_row(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*flags)
+
+
 def tally(rows: DataFrame) -> DataFrame:
     """Merge equal rows into one that counts them in ``copies``, adding up earlier counts."""
     weight = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
     return rows.groupBy(*rows.drop(COPIES).columns).agg(F.sum(weight).alias(COPIES))
 
 
+def repeat(rows: DataFrame, times: str) -> DataFrame:
+    """The reverse of :func:`tally`: every row as often as its column ``times`` says.
+
+    Small counts are expanded where they are. Large ones are first cut into pieces that are dealt
+    out over the cluster, so only those few rows are shuffled. ``rows`` is read twice.
+    """
+    count = F.col(times)
+    starts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_AT_ONCE)))
+    pieces = (
+        rows.where(count > _COPIES_AT_ONCE)
+        .withColumn("_start", starts)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_start", *rows.columns)
+        .withColumn(times, F.least(count - F.col("_start"), F.lit(_COPIES_AT_ONCE)))
+    )
+    counted = rows.where(count.between(1, _COPIES_AT_ONCE)).unionByName(pieces.drop("_start"))
+    return counted.withColumn(times, F.explode(F.sequence(F.lit(1), count))).drop(times)
+
+
 def to_attributes(rows: DataFrame, ids: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
     """Turn each row into one ``name``, ``value`` row per entry of ``values``, nulls included."""
     pairs = [

@@ -9,10 +9,8 @@ from wavelift.operators.components import star_links
 from wavelift.operators.joins import spread_join
 from wavelift.session import materialize
 
-
-def _fingerprint(text: Column) -> Column:
-    # A text has as many variants as characters, so only their digests are shuffled.
-    return F.unhex(F.md5(F.concat(F.md5("scope"), text))).alias("variant")
+# Texts are cut into windows of the first size, and those into windows of the second.
+_WINDOW_SIZES = (1024, 32)
 
 
 def spelling_links(rows: DataFrame, min_length: int) -> DataFrame:
@@ -26,30 +24,69 @@ def spelling_links(rows: DataFrame, min_length: int) -> DataFrame:
     edit makes of it, and a shared variant proves a match, so there is nothing to verify. All
     holders of a variant link to a single one: a common name costs a link per holder, not per pair.
     """
-    rows = rows.select("id", "scope", "text", _fingerprint(F.col("text")))
-    equal = star_links(rows, "variant", "id")
-    spellings = materialize(
-        rows.where(F.length("text") >= min_length)
-        .groupBy("scope", "text", "variant")
-        .agg(F.min("id").alias("id"))
+    rows = rows.select("id", F.md5("scope").alias("scope"), "text")
+    rows = materialize(rows.withColumn("variant", _digest("text")))
+    spellings = rows.where(F.length("text") >= min_length)
+    spellings = spellings.groupBy("scope", "text").agg(F.min("id").alias("id"))
+    for size in _WINDOW_SIZES:
+        spellings = _windows(spellings, size)
+    # Few bytes stand for much work here, so the partitions are set by cores and not by size.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    variants = materialize(_variants(spellings.repartition(cores, "scope", "text")))
+    hubs = (
+        variants.groupBy("variant")
+        .agg(F.min(F.when(F.col("attracts"), F.col("id"))).alias("hub"), F.count("*").alias("n"))
+        .where("n > 1 AND hub IS NOT NULL")
+    )
+    one_edit_apart = spread_join(variants, hubs, "variant").select("id", "hub")
+    return star_links(rows, "variant", "id").union(one_edit_apart)
+
+
+def _digest(*parts: Column | str) -> Column:
+    """Sixteen bytes that stand for a text within its ``scope``."""
+    return F.unhex(F.md5(F.concat("scope", *parts)))
+
+
+def _windows(rows: DataFrame, size: int) -> DataFrame:
+    """Replace each text by short windows whose ``scope`` covers all the text around them.
+
+    Two texts are one edit apart exactly if two windows of theirs with the same scope are. So a
+    variant costs a window's length instead of the text's, and the whole text still counts. Each
+    window comes in two lengths, so that it can meet one that lacks a character.
+    """
+    lengths = f"if(length(text) - start > {size}, array({size}, {size + 1}), array({size}))"
+    around = "concat(scope, start, ':', left(text, start), substring(text, start + width + 1))"
+    return (
+        rows.selectExpr("*", f"explode(sequence(0, length(text), {size})) AS start")
+        .selectExpr("*", f"explode({lengths}) AS width")
+        .selectExpr("id", f"md5({around}) AS scope", "substring(text, start + 1, width) AS text")
     )
-    places = spellings.selectExpr(
-        "id", "scope", "text", "explode(sequence(1, length(text))) AS place"
-    ).selectExpr(
-        "id",
-        "scope",
+
+
+def _variants(rows: DataFrame) -> DataFrame:
+    """``id``, ``variant``, ``attracts``: the text itself, and three edits at every place in it.
+
+    A shared variant is a match if it ``attracts`` for one of its holders. A dropped or swapped
+    character doesn't, as two texts that merely have that in common may be two edits apart.
+    """
+    places = rows.selectExpr("*", "explode(sequence(1, greatest(length(text), 1))) AS place")
+    places = places.selectExpr(
+        "*",
         "left(text, place - 1) AS head",
         "substring(text, place, 1) AS this",
         "substring(text, place + 1, 1) AS next",
         "substring(text, place + 2) AS tail",
     )
-    dropped_or_swapped = F.array(
-        _fingerprint(F.concat("head", "next", "tail")),
-        _fingerprint(F.concat("head", "next", "this", "tail")),
+
+    def variant(condition: str, attracts: bool, *parts: Column | str) -> Column:
+        fields = (_digest(*parts).alias("variant"), F.lit(attracts).alias("attracts"))
+        return F.when(F.expr(condition), F.struct(*fields))
+
+    plain, masked = F.lit("0:"), F.expr("concat(place, ':')")
+    variants = F.array(
+        variant("place = 1", True, plain, "text"),
+        variant("this <> ''", True, masked, "head", "next", "tail"),
+        variant("this <> next", False, plain, "head", "next", "tail"),
+        variant("next NOT IN ('', this)", False, plain, "head", "next", "this", "tail"),
     )
-    edited = places.select("id", F.explode(dropped_or_swapped).alias("variant"))
-    originals = spellings.selectExpr("variant", "id AS original")
-    shortened = spread_join(edited, originals, "variant").drop("variant")
-    masked = F.concat(F.length("head").cast("string"), F.lit(":"), "head", "next", "tail")
-    mistyped = star_links(places.select("id", _fingerprint(masked)), "variant", "id")
-    return equal.union(shortened).union(mistyped)
+    return places.select("id", F.inline(variants)).dropna(subset="variant")

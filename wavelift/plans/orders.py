@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from wavelift import codes
 from wavelift.functions.logic import in_any_row
 from wavelift.operators.joins import semi_join, spread_join
+from wavelift.operators.reshape import merge_flags, tally
 from wavelift.plans.products import known_subscribers
 from wavelift.sources.inputs import Sources
 
+OPEN_REASONS = ("open_item", "open_header")
+
 
 def is_open(status: str) -> Column:
     """A known status other than completed and cancelled. A null status isn't open."""
@@ -35,13 +38,19 @@ def blocking_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     return linked.where("open_item OR open_header")
 
 
-def open_order_subscribers(sources: Sources) -> DataFrame:
-    """``subscriber_id``, ``open_item``, ``open_header`` of those with an unfinished order."""
-    reasons = [in_any_row(name).alias(name) for name in ("open_item", "open_header")]
+def open_order_links(sources: Sources) -> DataFrame:
+    """``subscriber_id``, ``open_item``, ``open_header`` per product on an unfinished order."""
     items = blocking_items(sources.items(codes.CAPTURE), captured_orders(sources))
-    products = items.groupBy("prod_ident").agg(*reasons)
-    blocked = spread_join(products, ordering_subscribers(sources), "prod_ident")
-    return blocked.groupBy("subscriber_id").agg(*reasons)
+    existing = sources.products(codes.CAPTURE).selectExpr("prod_ident", "true AS captured")
+    products = merge_flags("prod_ident", items.select("prod_ident", *OPEN_REASONS), existing)
+    blocked = products.where("captured AND (open_item OR open_header)")
+    carriers = known_subscribers(sources, codes.CAPTURE)
+    return spread_join(carriers, blocked, "prod_ident").select("subscriber_id", *OPEN_REASONS)
+
+
+def open_order_subscribers(sources: Sources) -> DataFrame:
+    """One row of ``subscriber_id``, ``open_item``, ``open_header`` per blocked subscriber."""
+    return merge_flags("subscriber_id", open_order_links(sources))
 
 
 def adding_items(sources: Sources) -> DataFrame:
@@ -52,4 +61,11 @@ def adding_items(sources: Sources) -> DataFrame:
 def fulfilment_orders(sources: Sources, completed_only: bool = False) -> DataFrame:
     """``order_id`` of each fulfilment header row, or only of completed customer orders."""
     wanted = {"obj_id": codes.CUSTOMER_ORDER_KIND, "inter_status": codes.COMPLETED}
-    return sources.headers(codes.FULFILMENT, **(wanted if completed_only else {})).select("order_id")
+    headers = sources.headers(codes.FULFILMENT, **(wanted if completed_only else {}))
+    return headers.select("order_id")
+
+
+def additions(sources: Sources, completed_only: bool = False) -> DataFrame:
+    """``prod_ident`` of each of the :func:`adding_items`, and its header rows in ``copies``."""
+    headers = tally(fulfilment_orders(sources, completed_only))
+    return spread_join(adding_items(sources), headers, "order_id").drop("order_id")

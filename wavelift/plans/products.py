@@ -104,10 +104,18 @@ def dsl_profiles(sources: Sources, subscribers: DataFrame | None = None) -> Data
     return chains.select("subscriber_id", "tariff", technology().alias("technology"))
 
 
+def dsl_chain_counts(sources: Sources, *by: str) -> DataFrame:
+    """``subscriber_id`` and, in ``copies``, the chains to a DSL line under each of its products.
+
+    Pass ``"tariff"`` to count the tariffs apart.
+    """
+    tops = count_at_subscriptions(sources, dsl_lines(sources).select("prod_ident", *by))
+    return spread_join(known_subscribers(sources), tops, "prod_ident").drop("prod_ident")
+
+
 def dsl_profile_counts(sources: Sources) -> DataFrame:
     """``subscriber_id``, ``tariff``, ``copies``: :func:`dsl_profiles` counted, not listed."""
-    tops = count_at_subscriptions(sources, dsl_lines(sources))
-    return tally(spread_join(tops, known_subscribers(sources), "prod_ident").drop("prod_ident"))
+    return tally(dsl_chain_counts(sources, "tariff"))
 
 
 def multi_dsl_subscribers(sources: Sources) -> DataFrame:

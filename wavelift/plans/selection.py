@@ -9,19 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavelift import codes
-from wavelift.functions.logic import any_of, in_any_row
+from wavelift.functions.logic import any_of, in_any_row, total
 from wavelift.functions.times import wall_clock
 from wavelift.operators.changes import merge_inserts, update, update_in
 from wavelift.operators.joins import not_in, spread_join
-from wavelift.operators.reshape import stack
-from wavelift.plans.orders import open_order_subscribers
-from wavelift.plans.products import multi_dsl_subscribers, subscriber_products
+from wavelift.operators.reshape import COPIES, merge_flags, stack
+from wavelift.plans.orders import OPEN_REASONS, open_order_links
+from wavelift.plans.products import dsl_chain_counts, subscriber_products
 from wavelift.schemas import PROGRESS_FLAGS, TARGETS, WAVE
 from wavelift.session import in_parallel, materialize
 from wavelift.settings import Options
 from wavelift.sources.inputs import Sources
 
-HOLD_REASONS = ("open_item", "open_header", "multi_dsl")
 _EXCLUDED = {"mig_status_flg": codes.NO}
 
 
@@ -44,10 +43,15 @@ def moved(progress: DataFrame, options: Options) -> DataFrame:
 
 def source_holds(sources: Sources) -> DataFrame:
     """One row per subscriber that the sources hold back, with a flag per reason."""
-    several_lines = multi_dsl_subscribers(sources).selectExpr("subscriber_id", "true AS multi_dsl")
-    reasons = [in_any_row(reason).alias(reason) for reason in HOLD_REASONS]
-    held = stack(open_order_subscribers(sources), several_lines)
-    return held.groupBy("subscriber_id").agg(*reasons)
+    return (
+        stack(open_order_links(sources), dsl_chain_counts(sources))
+        .groupBy("subscriber_id")
+        .agg(
+            *[in_any_row(reason).alias(reason) for reason in OPEN_REASONS],
+            (total(COPIES) > 1).alias("multi_dsl"),
+        )
+        .where("open_item OR open_header OR multi_dsl")
+    )
 
 
 def subscriptions(sources: Sources) -> DataFrame:
@@ -74,8 +78,10 @@ class Screening:
 
     @cached_property
     def _tables(self) -> list[DataFrame]:
+        sources = self._sources
+        sources.split_attributes()
         plans = (source_holds, subscriptions)
-        return in_parallel(self._sources.spark, lambda plan: materialize(plan(self._sources)), plans)
+        return in_parallel(sources.spark, lambda plan: materialize(plan(sources)), plans)
 
     @property
     def holds(self) -> DataFrame:
@@ -101,8 +107,7 @@ def exclude(whitelist: DataFrame, subscribers: DataFrame, wave: int) -> DataFram
 def exclusions(holds: DataFrame, progress: DataFrame, options: Options) -> DataFrame:
     """:func:`source_holds` with the subscribers that have already ``moved`` added."""
     started = moved(progress, options).withColumn("moved", F.lit(True))
-    reasons = [in_any_row(reason).alias(reason) for reason in (*HOLD_REASONS, "moved")]
-    return stack(holds, started).groupBy("subscriber_id").agg(*reasons)
+    return merge_flags("subscriber_id", holds, started)
 
 
 def exclusion_rules(wave: int) -> dict[str, Column]:

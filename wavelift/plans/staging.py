@@ -6,19 +6,20 @@ source rows multiply. Both are left in on purpose: validation reports them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavelift import codes
+from wavelift.functions.logic import total
 from wavelift.functions.text import concat_present, decode_prefix
 from wavelift.operators.joins import lookup_one, repeated_keys, semi_join, spread_join
-from wavelift.operators.reshape import stack, to_attributes
+from wavelift.operators.reshape import COPIES, repeat, stack, to_attributes
 from wavelift.plans import orders, selection
 from wavelift.plans.products import dsl_profiles, is_internet_in_service, subscriber_products
-from wavelift.schemas import TARGETS, WAVE
+from wavelift.schemas import SUBSCRIBER_TARGETS, TARGETS, WAVE
 from wavelift.settings import Options
 from wavelift.sources.inputs import Sources
 
@@ -30,16 +31,47 @@ def admitted(whitelist: DataFrame, wave: int, options: Options) -> DataFrame:
     return selection.selected(whitelist)
 
 
-def wave_products(sources: Sources, subscribers: DataFrame, options: Options) -> DataFrame:
-    """What all four tables start from: the subscribers' products, once per customer role.
+def wave_products(
+    sources: Sources,
+    subscribers: DataFrame | None,
+    options: Options,
+    tables: Collection[str] = TARGETS,
+) -> DataFrame:
+    """What the named ``tables`` start from: the products of some subscribers, or of all.
 
-    A product without that role keeps one row, in which ``owned`` is null.
+    The tables that go by subscriber need a product once per customer role; a product without that
+    role keeps one row, in which ``owned`` is null. Service points and customers also need its
+    :func:`installations`. Sources that none of the tables needs aren't read.
     """
     products = subscriber_products(sources, subscribers)
     if options.strict_filters:
         products = products.where(is_internet_in_service())
-    owners = sources.owners().withColumn("owned", F.lit(True))
-    return spread_join(products, owners, "prod_ident", "left")
+    if "service_points" in tables or "customers" in tables:
+        products = spread_join(products, installations(sources, options), "prod_ident", "left")
+    if any(table in tables for table in SUBSCRIBER_TARGETS):
+        owners = sources.owners().withColumn("owned", F.lit(True))
+        products = spread_join(products, owners, "prod_ident", "left")
+    return products
+
+
+def installations(sources: Sources, options: Options) -> DataFrame:
+    """Per product that an order added: its ``additions``, ``addresses`` and ``point_id``.
+
+    The point id is null unless there is exactly one address row, and the bare prefix if that row
+    is empty. This lets validation tell an empty address from a missing one.
+    """
+    addresses = sources.attribute(codes.ADDRESS_ATTR, "address").withColumn("addresses", F.lit(1))
+    point_id = concat_present(F.lit(codes.ADDRESS_PREFIX), F.max("address"))
+    return (
+        stack(addresses, orders.additions(sources, completed_only=options.strict_filters))
+        .groupBy("prod_ident")
+        .agg(
+            total(COPIES).alias("additions"),
+            total("addresses").alias("addresses"),
+            F.when(total("addresses") == 1, point_id).alias("point_id"),
+        )
+        .where("additions > 0")
+    )
 
 
 def as_ambiguities(repeated: DataFrame, kind: str) -> DataFrame:
@@ -93,9 +125,8 @@ class Staging:
 
     def service_points(self) -> DataFrame:
         """A location per service and order that added its product."""
-        located = lookup_one(self._owned(), self._point_ids(), "prod_ident")
-        items = spread_join(located, orders.adding_items(self.sources), "prod_ident")
-        return spread_join(items, self._orders(), "order_id").select(
+        located = self._owned().select("subscriber_id", "point_id", "additions")
+        return repeat(located, "additions").select(
             F.col("subscriber_id").alias("service_instance_id"),
             F.col("point_id").alias("service_point_id"),
             F.lit(codes.SERVICE_POINT_TYPE).alias("service_type"),
@@ -106,23 +137,23 @@ class Staging:
     def customers(self) -> DataFrame:
         """The parties, in any role, that have an account and a product that an order added."""
         roles = self.sources.roles(*[codes.CUSTOMER_ROLE] if self.options.strict_filters else [])
-        parties = semi_join(roles, self._added(self.products), "prod_ident")
+        parties = semi_join(roles, self.products.where("additions > 0"), "prod_ident")
         account_type = decode_prefix("type_code", codes.ACCOUNT_TYPE_BY_PREFIX)
         types = self.sources.accounts().select("customer_id", account_type.alias("account_type"))
         numbers = parties.select("customer_id", "customer_code")
         typed = spread_join(numbers.distinct(), types.distinct(), "customer_id")
         return typed.select("customer_id", "customer_code", "account_type", self._stamp())
 
-    def ambiguities(self, tables: Iterable[str] = TARGETS) -> list[DataFrame]:
+    def ambiguities(self, tables: Collection[str] = TARGETS) -> list[DataFrame]:
         """The keys for which a lookup of the named tables finds several rows."""
         found = []
         if "services" in tables:
             repeated = repeated_keys(self._catalogue(), "prod_num")
-            found.append(as_ambiguities(semi_join(repeated, self._owned(), "prod_num"), "catalogue"))
+            in_use = semi_join(repeated, self._owned(), "prod_num")
+            found.append(as_ambiguities(in_use, "catalogue"))
         if "service_points" in tables:
-            repeated = repeated_keys(self._point_ids(), "prod_ident")
-            staged = self._added(spread_join(self._owned(), repeated, "prod_ident"))
-            found.append(as_ambiguities(semi_join(repeated, staged, "prod_ident"), "address"))
+            repeated = self._owned().where("addresses > 1").select("prod_ident", "addresses")
+            found.append(as_ambiguities(repeated.distinct(), "address"))
         return found
 
     def _owned(self) -> DataFrame:
@@ -131,21 +162,6 @@ class Staging:
     def _catalogue(self) -> DataFrame:
         return self.sources.table("product_specs")
 
-    def _point_ids(self) -> DataFrame:
-        # The prefix goes on before the lookup, so that validation can tell an empty address
-        # (the bare prefix) from a missing one (null).
-        addresses = self.sources.attribute(codes.ADDRESS_ATTR, "address")
-        point_id = concat_present(F.lit(codes.ADDRESS_PREFIX), "address")
-        return addresses.select("prod_ident", point_id.alias("point_id"))
-
-    def _orders(self) -> DataFrame:
-        return orders.fulfilment_orders(self.sources, completed_only=self.options.strict_filters)
-
-    def _added(self, products: DataFrame) -> DataFrame:
-        """The items that added any of ``products`` and whose order exists."""
-        items = semi_join(orders.adding_items(self.sources), products, "prod_ident")
-        return semi_join(items, self._orders(), "order_id")
-
     def _stamp(self) -> Column:
         return F.lit(self.wave).cast("long").alias(WAVE)
 

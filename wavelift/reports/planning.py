@@ -130,6 +130,10 @@ def audit_sample(
     """
     migration = Migration(spark, source_dir, settings)
     chosen = selection.selected(migration.store.read("whitelist", settings.wave))
-    tariffs = semi_join(products.dsl_profile_counts(migration.sources), chosen, "subscriber_id")
-    population = tariffs.groupBy("subscriber_id").agg(F.min("tariff").alias("tariff"))
-    return stratified_sample(population, "subscriber_id", "tariff", share, seed)
+    tariffs = products.dsl_chain_counts(migration.sources, "tariff")
+    population = (
+        stack(tariffs, chosen.withColumn("chosen", F.lit(True)))
+        .groupBy("subscriber_id")
+        .agg(F.when(in_any_row("chosen"), F.min("tariff")).alias("tariff"))
+    )
+    return stratified_sample(population.dropna(), "subscriber_id", "tariff", share, seed)

@@ -22,7 +22,7 @@ def check_customer_names(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The staged services whose business or residential customer lacks a required name."""
-    return WavePreview.open(spark, source_dir, settings).name_findings()
+    return WavePreview(Migration(spark, source_dir, settings), ["services"]).name_findings()
 
 
 def reconcile_detail(

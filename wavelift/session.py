@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 from typing import TypeVar
@@ -21,6 +21,10 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Passes of a loop, micro-batches and successive waves run the same plans again. With these
+    # two, their generated classes are found in the cache instead of being compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Streams drop no late rows, so their state grows with the keys and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -51,7 +55,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return _application_folder(spark).path(f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to the shared scratch folder and read them back.
 
     This cuts lineage in a way that survives the loss of executors. Unlike a checkpoint it also
@@ -59,8 +63,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    written = spark.read.schema(rows.schema).parquet(path)
+    return written.select(rows.columns) if partition_by else written
 
 
 def in_parallel(

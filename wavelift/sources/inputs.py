@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wavelift import codes, schemas
 from wavelift.functions.text import empty_as_null
 from wavelift.operators.reshape import stack
+from wavelift.session import materialize
 from wavelift.sources.external import ExternalTable
 
 
@@ -55,6 +56,7 @@ class Sources:
         self._remote_names = remote_names
         self._ack_tables = ack_tables or [ExternalTable("parquet", self.path("load_acks"))]
         self._opened: dict[str, DataFrame] = {}
+        self._wave_attributes: DataFrame | None = None
 
     def path(self, table: str) -> str:
         """Where a table lies."""
@@ -90,9 +92,25 @@ class Sources:
         products = self.table("products", repo=repo, **wanted)
         return products.selectExpr("ident AS prod_ident", "parent_ident", "prod_num", "status")
 
+    def split_attributes(self) -> None:
+        """Copy the few attributes that waves use to a scratch folder each, in a single scan.
+
+        The attribute table is the largest input and its names are interleaved, so reading one
+        attribute means scanning all of it. A job that reads attributes many times calls this first.
+        """
+        if self._wave_attributes is None:
+            folders = {
+                "repo": (codes.INSTALLED, codes.CAPTURE),
+                "prod_spec_char_ident": codes.WAVE_ATTRS,
+            }
+            self._wave_attributes = materialize(self.table("product_attrs", **folders), [*folders])
+
     def attributes(self, *names: str, repo: str = codes.INSTALLED) -> DataFrame:
         """``prod_ident``, ``attr_name``, ``val`` of the named attributes, or of all."""
-        rows = self.table("product_attrs", repo=repo, prod_spec_char_ident=names or None)
+        rows = self._wave_attributes
+        if rows is None or not names or not set(names) <= set(codes.WAVE_ATTRS):
+            rows = self.raw("product_attrs")
+        rows = cleaned(rows, repo=repo, prod_spec_char_ident=names or None)
         return rows.selectExpr("prod_ident", "prod_spec_char_ident AS attr_name", "val")
 
     def attribute(self, name: str, column: str, repo: str = codes.INSTALLED) -> DataFrame:
