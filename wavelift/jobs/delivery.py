@@ -39,8 +39,7 @@ def deliver_wave(
     migration = Migration(spark, source_dir, settings)
     migration.ensure_staged()
     wave = WavePreview(migration)
-    failed = stack(*[rows.select("subscriber_id") for rows in (wave.errors(), wave.miscounted())])
-    held = materialize(failed.distinct().toDF("service_instance_id"))
+    held = materialize(wave.failed().distinct().toDF("service_instance_id"))
 
     def divided(table: str, keys: DataFrame, keep, hold) -> list:
         staged, key = wave.staged(table), TARGETS[table].record_column

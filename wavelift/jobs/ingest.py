@@ -39,7 +39,8 @@ def ingest_sources(
 
     def copy(table: str) -> None:
         rows = sources.table(table)
-        rows.write.parquet(copies.path(table), partitionBy="repo" if "repo" in rows.columns else None)
+        folders = "repo" if "repo" in rows.columns else None
+        rows.write.parquet(copies.path(table), partitionBy=folders)
 
     in_parallel(spark, copy, schemas.INPUTS)
     return stack(*[_column_counts(table, sources.raw(table)) for table in schemas.INPUTS])

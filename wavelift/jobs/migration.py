@@ -39,7 +39,6 @@ class Migration:
         self.spark = spark
         self.settings = settings
         self.sources = Sources(spark, source_dir, settings.remote_names, settings.ack_tables)
-        self.screening = selection.Screening(self.sources)
         root = settings.store_dir or scratch_path(spark, "store")
         self.store = TableStore(spark, root, self.sources.initial_state)
 
@@ -87,8 +86,9 @@ class Migration:
         wave, options = self.wave, self.settings.options
         with self.store.transaction(self.step("select")) as tables:
             before, progress = tables.read("whitelist"), tables.read("progress")
-            entrants = self.screening.entrants(wave, self.settings.run_time)
-            reasons = selection.exclusions(self.screening.holds, progress, options)
+            selection.screen(self.sources)
+            entrants = selection.entrants(self.sources, wave, self.settings.run_time)
+            reasons = selection.exclusions(self.sources, progress, options)
             listed = insert(selection.retire_wave(before, wave), entrants)
             tables.write(
                 replace("whitelist", selection.apply_exclusions(listed, reasons, wave)),
@@ -99,8 +99,7 @@ class Migration:
         """The records of all that may move now, for the named staging tables."""
         options = self.settings.options
         subscribers = staging.admitted(self.store.read("whitelist"), self.wave, options)
-        products = materialize(staging.wave_products(self.sources, subscribers, options, targets))
-        return staging.Staging(self.sources, products, self.wave, options)
+        return staging.Staging.prepare(self.sources, subscribers, self.wave, options, targets)
 
     def stage(self, targets: Iterable[str] = TARGETS) -> None:
         """Append the selected subscribers' records to the named staging tables."""
@@ -122,7 +121,8 @@ class Migration:
             return
         wave, options = self.wave, self.settings.options
         with self.store.transaction(self.step("validate")) as tables:
-            fetched = names.missing_names(self.sources, tables.read("customer_names"), wave, options)
+            local = tables.read("customer_names", wave)
+            fetched = names.missing_names(self.sources, local, wave, options)
             pairs = validation.crosswalk(self.sources, tables.read("whitelist"), options)
             _, crosswalk = tables.write(
                 append("customer_names", fetched), replace("crosswalk", pairs)
@@ -132,16 +132,17 @@ class Migration:
             wave_names = tables.read("customer_names", wave)
             services = tables.read("services", None if options.check_names_of_all_waves else wave)
             bad_names = validation.name_findings(wave_names, services, options)
-            errors = validation.error_report(staged, bad_names, wave, options)
+            pending = [replace("errors", validation.error_report(staged, bad_names, wave, options))]
 
             listed = tables.read("whitelist", wave)
             if options.quarantine:
+                (errors,) = tables.write(pending.pop())
                 cleared = selection.exclude(listed, errors, wave)
                 (listed,) = tables.write(replace("whitelist", cleared, wave))
 
             wrong = validation.miscounted(staged, wave_names, crosswalk, listed, options)
             tables.write(
-                replace("errors", errors),
+                *pending,
                 replace("whitelist_check", validation.whitelist_check(listed, crosswalk, wrong)),
                 *self.ambiguity_report([validation.snapshot_ambiguities(listed, crosswalk)]),
             )
@@ -195,7 +196,7 @@ class Migration:
         if self.settings.options.abort_on_ambiguity:
             if examples := report.take(_AMBIGUITIES_SHOWN):
                 shown = ", ".join(f"{kind} {key!r} ({count})" for kind, key, count in examples)
-                raise AmbiguousMatchError(f"wave {self.wave} has ambiguous matches, such as {shown}")
+                raise AmbiguousMatchError(f"ambiguous matches in wave {self.wave}, such as {shown}")
             return []
         stamps = {"run_id": F.lit(self.settings.run_id), WAVE: F.lit(self.wave)}
         return [append("ambiguous_matches", report.withColumns(stamps), self.wave)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wavelift.jobs.migration import Migration
 from wavelift.operators.changes import insert
+from wavelift.operators.reshape import stack
 from wavelift.plans import confirmation, names, staging, validation
 from wavelift.schemas import SUBSCRIBER_TARGETS, TARGETS, WAVE
 from wavelift.settings import Settings
@@ -29,9 +30,15 @@ class WavePreview:
         self.wave, self.options = migration.wave, migration.settings.options
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str, settings: Settings) -> WavePreview:
+    def open(
+        cls,
+        spark: SparkSession,
+        source_dir: str,
+        settings: Settings,
+        targets: Collection[str] = TARGETS,
+    ) -> WavePreview:
         """The preview of the run that ``settings`` describe."""
-        return cls(Migration(spark, source_dir, settings))
+        return cls(Migration(spark, source_dir, settings), targets)
 
     @cached_property
     def staging_plan(self) -> staging.Staging:
@@ -84,6 +91,10 @@ class WavePreview:
         pairs = self.crosswalk() if crosswalk is None else crosswalk
         return validation.miscounted(staged, self.names(), pairs, self.listed(), self.options)
 
+    def failed(self) -> DataFrame:
+        """``subscriber_id`` of those with a field error or a wrong row count, with repeats."""
+        return stack(*[rows.select("subscriber_id") for rows in (self.errors(), self.miscounted())])
+
     def confirmed_progress(self) -> DataFrame:
         """The progress ledger with the wave's acceptances in it."""
         progress = self.store.read("progress")

@@ -172,10 +172,9 @@ def withdraw_wave(
         .where(F.col(WAVE) == wave)
     )
     with migration.store.transaction() as tables:
-        progress, _ = tables.write(
-            replace("progress", confirmation.clear_flags(tables.read("progress"), only_in_this_wave)),
-            replace("whitelist", selection.retire_wave(tables.read("whitelist", wave), wave), wave),
-        )
+        cleared = confirmation.clear_flags(tables.read("progress"), only_in_this_wave)
+        listed = selection.retire_wave(tables.read("whitelist", wave), wave)
+        progress, _ = tables.write(replace("progress", cleared), replace("whitelist", listed, wave))
     return progress
 
 

@@ -161,7 +161,9 @@ def replay_waves(
 def _ledger_summary(listed: DataFrame, progress: DataFrame) -> DataFrame:
     flags = [F.col(flag) == codes.YES for flag in PROGRESS_FLAGS]
     facts = stack(
-        listed.select(F.lit(True).alias("listed_rows"), selection.may_move().alias("selected_rows")),
+        listed.select(
+            F.lit(True).alias("listed_rows"), selection.may_move().alias("selected_rows")
+        ),
         progress.select(
             F.lit(True).alias("progress_rows"),
             any_of(flags).alias("started_rows"),

@@ -36,11 +36,11 @@ def match_duplicate_customers(
     sources = migration.sources
     versions = stack(migration.store.read("customer_names"), sources.remote_names())
     names = materialize(_folded_names(versions))
-    addresses = _addresses(sources, names.where("firm IS NOT NULL"))
-    firms = spread_join(names.select("customer_id", "firm").dropna().distinct(), addresses, "customer_id")
+    firms = names.select("customer_id", "firm").dropna().distinct()
+    firms = spread_join(firms, _addresses(sources, firms), "customer_id")
     spellings = stack(
         names.selectExpr("customer_id AS id", "'person' AS scope", "person AS text"),
-        firms.selectExpr("customer_id AS id", "concat('firm at ', address) AS scope", "firm AS text"),
+        firms.selectExpr("customer_id AS id", "'firm at ' || address AS scope", "firm AS text"),
     )
     followers = connected_components(spelling_links(spellings.dropna(), min_length))
     members = followers.select(F.explode(F.array("node", "component")), "component").distinct()

@@ -93,7 +93,9 @@ def _source_facts(sources: Sources) -> DataFrame:
     addresses = sources.attribute(codes.ADDRESS_ATTR, "address").selectExpr(
         "prod_ident", "1 AS addresses", "int(coalesce(trim(address), '') = '') AS blank_addresses"
     )
-    lines = products.line_tariffs(sources).select("prod_ident", products.technology().alias("technology"))
+    lines = products.line_tariffs(sources).select(
+        "prod_ident", products.technology().alias("technology")
+    )
     lines = products.count_at_subscriptions(sources, lines).selectExpr(
         "prod_ident",
         "technology",

@@ -28,7 +28,8 @@ def running_total(
     one offset per range is added. The ranges are written out first, as their bounds come from a
     sample and could differ between two reads.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     sums = sorted(ranged.groupBy("_range").agg(F.sum(weight)).collect())
     *starts, grand_total = accumulate((amount for _, amount in sums), initial=0)
     offsets = pa.table(
@@ -79,7 +80,9 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: i
     return ranked.withColumn("place", F.col("place").cast("long"))
 
 
-def stratified_sample(rows: DataFrame, key: str, stratum: str, share: float, seed: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, key: str, stratum: str, share: float, seed: int
+) -> DataFrame:
     """Exactly ``share`` of each stratum, rounded up, with its size in ``stratum_size``.
 
     The rows with the least seeded hashes of their unique ``key`` are drawn, so the sample doesn't
@@ -90,7 +93,8 @@ def stratified_sample(rows: DataFrame, key: str, stratum: str, share: float, see
         raise ValueError(f"share must lie in (0, 1], not {share}")
     ratio = Fraction(share).limit_denominator(1_000_000)
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), key))
-    drawn = materialize(drawn.withColumn("_bucket", F.shiftright("_draw", 64 - _SAMPLE_BUCKET_BITS)))
+    bucket = F.shiftright("_draw", 64 - _SAMPLE_BUCKET_BITS)
+    drawn = materialize(drawn.withColumn("_bucket", bucket))
 
     whole = Window.partitionBy(stratum)
     earlier = F.sum("count").over(whole.orderBy("_bucket")) - F.col("count")

@@ -9,7 +9,7 @@ from wavelift import codes
 from wavelift.functions.text import decode_prefix
 from wavelift.operators.hierarchy import lift
 from wavelift.operators.joins import anti_join, semi_join, spread_join
-from wavelift.operators.reshape import COPIES, tally
+from wavelift.operators.reshape import COPIES, repeat, tally
 from wavelift.sources.inputs import Sources
 
 
@@ -75,47 +75,41 @@ def dsl_lines(sources: Sources) -> DataFrame:
     return line_tariffs(sources).where(technology().isNotNull())
 
 
-def _levels_above_lines(sources: Sources) -> list[DataFrame]:
-    """From a line of any status to its access, and from an active access to the subscription."""
-    return [sources.products(), sources.products(status=codes.ACTIVE)]
-
-
 def count_at_subscriptions(sources: Sources, lines: DataFrame) -> DataFrame:
     """Move facts about lines two levels up, and count in ``copies`` the chains that lead there.
 
-    Equal facts are merged at every level, so repeated rows and large families add to a count
-    instead of multiplying rows.
+    A chain goes from a line of any status through an active access. Equal facts are merged at every
+    level, so repeated rows and large families add to a count instead of multiplying rows.
     """
     rows = tally(lines)
-    for level in _levels_above_lines(sources):
+    for level in (sources.products(), sources.products(status=codes.ACTIVE)):
         rows = tally(lift(rows, level, "prod_ident", "parent_ident"))
     return rows
 
 
-def dsl_profiles(sources: Sources, subscribers: DataFrame | None = None) -> DataFrame:
-    """``subscriber_id``, ``tariff``, ``technology``: a row per chain from subscriber to DSL line."""
-    rows = dsl_lines(sources)
-    for level in _levels_above_lines(sources):
-        rows = lift(rows, level, "prod_ident", "parent_ident")
-    carriers = sources.subscribers()
-    if subscribers is not None:
-        carriers = semi_join(carriers, subscribers, "subscriber_id")
-    chains = spread_join(rows, carriers, "prod_ident")
+def dsl_profiles(sources: Sources) -> DataFrame:
+    """``subscriber_id``, ``tariff``, ``technology`` of each chain from subscriber to DSL line."""
+    chains = repeat(sources.derived(dsl_chain_counts), COPIES)
     return chains.select("subscriber_id", "tariff", technology().alias("technology"))
 
 
-def dsl_chain_counts(sources: Sources, *by: str) -> DataFrame:
-    """``subscriber_id`` and, in ``copies``, the chains to a DSL line under each of its products.
+def dsl_chain_counts(sources: Sources) -> DataFrame:
+    """``subscriber_id``, ``tariff`` and, in ``copies``, the chains between the two.
 
-    Pass ``"tariff"`` to count the tariffs apart.
+    A pair comes once per attribute row that names the subscriber, which may be null.
     """
-    tops = count_at_subscriptions(sources, dsl_lines(sources).select("prod_ident", *by))
-    return spread_join(known_subscribers(sources), tops, "prod_ident").drop("prod_ident")
+    tops = count_at_subscriptions(sources, dsl_lines(sources))
+    return spread_join(sources.subscribers(), tops, "prod_ident").drop("prod_ident")
+
+
+def subscriber_tariffs(sources: Sources) -> DataFrame:
+    """The :func:`dsl_chain_counts` of known subscribers."""
+    return sources.derived(dsl_chain_counts).where("subscriber_id IS NOT NULL")
 
 
 def dsl_profile_counts(sources: Sources) -> DataFrame:
-    """``subscriber_id``, ``tariff``, ``copies``: :func:`dsl_profiles` counted, not listed."""
-    return tally(dsl_chain_counts(sources, "tariff"))
+    """The :func:`subscriber_tariffs` with each pair of subscriber and tariff in one row."""
+    return tally(subscriber_tariffs(sources))
 
 
 def multi_dsl_subscribers(sources: Sources) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +12,10 @@ from wavelift.functions.logic import any_of, in_any_row, total
 from wavelift.functions.times import wall_clock
 from wavelift.operators.changes import merge_inserts, update, update_in
 from wavelift.operators.joins import not_in, spread_join
-from wavelift.operators.reshape import COPIES, merge_flags, stack
+from wavelift.operators.reshape import COPIES, stack
 from wavelift.plans.orders import OPEN_REASONS, open_order_links
-from wavelift.plans.products import dsl_chain_counts, subscriber_products
+from wavelift.plans.products import dsl_chain_counts, subscriber_products, subscriber_tariffs
 from wavelift.schemas import PROGRESS_FLAGS, TARGETS, WAVE
-from wavelift.session import in_parallel, materialize
 from wavelift.settings import Options
 from wavelift.sources.inputs import Sources
 
@@ -41,57 +39,29 @@ def moved(progress: DataFrame, options: Options) -> DataFrame:
     return progress.where(started).select("subscriber_id").dropna()
 
 
-def source_holds(sources: Sources) -> DataFrame:
-    """One row per subscriber that the sources hold back, with a flag per reason."""
-    return (
-        stack(open_order_links(sources), dsl_chain_counts(sources))
-        .groupBy("subscriber_id")
-        .agg(
-            *[in_any_row(reason).alias(reason) for reason in OPEN_REASONS],
-            (total(COPIES) > 1).alias("multi_dsl"),
-        )
-        .where("open_item OR open_header OR multi_dsl")
-    )
-
-
 def subscriptions(sources: Sources) -> DataFrame:
     """``subscriber_id``, ``sub_type`` of the live internet subscriptions still to be moved."""
     rows = subscriber_products(sources, prod_num=codes.INTERNET_CODE)
     return rows.selectExpr("subscriber_id", "prod_num AS sub_type")
 
 
-def candidates(subscribed: DataFrame, holds: DataFrame, wave: int) -> DataFrame:
+def screen(sources: Sources) -> None:
+    """Do the costly part of a selection, which depends on the sources alone, once for all waves."""
+    sources.split_attributes()
+    sources.keep(dsl_chain_counts, open_order_links, subscriptions)
+
+
+def candidates(sources: Sources, wave: int) -> DataFrame:
     """The wave's new whitelist rows before exclusions. An ``open_item`` gives no row at all."""
-    return not_in(subscribed, holds.where("open_item"), "subscriber_id").withColumns(
+    blocked = sources.derived(open_order_links).where("open_item")
+    return not_in(sources.derived(subscriptions), blocked, "subscriber_id").withColumns(
         {"mig_status_flg": F.lit(codes.YES), WAVE: F.lit(wave).cast("long")}
     )
 
 
-class Screening:
-    """The costly part of a selection, which depends on the sources alone.
-
-    It is computed once, when first needed, and then serves every wave and rerun of a process.
-    """
-
-    def __init__(self, sources: Sources):
-        self._sources = sources
-
-    @cached_property
-    def _tables(self) -> list[DataFrame]:
-        sources = self._sources
-        sources.split_attributes()
-        plans = (source_holds, subscriptions)
-        return in_parallel(sources.spark, lambda plan: materialize(plan(sources)), plans)
-
-    @property
-    def holds(self) -> DataFrame:
-        """The :func:`source_holds`."""
-        return self._tables[0]
-
-    def entrants(self, wave: int, run_time: datetime) -> DataFrame:
-        """The :func:`candidates` of a wave, stamped with the time of the run."""
-        holds, subscribed = self._tables
-        return candidates(subscribed, holds, wave).withColumn("created", wall_clock(run_time))
+def entrants(sources: Sources, wave: int, run_time: datetime) -> DataFrame:
+    """The :func:`candidates` of a wave, stamped with the time of the run."""
+    return candidates(sources, wave).withColumn("created", wall_clock(run_time))
 
 
 def retire_wave(whitelist: DataFrame, wave: int) -> DataFrame:
@@ -104,10 +74,21 @@ def exclude(whitelist: DataFrame, subscribers: DataFrame, wave: int) -> DataFram
     return update_in(whitelist, subscribers, "subscriber_id", _EXCLUDED, F.col(WAVE) == wave)
 
 
-def exclusions(holds: DataFrame, progress: DataFrame, options: Options) -> DataFrame:
-    """:func:`source_holds` with the subscribers that have already ``moved`` added."""
+def exclusions(sources: Sources, progress: DataFrame, options: Options) -> DataFrame:
+    """One row per subscriber that something holds back, with a flag per reason.
+
+    The reasons are ``open_item``, ``open_header``, ``moved`` and ``multi_dsl``.
+    """
     started = moved(progress, options).withColumn("moved", F.lit(True))
-    return merge_flags("subscriber_id", holds, started)
+    return (
+        stack(sources.derived(open_order_links), subscriber_tariffs(sources), started)
+        .groupBy("subscriber_id")
+        .agg(
+            *[in_any_row(reason).alias(reason) for reason in (*OPEN_REASONS, "moved")],
+            (total(COPIES) > 1).alias("multi_dsl"),
+        )
+        .where("open_item OR open_header OR moved OR multi_dsl")
+    )
 
 
 def exclusion_rules(wave: int) -> dict[str, Column]:

@@ -7,7 +7,7 @@ source rows multiply. Both are left in on purpose: validation reports them.
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,15 @@ from wavelift.functions.text import concat_present, decode_prefix
 from wavelift.operators.joins import lookup_one, repeated_keys, semi_join, spread_join
 from wavelift.operators.reshape import COPIES, repeat, stack, to_attributes
 from wavelift.plans import orders, selection
-from wavelift.plans.products import dsl_profiles, is_internet_in_service, subscriber_products
+from wavelift.plans.products import (
+    dsl_chain_counts,
+    is_internet_in_service,
+    subscriber_products,
+    subscriber_tariffs,
+    technology,
+)
 from wavelift.schemas import SUBSCRIBER_TARGETS, TARGETS, WAVE
+from wavelift.session import in_parallel, materialize
 from wavelift.settings import Options
 from wavelift.sources.inputs import Sources
 
@@ -88,6 +95,26 @@ class Staging:
     wave: int
     options: Options
 
+    @classmethod
+    def prepare(
+        cls,
+        sources: Sources,
+        subscribers: DataFrame | None,
+        wave: int,
+        options: Options,
+        tables: Collection[str] = TARGETS,
+    ) -> Staging:
+        """Write out what the named ``tables`` share, for some subscribers or for all."""
+        steps = [lambda: materialize(wave_products(sources, subscribers, options, tables))]
+        if "service_attrs" in tables:
+            steps.append(lambda: sources.keep(dsl_chain_counts))
+        products, *_ = in_parallel(sources.spark, lambda step: step(), steps)
+        return cls(sources, products, wave, options)
+
+    def limited_to(self, subscribers: DataFrame) -> Staging:
+        """The records of only these subscribers."""
+        return replace(self, products=semi_join(self.products, subscribers, "subscriber_id"))
+
     def table(self, name: str) -> DataFrame:
         """The rows for one of the target's tables."""
         builders = {
@@ -114,9 +141,10 @@ class Staging:
     def service_attrs(self) -> DataFrame:
         """Six characteristics per internet service and DSL profile of its subscriber."""
         services = self._owned().where(is_internet_in_service()).select("subscriber_id")
-        profiles = spread_join(services, dsl_profiles(self.sources, services), "subscriber_id")
+        chains = spread_join(services, subscriber_tariffs(self.sources), "subscriber_id")
+        profiles = repeat(chains, COPIES)
         values = {name: F.lit(value) for name, value in codes.FIXED_CHARACTERISTICS.items()}
-        values[codes.TECHNOLOGY_CHARACTERISTIC] = F.col("technology")
+        values[codes.TECHNOLOGY_CHARACTERISTIC] = technology()
         values[codes.TARIFF_CHARACTERISTIC] = F.col("tariff")
         rows = to_attributes(profiles, ["subscriber_id"], dict(sorted(values.items())))
         return rows.select(
@@ -168,12 +196,11 @@ class Staging:
 
 def record_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name``, ``record_id`` of every staged row. A record is a subscriber or a customer."""
-    return stack(
-        *[
-            rows.selectExpr(f"'{name}' AS table_name", f"{TARGETS[name].record_column} AS record_id")
-            for name, rows in tables.items()
-        ]
-    )
+    ids = [
+        rows.selectExpr(f"'{name}' AS table_name", f"{TARGETS[name].record_column} AS record_id")
+        for name, rows in tables.items()
+    ]
+    return stack(*ids)
 
 
 def record_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:

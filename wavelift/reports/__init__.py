@@ -36,6 +36,7 @@ from wavelift.reports.target import (
     provisioning_gaps,
     repeated_loads,
     unsupported_flags,
+    wave_funnel,
     wave_scorecard,
 )
 from wavelift.reports.validation import (
@@ -46,6 +47,7 @@ from wavelift.reports.validation import (
     reconcile_with_zeros,
     shared_service_points,
     staged_integrity,
+    staging_gaps,
     stale_customer_names,
     top_error_customers,
 )
@@ -83,6 +85,7 @@ __all__ = [
     "selection_drift",
     "shared_service_points",
     "staged_integrity",
+    "staging_gaps",
     "stale_customer_names",
     "status_order_mismatches",
     "stuck_subscribers",
@@ -90,6 +93,7 @@ __all__ = [
     "tariff_mix",
     "top_error_customers",
     "unsupported_flags",
+    "wave_funnel",
     "wave_scorecard",
     "whitelist_candidates",
     "whitelist_exclusions",

@@ -11,7 +11,7 @@ from wavelift.jobs.migration import Migration
 from wavelift.operators.components import connected_components, star_links
 from wavelift.operators.joins import anti_join, semi_join, spread_join
 from wavelift.operators.ordering import running_total, stratified_sample
-from wavelift.operators.reshape import stack
+from wavelift.operators.reshape import merge_flags, stack
 from wavelift.plans import products, selection
 from wavelift.session import materialize
 from wavelift.settings import DEFAULTS, Settings
@@ -29,7 +29,8 @@ def plan_waves(
     migration = Migration(spark, source_dir, settings)
     sources = migration.sources
     live = sources.products(prod_num=codes.INTERNET_CODE).where(products.is_live())
-    owners = sources.owners().dropna().groupBy("prod_ident").agg(F.min("customer_id").alias("owner"))
+    owners = sources.owners().dropna()
+    owners = owners.groupBy("prod_ident").agg(F.min("customer_id").alias("owner"))
     due = anti_join(
         semi_join(owners, live, "prod_ident"), products.provisioned_products(sources), "prod_ident"
     )
@@ -92,13 +93,11 @@ def tariff_mix(spark: SparkSession, source_dir: str, settings: Settings = DEFAUL
     migration = Migration(spark, source_dir, settings)
     store = migration.store
     arrived = store.read("progress").where(F.col("service_flg") == codes.YES)
-    states = (
-        stack(
-            selection.selected(store.read("whitelist", settings.wave)).selectExpr("*", "true AS selected"),
-            arrived.selectExpr("subscriber_id", "true AS moved"),
-        )
-        .groupBy("subscriber_id")
-        .agg(*[in_any_row(name).alias(name) for name in ("selected", "moved")])
+    chosen = selection.selected(store.read("whitelist", settings.wave))
+    states = merge_flags(
+        "subscriber_id",
+        chosen.selectExpr("subscriber_id", "true AS selected"),
+        arrived.selectExpr("subscriber_id", "true AS moved"),
     )
     tariffs = products.dsl_profile_counts(migration.sources)
     tariffs = tariffs.withColumn("technology", products.technology())
@@ -130,7 +129,7 @@ def audit_sample(
     """
     migration = Migration(spark, source_dir, settings)
     chosen = selection.selected(migration.store.read("whitelist", settings.wave))
-    tariffs = products.dsl_chain_counts(migration.sources, "tariff")
+    tariffs = products.subscriber_tariffs(migration.sources)
     population = (
         stack(tariffs, chosen.withColumn("chosen", F.lit(True)))
         .groupBy("subscriber_id")

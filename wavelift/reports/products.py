@@ -10,7 +10,7 @@ from wavelift.functions.logic import in_any_row, only_value, total
 from wavelift.jobs.migration import Migration
 from wavelift.operators.hierarchy import distances_to
 from wavelift.operators.joins import anti_join, mark, spread_join
-from wavelift.operators.reshape import COPIES, labels_that_apply, stack
+from wavelift.operators.reshape import COPIES, labels_that_apply, merge_flags, stack
 from wavelift.plans import products, selection
 from wavelift.session import materialize
 from wavelift.settings import DEFAULTS, Settings
@@ -66,8 +66,8 @@ def dsl_profiles_any_depth(
     )
     # The line itself may have any status, so its own link is taken apart from the active ones.
     lines = spread_join(products.dsl_lines(sources).distinct(), sources.products(), "prod_ident")
-    lines = lines.selectExpr("prod_ident AS line_ident", "tariff", "parent_ident AS node").distinct()
-    reached = spread_join(lines, above, "node").withColumnRenamed("target", "prod_ident")
+    lines = lines.selectExpr("prod_ident AS line_ident", "tariff", "parent_ident AS node")
+    reached = spread_join(lines.distinct(), above, "node").withColumnRenamed("target", "prod_ident")
     return (
         spread_join(reached, carriers, "prod_ident")
         .groupBy("subscriber_id", "line_ident", "tariff", products.technology().alias("technology"))
@@ -123,7 +123,10 @@ def product_attribute_record(
     per_name = (
         sources.attributes()
         .groupBy("prod_ident", "attr_name")
-        .agg(F.count("*").alias("rows"), only_value(F.when(name.isin(*wide), F.col("val"))).alias("val"))
+        .agg(
+            F.count("*").alias("rows"),
+            only_value(F.when(name.isin(*wide), F.col("val"))).alias("val"),
+        )
     )
     installed = sources.products().selectExpr("prod_ident", "true AS installed").dropna()
     records = (
@@ -154,7 +157,8 @@ def precheck_installed_base(
         products.technology().isNull().alias("no_technology"),
         F.col("tariff").isNull().alias("no_tariff"),
     )
-    facts = stack(
+    merged = merge_flags(
+        "prod_ident",
         sources.products(prod_num=codes.INTERNET_CODE).selectExpr(
             "prod_ident", "true AS internet", "status IS NULL AS no_status"
         ),
@@ -164,9 +168,6 @@ def precheck_installed_base(
         ),
         products.count_at_subscriptions(sources, line_facts.where("no_technology")).drop(COPIES),
     )
-    merged = facts.groupBy("prod_ident").agg(
-        *[in_any_row(name).alias(name) for name in facts.columns if name != "prod_ident"]
-    )
     defects = {
         "status": F.col("no_status"),
         "customer_id": F.col("no_party"),

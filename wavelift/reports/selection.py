@@ -9,7 +9,7 @@ from wavelift import codes
 from wavelift.functions.logic import first_that_applies, in_any_row
 from wavelift.jobs.migration import Migration
 from wavelift.operators.joins import spread_join
-from wavelift.operators.reshape import labels_that_apply, stack
+from wavelift.operators.reshape import labels_that_apply, merge_flags, stack
 from wavelift.plans import orders, products, selection
 from wavelift.schemas import WAVE
 from wavelift.settings import DEFAULTS, Settings
@@ -24,8 +24,8 @@ def whitelist_candidates(
 ) -> DataFrame:
     """The internet subscriptions that enter the wave's whitelist, before any is excluded."""
     sources = Sources(spark, source_dir)
-    blocked = orders.open_order_subscribers(sources)
-    return selection.candidates(selection.subscriptions(sources), blocked, settings.wave)
+    sources.keep(orders.open_order_links)
+    return selection.candidates(sources, settings.wave)
 
 
 def open_order_subscribers(
@@ -72,7 +72,7 @@ def open_order_ageing(
 def eligibility_reasons(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Why a selection now would take or leave each installed subscriber: the first rule it fails."""
+    """Why a selection now would take or leave each installed subscriber: its first failed rule."""
     migration = Migration(spark, source_dir, settings)
     sources = migration.sources
     per_product = (
@@ -87,18 +87,12 @@ def eligibility_reasons(
             in_any_row(products.is_internet() & products.is_live()).alias("live"),
             in_any_row("provisioned").alias("provisioned"),
         )
-        .selectExpr("prod_ident", "installed", "internet", "live", "live AND NOT provisioned AS due")
+        .withColumn("due", F.expr("live AND NOT provisioned"))
+        .drop("provisioned")
     )
     carried = spread_join(products.known_subscribers(sources), per_product, "prod_ident")
-    started = selection.moved(migration.store.read("progress"), settings.options)
-    facts = stack(
-        carried.drop("prod_ident"),
-        selection.source_holds(sources),
-        started.withColumn("moved", F.lit(True)),
-    )
-    merged = facts.groupBy("subscriber_id").agg(
-        *[in_any_row(name).alias(name) for name in facts.columns if name != "subscriber_id"]
-    )
+    held = selection.exclusions(sources, migration.store.read("progress"), settings.options)
+    merged = merge_flags("subscriber_id", carried.drop("prod_ident"), held)
     reasons = {
         "no_internet_product": ~F.col("internet"),
         "inactive": ~F.col("live"),
@@ -120,18 +114,16 @@ def selection_drift(
     Each side says ``selected``, ``excluded`` or ``absent``. No table is changed.
     """
     migration = Migration(spark, source_dir, settings)
-    store, screening, wave = migration.store, migration.screening, settings.wave
-    fresh = selection.apply_exclusions(
-        screening.entrants(wave, settings.run_time),
-        selection.exclusions(screening.holds, store.read("progress"), settings.options),
-        wave,
-    )
+    sources, store, wave = migration.sources, migration.store, settings.wave
+    selection.screen(sources)
+    reasons = selection.exclusions(sources, store.read("progress"), settings.options)
+    fresh = selection.apply_exclusions(selection.candidates(sources, wave), reasons, wave)
     sides = {"stored_state": store.read("whitelist", wave), "fresh_state": fresh}
-    is_selected = F.col("mig_status_flg").eqNullSafe(codes.YES)
-    rows = stack(*[side.select("subscriber_id", is_selected.alias(n)) for n, side in sides.items()])
+    chosen = F.col("mig_status_flg").eqNullSafe(codes.YES)
+    rows = stack(*[side.select("subscriber_id", chosen.alias(n)) for n, side in sides.items()])
     states = [
-        first_that_applies({"selected": F.max(name), "excluded": ~F.max(name)}, "absent").alias(name)
-        for name in sides
+        first_that_applies({"selected": F.max(n), "excluded": ~F.max(n)}, "absent").alias(n)
+        for n in sides
     ]
     compared = rows.dropna(subset="subscriber_id").groupBy("subscriber_id").agg(*states)
     return compared.where("stored_state <> fresh_state")
@@ -178,9 +170,9 @@ def whitelist_exclusions(
     """
     migration = Migration(spark, source_dir, settings)
     store = migration.store
-    holds = selection.source_holds(migration.sources)
-    reasons = selection.exclusions(holds, store.read("progress"), settings.options)
+    reasons = selection.exclusions(migration.sources, store.read("progress"), settings.options)
     chosen = store.read("whitelist").where(selection.may_move()).dropna(subset="subscriber_id")
-    rows = spread_join(chosen.select("subscriber_id", WAVE).distinct(), reasons, "subscriber_id", "left")
+    chosen = chosen.select("subscriber_id", WAVE).distinct()
+    rows = spread_join(chosen, reasons, "subscriber_id", "left")
     rules = {"retired": F.col(WAVE) == settings.wave, **selection.exclusion_rules(settings.wave)}
     return labels_that_apply(rows, ["subscriber_id", WAVE], "rule", rules)

@@ -106,7 +106,9 @@ def orphan_references(
     )
 
 
-def duplicate_keys(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def duplicate_keys(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Source keys with several rows, which multiply staged rows.
 
     One ``versions`` means plain copies, which are safe to merge; more means that they conflict.
@@ -157,7 +159,8 @@ def account_type_conflicts(
         .agg(F.count("*").alias("order_count"))
     )
     accounts = sources.accounts().select("customer_id", type_of("type_code").alias("account_type"))
-    return spread_join(accounts.distinct(), counts, "customer_id").where("account_type <> order_type")
+    compared = spread_join(accounts.distinct(), counts, "customer_id")
+    return compared.where("account_type <> order_type")
 
 
 def status_order_mismatches(
@@ -175,9 +178,8 @@ def status_order_mismatches(
         .agg(F.max("completed_at").alias("completed_at"))
     )
     items = sources.items(codes.FULFILMENT, codes.ADD, codes.MODIFY, codes.DELETE)
-    latest = greatest_row(
-        spread_join(items, completed, "order_id"), "prod_ident", ["completed_at", "order_id", "action"]
-    )
+    history = spread_join(items, completed, "order_id")
+    latest = greatest_row(history, "prod_ident", ["completed_at", "order_id", "action"])
     statuses = sources.products(prod_num=codes.INTERNET_CODE).select("prod_ident", "status")
     return (
         spread_join(statuses.dropna().distinct(), latest, "prod_ident")

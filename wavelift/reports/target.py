@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +14,8 @@ from wavelift.functions.times import seconds_between
 from wavelift.jobs.migration import Migration
 from wavelift.jobs.preview import WavePreview
 from wavelift.operators.joins import anti_join, mark, semi_join, spread_join
-from wavelift.operators.reshape import stack, sum_side_by_side
-from wavelift.plans import confirmation, products, staging
+from wavelift.operators.reshape import merge_flags, stack, sum_side_by_side
+from wavelift.plans import confirmation, products, selection, staging
 from wavelift.schemas import PROGRESS_FLAGS, SUBSCRIBER_TARGETS, TARGETS, WAVE
 from wavelift.settings import DEFAULTS, Settings
 
@@ -52,7 +55,9 @@ def partial_attr_loads(
     accepted = Migration(spark, source_dir, settings).sources.acks(
         target_table="service_attrs", mig_status_flg=codes.ACCEPTED
     )
-    absent = [F.when(~in_any_row(F.col("attr_name") == name), name) for name in codes.CHARACTERISTICS]
+    absent = [
+        F.when(~in_any_row(F.col("attr_name") == name), name) for name in codes.CHARACTERISTICS
+    ]
     return (
         accepted.dropna(subset=["record_id", WAVE])
         .groupBy(F.col("record_id").alias("subscriber_id"), WAVE)
@@ -81,12 +86,12 @@ def customer_flag_lockouts(
     Their services haven't moved; ``ever_sent`` says whether the target has even seen them.
     """
     wave = WavePreview.open(spark, source_dir, settings)
-    flags = _flags_by(
-        wave.confirmed_progress(), "subscriber_id", extra=[F.min("customer_id").alias("customer_id")]
-    )
+    least_customer = F.min("customer_id").alias("customer_id")
+    flags = _flags_by(wave.confirmed_progress(), "subscriber_id", extra=[least_customer])
     own_flag = any_of(F.col(TARGETS[table].progress_flag) for table in SUBSCRIBER_TARGETS)
     locked = flags.where(F.col(TARGETS["customers"].progress_flag) & ~own_flag)
-    sent = wave.sources.acks(target_table=SUBSCRIBER_TARGETS).selectExpr("record_id AS subscriber_id")
+    sent = wave.sources.acks(target_table=SUBSCRIBER_TARGETS)
+    sent = sent.selectExpr("record_id AS subscriber_id")
     return mark(locked.select("subscriber_id", "customer_id"), sent, "subscriber_id", "ever_sent")
 
 
@@ -116,7 +121,9 @@ def customer_migration_status(
     return counts.withColumn("state", first_that_applies(states, otherwise="split"))
 
 
-def wave_scorecard(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def wave_scorecard(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per wave, the subscribers listed, answered and accepted, and all accepted up to then."""
     migration = Migration(spark, source_dir, settings)
     answers = migration.sources.acks(target_table="services").selectExpr(
@@ -126,12 +133,7 @@ def wave_scorecard(spark: SparkSession, source_dir: str, settings: Settings = DE
         f"mig_status_flg = '{codes.ACCEPTED}' AS accepted",
     )
     listed = migration.store.read("whitelist").selectExpr("subscriber_id", WAVE, "true AS listed")
-    facts = (
-        stack(listed, answers)
-        .groupBy("subscriber_id", WAVE)
-        .agg(*[in_any_row(name).alias(name) for name in ("listed", "answered", "accepted")])
-        .where("listed")
-    )
+    facts = merge_flags(["subscriber_id", WAVE], listed, answers).where("listed")
     # Both windows are over at most one row per wave.
     own_waves = Window.partitionBy("subscriber_id")
     first_accepted = F.min(F.when(F.col("accepted"), F.col(WAVE))).over(own_waves)
@@ -156,6 +158,50 @@ def wave_scorecard(spark: SparkSession, source_dir: str, settings: Settings = DE
     )
 
 
+def wave_funnel(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Where the wave loses its subscribers, from the whitelist to the target's acceptance.
+
+    Each ``step`` counts the subscribers that pass it and all before it, and those ``lost`` at it.
+    ``complete`` means rows in all three service tables, and ``valid`` no finding of validation.
+    """
+    wave = WavePreview.open(spark, source_dir, settings, SUBSCRIBER_TARGETS)
+    staged = [
+        rows.selectExpr("service_instance_id AS subscriber_id", f"true AS {table}")
+        for table, rows in wave.staged_tables(SUBSCRIBER_TARGETS).items()
+    ]
+    accepted = confirmation.acceptances(wave.sources, wave.wave).where("target_table = 'services'")
+    facts = merge_flags(
+        "subscriber_id",
+        wave.listed().select(
+            "subscriber_id",
+            F.col("subscriber_id").isNotNull().alias("listed"),
+            selection.may_move().alias("selected"),
+        ),
+        *staged,
+        wave.failed().selectExpr("subscriber_id", "true AS failed"),
+        accepted.selectExpr("record_id AS subscriber_id", "true AS accepted"),
+    )
+    steps = {
+        "listed": F.col("listed"),
+        "selected": F.col("selected"),
+        "staged": F.col("services"),
+        "complete": F.col("service_attrs") & F.col("service_points"),
+        "valid": ~F.col("failed"),
+        "accepted": F.col("accepted"),
+    }
+    passing = [F.count_if(passed) for passed in accumulate(steps.values(), operator.and_)]
+    lines = [
+        F.struct(
+            F.lit(place + 1).cast("long").alias("place"),
+            F.lit(step).alias("step"),
+            passing[place].alias("subscribers"),
+            (passing[max(place - 1, 0)] - passing[place]).alias("lost"),
+        )
+        for place, step in enumerate(steps)
+    ]
+    return facts.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
 def approx_ack_latency(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -203,7 +249,9 @@ def unsupported_flags(
     return unsupported.select("subscriber_id", "flag_name", "record_id").distinct()
 
 
-def repeated_loads(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def repeated_loads(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The records that the target accepted in several waves, and so may hold several times."""
     accepted = confirmation.acceptances(Migration(spark, source_dir, settings).sources)
     return (

@@ -11,9 +11,15 @@ from wavelift.jobs.migration import Migration
 from wavelift.jobs.preview import WavePreview
 from wavelift.operators.joins import anti_join, spread_join
 from wavelift.operators.ordering import top_per_group
-from wavelift.operators.reshape import labels_that_apply, stack, sum_side_by_side, to_attributes
-from wavelift.plans import confirmation, names, products, validation
-from wavelift.schemas import WAVE
+from wavelift.operators.reshape import (
+    labels_that_apply,
+    merge_flags,
+    stack,
+    sum_side_by_side,
+    to_attributes,
+)
+from wavelift.plans import confirmation, names, products, selection, validation
+from wavelift.schemas import SUBSCRIBER_TARGETS, WAVE
 from wavelift.session import materialize
 from wavelift.settings import DEFAULTS, Settings
 
@@ -22,7 +28,7 @@ def check_customer_names(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The staged services whose business or residential customer lacks a required name."""
-    return WavePreview(Migration(spark, source_dir, settings), ["services"]).name_findings()
+    return WavePreview.open(spark, source_dir, settings, ["services"]).name_findings()
 
 
 def reconcile_detail(
@@ -54,7 +60,7 @@ def ambiguous_matches(
     These are what would stop a run with ``abort_on_ambiguity``: a ``catalogue`` code or an
     ``address`` in staging, a customer for the ``snapshot`` in validation, or one for ``progress``.
     """
-    wave = WavePreview.open(spark, source_dir, settings)
+    wave = WavePreview.open(spark, source_dir, settings, ["services", "service_points"])
     crosswalk = wave.migration.crosswalk()
     return stack(
         *wave.staging_plan.ambiguities(),
@@ -63,13 +69,16 @@ def ambiguous_matches(
     )
 
 
-def crosswalk_gaps(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def crosswalk_gaps(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The listed subscribers for which the crosswalk has no customer, and where the search ends.
 
     Their counts are never reconciled, and their progress rows never get a customer flag.
     """
     migration = Migration(spark, source_dir, settings)
     sources = migration.sources
+    is_active = F.col("status") == codes.ACTIVE
     per_product = (
         stack(
             sources.products().withColumn("installed", F.lit(True)),
@@ -79,7 +88,7 @@ def crosswalk_gaps(spark: SparkSession, source_dir: str, settings: Settings = DE
         .agg(
             in_any_row("installed").alias("installed"),
             in_any_row(products.is_subscription()).alias("subscription"),
-            in_any_row(products.is_subscription() & (F.col("status") == codes.ACTIVE)).alias("active"),
+            in_any_row(products.is_subscription() & is_active).alias("active"),
             in_any_row("owned").alias("owned"),
             in_any_row(F.col("customer_id").isNotNull()).alias("known"),
         )
@@ -106,6 +115,37 @@ def crosswalk_gaps(spark: SparkSession, source_dir: str, settings: Settings = DE
     )
 
 
+def staging_gaps(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Why a selected subscriber would get no row in a staging table: the first thing it lacks.
+
+    Staging drops such a subscriber silently, and the standard count check passes over it.
+    """
+    wave = WavePreview.open(spark, source_dir, settings, SUBSCRIBER_TARGETS)
+    owned = F.col("owned")
+    due = wave.staging_plan.products.select(
+        "subscriber_id",
+        F.lit(True).alias("due"),
+        owned,
+        (owned & products.is_internet_in_service()).alias("internet"),
+        (owned & (F.col("additions") > 0)).alias("added"),
+    )
+    facts = merge_flags(
+        "subscriber_id",
+        due,
+        selection.selected(wave.listed()).selectExpr("subscriber_id", "true AS chosen"),
+        products.subscriber_tariffs(wave.sources).selectExpr("subscriber_id", "true AS dsl"),
+    )
+    common = {"no_product_to_move": ~F.col("due"), "no_customer_role": ~owned}
+    gaps = {
+        "services": {},
+        "service_attrs": {"no_internet_service": ~F.col("internet"), "no_dsl_line": ~F.col("dsl")},
+        "service_points": {"no_adding_order": ~F.col("added")},
+    }
+    reasons = {table: first_that_applies(common | own) for table, own in gaps.items()}
+    found = to_attributes(facts.where("chosen"), ["subscriber_id"], reasons)
+    return found.toDF("subscriber_id", "table_name", "reason").dropna(subset="reason")
+
+
 def top_error_customers(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, count: int = 20
 ) -> DataFrame:
@@ -125,8 +165,8 @@ def top_error_customers(
 def staged_integrity(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Staged records that the target would refuse because their counterpart is missing or doubled."""
-    wave = WavePreview.open(spark, source_dir, settings)
+    """Staged records that the target would refuse, as their counterpart is missing or doubled."""
+    wave = WavePreview.open(spark, source_dir, settings, ["services", "customers"])
     served = validation.service_customers(wave.staged("services"))
     customers = materialize(wave.staged("customers").select("customer_id"))
     counts = sum_side_by_side(
@@ -151,9 +191,10 @@ def shared_service_points(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The service point ids that several staged subscribers would claim in the target."""
-    points = WavePreview.open(spark, source_dir, settings).staged("service_points")
+    wave = WavePreview.open(spark, source_dir, settings, ["service_points"])
     return (
-        points.where(F.col("service_point_id") != codes.ADDRESS_PREFIX)
+        wave.staged("service_points")
+        .where(F.col("service_point_id") != codes.ADDRESS_PREFIX)
         .groupBy("service_point_id", "service_instance_id")
         .count()
         .groupBy("service_point_id")

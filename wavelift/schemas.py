@@ -221,8 +221,13 @@ STORED = {
     "latest_names": extended(NAMES, batch_id=_LONG),
     "admitted_subscribers": _schema(subscriber_id=_TEXT),
     "order_holds": _schema(subscriber_id=_TEXT, order_id=_TEXT, mig_load_num=_LONG),
-    "answer_periods": _schema(
-        subscriber_id=_TEXT, mig_load_num=_LONG, period=_LONG, earliest=_TIME, latest=_TIME
+    "overdue_changes": _schema(
+        subscriber_id=_TEXT,
+        mig_load_num=_LONG,
+        period=_LONG,
+        selected_at=_TIME,
+        earliest=_TIME,
+        latest=_TIME,
     ),
     "overdue_selections": _schema(
         subscriber_id=_TEXT, mig_load_num=_LONG, selected_at=_TIME, due_at=_TIME

@@ -37,7 +37,7 @@ class ExternalTable:
                 held.add(self.columns.get(column.name, column.name), column.dataType)
         reader = spark.read.format(self.format).options(**self.options)
         if self.format == "jdbc":
-            types = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in held)
+            types = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in held)
             rows = reader.options(dbtable=self.location, customSchema=types).load()
         else:
             rows = reader.schema(held).load(self.location)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from wavelift import codes, schemas
 from wavelift.functions.text import empty_as_null
 from wavelift.operators.reshape import stack
-from wavelift.session import materialize
+from wavelift.session import in_parallel, materialize
 from wavelift.sources.external import ExternalTable
 
+# A table that follows from the sources alone, whatever the wave.
+Derivation = Callable[["Sources"], DataFrame]
+
 
 class SchemaError(ValueError):
     """An input table lacks a declared column or has it with another type."""
@@ -33,7 +36,10 @@ def cleaned(rows: DataFrame, **wanted: object) -> DataFrame:
 def item_columns(items: DataFrame) -> DataFrame:
     """Order items under the column names that the plans use."""
     return items.selectExpr(
-        "busn_inter_ident AS order_id", "prod_ident", "actn AS action", "inter_status AS item_status"
+        "busn_inter_ident AS order_id",
+        "prod_ident",
+        "actn AS action",
+        "inter_status AS item_status",
     )
 
 
@@ -56,6 +62,7 @@ class Sources:
         self._remote_names = remote_names
         self._ack_tables = ack_tables or [ExternalTable("parquet", self.path("load_acks"))]
         self._opened: dict[str, DataFrame] = {}
+        self._kept: dict[Derivation, DataFrame] = {}
         self._wave_attributes: DataFrame | None = None
 
     def path(self, table: str) -> str:
@@ -87,6 +94,16 @@ class Sources:
         """A table under its own column names, filtered and cleaned as by :func:`cleaned`."""
         return cleaned(self.raw(table), **wanted)
 
+    def derived(self, derivation: Derivation) -> DataFrame:
+        """A derived table: its written copy after :meth:`keep`, and until then its plan."""
+        return self._kept[derivation] if derivation in self._kept else derivation(self)
+
+    def keep(self, *derivations: Derivation) -> None:
+        """Write derived tables to the scratch folder, so that later stages and waves reuse them."""
+        missing = [derivation for derivation in derivations if derivation not in self._kept]
+        written = in_parallel(self.spark, lambda derivation: materialize(derivation(self)), missing)
+        self._kept.update(zip(missing, written))
+
     def products(self, repo: str = codes.INSTALLED, **wanted: object) -> DataFrame:
         """``prod_ident``, ``parent_ident``, ``prod_num``, ``status``."""
         products = self.table("products", repo=repo, **wanted)
@@ -122,7 +139,7 @@ class Sources:
         return self.attribute(codes.SUBSCRIBER_ATTR, "subscriber_id", repo)
 
     def roles(self, *names: str) -> DataFrame:
-        """``prod_ident``, ``role``, ``customer_id``, ``customer_code`` of the named or all roles."""
+        """``prod_ident``, ``role``, ``customer_id``, ``customer_code`` of some or all roles."""
         return self.table("product_roles", involve_role=names or None).selectExpr(
             "prod_ident",
             "involve_role AS role",
@@ -144,7 +161,7 @@ class Sources:
         )
 
     def items(self, repo: str, *actions: str) -> DataFrame:
-        """``order_id``, ``prod_ident``, ``action``, ``item_status`` for the named or all actions."""
+        """``order_id``, ``prod_ident``, ``action``, ``item_status`` for some or all actions."""
         return item_columns(self.table("order_items", repo=repo, actn=actions or None))
 
     def order_attributes(self, *names: str) -> DataFrame:

@@ -14,10 +14,12 @@ from wavelift import codes
 from wavelift.functions.logic import all_of
 from wavelift.functions.times import start_of_hour
 from wavelift.jobs.migration import Migration
+from wavelift.operators.reshape import sum_side_by_side
 from wavelift.plans.names import latest_versions
 from wavelift.schemas import NAMES, SUBSCRIBER_TARGETS, WAVE
 from wavelift.sources.inputs import cleaned
-from wavelift.streaming.runner import CATCH_UP, Pace, UpsertedTable
+from wavelift.sources.store import Transaction
+from wavelift.streaming.runner import CATCH_UP, Pace, UpsertedTable, first_arrivals, start_stream
 
 ACK_COUNTS = UpsertedTable("ack_counts", ["target_table", "hour_start"])
 COMPLETED_SERVICES = UpsertedTable("completed_services", ["subscriber_id", WAVE])
@@ -33,23 +35,28 @@ def count_acks(
     ``alert_one_in`` is a rejection.
     """
     flag = F.col("mig_status_flg")
-    accepted, rejected = F.count_if(flag == codes.ACCEPTED), F.count_if(flag == codes.REJECTED)
-    counts = (
-        cleaned(acks)
-        .where(F.col("created").isNotNull())
-        .dropDuplicates()
-        .groupBy("target_table", start_of_hour("created").alias("hour_start"))
-        .agg(
-            accepted.alias("accepted"),
-            rejected.alias("rejected"),
-            (F.count("*") - accepted - rejected).alias("undecided"),
-            (rejected * alert_one_in > F.count("*")).alias("alert"),
+    accepted, rejected = flag.eqNullSafe(codes.ACCEPTED), flag.eqNullSafe(codes.REJECTED)
+    kinds = {"accepted": accepted, "rejected": rejected, "undecided": ~accepted & ~rejected}
+    alert = F.col("rejected") * alert_one_in > F.expr(" + ".join(kinds))
+
+    def apply_batch(answers: DataFrame, batch_id: int, tables: Transaction) -> None:
+        added = answers.select(
+            "target_table",
+            start_of_hour("created").alias("hour_start"),
+            *[kind.cast("long").alias(name) for name, kind in kinds.items()],
+            F.lit(1).alias("new_rows"),
         )
-    )
-    return ACK_COUNTS.follow(counts, migration.store, pace)
+        counts = sum_side_by_side(ACK_COUNTS.keys, ACK_COUNTS.read(tables).drop("alert"), added)
+        ACK_COUNTS.upsert(counts.where("new_rows > 0").withColumn("alert", alert), batch_id, tables)
 
+    new = first_arrivals(cleaned(acks).dropna(subset="created"))
+    store = migration.store
+    return start_stream(new, store, ACK_COUNTS.name, apply_batch, pace, output_mode="update")
 
-def announce_completions(acks: DataFrame, migration: Migration, pace: Pace = CATCH_UP) -> StreamingQuery:
+
+def announce_completions(
+    acks: DataFrame, migration: Migration, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Keep ``completed_services``: subscribers whose every piece was accepted within one wave.
 
     The pieces are the service, its service point and its six characteristics. The state is the

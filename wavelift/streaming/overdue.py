@@ -4,7 +4,8 @@ A stream-to-stream outer join would need watermarks, which drop late rows and ho
 selections, and it would pair every selection of a subscriber with every answer. Instead time is
 cut into periods as long as the deadline. A selection's window then touches two periods, and is
 answered exactly if the first one's latest answer or the second one's earliest falls within it. So
-two times per subscriber, wave and period are all that has to be remembered.
+two times per subscriber, wave and period are all the state that answers need, and a batch reads
+only the periods that it touches.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from wavelift.operators.joins import spread_join
 from wavelift.operators.reshape import stack
 from wavelift.schemas import WAVE
 from wavelift.sources.inputs import cleaned
-from wavelift.sources.store import Transaction, append, replace
+from wavelift.sources.store import Transaction, replace
 from wavelift.streaming.runner import CATCH_UP, Pace, start_stream
 
 _EPOCH = datetime(1970, 1, 1)
@@ -43,22 +44,23 @@ def watch_overdue(
     timely answer is seen, so while the streams run, readers compare ``due_at`` with the clock.
     """
     selections = cleaned(whitelist, mig_status_flg=codes.YES).selectExpr(
-        "subscriber_id", WAVE, "created", "false AS is_answer"
+        "subscriber_id", WAVE, "created AS selected_at"
     )
     answers = cleaned(acks, target_table="services").selectExpr(
-        "record_id AS subscriber_id", WAVE, "created", "true AS is_answer"
+        "record_id AS subscriber_id", WAVE, "created AS answered_at"
     )
 
     def apply_batch(batch: DataFrame, batch_id: int, tables: Transaction) -> None:
-        arrived = batch.where("is_answer").withColumn("period", _period("created", deadline))
-        tables.write(append("answer_periods", _extremes(arrived, "created", "created")))
-        fresh = batch.where("NOT is_answer").selectExpr("subscriber_id", WAVE, "created AS selected_at")
-        waiting = stack(tables.read("overdue_selections").drop("due_at"), fresh)
-        still_waiting = _unanswered(waiting, tables.read("answer_periods"), deadline)
-        tables.write(replace("overdue_selections", still_waiting))
+        # Written first, so that the stateful batch is read once and whole.
+        (changes,) = tables.write(replace("overdue_changes", batch))
+        fresh = changes.where("selected_at IS NOT NULL")
+        waiting = stack(tables.read("overdue_selections"), fresh).select(selections.columns)
+        periods = changes.where("earliest IS NOT NULL").drop("selected_at")
+        tables.write(replace("overdue_selections", _unanswered(waiting, periods, deadline)))
 
-    events = selections.unionByName(answers).dropna()
-    return start_stream(events, migration.store, "overdue_selections", apply_batch, pace)
+    changes = _changes(selections.dropna(), answers.dropna(), deadline)
+    name = "overdue_selections"
+    return start_stream(changes, migration.store, name, apply_batch, pace, output_mode="update")
 
 
 def _period(time: str, deadline: timedelta) -> Column:
@@ -66,21 +68,34 @@ def _period(time: str, deadline: timedelta) -> Column:
     return F.floor(seconds / int(deadline.total_seconds()))
 
 
-def _extremes(rows: DataFrame, earliest: str, latest: str) -> DataFrame:
-    return rows.groupBy(*_PERIOD_KEY).agg(
-        F.min(earliest).alias("earliest"), F.max(latest).alias("latest")
+def _with_periods(selections: DataFrame, deadline: timedelta) -> DataFrame:
+    """Each selection twice, with either ``period`` that its window touches."""
+    first = _period("selected_at", deadline)
+    return selections.withColumn("period", F.explode(F.array(first, first + 1)))
+
+
+def _changes(selections: DataFrame, answers: DataFrame, deadline: timedelta) -> DataFrame:
+    """Per batch its selections, and the ``earliest`` and ``latest`` answer of each period in play.
+
+    A selection also sends an empty row to its two periods, which brings out what they remember.
+    """
+    events = stack(
+        selections,
+        _with_periods(selections, deadline).drop("selected_at"),
+        answers.withColumn("period", _period("answered_at", deadline)),
+    )
+    return events.groupBy(*_PERIOD_KEY, "selected_at").agg(
+        F.min("answered_at").alias("earliest"), F.max("answered_at").alias("latest")
     )
 
 
 def _unanswered(selections: DataFrame, periods: DataFrame, deadline: timedelta) -> DataFrame:
-    first = _period("selected_at", deadline)
     windows = selections.withColumn("due_at", F.col("selected_at") + F.lit(deadline))
-    probes = windows.withColumn("period", F.explode(F.array(first, first + 1)))
     in_time = F.expr(
         "earliest BETWEEN selected_at AND due_at OR latest BETWEEN selected_at AND due_at"
     )
     return (
-        spread_join(probes, _extremes(periods, "earliest", "latest"), _PERIOD_KEY, "left")
+        spread_join(_with_periods(windows, deadline), periods, _PERIOD_KEY, "left")
         .groupBy(*windows.columns)
         .agg(in_any_row(in_time).alias("answered"))
         .where("NOT answered")

@@ -18,15 +18,26 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _COMPACT_AT_WRITES = 16
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with an input table's schema.
-
-    ``files_per_batch`` bounds a micro-batch, and so the work that a hot key can give one task.
-    """
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
+    """The Parquet files that land in ``folder``, as a stream with an input table's schema."""
     reader = spark.readStream.schema(INPUTS[table]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+
+    ``dropDuplicates`` would send every copy of a row to the one task that holds its state. This
+    aggregation merges copies before the shuffle. A batch has one timestamp, also when it is
+    delivered again, so a row is new exactly if it was first and last seen at the same time.
+    """
+    seen = rows.withColumn("_seen", F.current_timestamp())
+    verdicts = seen.groupBy(*rows.columns).agg((F.min("_seen") == F.max("_seen")).alias("_new"))
+    return verdicts.where("_new").drop("_new")
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream runs.
@@ -77,8 +88,8 @@ def start_stream(
     )
     # A stream copies the session's settings when it starts, and has no option of its own for this.
     spark = rows.sparkSession
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, pace.state_partitions or spark.sparkContext.defaultParallelism)
+    usual, cores = spark.conf.get(_SHUFFLE_PARTITIONS), spark.sparkContext.defaultParallelism
+    spark.conf.set(_SHUFFLE_PARTITIONS, pace.state_partitions or cores)
     try:
         return writer.start()
     finally:

@@ -19,28 +19,35 @@ from wavelift.schemas import WAVE
 from wavelift.session import in_parallel, materialize
 from wavelift.sources.inputs import cleaned, item_columns
 from wavelift.sources.store import Transaction, append, replace
-from wavelift.streaming.runner import CATCH_UP, Pace, start_stream
+from wavelift.streaming.runner import CATCH_UP, Pace, first_arrivals, start_stream
 
 
 def stage_services_continuously(
     whitelist: DataFrame, migration: Migration, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Append a subscriber's services when its first 'Y' row arrives, and never again."""
-    sources, wave, options = migration.sources, migration.wave, migration.settings.options
+    """Append a subscriber's services when its first 'Y' row arrives, and never again.
+
+    The product tables stand still, so they are joined once at the start, and a batch only picks
+    its subscribers from the result.
+    """
+    wave, options = migration.wave, migration.settings.options
+    everyone = staging.Staging.prepare(migration.sources, None, wave, options, ["services"])
 
     def apply_batch(batch: DataFrame, batch_id: int, tables: Transaction) -> None:
         # Written first, so that the stateful batch is read once and whole, whatever the joins do.
         (subscribers,) = tables.write(append("admitted_subscribers", batch))
-        products = staging.wave_products(sources, subscribers, options)
-        plan = staging.Staging(sources, products, wave, options)
+        plan = everyone.limited_to(subscribers)
         report = migration.ambiguity_report(plan.ambiguities(["services"]))
         tables.write(append("services", plan.services(), wave), *report)
 
-    newcomers = staging.admitted(cleaned(whitelist), wave, options).dropDuplicates()
-    return start_stream(newcomers, migration.store, f"services_of_wave_{wave}", apply_batch, pace)
+    newcomers = first_arrivals(staging.admitted(cleaned(whitelist), wave, options))
+    name = f"services_of_wave_{wave}"
+    return start_stream(newcomers, migration.store, name, apply_batch, pace, output_mode="update")
 
 
-def hold_open_orders(items: DataFrame, migration: Migration, pace: Pace = CATCH_UP) -> StreamingQuery:
+def hold_open_orders(
+    items: DataFrame, migration: Migration, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Turn selected subscribers to 'N' as soon as an unfinished order arrives for them.
 
     ``items`` is the stream of order items. The blocking orders are logged in ``order_holds``, also
@@ -59,7 +66,8 @@ def hold_open_orders(items: DataFrame, migration: Migration, pace: Pace = CATCH_
         listed = tables.read("whitelist", wave)
         watched = stack(selection.selected(listed), tables.read("order_holds", wave))
         blocking = orders.blocking_items(batch, headers).select("order_id", "prod_ident").distinct()
-        holds = spread_join(semi_join(subscribers, watched, "subscriber_id"), blocking, "prod_ident")
+        carriers = semi_join(subscribers, watched, "subscriber_id")
+        holds = spread_join(carriers, blocking, "prod_ident")
         holds = holds.select("subscriber_id", "order_id", F.lit(wave).alias(WAVE)).distinct()
         (holds,) = tables.write(append("order_holds", holds, wave))
         tables.write(replace("whitelist", selection.exclude(listed, holds, wave), wave))
@@ -72,7 +80,8 @@ def held_subscribers(migration: Migration) -> DataFrame:
     """The subscribers that :func:`hold_open_orders` has held, with their blocking orders."""
     holds = migration.store.read("order_holds", migration.wave)
     return holds.groupBy("subscriber_id").agg(
-        F.count_distinct("order_id").alias("blocking_orders"), F.min("order_id").alias("first_order")
+        F.count_distinct("order_id").alias("blocking_orders"),
+        F.min("order_id").alias("first_order"),
     )
 
 
