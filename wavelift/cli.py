@@ -117,7 +117,7 @@ def _add_stream_arguments(command: argparse.ArgumentParser, tables: Sequence[str
         option = f"--{table.replace('_', '-')}-feed"
         command.add_argument(option, required=True, metavar="DIR", help=f"where {table} files land")
     command.add_argument("--interval", help="such as '5 minutes'; default: catch up and stop")
-    command.add_argument("--state-partitions", type=int, help="default: one per core")
+    command.add_argument("--state-partitions", type=int, help="default: at least one per core")
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:

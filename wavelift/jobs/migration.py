@@ -101,13 +101,16 @@ class Migration:
         subscribers = staging.admitted(self.store.read("whitelist"), self.wave, options)
         return staging.Staging.prepare(self.sources, subscribers, self.wave, options, targets)
 
-    def stage(self, targets: Iterable[str] = TARGETS) -> None:
-        """Append the selected subscribers' records to the named staging tables."""
+    def stage(self, targets: Iterable[str] = TARGETS, plan: staging.Staging | None = None) -> None:
+        """Append the selected subscribers' records to the named staging tables.
+
+        The records come from :meth:`staging_plan`, unless the caller already has a ``plan``.
+        """
         pending = [name for name in targets if not self._skips(f"stage {name}")]
         if not pending:
             return
         with self.store.transaction(*[self.step(f"stage {name}") for name in pending]) as tables:
-            plan = self.staging_plan(pending)
+            plan = plan or self.staging_plan(pending)
             report = self.ambiguity_report(plan.ambiguities(pending))
             tables.write(*[append(name, plan.table(name), self.wave) for name in pending], *report)
 

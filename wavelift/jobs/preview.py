@@ -50,10 +50,10 @@ class WavePreview:
         return self.store.read("whitelist", self.wave)
 
     def staged(self, table: str) -> DataFrame:
-        """The wave's rows of a staging table."""
+        """The wave's rows of a staging table. Until it is written, repeats are only counted."""
         if self.store.folders(table, self.wave):
             return self.store.read(table, self.wave)
-        return self.staging_plan.table(table)
+        return self.staging_plan.counted(table)
 
     def staged_tables(self, tables: Iterable[str] = TARGETS) -> dict[str, DataFrame]:
         """The wave's rows of several staging tables."""

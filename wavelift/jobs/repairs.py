@@ -201,7 +201,7 @@ def restage_rejected(
     if not migration.finished("restage rejected"):
         with migration.store.transaction(migration.step("restage rejected")) as tables:
             tables.write(*[append(name, restaged(name), next_wave) for name in TARGETS])
-    records = spread_join(staging.record_counts(staged), rejected, ["table_name", "record_id"])
+    records = spread_join(staging.record_counts(staged), rejected, staging.RECORD_KEY)
     return records.select(
         "table_name",
         "record_id",

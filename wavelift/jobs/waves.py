@@ -53,14 +53,14 @@ def stage_own_wave_only(
     Records with fewer ``own_wave_rows`` than ``any_wave_rows`` are leftovers of earlier waves.
     """
     migration = Migration(spark, source_dir, settings)
-    migration.with_options(own_wave_only=True).stage()
     standard = migration.with_options(own_wave_only=False).staging_plan()
-    any_wave = staging.record_ids({name: standard.table(name) for name in TARGETS})
-    own_wave = staging.record_ids(_staged(migration))
+    own = migration.with_options(own_wave_only=True)
+    subscribers = staging.admitted(own.store.read("whitelist"), own.wave, own.settings.options)
+    own.stage(plan=standard.limited_to(subscribers))
     return sum_side_by_side(
-        ["table_name", "record_id"],
-        any_wave.withColumn("any_wave_rows", F.lit(1)),
-        own_wave.withColumn("own_wave_rows", F.lit(1)),
+        staging.RECORD_KEY,
+        staging.record_rows({name: standard.counted(name) for name in TARGETS}, "any_wave_rows"),
+        staging.record_rows(_staged(own), "own_wave_rows"),
     )
 
 
@@ -100,7 +100,7 @@ def migrate_wave(spark: SparkSession, source_dir: str, settings: Settings = DEFA
         store.read("whitelist", migration.wave).select(
             "subscriber_id", F.lit(1).alias("listed"), selection.may_move().cast("int").alias("yes")
         ),
-        *validation.staged_row_ones(_staged(migration, SUBSCRIBER_TARGETS)),
+        *validation.staged_rows(_staged(migration, SUBSCRIBER_TARGETS)),
         store.read("errors").selectExpr("subscriber_id", "1 AS error_rows"),
         miscounts.selectExpr("subscriber_id_check AS subscriber_id", "1 AS miscounts"),
         store.read("progress").selectExpr(

@@ -19,6 +19,41 @@ def lift(rows: DataFrame, nodes: DataFrame, key: str, parent: str) -> DataFrame:
     return joined.drop(key).withColumnRenamed(parent, key).where(F.col(key).isNotNull())
 
 
+def tree_tops(links: DataFrame) -> DataFrame:
+    """Follow every node's parents to the end.
+
+    Args:
+        links: ``node``, ``parent``, with one row per node. Read several times.
+
+    Returns:
+        ``node``, ``top``, ``depth``, ``outcome``. The outcome is ``rooted`` if the top has no
+        parent, ``orphaned`` if its parent isn't a node, and ``cyclic``, without top or depth, if
+        the walk never ends.
+
+    In every pass an unfinished walk takes over the walk of the node where it stands, so depth ``d``
+    takes about ``log2(d)`` passes, and only unfinished walks are written again. The shallowest of
+    them always ends in the next pass, so if none does, the rest go round in cycles.
+    """
+    roots = links.where("parent IS NULL")
+    ended = roots.selectExpr("node", "node AS top", "0L AS depth", "'rooted' AS outcome")
+    parents = links.selectExpr("node AS parent", "parent IS NULL AS is_root")
+    latest = materialize(
+        spread_join(links.where("parent IS NOT NULL"), parents, "parent", "left").selectExpr(
+            "node",
+            "if(is_root IS NULL, node, parent) AS top",
+            "if(is_root IS NULL, 0L, 1L) AS depth",
+            "CASE WHEN is_root IS NULL THEN 'orphaned' WHEN is_root THEN 'rooted' END AS outcome",
+        )
+    )
+    while not (arrived := latest.where("outcome IS NOT NULL")).isEmpty():
+        ahead = ended.union(latest).toDF("top", "further", "rest", "outcome")
+        walking = latest.where("outcome IS NULL").drop("outcome")
+        moved = spread_join(walking, ahead, "top")
+        moved = moved.selectExpr("node", "further AS top", "depth + rest AS depth", "outcome")
+        ended, latest = ended.union(arrived), materialize(moved)
+    return ended.union(latest.selectExpr("node", "NULL", "NULL", "'cyclic'"))
+
+
 def distances_to(links: DataFrame, targets: DataFrame) -> DataFrame:
     """The fewest links from each node up to each target that it reaches.
 

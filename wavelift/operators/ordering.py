@@ -52,13 +52,15 @@ def number_lines(rows: DataFrame, lines_per_file: int) -> DataFrame:
     Partition ``i`` of the result holds the ``i``-th run of lines in order, so writing it gives
     equally long files whose names sort like their rows. Equal rows travel as one counted row and
     are expanded in the files that they span, so a huge group of copies is split like any other.
+    ``rows`` may already be counted.
     """
-    order = [F.col(name).asc_nulls_last() for name in rows.columns]
+    columns = rows.drop(COPIES).columns
+    order = [F.col(name).asc_nulls_last() for name in columns]
     runs, lines = running_total(tally(rows), order, COPIES, "_before")
     size = max(lines_per_file, -(-lines // _MAX_FILES))
     files = f"sequence(_before div {size}, (_before + {COPIES} - 1) div {size})"
     pieces = runs.selectExpr("*", f"explode({files}) AS _file").selectExpr(
-        *rows.columns,
+        *columns,
         "CAST(_file AS int) AS _file",
         f"greatest(_before, _file * {size}) + 1 AS _first",
         f"least(_before + {COPIES}, (_file + 1) * {size}) AS _last",
@@ -66,7 +68,7 @@ def number_lines(rows: DataFrame, lines_per_file: int) -> DataFrame:
     return (
         pieces.repartitionById(max(1, -(-lines // size)), "_file")
         .sortWithinPartitions("_first")
-        .select(F.explode(F.sequence("_first", "_last")).alias("line_number"), *rows.columns)
+        .select(F.explode(F.sequence("_first", "_last")).alias("line_number"), *columns)
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from wavelift.functions.logic import in_any_row, total
 from wavelift.operators.joins import Keys, key_list
+from wavelift.session import task_count
 
 COPIES = "copies"
 # The most copies that are made of one row without spreading the work.
@@ -48,28 +49,38 @@ def merge_flags(on: Keys, *parts: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*flags)
 
 
+def copies_of(rows: DataFrame) -> Column:
+    """How many rows each row stands for: its ``copies`` if the rows are counted, and else 1."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+
+
 def tally(rows: DataFrame) -> DataFrame:
     """Merge equal rows into one that counts them in ``copies``, adding up earlier counts."""
-    weight = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
-    return rows.groupBy(*rows.drop(COPIES).columns).agg(F.sum(weight).alias(COPIES))
+    return rows.groupBy(*rows.drop(COPIES).columns).agg(F.sum(copies_of(rows)).alias(COPIES))
+
+
+def multiplied(rows: DataFrame, factor: str) -> DataFrame:
+    """Move the column ``factor`` into the ``copies`` of counted rows."""
+    return rows.withColumn(COPIES, F.expr(f"{COPIES} * {factor}")).drop(factor)
 
 
-def repeat(rows: DataFrame, times: str) -> DataFrame:
-    """The reverse of :func:`tally`: every row as often as its column ``times`` says.
+def repeat(rows: DataFrame) -> DataFrame:
+    """The reverse of :func:`tally`: every row as often as its ``copies``, if any, say.
 
     Small counts are expanded where they are. Large ones are first cut into pieces that are dealt
     out over the cluster, so only those few rows are shuffled. ``rows`` is read twice.
     """
-    count = F.col(times)
-    starts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_AT_ONCE)))
+    if COPIES not in rows.columns:
+        return rows
+    columns = [f"`{name}`" for name in rows.columns if name != COPIES]
     pieces = (
-        rows.where(count > _COPIES_AT_ONCE)
-        .withColumn("_start", starts)
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_start", *rows.columns)
-        .withColumn(times, F.least(count - F.col("_start"), F.lit(_COPIES_AT_ONCE)))
+        rows.where(f"{COPIES} > {_COPIES_AT_ONCE}")
+        .selectExpr("*", f"explode(sequence(0, {COPIES} - 1, {_COPIES_AT_ONCE})) AS _start")
+        .repartition(task_count(rows.sparkSession), "_start", *columns)
+        .selectExpr(*columns, f"least({COPIES} - _start, {_COPIES_AT_ONCE}) AS {COPIES}")
     )
-    counted = rows.where(count.between(1, _COPIES_AT_ONCE)).unionByName(pieces.drop("_start"))
-    return counted.withColumn(times, F.explode(F.sequence(F.lit(1), count))).drop(times)
+    counted = rows.where(f"{COPIES} BETWEEN 1 AND {_COPIES_AT_ONCE}").unionByName(pieces)
+    return counted.selectExpr(*columns, f"explode(sequence(1, {COPIES})) AS _copy").drop("_copy")
 
 
 def to_attributes(rows: DataFrame, ids: Sequence[str], values: Mapping[str, Column]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wavelift.operators.components import star_links
 from wavelift.operators.joins import spread_join
-from wavelift.session import materialize
+from wavelift.session import materialize, task_count
 
 # Texts are cut into windows of the first size, and those into windows of the second.
 _WINDOW_SIZES = (1024, 32)
@@ -31,8 +31,8 @@ def spelling_links(rows: DataFrame, min_length: int) -> DataFrame:
     for size in _WINDOW_SIZES:
         spellings = _windows(spellings, size)
     # Few bytes stand for much work here, so the partitions are set by cores and not by size.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    variants = materialize(_variants(spellings.repartition(cores, "scope", "text")))
+    spellings = spellings.repartition(task_count(rows.sparkSession), "scope", "text")
+    variants = materialize(_variants(spellings))
     hubs = (
         variants.groupBy("variant")
         .agg(F.min(F.when(F.col("attracts"), F.col("id"))).alias("hub"), F.count("*").alias("n"))

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavelift import codes
+from wavelift.functions.logic import in_any_row
 from wavelift.functions.text import decode_prefix
 from wavelift.operators.hierarchy import lift
 from wavelift.operators.joins import anti_join, semi_join, spread_join
-from wavelift.operators.reshape import COPIES, repeat, tally
+from wavelift.operators.reshape import COPIES, repeat, stack, tally
 from wavelift.sources.inputs import Sources
 
 
@@ -48,21 +49,54 @@ def provisioned_products(sources: Sources) -> DataFrame:
     return sources.attributes(codes.PROVISIONED_ATTR).select("prod_ident")
 
 
-def subscriber_products(
-    sources: Sources, subscribers: DataFrame | None = None, prod_num: str | None = None
-) -> DataFrame:
+def subscriber_products(sources: Sources, prod_num: str | None = None) -> DataFrame:
     """Live products that carry a subscriber and aren't provisioned in the new system yet.
 
-    Returns ``prod_ident``, ``subscriber_id``, ``prod_num``, ``status``, optionally only for some
-    ``subscribers`` or one product code. Repeated product and attribute rows multiply, and are
-    meant to: validation finds them by counting.
+    Returns ``prod_ident``, ``subscriber_id``, ``prod_num``, ``status``, optionally for one product
+    code only. Repeated product and attribute rows multiply, and are meant to: validation finds
+    them by counting.
+    """
+    return _on_due_products(sources, sources.subscribers(), prod_num)
+
+
+def counted_subscriber_products(sources: Sources, subscribers: DataFrame | None) -> DataFrame:
+    """The :func:`subscriber_products` of some subscribers or of all, without multiplying them.
+
+    Repeated attribute rows are counted in ``copies`` instead.
     """
     carriers = sources.subscribers()
     if subscribers is not None:
         carriers = semi_join(carriers, subscribers, "subscriber_id")
-    carriers = anti_join(carriers, provisioned_products(sources), "prod_ident")
+    return _on_due_products(sources, tally(carriers))
+
+
+def _on_due_products(sources: Sources, rows: DataFrame, prod_num: str | None = None) -> DataFrame:
     live = sources.products(prod_num=prod_num).where(is_live()).drop("parent_ident")
-    return spread_join(carriers, live, "prod_ident")
+    unprovisioned = anti_join(rows, provisioned_products(sources), "prod_ident")
+    return spread_join(unprovisioned, live, "prod_ident")
+
+
+def product_standing(sources: Sources) -> DataFrame:
+    """Per product of a known ``subscriber_id``, how far it gets towards being selected.
+
+    Each flag implies the one before: ``installed``, ``internet``, ``live`` and ``due``.
+    """
+    per_product = (
+        stack(
+            sources.products().withColumn("installed", F.lit(True)),
+            provisioned_products(sources).withColumn("provisioned", F.lit(True)),
+        )
+        .groupBy("prod_ident")
+        .agg(
+            in_any_row("installed").alias("installed"),
+            in_any_row(is_internet()).alias("internet"),
+            in_any_row(is_internet() & is_live()).alias("live"),
+            in_any_row("provisioned").alias("provisioned"),
+        )
+        .withColumn("due", F.expr("live AND NOT provisioned"))
+        .drop("provisioned")
+    )
+    return spread_join(known_subscribers(sources), per_product, "prod_ident").drop("prod_ident")
 
 
 def line_tariffs(sources: Sources) -> DataFrame:
@@ -89,7 +123,7 @@ def count_at_subscriptions(sources: Sources, lines: DataFrame) -> DataFrame:
 
 def dsl_profiles(sources: Sources) -> DataFrame:
     """``subscriber_id``, ``tariff``, ``technology`` of each chain from subscriber to DSL line."""
-    chains = repeat(sources.derived(dsl_chain_counts), COPIES)
+    chains = repeat(sources.derived(dsl_chain_counts))
     return chains.select("subscriber_id", "tariff", technology().alias("technology"))
 
 

@@ -91,15 +91,15 @@ def exclusions(sources: Sources, progress: DataFrame, options: Options) -> DataF
     )
 
 
-def exclusion_rules(wave: int) -> dict[str, Column]:
+def exclusion_rules(own_wave: Column) -> dict[str, Column]:
     """When a whitelist row that is joined to its :func:`exclusions` turns 'N'.
 
     Several DSL lines or an earlier move bar a subscriber in every wave. An open order header
-    bars it in this wave only, so its rows of earlier waves stay as they are.
+    bars only the rows of the wave being selected, for which ``own_wave`` holds.
     """
     return {
         "multi_dsl": F.col("multi_dsl"),
-        "open_header": F.col("open_header") & (F.col(WAVE) == wave),
+        "open_header": F.col("open_header") & own_wave,
         "migrated": F.col("moved"),
     }
 
@@ -107,7 +107,7 @@ def exclusion_rules(wave: int) -> dict[str, Column]:
 def apply_exclusions(whitelist: DataFrame, reasons: DataFrame, wave: int) -> DataFrame:
     """Set rows to 'N' by the :func:`exclusion_rules`, all in one join."""
     judged = spread_join(whitelist, reasons, "subscriber_id", "left")
-    barred = any_of(exclusion_rules(wave).values())
+    barred = any_of(exclusion_rules(F.col(WAVE) == wave).values())
     return update(judged, barred, _EXCLUDED).select(whitelist.columns)
 
 

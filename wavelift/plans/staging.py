@@ -2,6 +2,9 @@
 
 The four tables filter differently, so a subscriber can be in some and not in others, and repeated
 source rows multiply. Both are left in on purpose: validation reports them.
+
+The repeats travel as a count, ``copies``, and become rows only when a table is written. So joins
+never pair the copies of one source row with those of another, and reports just add up the counts.
 """
 
 from __future__ import annotations
@@ -9,19 +12,27 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavelift import codes
 from wavelift.functions.logic import total
 from wavelift.functions.text import concat_present, decode_prefix
 from wavelift.operators.joins import lookup_one, repeated_keys, semi_join, spread_join
-from wavelift.operators.reshape import COPIES, repeat, stack, to_attributes
+from wavelift.operators.reshape import (
+    COPIES,
+    copies_of,
+    multiplied,
+    repeat,
+    stack,
+    sum_side_by_side,
+    to_attributes,
+)
 from wavelift.plans import orders, selection
 from wavelift.plans.products import (
+    counted_subscriber_products,
     dsl_chain_counts,
     is_internet_in_service,
-    subscriber_products,
     subscriber_tariffs,
     technology,
 )
@@ -30,6 +41,9 @@ from wavelift.session import in_parallel, materialize
 from wavelift.settings import Options
 from wavelift.sources.inputs import Sources
 
+# What identifies a record, which is a subscriber or a customer, among all four tables.
+RECORD_KEY = ["table_name", "record_id"]
+
 
 def admitted(whitelist: DataFrame, wave: int, options: Options) -> DataFrame:
     """``subscriber_id`` of those to stage: selected in any wave, unless ``own_wave_only``."""
@@ -46,17 +60,18 @@ def wave_products(
 ) -> DataFrame:
     """What the named ``tables`` start from: the products of some subscribers, or of all.
 
-    The tables that go by subscriber need a product once per customer role; a product without that
-    role keeps one row, in which ``owned`` is null. Service points and customers also need its
-    :func:`installations`. Sources that none of the tables needs aren't read.
+    The rows are counted. The tables that go by subscriber also need the number of a product's
+    customer ``roles``, null if it has none, and services need it per customer. Service points and
+    customers need its :func:`installations`. Sources that none of the tables needs aren't read.
     """
-    products = subscriber_products(sources, subscribers)
+    products = counted_subscriber_products(sources, subscribers)
     if options.strict_filters:
         products = products.where(is_internet_in_service())
     if "service_points" in tables or "customers" in tables:
         products = spread_join(products, installations(sources, options), "prod_ident", "left")
     if any(table in tables for table in SUBSCRIBER_TARGETS):
-        owners = sources.owners().withColumn("owned", F.lit(True))
+        keys = ["prod_ident", "customer_id"] if "services" in tables else ["prod_ident"]
+        owners = sources.owners().groupBy(*keys).agg(F.count("*").alias("roles"))
         products = spread_join(products, owners, "prod_ident", "left")
     return products
 
@@ -113,19 +128,36 @@ class Staging:
 
     def limited_to(self, subscribers: DataFrame) -> Staging:
         """The records of only these subscribers."""
-        return replace(self, products=semi_join(self.products, subscribers, "subscriber_id"))
+        products = semi_join(self.products, subscribers, "subscriber_id")
+        return replace(self, products=materialize(products))
 
     def table(self, name: str) -> DataFrame:
         """The rows for one of the target's tables."""
+        return repeat(self.counted(name))
+
+    def counted(self, name: str) -> DataFrame:
+        """The rows for one of the target's tables, with any repeats counted in ``copies``."""
         builders = {
-            "services": self.services,
-            "service_attrs": self.service_attrs,
-            "service_points": self.service_points,
-            "customers": self.customers,
+            "services": self._services,
+            "service_attrs": self._service_attrs,
+            "service_points": self._service_points,
+            "customers": self._customers,
         }
-        return builders[name]()
+        return builders[name]().withColumn(WAVE, F.lit(self.wave).cast("long"))
 
-    def services(self) -> DataFrame:
+    def ambiguities(self, tables: Collection[str] = TARGETS) -> list[DataFrame]:
+        """The keys for which a lookup of the named tables finds several rows."""
+        found = []
+        if "services" in tables:
+            repeated = repeated_keys(self._catalogue(), "prod_num")
+            in_use = semi_join(repeated, self._owned(), "prod_num")
+            found.append(as_ambiguities(in_use, "catalogue"))
+        if "service_points" in tables:
+            repeated = self._owned().where("addresses > 1").select("prod_ident", "addresses")
+            found.append(as_ambiguities(repeated.distinct(), "address"))
+        return found
+
+    def _services(self) -> DataFrame:
         """A service per product and customer. The target knows no suspension, so it is active."""
         status = F.col("status")
         return lookup_one(self._owned(), self._catalogue(), "prod_num").select(
@@ -135,74 +167,59 @@ class Staging:
             "customer_id",
             F.col("prod_num").alias("product_code"),
             F.col("name").alias("service_description"),
-            self._stamp(),
+            COPIES,
         )
 
-    def service_attrs(self) -> DataFrame:
+    def _service_attrs(self) -> DataFrame:
         """Six characteristics per internet service and DSL profile of its subscriber."""
-        services = self._owned().where(is_internet_in_service()).select("subscriber_id")
-        chains = spread_join(services, subscriber_tariffs(self.sources), "subscriber_id")
-        profiles = repeat(chains, COPIES)
+        internet = self._owned().where(is_internet_in_service())
+        services = internet.groupBy("subscriber_id").agg(F.sum(COPIES).alias("services"))
+        profiles = spread_join(services, subscriber_tariffs(self.sources), "subscriber_id")
         values = {name: F.lit(value) for name, value in codes.FIXED_CHARACTERISTICS.items()}
         values[codes.TECHNOLOGY_CHARACTERISTIC] = technology()
         values[codes.TARIFF_CHARACTERISTIC] = F.col("tariff")
-        rows = to_attributes(profiles, ["subscriber_id"], dict(sorted(values.items())))
-        return rows.select(
-            F.col("subscriber_id").alias("service_instance_id"), "name", "value", self._stamp()
+        rows = to_attributes(
+            multiplied(profiles, "services"),
+            ["subscriber_id", COPIES],
+            {name: values[name] for name in codes.CHARACTERISTICS},
         )
+        return rows.withColumnRenamed("subscriber_id", "service_instance_id")
 
-    def service_points(self) -> DataFrame:
+    def _service_points(self) -> DataFrame:
         """A location per service and order that added its product."""
-        located = self._owned().select("subscriber_id", "point_id", "additions")
-        return repeat(located, "additions").select(
+        return multiplied(self._owned().where("additions > 0"), "additions").select(
             F.col("subscriber_id").alias("service_instance_id"),
             F.col("point_id").alias("service_point_id"),
             F.lit(codes.SERVICE_POINT_TYPE).alias("service_type"),
             F.col("point_id").alias("access_number"),
-            self._stamp(),
+            COPIES,
         )
 
-    def customers(self) -> DataFrame:
+    def _customers(self) -> DataFrame:
         """The parties, in any role, that have an account and a product that an order added."""
         roles = self.sources.roles(*[codes.CUSTOMER_ROLE] if self.options.strict_filters else [])
         parties = semi_join(roles, self.products.where("additions > 0"), "prod_ident")
         account_type = decode_prefix("type_code", codes.ACCOUNT_TYPE_BY_PREFIX)
         types = self.sources.accounts().select("customer_id", account_type.alias("account_type"))
         numbers = parties.select("customer_id", "customer_code")
-        typed = spread_join(numbers.distinct(), types.distinct(), "customer_id")
-        return typed.select("customer_id", "customer_code", "account_type", self._stamp())
-
-    def ambiguities(self, tables: Collection[str] = TARGETS) -> list[DataFrame]:
-        """The keys for which a lookup of the named tables finds several rows."""
-        found = []
-        if "services" in tables:
-            repeated = repeated_keys(self._catalogue(), "prod_num")
-            in_use = semi_join(repeated, self._owned(), "prod_num")
-            found.append(as_ambiguities(in_use, "catalogue"))
-        if "service_points" in tables:
-            repeated = self._owned().where("addresses > 1").select("prod_ident", "addresses")
-            found.append(as_ambiguities(repeated.distinct(), "address"))
-        return found
+        return spread_join(numbers.distinct(), types.distinct(), "customer_id")
 
     def _owned(self) -> DataFrame:
-        return self.products.where("owned")
+        return multiplied(self.products.where("roles > 0"), "roles")
 
     def _catalogue(self) -> DataFrame:
         return self.sources.table("product_specs")
 
-    def _stamp(self) -> Column:
-        return F.lit(self.wave).cast("long").alias(WAVE)
-
 
-def record_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name``, ``record_id`` of every staged row. A record is a subscriber or a customer."""
-    ids = [
-        rows.selectExpr(f"'{name}' AS table_name", f"{TARGETS[name].record_column} AS record_id")
-        for name, rows in tables.items()
+def record_rows(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """The ``RECORD_KEY`` of every staged row and, as ``name``, how many rows it stands for."""
+    parts = [
+        rows.select(F.lit(table), TARGETS[table].record_column, copies_of(rows))
+        for table, rows in tables.items()
     ]
-    return stack(*ids)
+    return stack(*[part.toDF(*RECORD_KEY, name) for part in parts])
 
 
-def record_counts(tables: Mapping[str, DataFrame], name: str = "row_count") -> DataFrame:
-    """``table_name``, ``record_id`` and the number of staged rows of each record."""
-    return record_ids(tables).groupBy("table_name", "record_id").agg(F.count("*").alias(name))
+def record_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name``, ``record_id`` and ``row_count`` of each staged record."""
+    return sum_side_by_side(RECORD_KEY, record_rows(tables, "row_count"))

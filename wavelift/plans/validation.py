@@ -11,7 +11,7 @@ from wavelift import codes, schemas
 from wavelift.operators.changes import conform, update_from, update_in
 from wavelift.operators.joins import repeated_keys, semi_join, spread_join
 from wavelift.operators.quality import FieldRule, count_mismatches, findings
-from wavelift.operators.reshape import stack, sum_side_by_side
+from wavelift.operators.reshape import copies_of, stack, sum_side_by_side
 from wavelift.plans import selection
 from wavelift.plans.products import is_live, is_subscription
 from wavelift.plans.staging import as_ambiguities
@@ -117,10 +117,11 @@ def customers_of(crosswalk_table: DataFrame) -> DataFrame:
     return crosswalk_table.toDF("subscriber_id", "customer_id")
 
 
-def staged_row_ones(staged: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """Per staged table, ``subscriber_id`` and a 1 in the table's count column for every row."""
+def staged_rows(staged: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Per staged table, each row's ``subscriber_id`` and what it adds to the table's count."""
+    subscriber = F.col("service_instance_id").alias("subscriber_id")
     return [
-        staged[table].selectExpr("service_instance_id AS subscriber_id", f"1 AS {count}")
+        staged[table].select(subscriber, copies_of(staged[table]).alias(count))
         for table, count in COUNT_COLUMNS.items()
     ]
 
@@ -139,7 +140,7 @@ def miscounted(
     """
     names_per_customer = names.groupBy("customer_id").agg(F.count("*").alias("name_rows"))
     named = spread_join(customers_of(crosswalk_table), names_per_customer, "customer_id")
-    parts = [*staged_row_ones(staged), named.select("subscriber_id", "name_rows")]
+    parts = [*staged_rows(staged), named.select("subscriber_id", "name_rows")]
     if not options.reconcile_missing:
         counts = sum_side_by_side("subscriber_id", *parts).dropna()
         return count_mismatches(counts, EXPECTED_COUNTS, skip_incomplete=True)

@@ -24,6 +24,7 @@ from wavelift.reports.source_quality import (
     approx_attribute_cardinality,
     approx_heavy_keys,
     duplicate_keys,
+    misspelt_codes,
     orphan_references,
     status_order_mismatches,
 )
@@ -48,6 +49,7 @@ from wavelift.reports.validation import (
     shared_service_points,
     staged_integrity,
     staging_gaps,
+    staging_surplus,
     stale_customer_names,
     top_error_customers,
 )
@@ -69,6 +71,7 @@ __all__ = [
     "duplicate_keys",
     "eligibility_reasons",
     "migration_groups",
+    "misspelt_codes",
     "multi_dsl_subscribers",
     "open_order_ageing",
     "open_order_subscribers",
@@ -86,6 +89,7 @@ __all__ = [
     "shared_service_points",
     "staged_integrity",
     "staging_gaps",
+    "staging_surplus",
     "stale_customer_names",
     "status_order_mismatches",
     "stuck_subscribers",

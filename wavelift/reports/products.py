@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wavelift import codes
 from wavelift.functions.logic import in_any_row, only_value, total
 from wavelift.jobs.migration import Migration
-from wavelift.operators.hierarchy import distances_to
-from wavelift.operators.joins import anti_join, mark, spread_join
+from wavelift.operators.hierarchy import distances_to, tree_tops
+from wavelift.operators.joins import mark, spread_join
 from wavelift.operators.reshape import COPIES, labels_that_apply, merge_flags, stack
 from wavelift.plans import products, selection
 from wavelift.session import materialize
@@ -89,24 +89,7 @@ def product_tree_roots(
             F.min("parent_ident").alias("parent")
         )
     )
-    idents = links.selectExpr("node AS parent")
-    orphans = anti_join(links.where("parent IS NOT NULL"), idents, "parent")
-    tops = materialize(
-        stack(
-            links.where("parent IS NULL").selectExpr("node", "'rooted' AS outcome"),
-            orphans.selectExpr("node", "'orphaned' AS outcome"),
-        )
-    )
-    ends = distances_to(links, tops).unionByName(
-        tops.selectExpr("node", "node AS target", "0L AS distance")
-    )
-    ends = spread_join(ends, tops.withColumnRenamed("node", "target"), "target")
-    return spread_join(links, ends, "node", "left").selectExpr(
-        "node AS prod_ident",
-        "coalesce(outcome, 'cyclic') AS outcome",
-        "target AS top_ident",
-        "distance AS depth",
-    )
+    return tree_tops(links).selectExpr("node AS prod_ident", "outcome", "top AS top_ident", "depth")
 
 
 def product_attribute_record(

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelift import codes
-from wavelift.functions.logic import first_that_applies, in_any_row
+from wavelift.functions.logic import any_of, first_that_applies, in_any_row
 from wavelift.jobs.migration import Migration
 from wavelift.operators.joins import spread_join
 from wavelift.operators.reshape import labels_that_apply, merge_flags, stack
@@ -75,24 +75,8 @@ def eligibility_reasons(
     """Why a selection now would take or leave each installed subscriber: its first failed rule."""
     migration = Migration(spark, source_dir, settings)
     sources = migration.sources
-    per_product = (
-        stack(
-            sources.products().withColumn("installed", F.lit(True)),
-            products.provisioned_products(sources).withColumn("provisioned", F.lit(True)),
-        )
-        .groupBy("prod_ident")
-        .agg(
-            in_any_row("installed").alias("installed"),
-            in_any_row(products.is_internet()).alias("internet"),
-            in_any_row(products.is_internet() & products.is_live()).alias("live"),
-            in_any_row("provisioned").alias("provisioned"),
-        )
-        .withColumn("due", F.expr("live AND NOT provisioned"))
-        .drop("provisioned")
-    )
-    carried = spread_join(products.known_subscribers(sources), per_product, "prod_ident")
     held = selection.exclusions(sources, migration.store.read("progress"), settings.options)
-    merged = merge_flags("subscriber_id", carried.drop("prod_ident"), held)
+    merged = merge_flags("subscriber_id", products.product_standing(sources), held)
     reasons = {
         "no_internet_product": ~F.col("internet"),
         "inactive": ~F.col("live"),
@@ -115,18 +99,25 @@ def selection_drift(
     """
     migration = Migration(spark, source_dir, settings)
     sources, store, wave = migration.sources, migration.store, settings.wave
-    selection.screen(sources)
-    reasons = selection.exclusions(sources, store.read("progress"), settings.options)
-    fresh = selection.apply_exclusions(selection.candidates(sources, wave), reasons, wave)
-    sides = {"stored_state": store.read("whitelist", wave), "fresh_state": fresh}
-    chosen = F.col("mig_status_flg").eqNullSafe(codes.YES)
-    rows = stack(*[side.select("subscriber_id", chosen.alias(n)) for n, side in sides.items()])
-    states = [
-        first_that_applies({"selected": F.max(n), "excluded": ~F.max(n)}, "absent").alias(n)
-        for n in sides
-    ]
-    compared = rows.dropna(subset="subscriber_id").groupBy("subscriber_id").agg(*states)
-    return compared.where("stored_state <> fresh_state")
+    facts = merge_flags(
+        "subscriber_id",
+        products.product_standing(sources).where("due").select("subscriber_id", "due"),
+        selection.exclusions(sources, store.read("progress"), settings.options),
+        store.read("whitelist", wave).select(
+            "subscriber_id", F.lit(True).alias("listed"), selection.may_move().alias("chosen")
+        ),
+    )
+
+    def state(listed: Column, chosen: Column) -> Column:
+        return first_that_applies({"absent": ~listed, "selected": chosen}, otherwise="excluded")
+
+    barred = any_of(selection.exclusion_rules(F.lit(True)).values())
+    compared = facts.select(
+        "subscriber_id",
+        state(F.col("listed"), F.col("chosen")).alias("stored_state"),
+        state(F.expr("due AND NOT open_item"), ~barred).alias("fresh_state"),
+    )
+    return compared.where("subscriber_id IS NOT NULL AND stored_state <> fresh_state")
 
 
 def stuck_subscribers(
@@ -174,5 +165,6 @@ def whitelist_exclusions(
     chosen = store.read("whitelist").where(selection.may_move()).dropna(subset="subscriber_id")
     chosen = chosen.select("subscriber_id", WAVE).distinct()
     rows = spread_join(chosen, reasons, "subscriber_id", "left")
-    rules = {"retired": F.col(WAVE) == settings.wave, **selection.exclusion_rules(settings.wave)}
+    own_wave = F.col(WAVE) == settings.wave
+    rules = {"retired": own_wave, **selection.exclusion_rules(own_wave)}
     return labels_that_apply(rows, ["subscriber_id", WAVE], "rule", rules)

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelift import codes
-from wavelift.functions.logic import in_any_row, total
+from wavelift.functions.logic import total
 from wavelift.functions.text import decode_prefix
 from wavelift.operators.joins import semi_join, spread_join
-from wavelift.operators.reshape import greatest_row, stack
+from wavelift.operators.reshape import greatest_row, stack, sum_side_by_side
 from wavelift.plans import orders
 from wavelift.settings import DEFAULTS, Settings
 from wavelift.sources.inputs import Sources
@@ -27,6 +26,10 @@ class _Link(NamedTuple):
     # SQL over the pointing row for the repo to look in; None if the target has no repos.
     repo: str | None = None
 
+    @property
+    def name(self) -> str:
+        return f"{self.table}.{self.column}"
+
 
 _KEYS = {
     "products": "ident",
@@ -51,6 +54,24 @@ _LINKS = (
     _Link("order_attrs", "order_ident", "order_headers", f"'{codes.FULFILMENT}'"),
 )
 
+# The codes on which the wave's rules depend, by table and column.
+_DECISIVE_CODES = {
+    "products": {
+        "status": (codes.ACTIVE, codes.SUSPENDED, codes.INACTIVE),
+        "prod_num": (codes.INTERNET_CODE,),
+    },
+    "product_attrs": {"prod_spec_char_ident": codes.WAVE_ATTRS},
+    "product_roles": {"involve_role": (codes.CUSTOMER_ROLE, codes.PAYER_ROLE)},
+    "order_headers": {
+        "inter_status": codes.CLOSED_STATUSES,
+        "obj_id": (codes.CUSTOMER_ORDER_KIND,),
+    },
+    "order_items": {
+        "inter_status": codes.CLOSED_STATUSES,
+        "actn": (codes.ADD, codes.MODIFY, codes.DELETE),
+    },
+}
+
 # Columns whose hot values make a join or a wave lopsided.
 _SKEW_COLUMNS = (
     ("product_attrs", "prod_ident"),
@@ -69,40 +90,42 @@ def orphan_references(
 ) -> DataFrame:
     """Per link between two source tables, the rows that point nowhere and so drop out of joins.
 
-    Each table is scanned once, giving both its pointers and its keys, and they meet in one
-    aggregation.
+    A table's keys meet all the columns that point at it in one aggregation, without any join.
     """
     sources = Sources(spark, source_dir)
-    ends = defaultdict(list)
-    for link in _LINKS:
-        name = f"'{link.table}.{link.column}'"
-        target_repo = "repo" if link.repo else "'any'"
-        ends[link.table].append(f"{name}, {link.repo or target_repo}, {link.column}, true")
-        ends[link.target].append(f"{name}, {target_repo}, {_KEYS[link.target]}, false")
-    columns = "reference_name, repo, key, points"
-    parts = [
-        sources.table(table).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})")
-        for table, rows in ends.items()
-    ]
+    targets = dict.fromkeys(link.target for link in _LINKS)
     # A link keeps its line in the report even if both of its tables are empty.
-    names = F.array(*[F.lit(f"{link.table}.{link.column}") for link in _LINKS])
-    parts.append(spark.range(1).select(F.explode(names).alias("reference_name")))
-
-    key = F.col("key")
-    keys = (
-        stack(*parts)
-        .groupBy("reference_name", "repo", "key")
-        .agg(
-            F.count_if("points").alias("rows"),
-            in_any_row(~F.col("points") & F.col("repo").isNotNull()).alias("found"),
-        )
-    )
-    orphaned = key.isNotNull() & ~F.col("found") & (F.col("rows") > 0)
-    return keys.groupBy("reference_name").agg(
+    names = F.explode(F.lit([link.name for link in _LINKS])).alias("reference_name")
+    pointers = stack(*[_pointers_at(sources, t) for t in targets], spark.range(1).select(names))
+    return pointers.groupBy("reference_name").agg(
         total("rows").alias("row_count"),
-        total(F.when(key.isNull(), F.col("rows"))).alias("null_rows"),
-        total(F.when(orphaned, F.col("rows"))).alias("orphan_rows"),
-        F.count_distinct(F.when(orphaned, key)).alias("orphan_keys"),
+        total(F.when(F.col("blank"), F.col("rows"))).alias("null_rows"),
+        total(F.when(F.col("orphan").isNotNull(), F.col("rows"))).alias("orphan_rows"),
+        F.count_distinct("orphan").alias("orphan_keys"),
+    )
+
+
+def _pointers_at(sources: Sources, target: str) -> DataFrame:
+    """Per link to ``target`` and value: its ``rows``, and as ``orphan`` a value that is no key."""
+    links = {f"link_{n}": link for n, link in enumerate(_LINKS) if link.target == target}
+    keys = sources.table(target)
+    own_repo = "repo" if "repo" in keys.columns else "'any'"
+    keys = keys.selectExpr(f"{own_repo} AS repo", f"{_KEYS[target]} AS key", "1 AS found").dropna()
+    pointers = [
+        sources.table(link.table).selectExpr(
+            f"{link.repo or own_repo} AS repo", f"{link.column} AS key", f"1 AS {count}"
+        )
+        for count, link in links.items()
+    ]
+    counts = ", ".join(f"'{link.name}', {count}" for count, link in links.items())
+    return (
+        sum_side_by_side(["repo", "key"], keys, *pointers)
+        .selectExpr(
+            "key IS NULL AS blank",
+            "if(found = 0, key, NULL) AS orphan",
+            f"stack({len(links)}, {counts}) AS (reference_name, rows)",
+        )
+        .where("rows > 0")
     )
 
 
@@ -136,6 +159,41 @@ def duplicate_keys(
     )
 
 
+def misspelt_codes(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Source values that differ from a code only in case or outer blanks, with their row counts.
+
+    The rules compare exactly, so an 'Inactive' product is moved as if it were live, a 'Completed'
+    order blocks its subscriber for good, and an attribute named 'subscriber_id ' is never seen.
+    """
+    sources = Sources(spark, source_dir)
+
+    def cells(table: str) -> DataFrame:
+        columns = _DECISIVE_CODES[table]
+        pairs = ", ".join(f"'{column}', {column}" for column in columns)
+        return sources.table(table).selectExpr(
+            f"'{table}' AS table_name", f"stack({len(columns)}, {pairs}) AS (column_name, value)"
+        )
+
+    folded = F.lower(F.regexp_replace("value", r"^\s+|\s+$", ""))
+    place = F.concat_ws(".", "table_name", "column_name", folded)
+    meanings = [
+        F.lit(text)
+        for table, columns in _DECISIVE_CODES.items()
+        for column, known in columns.items()
+        for code in known
+        for text in (f"{table}.{column}.{code.lower()}", code)
+    ]
+    return (
+        stack(*map(cells, _DECISIVE_CODES))
+        .groupBy("table_name", "column_name", "value")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("meant", F.try_element_at(F.create_map(*meanings), place))
+        .where("value <> meant")
+    )
+
+
 def account_type_conflicts(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

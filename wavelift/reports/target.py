@@ -30,8 +30,8 @@ def ack_reconciliation(
     """Each record that the wave staged or the target answered, and how the two sides compare."""
     wave = WavePreview.open(spark, source_dir, settings)
     counts = sum_side_by_side(
-        ["table_name", "record_id"],
-        staging.record_ids(wave.staged_tables()).withColumn("staged_rows", F.lit(1)),
+        staging.RECORD_KEY,
+        staging.record_rows(wave.staged_tables(), "staged_rows"),
         confirmation.answer_counts(wave.sources, wave.wave),
     )
     accepted, rejected = F.col("accepted_rows") > 0, F.col("rejected_rows") > 0

@@ -12,13 +12,15 @@ from wavelift.jobs.preview import WavePreview
 from wavelift.operators.joins import anti_join, spread_join
 from wavelift.operators.ordering import top_per_group
 from wavelift.operators.reshape import (
+    COPIES,
     labels_that_apply,
     merge_flags,
     stack,
     sum_side_by_side,
+    tally,
     to_attributes,
 )
-from wavelift.plans import confirmation, names, products, selection, validation
+from wavelift.plans import confirmation, names, orders, products, selection, validation
 from wavelift.schemas import SUBSCRIBER_TARGETS, WAVE
 from wavelift.session import materialize
 from wavelift.settings import DEFAULTS, Settings
@@ -121,11 +123,11 @@ def staging_gaps(spark: SparkSession, source_dir: str, settings: Settings = DEFA
     Staging drops such a subscriber silently, and the standard count check passes over it.
     """
     wave = WavePreview.open(spark, source_dir, settings, SUBSCRIBER_TARGETS)
-    owned = F.col("owned")
+    owned = F.col("roles") > 0
     due = wave.staging_plan.products.select(
         "subscriber_id",
         F.lit(True).alias("due"),
-        owned,
+        owned.alias("owned"),
         (owned & products.is_internet_in_service()).alias("internet"),
         (owned & (F.col("additions") > 0)).alias("added"),
     )
@@ -135,7 +137,7 @@ def staging_gaps(spark: SparkSession, source_dir: str, settings: Settings = DEFA
         selection.selected(wave.listed()).selectExpr("subscriber_id", "true AS chosen"),
         products.subscriber_tariffs(wave.sources).selectExpr("subscriber_id", "true AS dsl"),
     )
-    common = {"no_product_to_move": ~F.col("due"), "no_customer_role": ~owned}
+    common = {"no_product_to_move": ~F.col("due"), "no_customer_role": ~F.col("owned")}
     gaps = {
         "services": {},
         "service_attrs": {"no_internet_service": ~F.col("internet"), "no_dsl_line": ~F.col("dsl")},
@@ -146,6 +148,44 @@ def staging_gaps(spark: SparkSession, source_dir: str, settings: Settings = DEFA
     return found.toDF("subscriber_id", "table_name", "reason").dropna(subset="reason")
 
 
+def staging_surplus(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Why a selected subscriber would get too many staged rows: all that it has more than one of.
+
+    An 'X' says only that a count is wrong; this names the source rows to merge. The ``cause`` is
+    the subscriber's ``products`` or ``dsl_chains``, or one product's ``product_rows``,
+    ``subscriber_attrs``, ``customer_roles`` or ``adding_orders``. ``factor`` says how many.
+    """
+    migration = Migration(spark, source_dir, settings)
+    sources = migration.sources
+    chosen = selection.selected(migration.store.read("whitelist", settings.wave))
+    due = (
+        products.counted_subscriber_products(sources, chosen)
+        .groupBy("subscriber_id", "prod_ident")
+        .agg(F.count("*").alias("product_rows"), F.max(COPIES).alias("subscriber_attrs"))
+    )
+    attached = sum_side_by_side(
+        "prod_ident",
+        sources.owners().selectExpr("prod_ident", "1 AS customer_roles"),
+        orders.additions(sources).withColumnRenamed(COPIES, "adding_orders"),
+    )
+    per_product = ("product_rows", "subscriber_attrs", "customer_roles", "adding_orders")
+    factors = (
+        stack(
+            spread_join(due, attached, "prod_ident", "left"), products.subscriber_tariffs(sources)
+        )
+        .groupBy("subscriber_id")
+        .agg(
+            F.count("prod_ident").alias("products"),
+            F.sum(COPIES).alias("dsl_chains"),
+            *[F.max(cause).alias(cause) for cause in per_product],
+        )
+        .where("products > 0")
+    )
+    return factors.unpivot("subscriber_id", None, "cause", "factor").where("factor > 1")
+
+
 def top_error_customers(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, count: int = 20
 ) -> DataFrame:
@@ -193,14 +233,12 @@ def shared_service_points(
     """The service point ids that several staged subscribers would claim in the target."""
     wave = WavePreview.open(spark, source_dir, settings, ["service_points"])
     return (
-        wave.staged("service_points")
+        tally(wave.staged("service_points").drop("service_type", "access_number", WAVE))
         .where(F.col("service_point_id") != codes.ADDRESS_PREFIX)
-        .groupBy("service_point_id", "service_instance_id")
-        .count()
         .groupBy("service_point_id")
         .agg(
             F.count("*").alias("subscribers"),
-            F.sum("count").alias("staged_rows"),
+            F.sum(COPIES).alias("staged_rows"),
             F.min("service_instance_id").alias("first_subscriber"),
             F.max("service_instance_id").alias("last_subscriber"),
         )

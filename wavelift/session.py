@@ -17,6 +17,8 @@ from wavelift.sources.files import Folder
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CONF = {
     # Adaptive execution splits hot join keys, and joins by hash instead of sorting once it has
@@ -45,6 +47,18 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks to cut work whose size in bytes says little about its cost.
+
+    One machine gets a task per core. A cluster may not have its executors yet, so it gets at least
+    as many as ``spark.sql.shuffle.partitions``.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 @lru_cache(maxsize=4)
 def _application_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wavelift.operators.reshape import greatest_row
 from wavelift.schemas import BATCH, INPUTS
+from wavelift.session import SHUFFLE_PARTITIONS, task_count
 from wavelift.sources.store import TableStore, Transaction, append, replace
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # An upserted table is rewritten when it has piled up this many writes.
 _COMPACT_AT_WRITES = 16
 
@@ -45,7 +45,7 @@ class Pace:
     Attributes:
         interval: The time between batches, such as ``"5 minutes"``. Without it the stream works
             through what has arrived and stops, which suits a scheduler.
-        state_partitions: Fixed at a stream's first start. By default one per core.
+        state_partitions: Fixed at a stream's first start. By default at least one per core.
     """
 
     interval: str | None = None
@@ -88,12 +88,12 @@ def start_stream(
     )
     # A stream copies the session's settings when it starts, and has no option of its own for this.
     spark = rows.sparkSession
-    usual, cores = spark.conf.get(_SHUFFLE_PARTITIONS), spark.sparkContext.defaultParallelism
-    spark.conf.set(_SHUFFLE_PARTITIONS, pace.state_partitions or cores)
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, pace.state_partitions or task_count(spark))
     try:
         return writer.start()
     finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 @dataclass(frozen=True)

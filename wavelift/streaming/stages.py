@@ -38,7 +38,7 @@ def stage_services_continuously(
         (subscribers,) = tables.write(append("admitted_subscribers", batch))
         plan = everyone.limited_to(subscribers)
         report = migration.ambiguity_report(plan.ambiguities(["services"]))
-        tables.write(append("services", plan.services(), wave), *report)
+        tables.write(append("services", plan.table("services"), wave), *report)
 
     newcomers = first_arrivals(staging.admitted(cleaned(whitelist), wave, options))
     name = f"services_of_wave_{wave}"
