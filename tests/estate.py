@@ -58,7 +58,7 @@ class Estate:
         open_item="completed",
         open_header="completed",
     ) -> Estate:
-        """A subscription ``P<name>`` with access, line, orders and, by default, its own customer."""
+        """A subscription ``P<name>`` with access, line, orders and by default its own customer."""
         top, access, line = f"P{name}", f"A{name}", f"L{name}"
         if customer == "own":
             customer = f"C{name}"
@@ -71,14 +71,18 @@ class Estate:
         self.attribute(line, "mmo_profile", tariff)
         self.add("product_roles", top, role, customer, f"N{customer}")
         order = f"O{name}"
-        self.add("order_headers", order, DAY, "CustomerProductOrder", order_status, DAY, "fulfilment")
+        self.add(
+            "order_headers", order, DAY, "CustomerProductOrder", order_status, DAY, "fulfilment"
+        )
         self.add("order_items", f"I{name}", order, top, action, "completed", "fulfilment")
         self.add("order_attrs", order, "customerType", "B2C")
         return self.captured_order(name, f"H{name}", open_item, open_header)
 
     def captured_order(self, subscriber: str, order: str, item_status, header_status) -> Estate:
         product = f"R{order}"
-        self.add("order_headers", order, None, "CustomerProductOrder", header_status, DAY, "capture")
+        self.add(
+            "order_headers", order, None, "CustomerProductOrder", header_status, DAY, "capture"
+        )
         self.add("order_items", f"I{order}", order, product, "modify", item_status, "capture")
         self.add("products", product, None, "SUBI000", "pending", "capture")
         return self.add("product_attrs", product, "subscriber_id", subscriber, "capture")
@@ -104,9 +108,8 @@ class Estate:
         created=DAY,
         repo="remote",
     ) -> Estate:
-        return self.add(
-            "customer_names", customer, first, family, kind, f"N{customer}", "Y", wave, created, full, repo
-        )
+        row = (customer, first, family, kind, f"N{customer}", "Y", wave, created, full, repo)
+        return self.add("customer_names", *row)
 
     def listed(self, subscriber, flag="Y", wave=WAVE, created=DAY) -> Estate:
         return self.add("whitelist", subscriber, None, "SUBI000", flag, wave, created)

@@ -26,7 +26,9 @@ def target(spark):
 
 @pytest.fixture
 def source(spark):
-    return frame(spark, COLUMNS, ("a", 10), ("b", 20), ("b", 20), ("d", None), ("e", 50), (None, 60))
+    return frame(
+        spark, COLUMNS, ("a", 10), ("b", 20), ("b", 20), ("d", None), ("e", 50), (None, 60)
+    )
 
 
 def test_insert_goes_by_name_and_leaves_other_columns_null(spark, target):

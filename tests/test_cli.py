@@ -22,7 +22,8 @@ def sources(spark, monkeypatch, tmp_path):
 
 def test_a_report_takes_its_own_parameters(sources, tmp_path):
     output = str(tmp_path / "result")
-    assert cli.main(["stuck_subscribers", "--sources", sources, "--min-waves", "2", "--output", output]) == 0
+    job = ["stuck_subscribers", "--sources", sources, "--output", output]
+    assert cli.main([*job, "--min-waves", "2"]) == 0
     assert bag(pq.read_table(output)) == bag([("a", 2, 2, 7, 0)])
 
 
@@ -51,7 +52,8 @@ def test_external_tables_come_from_a_file(spark, sources, tmp_path):
     config.write_text(json.dumps({"ack_tables": [table]}))
     job = ["read_target_acks", "--sources", sources, "--store", str(tmp_path), "--wave", "7"]
     assert cli.main([*job, "--external", str(config)]) == 0
-    assert TableStore(spark, str(tmp_path)).read("accepted_records", 7).first().record_id == "remote"
+    records = TableStore(spark, str(tmp_path)).read("accepted_records", 7)
+    assert records.first().record_id == "remote"
 
 
 def test_a_stream_catches_up_and_stops(spark, sources, tmp_path):

@@ -18,7 +18,9 @@ def sources(tmp_path):
     return estate.listed("good").listed("faulty").listed("sibling").write(tmp_path / "sources")
 
 
-def test_failed_subscribers_are_held_and_a_delivery_replaces_only_its_wave(spark, sources, tmp_path):
+def test_failed_subscribers_are_held_and_a_delivery_replaces_only_its_wave(
+    spark, sources, tmp_path
+):
     folder = str(tmp_path / "outbox")
     earlier, current = Settings(WAVE - 1), Settings(WAVE, store_dir=str(tmp_path / "store"))
     for settings in (earlier, current, current):

@@ -54,6 +54,7 @@ def test_the_first_true_condition_gives_the_label(spark):
 
 
 def test_aggregates_over_nulls(spark):
-    rows = frame(spark, "key string, n long", ("a", 1), ("a", 1), ("a", None), ("b", 1), ("b", 2), ("c", None))
+    values = [("a", 1), ("a", 1), ("a", None), ("b", 1), ("b", 2), ("c", None)]
+    rows = frame(spark, "key string, n long", *values)
     result = rows.groupBy("key").agg(in_any_row(F.col("n") > 1), total("n"), only_value("n"))
     assert bag(result) == bag([("a", False, 2, 1), ("b", True, 3, None), ("c", False, 0, None)])

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import bag, frame
 from wavelift.operators.components import connected_components
-from wavelift.operators.hierarchy import distances_to
+from wavelift.operators.hierarchy import distances_to, tree_tops
 from wavelift.operators.spelling import spelling_links
 
 
@@ -64,6 +64,32 @@ def test_distances_match_breadth_first_search(spark, graph):
     assert bag(found) == bag(expected)
 
 
+def walk_up(parents: dict, start: int) -> tuple:
+    node = start
+    for depth in range(len(parents)):
+        if parents[node] not in parents:
+            return start, node, depth, "rooted" if parents[node] is None else "orphaned"
+        node = parents[node]
+    return start, None, None, "cyclic"
+
+
+FORESTS = {
+    "empty": {},
+    "only tops": {1: None, 2: 99},
+    "odd": {1: 1, 2: 1, 3: None, 4: 3, 5: 99, 6: 5, 7: 6},
+    "random": dict(GRAPHS["random"]) | {0: None, 7: None},
+    "chain": dict(GRAPHS["chain"]),
+    "chain into a ring": dict(GRAPHS["ring"]) | {node: node - 1 for node in range(16, 40)},
+}
+
+
+@pytest.mark.parametrize("forest", FORESTS)
+def test_tree_tops_match_walking_link_by_link(spark, forest):
+    parents = FORESTS[forest]
+    found = tree_tops(frame(spark, "node long, parent long", *parents.items()))
+    assert bag(found) == bag(walk_up(parents, node) for node in parents)
+
+
 @pytest.mark.parametrize("graph", GRAPHS)
 def test_components_match_breadth_first_search(spark, graph):
     found = connected_components(frame(spark, "a long, b long", *GRAPHS[graph]))
@@ -95,6 +121,22 @@ def test_spelling_links_match_comparing_all_pairs(spark):
     assert bag(components_of(list(bag(links)))) == bag(components_of(pairs))
 
 
+def test_an_edit_is_found_anywhere_in_a_long_text_and_two_are_too_many(spark):
+    text = "".join(chr(ord("a") + place % 23) for place in range(2100))
+    rows, pairs = [], []
+    for place in (0, 31, 32, 1023, 1024, 2098):
+        head, this, following, tail = text[:place], text[place], text[place + 1], text[place + 2 :]
+        for middle in (following, "#" + following, following + this):
+            number, edited = len(rows), head + middle + tail
+            texts = (text, edited, f"??{edited}")
+            rows += [(number + n, str(number), spelling) for n, spelling in enumerate(texts)]
+            pairs.append((number, number + 1))
+    links = spelling_links(frame(spark, "id long, scope string, text string", *rows), min_length=4)
+    assert bag(components_of(list(bag(links)))) == bag(components_of(pairs))
+
+
 def test_a_common_name_costs_a_link_per_holder(spark):
-    rows = spark.range(500).selectExpr("id", "'x' AS scope", "if(id < 250, 'novakova', 'novakowa') AS text")
+    rows = spark.range(500).selectExpr(
+        "id", "'x' AS scope", "if(id < 250, 'novakova', 'novakowa') AS text"
+    )
     assert spelling_links(rows, min_length=4).where("id <> _least").count() < 1000

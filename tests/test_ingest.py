@@ -53,7 +53,9 @@ def name_row(customer, name, wave=WAVE, created=DAY):
 
 def test_any_text_survives_an_extract(spark, tmp_path):
     # Made-up names with everything that a careless reader or writer would damage.
-    names = ['a,b', '"q"', 'say "x", ok', "back\\", '\\"', "two\nlines", "cr\r\nlf", "cr\ronly", "\n"]
+    names = [
+        'a,b', '"q"', 'say "x", ok', "back\\", '\\"', "two\nlines", "cr\r\nlf", "cr\ronly", "\n"
+    ]
     names += [" pad ", " ", "\t", "é", "🛠", "#c", "null", '""', '"', "﻿mark", "x" * 50_000]
     rows = [name_row(name, name) for name in names]
     rows += [name_row("exact", "n", created=datetime(2024, 3, 10, 2, 30, 0, 123_456))] * 2
@@ -77,7 +79,9 @@ def test_unreadable_lines_are_quarantined_with_their_text(spark, tmp_path, endin
     settings = Settings(store_dir=str(tmp_path / "store"))
     jobs.load_names_extract(spark, str(tmp_path / "names.csv"), settings)
     store = TableStore(spark, settings.store_dir)
-    assert bag(store.read("extracted_names")) == bag([("c", "A", "B", "Business", "1", "Y", 5, DAY, "N")])
+    assert bag(store.read("extracted_names")) == bag(
+        [("c", "A", "B", "Business", "1", "Y", 5, DAY, "N")]
+    )
     quarantined = bag(store.read("quarantined_names").select("verdict", "raw_line"))
     assert {(verdict, line.strip()) for verdict, line in quarantined} == {
         ("unreadable", line) for line in damaged
@@ -108,7 +112,9 @@ def test_answers_come_from_several_tables_of_any_kind(spark, tmp_path):
     )
     store_dir = str(tmp_path / "store")
     for wave in (WAVE - 1, WAVE, WAVE):
-        records = jobs.read_target_acks(spark, "unused", Settings(wave, store_dir=store_dir, ack_tables=tables))
+        records = jobs.read_target_acks(
+            spark, "unused", Settings(wave, store_dir=store_dir, ack_tables=tables)
+        )
     assert bag(records) == bag([("services", "a", 2, DAY, DAY), ("customers", "k", 1, None, None)])
     assert TableStore(spark, store_dir).read("accepted_records").count() == 3
 
@@ -117,14 +123,20 @@ def test_a_database_is_read_in_parts_and_does_the_filtering(spark, tmp_path):
     # Spark's bundled Derby, in memory inside the test's own process; no server is involved.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = "jdbc:derby:memory:target;create=true"
-    texts = ", ".join(f"{name} VARCHAR(20)" for name in ("record_id", "target_table", "mig_status_flg"))
+    texts = ", ".join(
+        f"{name} VARCHAR(20)" for name in ("record_id", "target_table", "mig_status_flg")
+    )
     rows = frame(spark, ACKS, *ANSWERS).drop("attr_name").coalesce(1)
     rows.write.option("createTableColumnTypes", texts).jdbc(url, "answers")
-    parts = {"partitionColumn": "mig_load_num", "lowerBound": "1", "upperBound": "7", "numPartitions": "3"}
+    parts = dict(partitionColumn="mig_load_num", lowerBound="1", upperBound="7", numPartitions="3")
     table = ExternalTable("jdbc", "answers", {"url": url, **parts}, constants={"attr_name": None})
 
-    accepted = Sources(spark, "unused", ack_tables=[table]).acks(mig_load_num=WAVE, mig_status_flg="S")
-    assert bag(accepted.select("record_id", "created")) == bag([("a", DAY), ("a", None), (None, DAY)])
+    accepted = Sources(spark, "unused", ack_tables=[table]).acks(
+        mig_load_num=WAVE, mig_status_flg="S"
+    )
+    assert bag(accepted.select("record_id", "created")) == bag(
+        [("a", DAY), ("a", None), (None, DAY)]
+    )
     plan = final_plan(accepted)
     assert "numPartitions=3" in plan
     assert "*EqualTo(mig_load_num,5)" in plan
@@ -133,5 +145,7 @@ def test_a_database_is_read_in_parts_and_does_the_filtering(spark, tmp_path):
 def test_remote_names_can_come_from_elsewhere(spark, tmp_path):
     sources = Estate().names("ignored").write(tmp_path)
     pq.write_table(arrow_table(NAMES, [name_row("c", "")]), tmp_path / "remote.parquet")
-    settings = Settings(WAVE, remote_names=ExternalTable("parquet", str(tmp_path / "remote.parquet")))
+    settings = Settings(
+        WAVE, remote_names=ExternalTable("parquet", str(tmp_path / "remote.parquet"))
+    )
     assert bag(jobs.sync_customer_names(spark, sources, settings)) == bag([name_row("c", None)])

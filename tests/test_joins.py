@@ -50,7 +50,7 @@ def test_not_in_follows_sql(spark, left, others, kept):
 
 def test_lookup_gives_a_value_only_for_exactly_one_match(left, right):
     assert bag(lookup_one(left, right, "key")) == bag(
-        [("a", 1, None, 2), ("a", 1, None, 2), ("b", 2, 6, 1), ("c", 3, None, 0), (None, 4, None, 0)]
+        [("a", 1, None, 2)] * 2 + [("b", 2, 6, 1), ("c", 3, None, 0), (None, 4, None, 0)]
     )
     assert bag(repeated_keys(right, "key")) == bag([("a", 2)])
 

@@ -43,7 +43,8 @@ def test_register_once_and_ignore_customer_flag(runs):
 
 
 def test_own_wave_only_and_strict_filters(runs):
-    estate = Estate().subscriber("clean").subscriber("leftover").subscriber("pending", status="pending")
+    estate = Estate().subscriber("clean").subscriber("leftover")
+    estate.subscriber("pending", status="pending")
     estate.subscriber("unfinished", order_status="in_progress")
     estate.listed("clean").listed("leftover", wave=WAVE - 1).listed("pending").listed("unfinished")
     standard, changed = map(WavePreview, runs(estate, own_wave_only=True, strict_filters=True))
@@ -117,7 +118,8 @@ def test_quarantine_takes_faulty_subscribers_out_of_this_wave_only(runs):
     migration.stage(["service_points"])
     migration.validate()
     store = migration.store
-    assert bag(store.read("whitelist").select("subscriber_id", "mig_status_flg", "mig_load_num")) == bag(
+    listed = store.read("whitelist")
+    assert bag(listed.select("subscriber_id", "mig_status_flg", "mig_load_num")) == bag(
         [("fine", "Y", WAVE), ("faulty", "N", WAVE), ("faulty", "Y", WAVE - 1)]
     )
     checked = store.read("whitelist_check").select("subscriber_id_check", "mig_status_flg_check")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.estate import Estate
-from tests.support import bag, final_plan
-from wavelift import reports
+from tests.support import bag, final_plan, frame
+from wavelift import jobs, reports
+from wavelift.operators.reshape import repeat
 from wavelift.plans import confirmation, products
 from wavelift.sources.inputs import Sources
 
@@ -60,3 +62,30 @@ def test_repeated_rows_are_counted_without_being_multiplied(spark, tmp_path):
         estate.rows[table] *= 5000
     counted = reports.multi_dsl_subscribers(spark, estate.write(tmp_path))
     assert bag(counted) == bag([("a", 5000**4, 1)])
+
+
+def test_reports_on_a_wave_never_spell_out_its_repeated_rows(spark, tmp_path):
+    n = 2000
+    estate = Estate().subscriber("a").listed("a")
+    for _ in range(n - 1):
+        estate.product("Pa", None, "SUBI000").attribute("Pa", "subscriber_id", "a")
+        estate.add("product_roles", "Pa", "customer", "Ca", "NCa")
+    sources = estate.write(tmp_path)
+    assert bag(reports.reconcile_detail(spark, sources)) == bag([("a", n**3, 6 * n**4, n**3, 1)])
+    assert bag(reports.staging_surplus(spark, sources)) == bag(
+        ("a", cause, n)
+        for cause in ("product_rows", "subscriber_attrs", "customer_roles", "dsl_chains")
+    )
+    assert reports.selection_drift(spark, sources).first().fresh_state == "excluded"
+    assert jobs.error_report(spark, sources).isEmpty()
+    assert jobs.stage_customers(spark, sources).count() == 1
+
+
+def test_many_copies_of_one_row_are_made_by_several_tasks(spark):
+    counts = {"none": 0, "one": 1, "at the limit": 1000, "beyond it": 1001, "many": 64_500}
+    copies = repeat(frame(spark, "key string, copies long", *counts.items()))
+    tasks = F.count_distinct("task").alias("tasks")
+    per_key = copies.withColumn("task", F.spark_partition_id()).groupBy("key")
+    found = {row.key: row for row in per_key.agg(F.count("*").alias("rows"), tasks).collect()}
+    assert {key: row.rows for key, row in found.items()} == {k: n for k, n in counts.items() if n}
+    assert found["many"].tasks >= min(2, spark.sparkContext.defaultParallelism)

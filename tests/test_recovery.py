@@ -86,7 +86,9 @@ AMBIGUITIES = {
 def test_an_abort_publishes_nothing(spark, settings, tmp_path, kind):
     stage, row = AMBIGUITIES[kind]
     sources = Estate().subscriber("a").listed("a").progress("a").add(*row).write(tmp_path)
-    migration = Migration(spark, sources, replace(settings, options=Options(abort_on_ambiguity=True)))
+    migration = Migration(
+        spark, sources, replace(settings, options=Options(abort_on_ambiguity=True))
+    )
     with pytest.raises(AmbiguousMatchError, match=kind):
         getattr(migration, stage)()
     assert commits(settings) == 0
@@ -127,14 +129,18 @@ def test_withdrawing_changes_both_tables_or_neither(spark, settings, tmp_path):
     for _ in range(2):
         assert bag(jobs.withdraw_wave(spark, sources, settings)) == bag([("a", *"NYNN", None)])
     listed = Migration(spark, sources, settings).store.read("whitelist")
-    assert bag(listed.select("mig_load_num", "mig_status_flg")) == bag([(WAVE, "N"), (WAVE - 1, "Y")])
+    assert bag(listed.select("mig_load_num", "mig_status_flg")) == bag(
+        [(WAVE, "N"), (WAVE - 1, "Y")]
+    )
 
 
 def test_catching_up_twice_finds_nothing_the_second_time(spark, settings, tmp_path):
     sources = Estate().progress("a").ack("a", wave=2).ack("a", wave=3).write(tmp_path)
     assert bag(jobs.catch_up_acks(spark, sources, settings)) == bag([("a", "service_flg", 2)])
     assert bag(jobs.catch_up_acks(spark, sources, settings)) == bag([])
-    assert bag(Migration(spark, sources, settings).store.read("progress")) == bag([("a", *"YNNN", None)])
+    assert bag(Migration(spark, sources, settings).store.read("progress")) == bag(
+        [("a", *"YNNN", None)]
+    )
 
 
 def test_upserting_names_twice_leaves_the_same_rows(spark, settings, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, frame
 from wavelift.schemas import STORED
-from wavelift.session import materialize, scratch_path
+from wavelift.session import in_parallel, materialize, scratch_path
 from wavelift.sources.store import ConcurrentWriteError, TableStore, append, replace
 
 TABLE, OTHER = "order_holds", "crosswalk"
@@ -109,6 +109,16 @@ def test_two_writers_clash_only_on_the_same_table(spark, store, holds, tmp_path)
     assert contents(store) == bag([("a", 1), ("b", 1)])
 
 
+def test_commits_made_at_the_same_moment_are_all_kept(spark, tmp_path):
+    def commit(step: str) -> None:
+        with TableStore(spark, str(tmp_path)).transaction(step):
+            pass
+
+    steps = [f"stream {number}" for number in range(8)]
+    in_parallel(spark, commit, steps)
+    assert all(map(TableStore(spark, str(tmp_path)).finished, steps))
+
+
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert shared in Path(scratch_path(spark, "rows")).parents

@@ -30,7 +30,9 @@ class Harness:
             (folder / table).mkdir()
 
     def migration(self) -> Migration:
-        return Migration(self.spark, self.sources, Settings(WAVE, store_dir=str(self.folder / "store")))
+        return Migration(
+            self.spark, self.sources, Settings(WAVE, store_dir=str(self.folder / "store"))
+        )
 
     def arrive(self, arrivals: Estate) -> None:
         for table in self.tables:
@@ -53,7 +55,9 @@ class Harness:
 
 @pytest.fixture
 def stream(spark, tmp_path):
-    return lambda start, *tables, estate=None: Harness(spark, tmp_path, estate or Estate(), start, *tables)
+    return lambda start, *tables, estate=None: Harness(
+        spark, tmp_path, estate or Estate(), start, *tables
+    )
 
 
 def test_late_answers_correct_their_hour_and_redeliveries_count_once(stream, monkeypatch):
@@ -65,7 +69,9 @@ def test_late_answers_correct_their_hour_and_redeliveries_count_once(stream, mon
     for name in "abc":
         first.ack(name, created=hour + HOUR / 2)
     acks.arrive(first)
-    assert bag(monitors.ACK_COUNTS.read(acks.migration().store)) == bag([("services", hour, 3, 1, 0, True)])
+    assert bag(monitors.ACK_COUNTS.read(acks.migration().store)) == bag(
+        [("services", hour, 3, 1, 0, True)]
+    )
 
     acks.redeliver_last_batch()
     acks.arrive(first.ack("late", flag="", created=hour).ack("late", flag=None, created=hour))
@@ -86,7 +92,9 @@ def test_completion_needs_all_pieces_within_one_wave(stream):
 
     last = Estate().ack("a", "service_points", created=DAY + 9 * HOUR)
     acks.arrive(last.ack("b", "service_points", wave=WAVE - 1).ack("b", "service_points", "E"))
-    acks.arrive(Estate().ack("a", "service_points", created=DAY + HOUR).ack("a", created=DAY - HOUR))
+    acks.arrive(
+        Estate().ack("a", "service_points", created=DAY + HOUR).ack("a", created=DAY - HOUR)
+    )
     completed = monitors.COMPLETED_SERVICES.read(acks.migration().store)
     assert bag(completed) == bag([("a", WAVE, DAY - HOUR, DAY + HOUR)])
 
@@ -106,7 +114,9 @@ def test_overdue_selections_whichever_stream_is_ahead(stream):
     both = stream(overdue.watch_overdue, "whitelist", "load_acks")
     due, tick = DAY + 48 * HOUR, timedelta(microseconds=1)
     answers = Estate().ack("answered first", flag="E").ack("too early", created=DAY - tick)
-    both.arrive(answers.listed("at the deadline").listed("too late").listed("twice").listed("twice"))
+    both.arrive(
+        answers.listed("at the deadline").listed("too late").listed("twice").listed("twice")
+    )
     later = Estate().listed("answered first").listed("too early").listed("excluded", "N")
     later.ack("at the deadline", created=due).ack("too late", created=due + tick)
     both.arrive(later.listed("twice").ack("twice", "customers").ack("twice", wave=WAVE - 1))
@@ -136,15 +146,21 @@ def test_each_subscriber_is_staged_once_even_if_a_batch_fails(stream):
 
 def test_holds_keep_counting_after_the_subscriber_turned_n(stream):
     estate = Estate().listed("a").listed("a", wave=WAVE - 1).listed("free").listed("out", "N")
-    for name, order, header in [("a", "H2", "completed"), ("a", "H1", "open"), ("out", "H3", "open")]:
+    orders = [("a", "H2", "completed"), ("a", "H1", "open"), ("out", "H3", "open")]
+    for name, order, header in orders:
         estate.captured_order(name, order, "unused", header)
     items = stream(stages.hold_open_orders, "order_items", estate=estate)
-    items.arrive(Estate().captured_order("a", "H2", "open", None).captured_order("out", "H3", "open", None))
+    items.arrive(
+        Estate().captured_order("a", "H2", "open", None).captured_order("out", "H3", "open", None)
+    )
     items.redeliver_last_batch()
-    items.arrive(Estate().captured_order("a", "H1", "completed", None).captured_order("a", "H2", "open", None))
+    later = Estate().captured_order("a", "H1", "completed", None)
+    items.arrive(later.captured_order("a", "H2", "open", None))
     migration = items.migration()
     assert bag(stages.held_subscribers(migration)) == bag([("a", 2, "H1")])
-    listed = migration.store.read("whitelist").select("subscriber_id", "mig_load_num", "mig_status_flg")
+    listed = migration.store.read("whitelist").select(
+        "subscriber_id", "mig_load_num", "mig_status_flg"
+    )
     assert bag(listed) == bag(
         [("a", WAVE, "N"), ("a", WAVE - 1, "Y"), ("free", WAVE, "Y"), ("out", WAVE, "N")]
     )

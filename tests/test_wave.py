@@ -57,7 +57,8 @@ def build_estate() -> Estate:
     for name, (differences, *_) in CASES.items():
         estate.subscriber(name, **differences)
     estate.attribute("Pprovisioned", "oss_provisioning", None)
-    estate.product("second", "Atwo_lines", status="inactive").attribute("second", "mmo_profile", "DSLV50")
+    estate.product("second", "Atwo_lines", status="inactive")
+    estate.attribute("second", "mmo_profile", "DSLV50")
     estate.attribute("Ptwo_addresses", "installation_address", "elsewhere")
     estate.add("order_items", "again", "Oadded_twice", "Padded_twice", "add", None, "fulfilment")
     estate.add("product_roles", "Pdoubled_role", "customer", "Cdoubled_role", "NCdoubled_role")
@@ -83,23 +84,31 @@ def tables(spark, tmp_path_factory):
     sources = build_estate().write(folder / "sources")
     migration = Migration(spark, sources, Settings(wave=WAVE, store_dir=str(folder / "store")))
     migration.run()
-    return {name: migration.store.read(name).collect() for name in [*WAVE_TABLES, "ambiguous_matches"]}
+    return {
+        name: migration.store.read(name).collect() for name in [*WAVE_TABLES, "ambiguous_matches"]
+    }
 
 
 @pytest.mark.parametrize("subscriber", CASES)
 def test_outcome(tables, subscriber):
     _, flag, staged, checked = CASES[subscriber]
     run_time = Settings().run_time
-    flags = [r.mig_status_flg for r in tables["whitelist"] if (r[0], r.created) == (subscriber, run_time)]
+    flags = [
+        r.mig_status_flg for r in tables["whitelist"] if (r[0], r.created) == (subscriber, run_time)
+    ]
     checks = [r[3] for r in tables["whitelist_check"] if (r[0], r[5]) == (subscriber, run_time)]
-    counts = [Counter(row.service_instance_id for row in tables[name]) for name in SUBSCRIBER_TARGETS]
+    counts = [
+        Counter(row.service_instance_id for row in tables[name]) for name in SUBSCRIBER_TARGETS
+    ]
     assert flags == ([flag] if flag else [])
     assert tuple(count[subscriber] for count in counts) == staged
     assert checks == ([checked] if checked else [])
 
 
 def test_earlier_rows_are_retired_only_in_this_wave_or_for_good_reason(tables):
-    earlier = [(r[0], r.mig_status_flg) for r in tables["whitelist"] if r.created != Settings().run_time]
+    earlier = [
+        (r[0], r.mig_status_flg) for r in tables["whitelist"] if r.created != Settings().run_time
+    ]
     assert bag(earlier) == bag([("clean", "N"), ("already_moved", "N"), ("leftover", "Y")])
 
 
@@ -128,7 +137,8 @@ def test_a_suspended_subscriber_as_the_target_gets_it(tables):
 
 def test_an_empty_address_differs_from_a_missing_or_ambiguous_one(tables):
     points = {row.service_instance_id: row.service_point_id for row in tables["service_points"]}
-    assert [points[name] for name in ("empty_address", "no_address", "two_addresses")] == ["CZ-", None, None]
+    subscribers = ("empty_address", "no_address", "two_addresses")
+    assert [points[name] for name in subscribers] == ["CZ-", None, None]
 
 
 def test_customers_are_staged_in_any_role_but_only_for_added_products(tables):

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto a taken name. Other file systems don't, so the threads of one
+# application, such as several streams on one store, take turns.
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -57,7 +62,8 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.exists(final) and self._fs.rename(draft, final):
-            return True
+        with _RENAMING:
+            if not self._fs.exists(final) and self._fs.rename(draft, final):
+                return True
         self._fs.delete(draft, False)
         return False

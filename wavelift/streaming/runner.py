@@ -14,7 +14,7 @@ from wavelift.schemas import BATCH, INPUTS
 from wavelift.session import SHUFFLE_PARTITIONS, task_count
 from wavelift.sources.store import TableStore, Transaction, append, replace
 
-# An upserted table is rewritten when it has piled up this many writes.
+# A table that a stream appends to and reads again is rewritten after this many writes.
 _COMPACT_AT_WRITES = 16
 
 
@@ -96,6 +96,12 @@ def start_stream(
         spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
+def compact(tables: Transaction, name: str, merged: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a table by its ``merged`` rows if many batches have appended to it."""
+    if tables.write_count(name) >= _COMPACT_AT_WRITES:
+        tables.write(replace(name, merged(tables.read(name))))
+
+
 @dataclass(frozen=True)
 class UpsertedTable:
     """A table with one row per key, kept current at the cost of the changes alone.
@@ -114,8 +120,7 @@ class UpsertedTable:
     def upsert(self, changed: DataFrame, batch_id: int, tables: Transaction) -> None:
         """Make ``changed``, which has one row per key, the current rows of its keys."""
         tables.write(append(self.name, changed.withColumn(BATCH, F.lit(batch_id))))
-        if tables.write_count(self.name) >= _COMPACT_AT_WRITES:
-            tables.write(replace(self.name, self._newest(tables.read(self.name))))
+        compact(tables, self.name, self._newest)
 
     def follow(self, rows: DataFrame, store: TableStore, pace: Pace) -> StreamingQuery:
         """Keep the table current from a streaming aggregation by its keys."""

@@ -19,7 +19,7 @@ from wavelift.schemas import WAVE
 from wavelift.session import in_parallel, materialize
 from wavelift.sources.inputs import cleaned, item_columns
 from wavelift.sources.store import Transaction, append, replace
-from wavelift.streaming.runner import CATCH_UP, Pace, first_arrivals, start_stream
+from wavelift.streaming.runner import CATCH_UP, Pace, compact, first_arrivals, start_stream
 
 
 def stage_services_continuously(
@@ -52,7 +52,7 @@ def hold_open_orders(
 
     ``items`` is the stream of order items. The blocking orders are logged in ``order_holds``, also
     for subscribers that are already held, and holds are never lifted. Only the wave's own part of
-    the whitelist is rewritten.
+    the whitelist is rewritten, and only by a batch that brings a hold.
     """
     sources, wave = migration.sources, migration.wave
     # The other tables stand still, so they are reduced once instead of in every batch.
@@ -70,7 +70,9 @@ def hold_open_orders(
         holds = spread_join(carriers, blocking, "prod_ident")
         holds = holds.select("subscriber_id", "order_id", F.lit(wave).alias(WAVE)).distinct()
         (holds,) = tables.write(append("order_holds", holds, wave))
-        tables.write(replace("whitelist", selection.exclude(listed, holds, wave), wave))
+        if not holds.isEmpty():
+            tables.write(replace("whitelist", selection.exclude(listed, holds, wave), wave))
+        compact(tables, "order_holds", lambda logged: logged.distinct())
 
     captured = item_columns(cleaned(items, repo=codes.CAPTURE))
     return start_stream(captured, migration.store, f"holds_of_wave_{wave}", apply_batch, pace)
