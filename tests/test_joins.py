@@ -88,12 +88,14 @@ def test_a_lookup_splits_a_hot_or_null_key(cluster, hot):
     assert "skew=true" in final_plan(lookup_one(*lopsided(cluster, hot), "key"))
 
 
-def test_every_join_of_a_chain_on_one_key_is_split(cluster):
+@pytest.mark.parametrize("join, hash_limit", [("SortMergeJoin", "0"), ("ShuffledHashJoin", "64m")])
+def test_every_join_of_a_chain_on_one_key_is_split(cluster, join, hash_limit):
+    cluster.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", hash_limit)
     rows, keys = lopsided(cluster)
     kept = anti_join(semi_join(rows, keys, "key"), keys.where("value = 1"), "key")
     chain = lookup_one(kept, keys, "key").groupBy("key").agg(F.max("payload"), F.max("value"))
     plan = final_plan(chain)
-    assert plan.count("SortMergeJoin(skew=true)") == plan.count("SortMergeJoin") == 3
+    assert plan.count(f"{join}(skew=true)") == plan.count(join) == 3
 
 
 def test_not_in_broadcasts_nothing(cluster):
