@@ -32,7 +32,7 @@ def tree_tops(links: DataFrame) -> DataFrame:
 
     In every pass an unfinished walk takes over the walk of the node where it stands, so depth ``d``
     takes about ``log2(d)`` passes, and only unfinished walks are written again. The shallowest of
-    them always ends in the next pass, so if none does, the rest go round in cycles.
+    them always ends in the next pass, so if none does, the rest are caught in cycles.
     """
     roots = links.where("parent IS NULL")
     ended = roots.selectExpr("node", "node AS top", "0L AS depth", "'rooted' AS outcome")

@@ -39,22 +39,28 @@ def moved(progress: DataFrame, options: Options) -> DataFrame:
     return progress.where(started).select("subscriber_id").dropna()
 
 
-def subscriptions(sources: Sources) -> DataFrame:
-    """``subscriber_id``, ``sub_type`` of the live internet subscriptions still to be moved."""
+def unblocked_subscriptions(sources: Sources) -> DataFrame:
+    """``subscriber_id``, ``sub_type`` of the live internet subscriptions still to be moved.
+
+    A subscriber with an open order item is left out. The open orders are written out first, as
+    this reads them twice and the :func:`exclusions` once more.
+    """
+    sources.keep(open_order_links)
+    blocked = sources.derived(open_order_links).where("open_item")
     rows = subscriber_products(sources, prod_num=codes.INTERNET_CODE)
-    return rows.selectExpr("subscriber_id", "prod_num AS sub_type")
+    rows = rows.selectExpr("subscriber_id", "prod_num AS sub_type")
+    return not_in(rows, blocked, "subscriber_id")
 
 
 def screen(sources: Sources) -> None:
     """Do the costly part of a selection, which depends on the sources alone, once for all waves."""
     sources.split_attributes()
-    sources.keep(dsl_chain_counts, open_order_links, subscriptions)
+    sources.keep(dsl_chain_counts, unblocked_subscriptions)
 
 
 def candidates(sources: Sources, wave: int) -> DataFrame:
-    """The wave's new whitelist rows before exclusions. An ``open_item`` gives no row at all."""
-    blocked = sources.derived(open_order_links).where("open_item")
-    return not_in(sources.derived(subscriptions), blocked, "subscriber_id").withColumns(
+    """The wave's new whitelist rows before exclusions."""
+    return sources.derived(unblocked_subscriptions).withColumns(
         {"mig_status_flg": F.lit(codes.YES), WAVE: F.lit(wave).cast("long")}
     )
 

@@ -23,9 +23,7 @@ def whitelist_candidates(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The internet subscriptions that enter the wave's whitelist, before any is excluded."""
-    sources = Sources(spark, source_dir)
-    sources.keep(orders.open_order_links)
-    return selection.candidates(sources, settings.wave)
+    return selection.candidates(Sources(spark, source_dir), settings.wave)
 
 
 def open_order_subscribers(

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from wavelift import codes
 from wavelift.functions.logic import total
 from wavelift.functions.text import decode_prefix
-from wavelift.operators.joins import semi_join, spread_join
-from wavelift.operators.reshape import greatest_row, stack, sum_side_by_side
+from wavelift.operators.joins import repeated_keys, semi_join, spread_join
+from wavelift.operators.reshape import COPIES, greatest_row, stack, sum_side_by_side, tally
 from wavelift.plans import orders
+from wavelift.session import materialize
 from wavelift.settings import DEFAULTS, Settings
 from wavelift.sources.inputs import Sources
 
@@ -135,26 +136,22 @@ def duplicate_keys(
     """Source keys with several rows, which multiply staged rows.
 
     One ``versions`` means plain copies, which are safe to merge; more means that they conflict.
+    Repeats are rare, so hashes of the keys are counted first, and only rows whose hash repeats
+    are compared whole. A collision merely adds a row to that comparison.
     """
     sources = Sources(spark, source_dir)
 
-    def versions(table: str) -> DataFrame:
-        rows = sources.table(table).dropna(subset=_KEYS[table])
-        return (
-            rows.groupBy(*rows.columns)
-            .count()
-            .selectExpr(
-                f"'{table}' AS table_name",
-                "repo" if "repo" in rows.columns else "string(NULL) AS repo",
-                f"{_KEYS[table]} AS key_value",
-                "count",
-            )
-        )
+    def keyed(table: str) -> DataFrame:
+        rows = sources.table(table).withColumnRenamed(_KEYS[table], "key_value")
+        return rows.where("key_value IS NOT NULL").withColumn("table_name", F.lit(table))
 
+    key = ["table_name", "repo", "key_value"]
+    rows = stack(*map(keyed, _KEYS)).withColumn("key_hash", F.xxhash64(*key))
+    suspects = materialize(repeated_keys(rows, "key_hash").select("key_hash"))
     return (
-        stack(*map(versions, _KEYS))
-        .groupBy("table_name", "repo", "key_value")
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
+        tally(spread_join(rows, suspects, "key_hash", "left_semi"))
+        .groupBy(*key)
+        .agg(F.sum(COPIES).alias("row_count"), F.count("*").alias("versions"))
         .where("row_count > 1")
     )
 
