@@ -79,6 +79,7 @@ FORESTS = {
     "odd": {1: 1, 2: 1, 3: None, 4: 3, 5: 99, 6: 5, 7: 6},
     "random": dict(GRAPHS["random"]) | {0: None, 7: None},
     "chain": dict(GRAPHS["chain"]),
+    "deep and branching": {node: node - 1 - node % 3 for node in range(90)} | {0: None},
     "chain into a ring": dict(GRAPHS["ring"]) | {node: node - 1 for node in range(16, 40)},
 }
 

@@ -31,8 +31,9 @@ def tree_tops(links: DataFrame) -> DataFrame:
         the walk never ends.
 
     In every pass an unfinished walk takes over the walk of the node where it stands, so depth ``d``
-    takes about ``log2(d)`` passes, and only unfinished walks are written again. The shallowest of
-    them always ends in the next pass, so if none does, the rest are caught in cycles.
+    takes about ``log2(d)`` passes. The shallowest unfinished walk always ends in the next pass, so
+    if none does, the rest are caught in cycles. A walk only ever moves to where another one stood,
+    so a pass reads just the output of the one before, which shrinks to the few deep chains.
     """
     roots = links.where("parent IS NULL")
     ended = roots.selectExpr("node", "node AS top", "0L AS depth", "'rooted' AS outcome")
@@ -45,12 +46,14 @@ def tree_tops(links: DataFrame) -> DataFrame:
             "CASE WHEN is_root IS NULL THEN 'orphaned' WHEN is_root THEN 'rooted' END AS outcome",
         )
     )
+    ahead = latest
     while not (arrived := latest.where("outcome IS NOT NULL")).isEmpty():
-        ahead = ended.union(latest).toDF("top", "further", "rest", "outcome")
-        walking = latest.where("outcome IS NULL").drop("outcome")
-        moved = spread_join(walking, ahead, "top")
-        moved = moved.selectExpr("node", "further AS top", "depth + rest AS depth", "outcome")
-        ended, latest = ended.union(arrived), materialize(moved)
+        ended = ended.union(arrived)
+        walking = latest.where("outcome IS NULL").selectExpr("node", "top AS via", "depth")
+        onward = ahead.toDF("via", "top", "rest", "outcome")
+        moved = materialize(spread_join(walking, onward, "via"))
+        latest = moved.selectExpr("node", "top", "depth + rest AS depth", "outcome")
+        ahead = latest.union(moved.where("outcome IS NOT NULL").select(onward.columns).distinct())
     return ended.union(latest.selectExpr("node", "NULL", "NULL", "'cyclic'"))
 
 

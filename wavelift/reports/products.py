@@ -9,7 +9,7 @@ from wavelift import codes
 from wavelift.functions.logic import in_any_row, only_value, total
 from wavelift.jobs.migration import Migration
 from wavelift.operators.hierarchy import distances_to, tree_tops
-from wavelift.operators.joins import mark, spread_join
+from wavelift.operators.joins import mark, semi_join, spread_join
 from wavelift.operators.reshape import COPIES, labels_that_apply, merge_flags, stack
 from wavelift.plans import products, selection
 from wavelift.session import materialize
@@ -61,7 +61,9 @@ def dsl_profiles_any_depth(
         "prod_ident AS node", "parent_ident AS parent"
     )
     tops = carriers.selectExpr("prod_ident AS node")
-    above = distances_to(active, tops).unionByName(
+    # Most products have no children, so no path leads through them.
+    parents = semi_join(active, sources.products().selectExpr("parent_ident AS node"), "node")
+    above = distances_to(parents, tops).unionByName(
         tops.distinct().selectExpr("node", "node AS target", "0L AS distance")
     )
     # The line itself may have any status, so its own link is taken apart from the active ones.
