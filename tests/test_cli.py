@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import dataclasses
 import json
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 
 from tests.estate import Estate
 from tests.support import bag
-from wavelift import cli
+from wavelift import Options, cli
 from wavelift.sources.store import TableStore
 
 
@@ -61,3 +62,10 @@ def test_a_stream_catches_up_and_stops(spark, sources, tmp_path):
     job = ["count_acks", "--sources", sources, "--store", store, "--wave", "7"]
     assert cli.main([*job, "--load-acks-feed", feed, "--state-partitions", "1"]) == 0
     assert TableStore(spark, store).read("ack_counts").first().accepted == 1
+
+
+def test_the_readme_names_every_job_and_option():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    options = [field.name for field in dataclasses.fields(Options)]
+    names = [*cli.BATCH_JOBS, *[stream.__name__ for stream in cli.STREAMS], *options]
+    assert [name for name in names if f"`{name}`" not in readme] == []

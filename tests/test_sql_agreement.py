@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.estate import messy_estate
+from tests.estate import Estate, messy_estate
 from tests.support import assert_same_table, run_sql
 from wavelift.cli import BATCH_JOBS
 from wavelift.sqltext import statement, statement_files
@@ -57,5 +57,12 @@ def test_job_matches_its_statement(results, folders, job, inputs):
     assert inputs != "messy" or expected.num_rows > 0
 
 
+@pytest.mark.parametrize("job, lines", [("ingest_sources", 60), ("orphan_references", 8)])
+def test_empty_tables_keep_their_lines(spark, tmp_path, job, lines):
+    found = BATCH_JOBS[job](spark, Estate().write(tmp_path)).toArrow()
+    assert found.num_rows == lines
+    assert_same_table(found, run_sql(tmp_path, statement(job)))
+
+
 def test_no_job_goes_unchecked():
     assert BATCH_JOBS.keys() - set(DESCRIBED) == UNDESCRIBED

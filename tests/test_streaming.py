@@ -166,6 +166,20 @@ def test_holds_keep_counting_after_the_subscriber_turned_n(stream):
     )
 
 
+def test_only_holds_rewrite_the_whitelist_and_their_log_is_compacted(stream, monkeypatch):
+    monkeypatch.setattr("wavelift.streaming.runner._COMPACT_AT_WRITES", 2)
+    order = Estate().captured_order("a", "H1", "open", "completed").listed("a")
+    items = stream(stages.hold_open_orders, "order_items", estate=order)
+    items.arrive(order)
+    items.arrive(order)
+    folders = items.migration().store.folders("whitelist")
+    items.arrive(Estate().captured_order("a", "H1", "completed", None))
+    store = items.migration().store
+    assert store.folders("whitelist") == folders
+    assert bag(store.read("whitelist").select("mig_status_flg")) == bag([("N",)])
+    assert bag(store.read("order_holds", WAVE)) == bag([("a", "H1", WAVE)])
+
+
 def test_the_ledger_follows_the_answers(stream):
     estate = Estate().subscriber("a").listed("a").progress("a").progress("a").progress("b")
     acks = stream(stages.confirm_continuously, "load_acks", estate=estate)

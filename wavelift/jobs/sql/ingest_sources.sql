@@ -1,4 +1,3 @@
--- Cell by cell, so a table without rows gives no line here, though it does in the job.
 WITH all_rows AS (
     SELECT 'products' AS table_name, to_json(t) AS fields FROM products t
     UNION ALL SELECT 'product_attrs', to_json(t) FROM product_attrs t
@@ -13,9 +12,17 @@ WITH all_rows AS (
     UNION ALL SELECT 'whitelist', to_json(t) FROM whitelist t
     UNION ALL SELECT 'progress', to_json(t) FROM progress t
 ),
-cells AS (SELECT *, unnest(json_keys(fields)) AS column_name FROM all_rows)
-SELECT table_name, column_name, count(*) AS row_count,
-       count(*) FILTER ((fields ->> column_name) = '') AS emptied_count,
-       count(*) FILTER (coalesce(fields ->> column_name, '') = '') AS null_count
-FROM cells
+cells AS (SELECT *, unnest(json_keys(fields)) AS column_name FROM all_rows),
+declared AS (
+    SELECT table_name, column_name FROM information_schema.columns
+    WHERE table_name IN (
+        'products', 'product_attrs', 'product_roles', 'product_specs', 'order_headers',
+        'order_items', 'order_attrs', 'accounts', 'customer_names', 'load_acks', 'whitelist',
+        'progress'
+    )
+)
+SELECT table_name, column_name, count(fields) AS row_count,
+       count(fields) FILTER ((fields ->> column_name) = '') AS emptied_count,
+       count(fields) FILTER (coalesce(fields ->> column_name, '') = '') AS null_count
+FROM declared LEFT JOIN cells USING (table_name, column_name)
 GROUP BY ALL

@@ -29,9 +29,14 @@ WITH pointers AS (
     SELECT 'order_attrs.order_ident', order_ident,
            EXISTS (FROM all_headers WHERE ident = order_ident AND repo = 'fulfilment')
     FROM order_details
+),
+links(reference_name) AS (
+    VALUES ('products.parent_ident'), ('products.prod_num'), ('product_attrs.prod_ident'),
+           ('product_roles.prod_ident'), ('product_roles.ref_party_ident'),
+           ('order_items.busn_inter_ident'), ('order_items.prod_ident'), ('order_attrs.order_ident')
 )
-SELECT reference_name, count(*) AS row_count, count(*) - count(pointer) AS null_rows,
+SELECT reference_name, count(found) AS row_count, count(found) - count(pointer) AS null_rows,
        count(pointer) FILTER (NOT found) AS orphan_rows,
        count(DISTINCT pointer) FILTER (NOT found) AS orphan_keys
-FROM pointers
+FROM links LEFT JOIN pointers USING (reference_name)
 GROUP BY 1
