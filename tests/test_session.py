@@ -8,10 +8,11 @@ import pytest
 from wavelift.session import SHUFFLE_PARTITIONS, materialize, scratch_path, task_count
 
 
-def cluster_session(cores: int) -> Mock:
+def cluster_session(cores: int, master: str = "yarn") -> Mock:
     """A stand-in for a session on a cluster that names no shared folder."""
-    context = Mock(master="yarn", defaultParallelism=cores, getCheckpointDir=lambda: None)
-    return Mock(sparkContext=context, conf={SHUFFLE_PARTITIONS: "400"})
+    context = Mock(master=master, defaultParallelism=cores, getCheckpointDir=lambda: None)
+    conf = {SHUFFLE_PARTITIONS: "400", "spark.sql.warehouse.dir": "file:/home/job/warehouse"}
+    return Mock(sparkContext=context, conf=conf)
 
 
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
@@ -20,9 +21,17 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert all(str(shared) in file for file in materialize(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+def test_without_that_folder_scratch_lies_in_the_warehouse(spark, tmp_path):
+    session = cluster_session(cores=8, master="local[8]")
+    session._jvm, session._jsc = spark._jvm, spark._jsc
+    session.conf["spark.sql.warehouse.dir"] = f"file:{tmp_path}"
+    assert scratch_path(session, "rows").startswith(f"file:{tmp_path}/")
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(cluster_session(cores=8), "rows")
+        scratch_path(cluster_session(8, master), "rows")
 
 
 @pytest.mark.parametrize("cores, tasks", [(2, 400), (4000, 4000)])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -47,6 +46,11 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """Into how many tasks to cut work whose size in bytes says little about its cost.
 
@@ -54,7 +58,7 @@ def task_count(spark: SparkSession) -> int:
     as many as ``spark.sql.shuffle.partitions``.
     """
     context = spark.sparkContext
-    if context.master.startswith("local"):
+    if on_one_machine(spark):
         return context.defaultParallelism
     return max(context.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
@@ -64,20 +68,25 @@ def _application_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        shared = spark.conf.get("spark.sql.warehouse.dir")
+        if shared.startswith("file:") and not on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = tempfile.gettempdir()
     folder = Folder(spark, f"{shared.rstrip('/')}/wavelift-{uuid.uuid4().hex}")
     folder.create_until_exit()
     return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """An unused path that all executors share and that lasts until the application ends.
+
+    It lies under ``spark.checkpoint.dir`` or, where that is unset, in the session's warehouse.
+    """
     return _application_folder(spark).path(f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Write ``rows`` to the shared scratch folder and read them back.
 
     This cuts lineage in a way that survives the loss of executors. Unlike a checkpoint it also
@@ -85,7 +94,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     written = spark.read.schema(rows.schema).parquet(path)
     return written.select(rows.columns) if partition_by else written
 

@@ -25,6 +25,11 @@ class Folder:
         """The full path of an entry."""
         return f"{self.root}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The folder's address with its scheme, for libraries other than Spark."""
+        return self._fs.makeQualified(self._hadoop_path(self.root)).toUri().toASCIIString()
+
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         root = self._hadoop_path(self.root)
@@ -55,11 +60,15 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a small text file appear whole or not at all. False if the name is taken."""
+        return self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> bool:
+        """Make a small file appear whole or not at all. False if the name is taken."""
         final = self._hadoop_path(self.path(name))
         draft = self._hadoop_path(final.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _RENAMING:
