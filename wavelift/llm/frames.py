@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wavelift.session import materialize, scratch_path, task_count
 from wavelift.sources.files import Folder
 
-OTHERS = "others"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -24,27 +23,22 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def narrow(docs: DataFrame, **derived: Column) -> DataFrame:
-    """``doc_id``, ``text``, the ``derived`` columns, and a struct ``others`` with all the rest.
+    """``doc_id``, ``text``, the ``derived`` columns, and all others as ``other_<place>``.
 
     An operator can then name its working columns freely; :func:`widen` restores the rest.
     """
-    numbered = [f"c{place}" for place in range(len(docs.columns))]
+    numbered = [f"other_{place}" for place in range(len(docs.columns))]
     doc_id, text = (numbered[docs.columns.index(name)] for name in ("doc_id", "text"))
-    rest = [name for name in numbered if name not in (doc_id, text)] or [F.lit(0).alias("none")]
     rows = docs.select("*", *derived.values()).toDF(*numbered, *derived)
-    return rows.select(
-        F.col(doc_id).cast("long").alias("doc_id"),
-        F.col(text).cast("string").alias("text"),
-        *derived,
-        F.struct(*rest).alias(OTHERS),
-    )
+    known = {"doc_id": F.col(doc_id).cast("long"), "text": F.col(text).cast("string")}
+    return rows.withColumns(known).drop(doc_id, text)
 
 
 def widen(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
     """Narrowed rows with the columns of ``docs`` again, then ``added``, which replace namesakes."""
-    carried = rows.schema[OTHERS].dataType.names
+    carried = set(rows.columns)
     columns = [
-        F.col(f"{OTHERS}.c{place}" if f"c{place}" in carried else name).alias(name)
+        F.col(f"other_{place}" if f"other_{place}" in carried else name).alias(name)
         for place, name in enumerate(docs.columns)
         if name.lower() not in added
     ]

@@ -29,11 +29,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wavelift.llm.arrays import Bytes, mix, offsets_of, pack, ranges, run_starts, slices, unpack
-from wavelift.llm.frames import OTHERS, map_numbered_groups, ship_library, stored
+from wavelift.llm.frames import map_numbered_groups, ship_library, stored
 
 _LISTED = np.dtype([("anchor", "<u8"), ("place", "<u2"), ("load", "<u2")])
 _ROUTED = np.dtype([("anchor", "<u8"), ("route", "<i8")])
@@ -45,6 +44,7 @@ _WINDOWS_AT_ONCE = 1 << 17
 _MATCHED_BYTES_AT_ONCE = (1 << 16) - 1
 _NULL_ID = np.iinfo(np.int64).max
 
+_CONSUMED = ["text", "block", "row"]
 _PASSAGES = "route long, owner long, passage binary, block long, starts array<long>, length long"
 _RANGES = "block long, first long, stop long"
 _RESULT = "kept binary, length long, n_removed long, spans array<struct<start:long,length:long>>"
@@ -102,8 +102,8 @@ def remove_repeats(rows: DataFrame, matcher: Matcher, layout: Layout) -> DataFra
     """Cut every symbol that a repeated window covers out of narrowed documents.
 
     Returns:
-        Per row ``doc_id``, ``others``, the ``kept`` bytes (null for a null text), the ``length``
-        before and ``n_removed``, both in symbols, and the maximal removed ``spans``.
+        The rows with, in place of ``text``, the ``kept`` bytes (null for a null text), the
+        ``length`` before and ``n_removed``, both in symbols, and the maximal removed ``spans``.
     """
     if matcher.width < 1:
         raise ValueError(f"a window needs at least one symbol, not {matcher.width}")
@@ -129,10 +129,10 @@ def remove_repeats(rows: DataFrame, matcher: Matcher, layout: Layout) -> DataFra
         .sortWithinPartitions("route", "owner")
         .mapInArrow(lambda batches: _match(batches, matcher), _RANGES)
     )
-    result = StructType([*blocks.select("doc_id", OTHERS).schema, *StructType.fromDDL(_RESULT)])
+    result = StructType([*blocks.drop(*_CONSUMED).schema, *StructType.fromDDL(_RESULT)])
     return (
         blocks.groupBy("block")
-        .cogroup(repeated.groupBy(F.col("block")))
+        .cogroup(repeated.groupBy("block"))
         .applyInArrow(lambda block, found: _cut_out(block, found, matcher), result)
     )
 
@@ -393,8 +393,7 @@ def _cut_out(block: pa.Table, found: pa.Table, matcher: Matcher) -> pa.Table:
     )
     return pa.table(
         {
-            "doc_id": block["doc_id"],
-            OTHERS: block[OTHERS],
+            **{name: block[name] for name in block.column_names if name not in _CONSUMED},
             "kept": pc.if_else(block["text"].is_valid(), texts.without(first, stop), None),
             "length": np.diff(texts.bounds),
             "n_removed": np.diff(offsets_of(stop - first)[offsets]),
