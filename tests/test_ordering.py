@@ -72,6 +72,12 @@ def test_sample_takes_the_share_of_each_stratum_rounded_up(population):
     assert sum(number for number, *_ in sample) / len(sample) == pytest.approx(30_000, rel=0.06)
 
 
+@pytest.mark.parametrize("share", [1e-7, 1e-300, 1 / 3e6])
+def test_even_a_tiny_share_gives_one_of_each_stratum(population, share):
+    sample = stratified_sample(population, "id", "stratum", share, seed=1)
+    assert bag(sample.select("stratum")) == bag(zip(["one", "exact", "large"]))
+
+
 def test_sample_depends_on_the_seed_but_not_on_row_order(population):
     def drawn(rows, seed):
         return bag(stratified_sample(rows, "id", "stratum", 0.01, seed))

@@ -16,7 +16,10 @@ LABEL = "label"
 # Traits are hashed, so that no vocabulary is collected and a new value needs no retraining.
 _DIMENSIONS = 2**12
 _RIDGE = 0.002
-_MAX_ITERATIONS = 25
+# A fit ends when its loss stops falling. The library wants a limit on steps too, and gets none
+# that could be reached.
+_TOLERANCE = 1e-6
+_UNLIMITED = 2**31 - 1
 
 
 def traits(facts: Mapping[str, Column]) -> Column:
@@ -30,7 +33,7 @@ def magnitude(count: str) -> Column:
     return F.ceil(F.log2(F.coalesce(F.col(count), F.lit(0)) + 1))
 
 
-def train(examples: DataFrame, path: str) -> None:
+def train(examples: DataFrame, path: str) -> LogisticRegressionModel:
     """Fit a model to rows of ``traits`` and a boolean ``label``, and save it to a new folder.
 
     Equal examples are merged into one weighted row first. With few distinct traits that leaves a
@@ -50,10 +53,13 @@ def train(examples: DataFrame, path: str) -> None:
         family="binomial",
         weightCol="weight",
         regParam=_RIDGE,
-        maxIter=_MAX_ITERATIONS,
+        tol=_TOLERANCE,
+        maxIter=_UNLIMITED,
         standardization=False,
     )
-    regression.fit(_with_features(weighted)).save(path)
+    model = regression.fit(_with_features(weighted))
+    model.save(path)
+    return model
 
 
 def score(rows: DataFrame, path: str, name: str) -> DataFrame:

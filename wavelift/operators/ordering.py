@@ -93,16 +93,16 @@ def stratified_sample(
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must lie in (0, 1], not {share}")
-    ratio = Fraction(share).limit_denominator(1_000_000)
+    numerator, denominator = Fraction(str(share)).as_integer_ratio()
+    # A count times a float's digits stays below 10^37, so any larger divisor gives the same 0.
+    denominator = min(denominator, 10**37)
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), key))
     bucket = F.shiftright("_draw", 64 - _SAMPLE_BUCKET_BITS)
     drawn = materialize(drawn.withColumn("_bucket", bucket))
 
     whole = Window.partitionBy(stratum)
     earlier = F.sum("count").over(whole.orderBy("_bucket")) - F.col("count")
-    wanted = F.expr(
-        f"(stratum_size * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}"
-    )
+    wanted = F.expr(f"(stratum_size * {numerator}BD - 1) div {denominator}BD + 1")
     quotas = (
         drawn.groupBy(stratum, "_bucket")
         .count()
