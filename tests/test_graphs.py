@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import pytest
 
 from tests.support import bag, frame
+from wavelift.operators import hierarchy
 from wavelift.operators.components import connected_components
-from wavelift.operators.hierarchy import distances_to, tree_tops
-from wavelift.operators.spelling import spelling_links
+from wavelift.operators.hierarchy import distances_between, tree_tops
+from wavelift.operators.spelling import spelling_links, within_one_edit
+from wavelift.session import materialize
 
 
 def random_links(seed: int, nodes: int, links: int) -> list[tuple]:
@@ -50,20 +53,36 @@ def components_of(links: list[tuple]) -> list[tuple]:
 @pytest.mark.parametrize("graph", GRAPHS)
 def test_distances_match_breadth_first_search(spark, graph):
     links = [link for link in GRAPHS[graph] if None not in link]
-    targets = {0, 5, 11}
+    origins, targets = range(0, 70, 2), [node for node in range(70) if node % 5 < 2]
     expected = [
         (node, reached, distance)
-        for node in {source for source, _ in links}
-        for reached, distance in breadth_first(links, node).items()
+        for node in origins
+        for reached, distance in (breadth_first(links, node) | {node: 0}).items()
         if reached in targets
     ]
-    found = distances_to(
+    found = distances_between(
         frame(spark, "node long, parent long", *GRAPHS[graph]),
+        frame(spark, "node long", *zip(origins)),
         frame(spark, "node long", *zip(targets)),
     )
     assert bag(found) == bag(expected)
 
 
+def test_a_long_chain_of_targets_is_not_expanded_into_its_pairs(spark, monkeypatch):
+    length, written = 5000, []
+
+    def counting(rows):
+        rows = materialize(rows)
+        written.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(hierarchy, "materialize", counting)
+    nodes = spark.range(length).toDF("node")
+    found = distances_between(nodes.selectExpr("*", "node + 1 AS parent"), nodes.limit(1), nodes)
+    assert bag(found) == bag((0, node, node) for node in range(length))
+    assert sum(written) < 2 * length * math.log2(length)
+
+
 def walk_up(parents: dict, start: int) -> tuple:
     node = start
     for depth in range(len(parents)):
@@ -109,19 +128,25 @@ def one_edit_apart(a: str, b: str) -> bool:
 def test_spelling_links_match_comparing_all_pairs(spark):
     dice = random.Random(2)
     rows = [
-        (number, dice.choice("xy"), "".join(dice.choices("ab1:", k=dice.randint(2, 6))))
+        (number, dice.choice("uvwxyz"), "".join(dice.choices("ab1:", k=dice.randint(1, 6))))
         for number in range(260)
     ]
     pairs = [
         (a, b)
         for (a, scope, text), (b, other_scope, other) in itertools.combinations(rows, 2)
-        if scope == other_scope
-        and (text == other or (min(len(text), len(other)) >= 4 and one_edit_apart(text, other)))
+        if scope == other_scope and (text == other or one_edit_apart(text, other))
     ]
-    links = spelling_links(frame(spark, "id long, scope string, text string", *rows), min_length=4)
+    links = spelling_links(frame(spark, "id long, scope string, text string", *rows))
     assert bag(components_of(list(bag(links)))) == bag(components_of(pairs))
 
 
+def test_the_direct_comparison_knows_the_same_edits(spark):
+    texts = ["".join(text) for n in range(1, 5) for text in itertools.product("abé", repeat=n)]
+    pairs = list(itertools.product(texts, repeat=2))
+    found = frame(spark, "a string, b string", *pairs).where(within_one_edit("a", "b"))
+    assert bag(found) == bag((a, b) for a, b in pairs if a == b or one_edit_apart(a, b))
+
+
 def test_an_edit_is_found_anywhere_in_a_long_text_and_two_are_too_many(spark):
     text = "".join(chr(ord("a") + place % 23) for place in range(2100))
     rows, pairs = [], []
@@ -132,7 +157,7 @@ def test_an_edit_is_found_anywhere_in_a_long_text_and_two_are_too_many(spark):
             texts = (text, edited, f"??{edited}")
             rows += [(number + n, str(number), spelling) for n, spelling in enumerate(texts)]
             pairs.append((number, number + 1))
-    links = spelling_links(frame(spark, "id long, scope string, text string", *rows), min_length=4)
+    links = spelling_links(frame(spark, "id long, scope string, text string", *rows))
     assert bag(components_of(list(bag(links)))) == bag(components_of(pairs))
 
 
@@ -140,4 +165,4 @@ def test_a_common_name_costs_a_link_per_holder(spark):
     rows = spark.range(500).selectExpr(
         "id", "'x' AS scope", "if(id < 250, 'novakova', 'novakowa') AS text"
     )
-    assert spelling_links(rows, min_length=4).where("id <> _least").count() < 1000
+    assert spelling_links(rows).where("id <> _least").count() < 1000

@@ -47,6 +47,10 @@ def _accented_letters() -> tuple[str, str]:
 
 
 def fold_name(name: Column) -> Column:
-    """A name without case, accents, punctuation or extra blanks; null if nothing is left."""
+    """A name without case, accents, punctuation or extra blanks; null if nothing is left.
+
+    Single letters in a row are joined, so 's.r.o.' and 's. r. o.' are both 'sro'.
+    """
     unaccented = F.regexp_replace(F.translate(F.lower(name), *_accented_letters()), r"\p{M}", "")
-    return F.nullif(F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]+", " ")), F.lit(""))
+    words = F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{N}]+", " "))
+    return F.nullif(F.regexp_replace(words, r"(?<!\S)(\p{L}) (?=\p{L}(?!\S))", "$1"), F.lit(""))

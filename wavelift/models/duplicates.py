@@ -9,56 +9,73 @@ from wavelift import codes
 from wavelift.functions.logic import only_value
 from wavelift.functions.text import fold_name
 from wavelift.jobs.migration import Migration
-from wavelift.operators.components import connected_components
+from wavelift.operators.components import connected_components, star_links
 from wavelift.operators.joins import mark, semi_join, spread_join
 from wavelift.operators.reshape import greatest_row, stack
-from wavelift.operators.spelling import spelling_links
+from wavelift.operators.spelling import spelling_links, within_one_edit
 from wavelift.session import materialize
 from wavelift.settings import DEFAULTS, Settings
 from wavelift.sources.inputs import Sources
 
+_NO_CLUE = "name alone"
+
 
 def match_duplicate_customers(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, min_length: int = 8
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    max_namesakes: float = 0.1,
+    distinctive_length: int = 8,
 ) -> DataFrame:
     """Groups of customer ids that look like one customer, to be merged before they are staged.
 
-    Two customers match if any versions of their person's names are equal apart from case, accents
-    and punctuation or, from ``min_length`` characters on, one typing error apart. Firm names recur
-    among unrelated businesses, so they only match at a shared installation address.
+    Firms are compared by their firm name and persons by their own, in any version and of any
+    length. Names match if they are equal apart from case, accents and punctuation, or one typing
+    error apart. Every name is checked against the most central one of its cluster, so that chains
+    of similar names don't merge.
+
+    A match needs a shared installation address or customer number, unless it is of a person whose
+    name is distinctive. That is a name of at least ``distinctive_length`` characters, which is no
+    link in a chain, and which at most ``max_namesakes`` strangers would have by chance, given how
+    many others use its words.
 
     Returns a row per customer in a group: ``group_id`` (its least customer), ``group_size``, the
-    customer's newest ``matched_name``, and ``corroborated``, which is true if it shares an address
-    or a customer number with another member. Namesakes end up in one group too, so the
-    uncorroborated are for a person to review.
+    customer's newest ``matched_name``, and whether an address or number ``corroborated`` it.
     """
     migration = Migration(spark, source_dir, settings)
     sources = migration.sources
     versions = stack(migration.store.read("customer_names"), sources.remote_names())
     names = materialize(_folded_names(versions))
-    firms = names.select("customer_id", "firm").dropna().distinct()
-    firms = spread_join(firms, _addresses(sources, firms), "customer_id")
-    spellings = stack(
-        names.selectExpr("customer_id AS id", "'person' AS scope", "person AS text"),
-        firms.selectExpr("customer_id AS id", "'firm at ' || address AS scope", "firm AS text"),
-    )
-    followers = connected_components(spelling_links(spellings.dropna(), min_length))
-    members = followers.select(F.explode(F.array("node", "component")), "component").distinct()
+    spellings = names.drop("created").distinct()
+    persons = spellings.where("kind = 'person'").withColumn("clue", F.lit(_NO_CLUE))
+    with_clues = spread_join(spellings, _shared_clues(sources), "customer_id")
+    clustered = materialize(_clusters(stack(persons, with_clues)))
+
+    alone = F.col("clue") == _NO_CLUE
+    distinctive = _distinctive(clustered.where(alone), persons, max_namesakes, distinctive_length)
+    supported = clustered.where(~alone & F.col("close"))
+    supported = _ends(star_links(supported, "cluster", "customer_id"))
+    accepted = stack(supported, semi_join(clustered, distinctive, "cluster"))
+    members = _ends(connected_components(star_links(accepted, "cluster", "customer_id")))
     members = materialize(members.toDF("customer_id", "group_id"))
 
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    labelled = spread_join(names, members, "customer_id").withColumn(
-        "matched_name", F.coalesce("person", "firm")
-    )
+    labelled = spread_join(names.withColumnRenamed("text", "matched_name"), members, "customer_id")
     newest = greatest_row(labelled, ["customer_id", "group_id"], ["created", "matched_name"])
-    rows = mark(newest, _corroborated(sources, members), "customer_id", "corroborated")
+    rows = mark(newest, supported, "customer_id", "corroborated")
     return spread_join(rows, sizes, "group_id").select(
         "customer_id", "group_id", "group_size", "matched_name", "corroborated"
     )
 
 
+def _ends(stars: DataFrame, name: str = "customer_id") -> DataFrame:
+    """Both ends of links that lead to a centre, each with that centre as its ``cluster``."""
+    member, centre = stars.columns
+    return stars.select(F.explode(F.array(member, centre)), centre).toDF(name, "cluster").distinct()
+
+
 def _folded_names(versions: DataFrame) -> DataFrame:
-    """``customer_id``, ``created``, ``person`` (family name first) and ``firm`` of each version."""
+    """``customer_id``, ``created``, ``kind`` and ``text`` (family name first) of each version."""
     folded = versions.select(
         "customer_id",
         "created",
@@ -68,26 +85,67 @@ def _folded_names(versions: DataFrame) -> DataFrame:
     return folded.selectExpr(
         "customer_id",
         "created",
-        "coalesce(concat(family_name, ' ', first_name), if(business, NULL, name)) AS person",
-        "if(business, name, NULL) AS firm",
-    ).where("customer_id IS NOT NULL AND coalesce(person, firm) IS NOT NULL")
+        "if(business, 'firm', 'person') AS kind",
+        "if(business, name, coalesce(concat(family_name, ' ', first_name), name)) AS text",
+    ).dropna(subset=["customer_id", "text"])
+
 
+def _shared_clues(sources: Sources) -> DataFrame:
+    """``customer_id`` and ``clue``: the addresses and numbers that several customers have.
 
-def _addresses(sources: Sources, customers: DataFrame) -> DataFrame:
-    """``customer_id``, ``address`` of some customers. A product with several has no clear one."""
+    A product with several addresses has no clear one.
+    """
     known = sources.attribute(codes.ADDRESS_ATTR, "address").where("trim(address) <> ''")
     per_product = known.groupBy("prod_ident").agg(only_value(F.trim("address")).alias("address"))
-    owners = semi_join(sources.owners(), customers, "customer_id")
-    located = spread_join(owners, per_product.dropna(), "prod_ident")
-    return located.select("customer_id", "address").distinct()
-
-
-def _corroborated(sources: Sources, members: DataFrame) -> DataFrame:
-    """``customer_id`` of the members that share an address or number within their group."""
+    located = spread_join(sources.owners(), per_product, "prod_ident")
     clues = stack(
-        _addresses(sources, members).selectExpr("customer_id", "concat('at ', address) AS clue"),
+        located.selectExpr("customer_id", "concat('at ', address) AS clue"),
         sources.roles().selectExpr("customer_id", "concat('number ', customer_code) AS clue"),
     )
-    held = spread_join(clues.dropna(), members, "customer_id").distinct()
-    shared = held.groupBy("group_id", "clue").count().where("count > 1")
-    return semi_join(held, shared, ["group_id", "clue"])
+    clues = materialize(clues.dropna().distinct())
+    return semi_join(clues, clues.groupBy("clue").count().where("count > 1"), "clue")
+
+
+def _clusters(spellings: DataFrame) -> DataFrame:
+    """The spellings that have a similar one under the same clue, with their ``cluster``.
+
+    ``central`` is the cluster's spelling with the most links, and ``close`` says whether a
+    spelling is within one edit of that.
+    """
+    identity = F.md5(F.to_json(F.struct("customer_id", "kind", "clue", "text")))
+    nodes = materialize(spellings.withColumn("id", identity))
+    links = spelling_links(nodes.withColumn("scope", F.concat("kind", "clue"))).toDF("a", "b")
+    links = materialize(links.where("a <> b").distinct())
+    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
+    members = nodes.join(_ends(connected_components(links), "id"), "id").join(degrees, "id")
+    weights = members.groupBy("cluster", "text").agg(F.sum("count").alias("links"))
+    centres = greatest_row(weights, "cluster", ["links", "text"])
+    placed = spread_join(members, centres.selectExpr("cluster", "text AS central"), "cluster")
+    close = within_one_edit("text", "central").alias("close")
+    return placed.select("customer_id", "clue", "text", "cluster", "central", close)
+
+
+def _distinctive(
+    clustered: DataFrame, persons: DataFrame, max_namesakes: float, length: int
+) -> DataFrame:
+    """The clusters whose name is evidence enough."""
+
+    def words(column: str):
+        return F.explode(F.array_distinct(F.split(column, " "))).alias("word")
+
+    def holders(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        used = rows.select(*keys, "customer_id", words("text"))
+        return used.groupBy(*keys, "word").agg(F.count_distinct("customer_id").alias(name))
+
+    population = max(1, persons.select("customer_id").distinct().count())
+    tight = clustered.groupBy("cluster", "central").agg(F.bool_and("close").alias("tight"))
+    parts = tight.where(F.col("tight") & (F.length("central") >= length))
+    parts = parts.select("cluster", words("central"))
+    parts = parts.join(holders(clustered, "inside", "cluster"), ["cluster", "word"])
+    share = (F.col("everywhere") - F.col("inside")) / population
+    return (
+        spread_join(parts, holders(persons, "everywhere"), "word")
+        .groupBy("cluster")
+        .agg((F.product(share) * population).alias("namesakes"))
+        .where(F.col("namesakes") <= max_namesakes)
+    )

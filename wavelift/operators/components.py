@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavelift.operators.joins import spread_join
-from wavelift.session import materialize
+from wavelift.session import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,7 +26,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.dropna().toDF("a", "b").where("a <> b")
     links = materialize(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        finished, links = links, materialize(_small_star(_large_star(links)))
+        discard(finished)
     return links.toDF("node", "component")
 
 

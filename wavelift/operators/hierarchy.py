@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavelift.operators.joins import mark, spread_join
-from wavelift.session import materialize
+from wavelift.operators.joins import mark, semi_join, spread_join
+from wavelift.operators.reshape import stack
+from wavelift.session import discard, materialize
 
 
 def lift(rows: DataFrame, nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -57,15 +58,52 @@ def tree_tops(links: DataFrame) -> DataFrame:
     return ended.union(latest.selectExpr("node", "NULL", "NULL", "'cyclic'"))
 
 
-def distances_to(links: DataFrame, targets: DataFrame) -> DataFrame:
-    """The fewest links from each node up to each target that it reaches.
+def distances_between(links: DataFrame, origins: DataFrame, targets: DataFrame) -> DataFrame:
+    """The fewest links from each origin up to each target that it reaches.
 
     Args:
         links: ``node``, ``parent``. A node may have several parents, and cycles are allowed.
+        origins: ``node``.
         targets: ``node``. Walks continue through a target to any others above it.
 
     Returns:
-        ``node``, ``target``, ``distance``, the distance being at least 1.
+        ``node``, ``target``, ``distance``. An origin that is a target reaches itself at 0.
+
+    All nodes learn only their nearest targets. The origins alone then go on from target to target,
+    in jumps that double with every pass. So a chain of ``n`` targets above one origin writes about
+    ``n log n`` rows, and not one for each pair of them.
+    """
+    hops = nearest_targets(links, targets)
+    itself = targets.distinct().selectExpr("node", "node AS target", "0L AS distance")
+    reached = materialize(semi_join(hops.unionByName(itself), origins, "node"))
+    jumps = materialize(semi_join(hops, targets, "node"))
+    while not (nearer := materialize(_shortcuts(reached, _onward(reached, jumps)))).isEmpty():
+        reached = reached.unionByName(nearer)
+        finished, jumps = jumps, materialize(_shortest(_onward(jumps, jumps)))
+        discard(finished)
+    return _shortest(reached)
+
+
+def _onward(paths: DataFrame, jumps: DataFrame) -> DataFrame:
+    joined = spread_join(paths.toDF("origin", "node", "head"), jumps, "node")
+    return joined.selectExpr("origin AS node", "target", "head + distance AS distance")
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("node", "target").agg(F.min("distance").alias("distance"))
+
+
+def _shortcuts(known: DataFrame, offered: DataFrame) -> DataFrame:
+    """The offered paths that are new, or shorter than any known one with the same ends."""
+    both = stack(known.withColumnRenamed("distance", "known"), offered).groupBy("node", "target")
+    best = both.agg(F.min("distance").alias("distance"), F.min("known").alias("known"))
+    return best.where("known IS NULL OR distance < known").drop("known")
+
+
+def nearest_targets(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """The fewest links from each node up to each target that it reaches without passing another.
+
+    Returns ``node``, ``target``, ``distance``, the distance being at least 1.
 
     Every pass doubles the length of the jumps, so depth ``d`` takes about ``log2(d)`` passes. A
     shortest path contains shortest paths of all smaller lengths, so the walk is over as soon as
@@ -77,7 +115,7 @@ def distances_to(links: DataFrame, targets: DataFrame) -> DataFrame:
     latest = materialize(mark(links, ends, "via", "arrived").selectExpr("*", "1L AS distance"))
     paths, span = latest.where("arrived"), 1
     while not (jumps := latest.where(F.col("distance") == span)).where("arrived").isEmpty():
-        latest = materialize(_beyond(jumps, paths, span))
+        latest = materialize(_beyond(jumps.where("NOT arrived"), paths, span))
         paths, span = paths.unionByName(latest.where("arrived")), span * 2
     return paths.select("node", F.col("via").alias("target"), "distance")
 
@@ -89,9 +127,8 @@ def _beyond(jumps: DataFrame, paths: DataFrame, span: int) -> DataFrame:
     along in the same join, and they outbid any longer way to the same target.
     """
     starts = jumps.selectExpr("node AS origin", f"stack(2, via, {span}L, node, 0L) AS (node, head)")
-    steps = paths.unionByName(jumps.where("NOT arrived"))
     return (
-        spread_join(starts, steps, "node")
+        spread_join(starts, paths.unionByName(jumps), "node")
         .groupBy("via", F.col("origin").alias("node"), "arrived")
         .agg(F.min(F.col("head") + F.col("distance")).alias("distance"))
         .where(F.col("distance") > span)

@@ -13,12 +13,11 @@ from wavelift.session import materialize, task_count
 _WINDOW_SIZES = (1024, 32)
 
 
-def spelling_links(rows: DataFrame, min_length: int) -> DataFrame:
+def spelling_links(rows: DataFrame) -> DataFrame:
     """Links that connect all ids whose texts are equal or one edit apart within a scope.
 
     Args:
         rows: ``id``, ``scope``, ``text``, none of them null.
-        min_length: Shorter texts only match when equal, as one edit makes them another word.
 
     An edit is a missing, a wrong or two swapped characters. Each text gives the variants that one
     edit makes of it, and a shared variant proves a match, so there is nothing to verify. All
@@ -26,8 +25,7 @@ def spelling_links(rows: DataFrame, min_length: int) -> DataFrame:
     """
     rows = rows.select("id", F.md5("scope").alias("scope"), "text")
     rows = materialize(rows.withColumn("variant", _digest("text")))
-    spellings = rows.where(F.length("text") >= min_length)
-    spellings = spellings.groupBy("scope", "text").agg(F.min("id").alias("id"))
+    spellings = rows.groupBy("scope", "text").agg(F.min("id").alias("id"))
     for size in _WINDOW_SIZES:
         spellings = _windows(spellings, size)
     # Few bytes stand for much work here, so the partitions are set by cores and not by size.
@@ -42,6 +40,14 @@ def spelling_links(rows: DataFrame, min_length: int) -> DataFrame:
     return star_links(rows, "variant", "id").union(one_edit_apart)
 
 
+def within_one_edit(text: str, other: str) -> Column:
+    """Whether two columns are equal or one edit apart, in the sense of :func:`spelling_links`."""
+    agree = F.zip_with(F.split(text, ""), F.split(other, ""), lambda a, b: a.eqNullSafe(b))
+    place = F.array_position(agree, False).cast("int")
+    swapped = F.overlay(text, F.reverse(F.substring(text, place, 2)), place, 2)
+    return (F.levenshtein(text, other, 1) >= 0) | (swapped == F.col(other))
+
+
 def _digest(*parts: Column | str) -> Column:
     """Sixteen bytes that stand for a text within its ``scope``."""
     return F.unhex(F.md5(F.concat("scope", *parts)))

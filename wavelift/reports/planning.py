@@ -41,7 +41,7 @@ def plan_waves(
     )
     started = selection.moved(migration.store.read("progress"), settings.options)
     customers = (
-        anti_join(subscribers, started, "subscriber_id")
+        subscribers.join(started.distinct(), "subscriber_id", "left_anti")
         .groupBy("customer_id")
         .agg(F.count("*").alias("subscribers"))
     )
@@ -62,7 +62,7 @@ def migration_groups(
     sources = Sources(spark, source_dir)
     carriers = products.known_subscribers(sources)
     roles = sources.roles(codes.CUSTOMER_ROLE, codes.PAYER_ROLE).select("prod_ident", "customer_id")
-    parties = semi_join(roles.dropna(), carriers, "prod_ident")
+    parties = materialize(semi_join(roles.dropna(), carriers, "prod_ident"))
     least = parties.groupBy("prod_ident").agg(F.min("customer_id").alias("party"))
     members = materialize(spread_join(carriers, least, "prod_ident", "left").drop("prod_ident"))
     components = connected_components(

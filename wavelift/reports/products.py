@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wavelift import codes
 from wavelift.functions.logic import in_any_row, only_value, total
 from wavelift.jobs.migration import Migration
-from wavelift.operators.hierarchy import distances_to, tree_tops
+from wavelift.operators.hierarchy import distances_between, tree_tops
 from wavelift.operators.joins import mark, semi_join, spread_join
 from wavelift.operators.reshape import COPIES, labels_that_apply, merge_flags, stack
 from wavelift.plans import products, selection
@@ -63,13 +63,12 @@ def dsl_profiles_any_depth(
     tops = carriers.selectExpr("prod_ident AS node")
     # Most products have no children, so no path leads through them.
     parents = semi_join(active, sources.products().selectExpr("parent_ident AS node"), "node")
-    above = distances_to(parents, tops).unionByName(
-        tops.distinct().selectExpr("node", "node AS target", "0L AS distance")
-    )
     # The line itself may have any status, so its own link is taken apart from the active ones.
     lines = spread_join(products.dsl_lines(sources).distinct(), sources.products(), "prod_ident")
     lines = lines.selectExpr("prod_ident AS line_ident", "tariff", "parent_ident AS node")
-    reached = spread_join(lines.distinct(), above, "node").withColumnRenamed("target", "prod_ident")
+    lines = materialize(lines.distinct())
+    above = distances_between(parents, lines.select("node"), tops)
+    reached = spread_join(lines, above, "node").withColumnRenamed("target", "prod_ident")
     return (
         spread_join(reached, carriers, "prod_ident")
         .groupBy("subscriber_id", "line_ident", "tariff", products.technology().alias("technology"))

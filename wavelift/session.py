@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ _Result = TypeVar("_Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CONF = {
     # Adaptive execution splits hot join keys, and joins by hash instead of sorting once it has
@@ -96,7 +98,15 @@ def materialize(
     path = scratch_path(spark, "rows")
     rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     written = spark.read.schema(rows.schema).parquet(path)
-    return written.select(rows.columns) if partition_by else written
+    written = written.select(rows.columns) if partition_by else written
+    _MATERIALIZED[written] = path
+    return written
+
+
+def discard(rows: DataFrame) -> None:
+    """Remove the files behind a result of :func:`materialize` that nothing will read again."""
+    parent, _, name = _MATERIALIZED.pop(rows).rpartition("/")
+    Folder(rows.sparkSession, parent).remove(name)
 
 
 def in_parallel(

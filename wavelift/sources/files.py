@@ -50,6 +50,21 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(found for found in names if not found.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in an entry."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path(name))).getLength()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which must be free."""
+        target = self._hadoop_path(self.path(new_name))
+        self._fs.mkdirs(target.getParent())
+        if self.exists(new_name) or not self._fs.rename(self._hadoop_path(self.path(name)), target):
+            raise OSError(f"can't move {self.path(name)} to {self.path(new_name)}")
+
+    def remove(self, name: str) -> None:
+        """Delete an entry. Only for what the caller itself has made, under a generated name."""
+        self._fs.delete(self._hadoop_path(self.path(name)), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._hadoop_path(self.path(name)))
