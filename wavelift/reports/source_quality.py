@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelift import codes
@@ -13,6 +13,7 @@ from wavelift.functions.text import decode_prefix
 from wavelift.operators.joins import repeated_keys, semi_join, spread_join
 from wavelift.operators.reshape import COPIES, greatest_row, stack, sum_side_by_side, tally
 from wavelift.plans import orders
+from wavelift.schemas import PROGRESS_FLAGS, TARGETS
 from wavelift.session import materialize
 from wavelift.settings import DEFAULTS, Settings
 from wavelift.sources.inputs import Sources
@@ -55,22 +56,50 @@ _LINKS = (
     _Link("order_attrs", "order_ident", "order_headers", f"'{codes.FULFILMENT}'"),
 )
 
-# The codes on which the wave's rules depend, by table and column.
+# The codes on which the rules depend, by table and column. One that ends in * is a prefix.
+_FLAGS = (codes.YES, codes.NO)
+_TYPE_PREFIXES = tuple(f"{prefix}*" for prefix in codes.ACCOUNT_TYPE_BY_PREFIX)
 _DECISIVE_CODES = {
     "products": {
         "status": (codes.ACTIVE, codes.SUSPENDED, codes.INACTIVE),
-        "prod_num": (codes.INTERNET_CODE,),
+        "prod_num": (codes.INTERNET_CODE, f"{codes.SUBSCRIPTION_PREFIX}*"),
+        "repo": (codes.INSTALLED, codes.CAPTURE),
+    },
+    "product_attrs": {
+        "prod_spec_char_ident": codes.WAVE_ATTRS,
+        "val": tuple(f"{prefix}*" for prefix in codes.TECHNOLOGY_BY_PREFIX),
+        "repo": (codes.INSTALLED, codes.CAPTURE),
     },
-    "product_attrs": {"prod_spec_char_ident": codes.WAVE_ATTRS},
     "product_roles": {"involve_role": (codes.CUSTOMER_ROLE, codes.PAYER_ROLE)},
+    "product_specs": {"prod_num": (codes.INTERNET_CODE,)},
     "order_headers": {
         "inter_status": codes.CLOSED_STATUSES,
         "obj_id": (codes.CUSTOMER_ORDER_KIND,),
+        "repo": (codes.CAPTURE, codes.FULFILMENT),
     },
     "order_items": {
         "inter_status": codes.CLOSED_STATUSES,
         "actn": (codes.ADD, codes.MODIFY, codes.DELETE),
+        "repo": (codes.CAPTURE, codes.FULFILMENT),
+    },
+    "order_attrs": {"att_name": (codes.CUSTOMER_TYPE_ATTR,), "att_val": _TYPE_PREFIXES},
+    "accounts": {"accnt_type_cd": _TYPE_PREFIXES},
+    "customer_names": {
+        "account_type": (codes.BUSINESS, codes.RESIDENTIAL),
+        "repo": (codes.LOCAL, codes.REMOTE),
+    },
+    "load_acks": {
+        "target_table": tuple(TARGETS),
+        "attr_name": codes.CHARACTERISTICS,
+        "mig_status_flg": (codes.ACCEPTED, codes.REJECTED),
     },
+    "whitelist": {"mig_status_flg": _FLAGS},
+    "progress": dict.fromkeys(PROGRESS_FLAGS, _FLAGS),
+}
+# Attribute values hold a code only under one name.
+_CODED_WHERE = {
+    "val": f"prod_spec_char_ident = '{codes.PROFILE_ATTR}'",
+    "att_val": f"att_name = '{codes.CUSTOMER_TYPE_ATTR}'",
 }
 
 # Columns whose hot values make a join or a wave lopsided.
@@ -162,33 +191,38 @@ def misspelt_codes(
     """Source values that differ from a code only in case or outer blanks, with their row counts.
 
     The rules compare exactly, so an 'Inactive' product is moved as if it were live, a 'Completed'
-    order blocks its subscriber for good, and an attribute named 'subscriber_id ' is never seen.
+    order blocks its subscriber for good, and an answer 's' confirms nothing. Of a tariff or an
+    account type only the prefix decides, so only a misspelt prefix is reported.
     """
     sources = Sources(spark, source_dir)
 
-    def cells(table: str) -> DataFrame:
+    def misspelt(table: str) -> DataFrame:
         columns = _DECISIVE_CODES[table]
-        pairs = ", ".join(f"'{column}', {column}" for column in columns)
-        return sources.table(table).selectExpr(
-            f"'{table}' AS table_name", f"stack({len(columns)}, {pairs}) AS (column_name, value)"
+        pairs = [f"'{name}', if({_CODED_WHERE.get(name, 'true')}, {name}, NULL)" for name in columns]
+        meanings = [
+            F.when(F.col("column_name") == name, _read_as(code))
+            for name, known in columns.items()
+            for code in known
+        ]
+        return (
+            sources.table(table)
+            .selectExpr(f"stack({len(columns)}, {', '.join(pairs)}) AS (column_name, value)")
+            .groupBy(F.lit(table).alias("table_name"), "column_name", "value")
+            .agg(F.count("*").alias("row_count"), F.coalesce(*meanings).alias("meant"))
         )
 
-    folded = F.lower(F.regexp_replace("value", r"^\s+|\s+$", ""))
-    place = F.concat_ws(".", "table_name", "column_name", folded)
-    meanings = [
-        F.lit(text)
-        for table, columns in _DECISIVE_CODES.items()
-        for column, known in columns.items()
-        for code in known
-        for text in (f"{table}.{column}.{code.lower()}", code)
-    ]
-    return (
-        stack(*map(cells, _DECISIVE_CODES))
-        .groupBy("table_name", "column_name", "value")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("meant", F.try_element_at(F.create_map(*meanings), place))
-        .where("value <> meant")
-    )
+    # Written first, or the filter would be pushed below the count and run on every source row.
+    return materialize(stack(*map(misspelt, _DECISIVE_CODES))).where("value <> meant")
+
+
+def _read_as(code: str) -> Column:
+    """``value`` as it has to be spelt to be taken for ``code``; null if it is something else."""
+    trimmed = F.regexp_replace("value", r"^\s+|\s+$", "")
+    if not code.endswith("*"):
+        return F.when(F.lower(trimmed) == code.lower(), code)
+    prefix = code.removesuffix("*")
+    missed = F.lower(trimmed).startswith(prefix.lower()) & ~F.col("value").startswith(prefix)
+    return F.when(missed, F.overlay(trimmed, F.lit(prefix), 1))
 
 
 def account_type_conflicts(

@@ -15,3 +15,4 @@ cells AS (
 SELECT customer_id, column_name, l.cell AS local_value, r.cell AS remote_value
 FROM cells l JOIN cells r USING (customer_id, column_name)
 WHERE l.repo = 'local' AND r.repo = 'remote' AND l.cell IS DISTINCT FROM r.cell
+  AND (l.created IS NULL OR r.created >= l.created)

@@ -252,18 +252,23 @@ def stale_customer_names(
     """The local names of the wave that the remote system has corrected since they were copied.
 
     Validation never refreshes a copied name, so it keeps judging these by their old values.
-    Returns each differing ``column_name`` with the newest local and the newest remote value.
+    Returns each differing ``column_name`` with the newest local and the newest remote value. A
+    remote row that is older than the local one, a missing time being the oldest, corrects nothing.
     """
     migration = Migration(spark, source_dir, settings)
     compared = ("first_name", "family_name", "name", "account_type", "customer_code")
 
-    def cells(rows: DataFrame, side: str) -> DataFrame:
-        values = {name: F.col(name) for name in compared}
-        pairs = to_attributes(names.latest_versions(rows), ["customer_id"], values)
-        return pairs.toDF("customer_id", "column_name", side)
+    def newest(rows: DataFrame, side: str) -> DataFrame:
+        version = F.struct("created", *compared).alias(side)
+        return names.latest_versions(rows).select("customer_id", version)
 
-    return spread_join(
-        cells(migration.store.read("customer_names", settings.wave), "local_value"),
-        cells(migration.sources.remote_names(settings.wave), "remote_value"),
-        ["customer_id", "column_name"],
-    ).where("local_value IS DISTINCT FROM remote_value")
+    local = newest(migration.store.read("customer_names", settings.wave), "here")
+    remote = newest(migration.sources.remote_names(settings.wave), "there")
+    cells = ", ".join(f"'{name}', here.{name}, there.{name}" for name in compared)
+    return (
+        local.join(remote, "customer_id")
+        .where("here.created IS NULL OR there.created >= here.created")
+        .selectExpr("customer_id", f"stack({len(compared)}, {cells})")
+        .toDF("customer_id", "column_name", "local_value", "remote_value")
+        .where("local_value IS DISTINCT FROM remote_value")
+    )
