@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.estate import Estate
 from tests.support import bag, final_plan, frame
-from wavelift import jobs, reports
+from wavelift import Options, jobs, reports
 from wavelift.operators.reshape import repeat
-from wavelift.plans import confirmation, products
+from wavelift.plans import confirmation, products, staging
 from wavelift.sources.inputs import Sources
 
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BroadcastExchange|EvalPython|collect_")
@@ -26,9 +27,14 @@ def large(spark):
     return session
 
 
+def planned(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize(
-    "report",
+    "job",
     [
+        jobs.migrate_wave,
         reports.ack_reconciliation,
         reports.ambiguous_matches,
         reports.customer_flag_lockouts,
@@ -37,11 +43,34 @@ def large(spark):
         reports.top_error_customers,
         reports.reconcile_detail,
     ],
-    ids=lambda report: report.__name__,
+    ids=lambda job: job.__name__,
 )
-def test_the_stages_need_no_broadcast_and_no_cross_join(large, data_dir, report):
-    plan = report(large, str(data_dir / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    assert not UNSCALABLE.findall(plan)
+def test_the_stages_need_no_broadcast_and_no_cross_join(large, data_dir, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(planned(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(planned(job(large, str(data_dir / "sf0.001"))))
+    assert not UNSCALABLE.findall("".join(plans))
+
+
+def test_the_facts_about_a_product_meet_in_few_shuffles(large, data_dir):
+    sources = Sources(large, str(data_dir / "sf0.001"))
+    plan = planned(staging.wave_products(sources, sources.table("whitelist"), Options()))
+    assert plan.count("Exchange") <= 14 and plan.count("Join") <= 4
+
+
+@pytest.mark.parametrize("report", [reports.whitelist_candidates, reports.subscriber_products])
+def test_copies_times_copies_are_made_by_several_tasks(spark, tmp_path, report):
+    estate = Estate().subscriber("a")
+    for _ in range(1999):
+        estate.product("Pa", None, "SUBI000").attribute("Pa", "subscriber_id", "a")
+    tasks = report(spark, estate.write(tmp_path)).groupBy(F.spark_partition_id()).count()
+    made = [row["count"] for row in tasks.collect()]
+    assert sum(made) == 2000**2 and len(made) >= min(2, spark.sparkContext.defaultParallelism)
 
 
 def test_filters_and_columns_reach_the_scans(large, data_dir):

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wavelift import codes
 from wavelift.functions.logic import in_any_row
 from wavelift.functions.text import decode_prefix
 from wavelift.operators.hierarchy import lift
-from wavelift.operators.joins import anti_join, semi_join, spread_join
+from wavelift.operators.joins import semi_join, spread_join
 from wavelift.operators.reshape import COPIES, repeat, stack, tally
 from wavelift.sources.inputs import Sources
 
@@ -49,31 +51,47 @@ def provisioned_products(sources: Sources) -> DataFrame:
     return sources.attributes(codes.PROVISIONED_ATTR).select("prod_ident")
 
 
-def subscriber_products(sources: Sources, prod_num: str | None = None) -> DataFrame:
-    """Live products that carry a subscriber and aren't provisioned in the new system yet.
-
-    Returns ``prod_ident``, ``subscriber_id``, ``prod_num``, ``status``, optionally for one product
-    code only. Repeated product and attribute rows multiply, and are meant to: validation finds
-    them by counting.
-    """
-    return _on_due_products(sources, sources.subscribers(), prod_num)
-
-
-def counted_subscriber_products(sources: Sources, subscribers: DataFrame | None) -> DataFrame:
-    """The :func:`subscriber_products` of some subscribers or of all, without multiplying them.
+def subscriber_products(
+    sources: Sources, subscribers: DataFrame | None = None, due: DataFrame | None = None
+) -> DataFrame:
+    """The :func:`due_products`, or those given, with each ``subscriber_id`` that they carry.
 
-    Repeated attribute rows are counted in ``copies`` instead.
+    Repeated product and attribute rows multiply, and are meant to: validation finds them by
+    counting. Both sides are counted before the join, so that only their ``copies`` multiply.
     """
     carriers = sources.subscribers()
     if subscribers is not None:
         carriers = semi_join(carriers, subscribers, "subscriber_id")
-    return _on_due_products(sources, tally(carriers))
-
-
-def _on_due_products(sources: Sources, rows: DataFrame, prod_num: str | None = None) -> DataFrame:
-    live = sources.products(prod_num=prod_num).where(is_live()).drop("parent_ident")
-    unprovisioned = anti_join(rows, provisioned_products(sources), "prod_ident")
-    return spread_join(unprovisioned, live, "prod_ident")
+    due = due_products(sources) if due is None else due
+    rows = spread_join(tally(carriers), due, "prod_ident")
+    return rows.withColumn(COPIES, F.expr(f"{COPIES} * product_rows"))
+
+
+def due_products(
+    sources: Sources,
+    facts: Sequence[DataFrame] = (),
+    merges: Mapping[str, Callable[[str], Column]] | None = None,
+    **wanted: object,
+) -> DataFrame:
+    """Live products that aren't provisioned in the new system yet.
+
+    Returns each distinct ``prod_ident``, ``prod_num``, ``status`` with its ``product_rows``. Other
+    ``facts`` about products come along without a join: ``merges`` names their columns, each with
+    the aggregate, such as sum or max, that merges a product's values.
+    """
+    live = sources.products(**wanted).where(is_live()).withColumn("product_rows", F.lit(1))
+    provisioned = provisioned_products(sources).withColumn("provisioned", F.lit(True))
+    merges = {"provisioned": F.max, **(merges or {})}
+    versions = stack(live, provisioned, *facts).groupBy("prod_ident", "prod_num", "status")
+    versions = versions.agg(
+        F.sum("product_rows").alias("product_rows"),
+        *[merge(name).alias(name) for name, merge in merges.items()],
+    )
+    # A product has one row for its facts, and one for each code and status that it is listed with.
+    product = Window.partitionBy("prod_ident")
+    shared = {name: merge(name).over(product) for name, merge in merges.items()}
+    due = versions.withColumns(shared).where("product_rows > 0 AND provisioned IS NULL")
+    return due.drop("provisioned")
 
 
 def product_standing(sources: Sources) -> DataFrame:

@@ -12,9 +12,14 @@ from wavelift.functions.logic import any_of, in_any_row, total
 from wavelift.functions.times import wall_clock
 from wavelift.operators.changes import merge_inserts, update, update_in
 from wavelift.operators.joins import not_in, spread_join
-from wavelift.operators.reshape import COPIES, stack
+from wavelift.operators.reshape import COPIES, repeat, stack
 from wavelift.plans.orders import OPEN_REASONS, open_order_links
-from wavelift.plans.products import dsl_chain_counts, subscriber_products, subscriber_tariffs
+from wavelift.plans.products import (
+    dsl_chain_counts,
+    due_products,
+    subscriber_products,
+    subscriber_tariffs,
+)
 from wavelift.schemas import PROGRESS_FLAGS, TARGETS, WAVE
 from wavelift.settings import Options
 from wavelift.sources.inputs import Sources
@@ -40,15 +45,15 @@ def moved(progress: DataFrame, options: Options) -> DataFrame:
 
 
 def unblocked_subscriptions(sources: Sources) -> DataFrame:
-    """``subscriber_id``, ``sub_type`` of the live internet subscriptions still to be moved.
+    """``subscriber_id``, ``sub_type``, ``copies`` of the live internet subscriptions still to move.
 
     A subscriber with an open order item is left out. The open orders are written out first, as
     this reads them twice and the :func:`exclusions` once more.
     """
     sources.keep(open_order_links)
     blocked = sources.derived(open_order_links).where("open_item")
-    rows = subscriber_products(sources, prod_num=codes.INTERNET_CODE)
-    rows = rows.selectExpr("subscriber_id", "prod_num AS sub_type")
+    rows = subscriber_products(sources, due=due_products(sources, prod_num=codes.INTERNET_CODE))
+    rows = rows.selectExpr("subscriber_id", "prod_num AS sub_type", COPIES)
     return not_in(rows, blocked, "subscriber_id")
 
 
@@ -60,7 +65,8 @@ def screen(sources: Sources) -> None:
 
 def candidates(sources: Sources, wave: int) -> DataFrame:
     """The wave's new whitelist rows before exclusions."""
-    return sources.derived(unblocked_subscriptions).withColumns(
+    sources.keep(unblocked_subscriptions)
+    return repeat(sources.derived(unblocked_subscriptions)).withColumns(
         {"mig_status_flg": F.lit(codes.YES), WAVE: F.lit(wave).cast("long")}
     )
 
@@ -117,6 +123,14 @@ def apply_exclusions(whitelist: DataFrame, reasons: DataFrame, wave: int) -> Dat
     return update(judged, barred, _EXCLUDED).select(whitelist.columns)
 
 
+def waves_excluded_from(whitelist: DataFrame, reasons: DataFrame, wave: int) -> set[int | None]:
+    """The waves in which :func:`apply_exclusions` would change a row."""
+    standing = whitelist.where(~F.col("mig_status_flg").eqNullSafe(codes.NO))
+    barred = any_of(exclusion_rules(F.col(WAVE) == wave).values())
+    waves = spread_join(standing, reasons, "subscriber_id").where(barred).select(WAVE).distinct()
+    return {row[WAVE] for row in waves.collect()}
+
+
 def new_progress_rows(progress: DataFrame, whitelist: DataFrame, options: Options) -> DataFrame:
     """A blank progress row per whitelist row, of any wave or flag, whose subscriber has none."""
     listed = whitelist.select("subscriber_id")

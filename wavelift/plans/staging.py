@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wavelift import codes
-from wavelift.functions.logic import total
 from wavelift.functions.text import concat_present, decode_prefix
 from wavelift.operators.joins import lookup_one, repeated_keys, semi_join, spread_join
 from wavelift.operators.reshape import (
@@ -30,9 +29,10 @@ from wavelift.operators.reshape import (
 )
 from wavelift.plans import orders, selection
 from wavelift.plans.products import (
-    counted_subscriber_products,
     dsl_chain_counts,
+    due_products,
     is_internet_in_service,
+    subscriber_products,
     subscriber_tariffs,
     technology,
 )
@@ -62,13 +62,13 @@ def wave_products(
 
     The rows are counted. The tables that go by subscriber also need the number of a product's
     customer ``roles``, null if it has none, and services need it per customer. Service points and
-    customers need its :func:`installations`. Sources that none of the tables needs aren't read.
+    customers need its installation. Sources that none of the tables needs aren't read.
     """
-    products = counted_subscriber_products(sources, subscribers)
+    installed = "service_points" in tables or "customers" in tables
+    due = _installations(sources, options) if installed else due_products(sources)
     if options.strict_filters:
-        products = products.where(is_internet_in_service())
-    if "service_points" in tables or "customers" in tables:
-        products = spread_join(products, installations(sources, options), "prod_ident", "left")
+        due = due.where(is_internet_in_service())
+    products = subscriber_products(sources, subscribers, due).drop("product_rows")
     if any(table in tables for table in SUBSCRIBER_TARGETS):
         keys = ["prod_ident", "customer_id"] if "services" in tables else ["prod_ident"]
         owners = sources.owners().groupBy(*keys).agg(F.count("*").alias("roles"))
@@ -76,24 +76,21 @@ def wave_products(
     return products
 
 
-def installations(sources: Sources, options: Options) -> DataFrame:
-    """Per product that an order added: its ``additions``, ``addresses`` and ``point_id``.
+def _installations(sources: Sources, options: Options) -> DataFrame:
+    """The due products with their ``additions`` by orders, their ``addresses`` and ``point_id``.
 
     The point id is null unless there is exactly one address row, and the bare prefix if that row
     is empty. This lets validation tell an empty address from a missing one.
     """
     addresses = sources.attribute(codes.ADDRESS_ATTR, "address").withColumn("addresses", F.lit(1))
-    point_id = concat_present(F.lit(codes.ADDRESS_PREFIX), F.max("address"))
-    return (
-        stack(addresses, orders.additions(sources, completed_only=options.strict_filters))
-        .groupBy("prod_ident")
-        .agg(
-            total(COPIES).alias("additions"),
-            total("addresses").alias("addresses"),
-            F.when(total("addresses") == 1, point_id).alias("point_id"),
-        )
-        .where("additions > 0")
+    additions = orders.additions(sources, completed_only=options.strict_filters)
+    due = due_products(
+        sources,
+        facts=[addresses, additions.withColumnRenamed(COPIES, "additions")],
+        merges={"additions": F.sum, "addresses": F.sum, "address": F.max},
     )
+    point_id = concat_present(F.lit(codes.ADDRESS_PREFIX), "address")
+    return due.withColumn("point_id", F.when(F.col("addresses") == 1, point_id)).drop("address")
 
 
 def as_ambiguities(repeated: DataFrame, kind: str) -> DataFrame:
@@ -153,8 +150,9 @@ class Staging:
             in_use = semi_join(repeated, self._owned(), "prod_num")
             found.append(as_ambiguities(in_use, "catalogue"))
         if "service_points" in tables:
-            repeated = self._owned().where("addresses > 1").select("prod_ident", "addresses")
-            found.append(as_ambiguities(repeated.distinct(), "address"))
+            repeated = self._owned().where("additions > 0 AND addresses > 1")
+            repeated = repeated.select("prod_ident", "addresses").distinct()
+            found.append(as_ambiguities(repeated, "address"))
         return found
 
     def _services(self) -> DataFrame:

@@ -10,7 +10,7 @@ from wavelift.functions.logic import in_any_row, only_value, total
 from wavelift.jobs.migration import Migration
 from wavelift.operators.hierarchy import distances_between, tree_tops
 from wavelift.operators.joins import mark, semi_join, spread_join
-from wavelift.operators.reshape import COPIES, labels_that_apply, merge_flags, stack
+from wavelift.operators.reshape import COPIES, labels_that_apply, merge_flags, repeat, stack
 from wavelift.plans import products, selection
 from wavelift.session import materialize
 from wavelift.settings import DEFAULTS, Settings
@@ -28,9 +28,8 @@ def subscriber_products(
     migration = Migration(spark, source_dir, settings)
     rows = products.subscriber_products(migration.sources)
     chosen = selection.selected(migration.store.read("whitelist"))
-    return mark(rows, chosen, "subscriber_id", "whitelisted").select(
-        "prod_ident", "subscriber_id", "prod_num", "status", "whitelisted"
-    )
+    rows = materialize(mark(rows, chosen, "subscriber_id", "whitelisted"))
+    return repeat(rows).select("prod_ident", "subscriber_id", "prod_num", "status", "whitelisted")
 
 
 def dsl_profiles(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -161,9 +161,12 @@ def staging_surplus(
     sources = migration.sources
     chosen = selection.selected(migration.store.read("whitelist", settings.wave))
     due = (
-        products.counted_subscriber_products(sources, chosen)
+        products.subscriber_products(sources, chosen)
         .groupBy("subscriber_id", "prod_ident")
-        .agg(F.count("*").alias("product_rows"), F.max(COPIES).alias("subscriber_attrs"))
+        .agg(
+            F.sum("product_rows").alias("product_rows"),
+            F.max(F.expr(f"{COPIES} div product_rows")).alias("subscriber_attrs"),
+        )
     )
     attached = sum_side_by_side(
         "prod_ident",
