@@ -10,10 +10,10 @@ import pytest
 
 from tests.estate import DAY, WAVE, Estate
 from tests.support import arrow_table, bag, final_plan, frame
-from wavelift import ExternalTable, Settings, jobs
+from wavelift import ExternalTable, SchemaError, Settings, jobs, reports
 from wavelift.schemas import ACKS, INPUTS, NAMES
 from wavelift.sources.extract import write_extract
-from wavelift.sources.inputs import SchemaError, Sources
+from wavelift.sources.inputs import Sources
 from wavelift.sources.store import TableStore
 
 
@@ -131,7 +131,7 @@ def test_a_database_is_read_in_parts_and_does_the_filtering(spark, tmp_path):
     parts = dict(partitionColumn="mig_load_num", lowerBound="1", upperBound="7", numPartitions="3")
     table = ExternalTable("jdbc", "answers", {"url": url, **parts}, constants={"attr_name": None})
 
-    accepted = Sources(spark, "unused", ack_tables=[table]).acks(
+    accepted = Sources(spark, "unused", Settings(ack_tables=(table,))).acks(
         mig_load_num=WAVE, mig_status_flg="S"
     )
     assert bag(accepted.select("record_id", "created")) == bag(
@@ -149,3 +149,27 @@ def test_remote_names_can_come_from_elsewhere(spark, tmp_path):
         WAVE, remote_names=ExternalTable("parquet", str(tmp_path / "remote.parquet"))
     )
     assert bag(jobs.sync_customer_names(spark, sources, settings)) == bag([name_row("c", None)])
+
+
+def test_a_wave_is_selected_from_temporary_views(spark):
+    estate, inputs = Estate().subscriber("a").subscriber("b", open_item="open"), {}
+    for table, rows in estate.rows.items():
+        reordered = frame(spark, INPUTS[table], *rows).select(INPUTS[table].names[::-1])
+        reordered.createOrReplaceTempView(f"source_{table}")
+        inputs[table] = [ExternalTable("table", f"source_{table}")]
+    listed = jobs.select_wave(spark, "unused", Settings(inputs=inputs))
+    assert bag(listed.select("subscriber_id", "mig_status_flg")) == bag([("a", "Y")])
+
+
+def test_any_job_refuses_a_missing_column_or_table(spark, tmp_path):
+    sources = Estate().progress("a").ack("a").write(tmp_path)
+    mistyped = ExternalTable("parquet", f"{sources}/load_acks.parquet", columns={"record_id": "rid"})
+    with pytest.raises(SchemaError, match="load_acks: rid is missing"):
+        jobs.confirm_wave(spark, sources, Settings(ack_tables=(mistyped,)))
+
+    assert reports.open_order_subscribers(spark, sources).isEmpty()
+    pq.write_table(pa.table({"ident": ["H"]}), tmp_path / "order_headers.parquet")
+    with pytest.raises(SchemaError, match="inter_status is missing"):
+        reports.open_order_subscribers(spark, sources)
+    with pytest.raises(SchemaError, match="can't read"):
+        reports.dsl_profiles(spark, str(tmp_path / "nowhere"))

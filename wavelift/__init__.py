@@ -2,6 +2,13 @@
 
 from wavelift.jobs.migration import AmbiguousMatchError, Migration
 from wavelift.settings import Options, Settings
-from wavelift.sources.external import ExternalTable
+from wavelift.sources.external import ExternalTable, SchemaError
 
-__all__ = ["AmbiguousMatchError", "ExternalTable", "Migration", "Options", "Settings"]
+__all__ = [
+    "AmbiguousMatchError",
+    "ExternalTable",
+    "Migration",
+    "Options",
+    "SchemaError",
+    "Settings",
+]

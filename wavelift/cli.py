@@ -17,12 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wavelift import jobs, models, reports
 from wavelift.jobs.migration import AmbiguousMatchError, Migration
-from wavelift.schemas import INPUTS
 from wavelift.session import build_session
 from wavelift.settings import CURRENT_WAVE, Options, Settings
-from wavelift.sources.external import ExternalTable
-from wavelift.sources.files import Folder
-from wavelift.sources.inputs import SchemaError, Sources
+from wavelift.sources.external import ExternalTable, SchemaError
 from wavelift.sources.store import ConcurrentWriteError
 from wavelift.streaming import monitors, overdue, stages
 from wavelift.streaming.runner import Pace, read_feed
@@ -50,7 +47,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("wavelift").setLevel(logging.INFO)
     spark = build_session(arguments.master)
     try:
-        _verify_inputs(spark, arguments.sources)
         if arguments.job in STREAMS:
             _start_stream(spark, arguments).awaitTermination()
         else:
@@ -90,7 +86,7 @@ def _add_settings(command: argparse.ArgumentParser, changes_tables: bool) -> Non
     add("--run-id", default=Settings.run_id, help="the same id restarts, a new one reruns")
     switches = [field.name for field in dataclasses.fields(Options)]
     add("--option", action="append", default=[], choices=switches, help="may be repeated")
-    add("--external", type=Path, metavar="JSON", help="a file with remote_names and ack_tables")
+    add("--external", type=Path, metavar="JSON", help="a file that names inputs kept elsewhere")
     add("--master", help="the Spark master, unless spark-submit sets it")
 
 
@@ -123,6 +119,10 @@ def _add_stream_arguments(command: argparse.ArgumentParser, tables: Sequence[str
 def _settings(arguments: argparse.Namespace) -> Settings:
     external = json.loads(arguments.external.read_text()) if arguments.external else {}
     names = external.get("remote_names")
+
+    def tables(parts: Sequence[dict]) -> tuple[ExternalTable, ...]:
+        return tuple(ExternalTable(**part) for part in parts)
+
     return Settings(
         wave=arguments.wave,
         run_time=arguments.run_time,
@@ -130,18 +130,11 @@ def _settings(arguments: argparse.Namespace) -> Settings:
         run_id=arguments.run_id,
         options=Options(**dict.fromkeys(arguments.option, True)),
         remote_names=ExternalTable(**names) if names else None,
-        ack_tables=tuple(ExternalTable(**table) for table in external.get("ack_tables", ())),
+        ack_tables=tables(external.get("ack_tables", ())),
+        inputs={name: tables(parts) for name, parts in external.get("inputs", {}).items()},
     )
 
 
-def _verify_inputs(spark: SparkSession, source_dir: str) -> None:
-    """Check the tables that are there, as a declared schema reads a missing column as nulls."""
-    sources, folder = Sources(spark, source_dir), Folder(spark, source_dir)
-    for table in INPUTS:
-        if folder.exists(f"{table}.parquet"):
-            sources.verify(table)
-
-
 def _run_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     own = {p.name: getattr(arguments, p.name) for p in _own_parameters(arguments.job)}
     result = arguments.job(spark, arguments.sources, _settings(arguments), **own)

@@ -33,9 +33,9 @@ def ingest_sources(
     for the other jobs, partitioned by ``repo`` so that they scan only the repository they need.
     ``cleaned_dir`` must not hold the tables yet.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
     copies = Sources(spark, cleaned_dir or scratch_path(spark, "cleaned"))
-    in_parallel(spark, sources.verify, schemas.INPUTS)
+    sources.verify(*schemas.INPUTS)
 
     def copy(table: str) -> None:
         rows = sources.table(table)

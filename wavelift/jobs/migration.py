@@ -38,7 +38,7 @@ class Migration:
     def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS):
         self.spark = spark
         self.settings = settings
-        self.sources = Sources(spark, source_dir, settings.remote_names, settings.ack_tables)
+        self.sources = Sources(spark, source_dir, settings)
         root = settings.store_dir or scratch_path(spark, "store")
         self.store = TableStore(spark, root, self.sources.initial_state)
 

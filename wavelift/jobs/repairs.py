@@ -1,6 +1,7 @@
 """Data fixes for the whitelist, the progress ledger, the names and the staged rows.
 
-Each publishes its tables in one commit, so a failed fix leaves the old ones as they were.
+Each publishes its tables in one commit, so a failed fix leaves the old ones as they were. The
+target's answers are read once and written out, as more may arrive between two reads.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from wavelift.operators.joins import MATCHES, lookup_one, mark, semi_join, sprea
 from wavelift.operators.reshape import greatest_row, stack
 from wavelift.plans import confirmation, names, selection, staging, validation
 from wavelift.schemas import PROGRESS_FLAGS, TARGETS, WAVE
+from wavelift.session import materialize
 from wavelift.settings import CURRENT_WAVE, DEFAULTS, Settings
 from wavelift.sources.store import append, replace
 
@@ -141,7 +143,7 @@ def catch_up_acks(spark: SparkSession, source_dir: str, settings: Settings = DEF
     Returns each flag that this sets for a subscriber, with the first wave that accepted it.
     """
     migration = Migration(spark, source_dir, settings)
-    accepted = (
+    accepted = materialize(
         confirmation.acceptances(migration.sources)
         .where(F.col(WAVE) < settings.wave)
         .groupBy("target_table", "record_id")
@@ -165,7 +167,7 @@ def withdraw_wave(
     """
     migration = Migration(spark, source_dir, settings)
     wave = settings.wave
-    only_in_this_wave = (
+    only_in_this_wave = materialize(
         confirmation.acceptances(migration.sources)
         .groupBy("target_table", "record_id")
         .agg(only_value(WAVE).alias(WAVE))
@@ -189,7 +191,7 @@ def restage_rejected(
     migration.ensure_staged()
     staged = {name: migration.store.read(name, settings.wave) for name in TARGETS}
     answers = confirmation.answer_counts(migration.sources, settings.wave)
-    rejected = answers.where("rejected_rows > 0 AND accepted_rows = 0")
+    rejected = materialize(answers.where("rejected_rows > 0 AND accepted_rows = 0"))
     next_wave = settings.wave + 1
     stamp = F.lit(next_wave).cast("long")
 
@@ -201,7 +203,7 @@ def restage_rejected(
     if not migration.finished("restage rejected"):
         with migration.store.transaction(migration.step("restage rejected")) as tables:
             tables.write(*[append(name, restaged(name), next_wave) for name in TARGETS])
-    records = spread_join(staging.record_counts(staged), rejected, staging.RECORD_KEY)
+    records = staging.record_counts(staged).join(rejected, staging.RECORD_KEY)
     return records.select(
         "table_name",
         "record_id",

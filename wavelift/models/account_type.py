@@ -29,7 +29,7 @@ def infer_account_type(
     accounts are split into ``folds``, and each is scored by a model trained on the others, so the
     scores of typed accounts are an honest test and point out codes that look wrong.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
     coded = sources.accounts().select(
         "customer_id", decode_prefix("type_code", codes.ACCOUNT_TYPE_BY_PREFIX).alias("coded_type")
     )

@@ -9,6 +9,7 @@ from wavelift.operators.changes import merge_inserts
 from wavelift.operators.joins import anti_join, mark
 from wavelift.operators.reshape import greatest_row, stack
 from wavelift.schemas import NAMES, WAVE
+from wavelift.session import materialize
 from wavelift.settings import Options
 from wavelift.sources.inputs import Sources
 
@@ -41,8 +42,12 @@ def latest_versions(names: DataFrame) -> DataFrame:
 
 
 def upserted_names(local: DataFrame, remote: DataFrame) -> DataFrame:
-    """``local`` with each remote customer's rows replaced by its newest, and the ``action``."""
-    latest = mark(latest_versions(remote), local, "customer_id", "known")
-    incoming = latest.selectExpr(*NAMES.names, "if(known, 'updated', 'inserted') AS action")
-    kept = anti_join(local, remote, "customer_id").withColumn("action", F.lit("kept"))
+    """``local`` with each remote customer's rows replaced by its newest, and the ``action``.
+
+    ``remote`` is read once and written out, as it may change between two reads.
+    """
+    latest = materialize(latest_versions(remote))
+    incoming = mark(latest, local, "customer_id", "known")
+    incoming = incoming.selectExpr(*NAMES.names, "if(known, 'updated', 'inserted') AS action")
+    kept = anti_join(local, latest, "customer_id").withColumn("action", F.lit("kept"))
     return stack(incoming, kept)

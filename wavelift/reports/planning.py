@@ -59,7 +59,7 @@ def migration_groups(
     A group is named after its least subscriber. Each product and each subscriber is stood in for
     by its least party, so the search runs on the few links between parties, not on all roles.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
     carriers = products.known_subscribers(sources)
     roles = sources.roles(codes.CUSTOMER_ROLE, codes.PAYER_ROLE).select("prod_ident", "customer_id")
     parties = materialize(semi_join(roles.dropna(), carriers, "prod_ident"))

@@ -34,7 +34,7 @@ def subscriber_products(
 
 def dsl_profiles(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each subscriber's DSL tariff and technology, found two levels down under an active access."""
-    return products.dsl_profiles(Sources(spark, source_dir))
+    return products.dsl_profiles(Sources(spark, source_dir, settings))
 
 
 def multi_dsl_subscribers(
@@ -44,7 +44,7 @@ def multi_dsl_subscribers(
 
     With one distinct tariff the cause is a repeated row rather than a second line.
     """
-    return products.multi_dsl_subscribers(Sources(spark, source_dir))
+    return products.multi_dsl_subscribers(Sources(spark, source_dir, settings))
 
 
 def dsl_profiles_any_depth(
@@ -54,7 +54,7 @@ def dsl_profiles_any_depth(
 
     Staging sees only those at ``depth`` 2, so all others would lose their characteristics.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
     carriers = materialize(products.known_subscribers(sources).distinct())
     active = sources.products(status=codes.ACTIVE).selectExpr(
         "prod_ident AS node", "parent_ident AS parent"
@@ -83,7 +83,7 @@ def product_tree_roots(
     A product with several parents follows the least. The ``outcome`` is ``rooted``, ``orphaned``
     if the top's parent doesn't exist, or ``cyclic`` if there is no top.
     """
-    installed = Sources(spark, source_dir).products().dropna(subset="prod_ident")
+    installed = Sources(spark, source_dir, settings).products().dropna(subset="prod_ident")
     links = materialize(
         installed.groupBy(F.col("prod_ident").alias("node")).agg(
             F.min("parent_ident").alias("parent")
@@ -100,7 +100,7 @@ def product_attribute_record(
     An attribute with several different values is left null; ``repeated_names`` counts the
     attributes that have more than one row.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
     wide = (codes.SUBSCRIBER_ATTR, codes.ADDRESS_ATTR, codes.PROFILE_ATTR)
     name = F.col("attr_name")
     per_name = (
@@ -134,7 +134,7 @@ def precheck_installed_base(
     Validation's rules are applied to the sources, so this also finds what staging's own filters
     hide from validation: a null status, and a line without a usable tariff.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
     line_facts = products.line_tariffs(sources).select(
         "prod_ident",
         products.technology().isNull().alias("no_technology"),

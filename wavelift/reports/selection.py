@@ -23,7 +23,7 @@ def whitelist_candidates(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The internet subscriptions that enter the wave's whitelist, before any is excluded."""
-    return selection.candidates(Sources(spark, source_dir), settings.wave)
+    return selection.candidates(Sources(spark, source_dir, settings), settings.wave)
 
 
 def open_order_subscribers(
@@ -33,14 +33,14 @@ def open_order_subscribers(
 
     An open item keeps a subscriber off the whitelist; an open header lists it with 'N'.
     """
-    return orders.open_order_subscribers(Sources(spark, source_dir))
+    return orders.open_order_subscribers(Sources(spark, source_dir, settings))
 
 
 def open_order_ageing(
     spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many orders are unfinished, by status and age, and how many subscribers they block."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
     age = F.datediff(F.lit(settings.run_time.date()), F.col("created").cast("date"))
     bands = {"unknown": age.isNull(), **{band: age <= days for band, days in _AGE_BANDS.items()}}
     group = ["inter_status", "age_band"]

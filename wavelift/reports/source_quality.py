@@ -122,7 +122,7 @@ def orphan_references(
 
     A table's keys meet all the columns that point at it in one aggregation, without any join.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
     targets = dict.fromkeys(link.target for link in _LINKS)
     # A link keeps its line in the report even if both of its tables are empty.
     names = F.explode(F.lit([link.name for link in _LINKS])).alias("reference_name")
@@ -168,7 +168,7 @@ def duplicate_keys(
     Repeats are rare, so hashes of the keys are counted first, and only rows whose hash repeats
     are compared whole. A collision merely adds a row to that comparison.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
 
     def keyed(table: str) -> DataFrame:
         rows = sources.table(table).withColumnRenamed(_KEYS[table], "key_value")
@@ -194,7 +194,7 @@ def misspelt_codes(
     order blocks its subscriber for good, and an answer 's' confirms nothing. Of a tariff or an
     account type only the prefix decides, so only a misspelt prefix is reported.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
 
     def misspelt(table: str) -> DataFrame:
         columns = _DECISIVE_CODES[table]
@@ -232,7 +232,7 @@ def account_type_conflicts(
 
     An order that gives no type counts as ``absent``, and a code that is neither as ``unknown``.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
 
     def type_of(code: str):
         return decode_prefix(code, codes.ACCOUNT_TYPE_BY_PREFIX, default="unknown")
@@ -259,7 +259,7 @@ def status_order_mismatches(
 
     Either a deleted line is still live and would be moved, or a live one is inactive and left.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
     completed = (
         sources.headers(codes.FULFILMENT, inter_status=codes.COMPLETED)
         .dropna(subset="completed_at")
@@ -288,7 +288,7 @@ def approx_attribute_cardinality(
     def distinct_estimate(column: str):
         return F.hll_sketch_estimate(F.hll_sketch_agg(column, _HLL_BITS))
 
-    attributes = Sources(spark, source_dir).table("product_attrs")
+    attributes = Sources(spark, source_dir, settings).table("product_attrs")
     return attributes.groupBy("repo", F.col("prod_spec_char_ident").alias("attr_name")).agg(
         F.count("*").alias("row_count"),
         distinct_estimate("prod_ident").alias("approx_products"),
@@ -304,7 +304,7 @@ def approx_heavy_keys(
     A frequent-items sketch finds them in one scan, without counting every key. All values with
     1 percent of the rows are returned, and none with under half of that.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source_dir, settings)
 
     def values(table: str, column: str) -> DataFrame:
         repo = codes.INSTALLED if "repo" in sources.raw(table).columns else None

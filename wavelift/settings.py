@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from wavelift.sources.external import ExternalTable
@@ -17,7 +18,7 @@ class Options:
     """Departures from the standard migration rules. All are off by default.
 
     Attributes:
-        abort_on_ambiguity: Fail a stage, publishing nothing, when a lookup finds several matches.
+        abort_on_ambiguity: Fail a job, publishing nothing, when a lookup finds several matches.
             Otherwise such a lookup gives no value and is listed in ``ambiguous_matches``.
         register_once: Give a new subscriber one progress row however often it is listed.
         ignore_customer_flag: Don't bar a subscriber merely because its customer was accepted.
@@ -56,11 +57,13 @@ class Settings:
         wave: The wave to work on.
         run_time: Stamped on new whitelist rows, and "today" for reports on age.
         store_dir: Where written tables live. Without it a job is a trial run in a scratch folder.
-        run_id: Names the run. A stage that has finished under this name is skipped, which makes
-            a restart safe; a new name asks for a deliberate rerun.
+        run_id: Names the run. A selection or staging that has finished under this name is skipped,
+            which makes a restart safe; a new name asks for a deliberate rerun.
         options: The rules to switch on.
         remote_names: The other system's customer names, if not those in the input folder.
         ack_tables: The target's load tables, if not ``load_acks`` in the input folder.
+        inputs: For any input table that isn't to come from the input folder, its parts: catalog
+            tables, views or external tables, such as one per repository.
     """
 
     wave: int = CURRENT_WAVE
@@ -70,6 +73,7 @@ class Settings:
     options: Options = Options()
     remote_names: ExternalTable | None = None
     ack_tables: tuple[ExternalTable, ...] = ()
+    inputs: Mapping[str, Sequence[ExternalTable]] = field(default_factory=dict)
 
 
 DEFAULTS = Settings()

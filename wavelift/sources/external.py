@@ -1,22 +1,36 @@
-"""Tables that another system holds."""
+"""Tables that a catalog or another system holds."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wavelift.sources.files import Folder
+
+CATALOG = "table"
+
+# Formats whose files name their columns and types.
+_SELF_DESCRIBING = ("parquet", "orc", "avro")
+
+
+class SchemaError(ValueError):
+    """An input table is missing, lacks a declared column or has it with another type."""
+
 
 @dataclass(frozen=True)
 class ExternalTable:
-    """Where and how to read a table with one of Spark's data sources.
+    """Where and how to read a table, or a part of one.
 
     Attributes:
-        format: ``jdbc``, ``parquet``, ``csv`` or any other source that Spark knows.
-        location: The path, or for ``jdbc`` the table's name.
+        format: ``table`` for a table or view of the session's catalog; else ``jdbc``, ``parquet``,
+            ``csv`` or any other source that Spark knows.
+        location: The path, or for ``table`` and ``jdbc`` the name, which may be qualified.
         options: The source's own options. For ``jdbc`` these are the ``url`` and, to divide the
             read among executors, ``partitionColumn``, its bounds and ``numPartitions``.
         columns: The other system's name for each column that it calls differently.
@@ -30,21 +44,67 @@ class ExternalTable:
     constants: Mapping[str, object] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The table in the layout of ``schema``. Filters on the result reach the other system."""
+        """The table in the layout of ``schema``. Filters on the result reach the other system.
+
+        A declared schema would read a missing column as nulls, so it is first compared with the
+        source's own, where there is one. A difference raises :class:`SchemaError`.
+        """
+        theirs = {c.name: self.columns.get(c.name, c.name) for c in schema}
         held = StructType()
         for column in schema:
             if column.name not in self.constants:
-                held.add(self.columns.get(column.name, column.name), column.dataType)
-        reader = spark.read.format(self.format).options(**self.options)
-        if self.format == "jdbc":
-            types = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in held)
-            rows = reader.options(dbtable=self.location, customSchema=types).load()
-        else:
-            rows = reader.schema(held).load(self.location)
+                held.add(theirs[column.name], column.dataType)
+        try:
+            rows = self._open(spark, held)
+        except AnalysisException as failure:
+            raise SchemaError(f"can't read {self.location}: {failure.getCondition()}") from failure
+        if held.names == schema.names:
+            return rows.selectExpr(*schema.names)
 
         def value(name: str):
-            if name in self.constants:
-                return F.lit(self.constants[name])
-            return F.col(self.columns.get(name, name))
+            return F.lit(self.constants[name]) if name in self.constants else F.col(theirs[name])
 
         return rows.select(*[value(c.name).cast(c.dataType).alias(c.name) for c in schema])
+
+    def _open(self, spark: SparkSession, held: StructType) -> DataFrame:
+        reader = spark.read.options(**self.options)
+        if self.format == CATALOG:
+            rows = reader.table(self.location)
+        elif self.format == "jdbc":
+            types = ", ".join(f"`{c.name}` {c.dataType.simpleString()}" for c in held)
+            rows = reader.load(format="jdbc", dbtable=self.location, customSchema=types)
+        elif self.format in _SELF_DESCRIBING:
+            self._compare(held, self._file_schema(spark))
+            return reader.load(self.location, self.format, held)
+        elif self.format in ("csv", "json", "xml"):
+            # Text has no types to compare. A header is checked as each file is read.
+            return reader.load(self.location, self.format, held, enforceSchema=False)
+        else:
+            rows = reader.load(self.location, self.format)
+        self._compare(held, rows.schema)
+        return rows
+
+    def _file_schema(self, spark: SparkSession) -> StructType:
+        changed_at = Folder(spark, self.location).changed_at()
+        look = _schema_of_files.__wrapped__ if not changed_at else _schema_of_files
+        return look(spark, self.format, self.location, tuple(self.options.items()), changed_at)
+
+    def _compare(self, held: StructType, actual: StructType) -> None:
+        found = {column.name.lower(): column.dataType for column in actual}
+        problems = [
+            f"{c.name} is {found[c.name.lower()].simpleString()}, not {c.dataType.simpleString()}"
+            if c.name.lower() in found
+            else f"{c.name} is missing"
+            for c in held
+            if found.get(c.name.lower()) != c.dataType
+        ]
+        if problems:
+            raise SchemaError(f"{'; '.join(problems)} in {self.location}")
+
+
+@lru_cache(maxsize=256)
+def _schema_of_files(
+    spark: SparkSession, kind: str, path: str, options: tuple, changed_at: int | None
+) -> StructType:
+    """Reading a footer takes a Spark job, so it is remembered until the path changes."""
+    return spark.read.load(path, kind, **dict(options)).schema

@@ -50,6 +50,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(found for found in names if not found.startswith(("_", ".")))
 
+    def changed_at(self) -> int | None:
+        """When the root was last modified; None or 0 if it is missing or nobody keeps track."""
+        root = self._hadoop_path(self.root)
+        return self._fs.getFileStatus(root).getModificationTime() if self._fs.exists(root) else None
+
     def size(self, name: str) -> int:
         """The bytes of all files in an entry."""
         return self._fs.getContentSummary(self._hadoop_path(self.path(name))).getLength()

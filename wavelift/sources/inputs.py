@@ -11,16 +11,13 @@ from wavelift import codes, schemas
 from wavelift.functions.text import empty_as_null
 from wavelift.operators.reshape import stack
 from wavelift.session import in_parallel, materialize
-from wavelift.sources.external import ExternalTable
+from wavelift.settings import DEFAULTS, Settings
+from wavelift.sources.external import ExternalTable, SchemaError
 
 # A table that follows from the sources alone, whatever the wave.
 Derivation = Callable[["Sources"], DataFrame]
 
 
-class SchemaError(ValueError):
-    """An input table lacks a declared column or has it with another type."""
-
-
 def cleaned(rows: DataFrame, **wanted: object) -> DataFrame:
     """The rows whose columns have the wanted values, with empty text turned into null.
 
@@ -44,52 +41,49 @@ def item_columns(items: DataFrame) -> DataFrame:
 
 
 class Sources:
-    """A folder with one ``<table>.parquet`` file or folder per input table.
+    """The input tables: ``<table>.parquet`` in a folder, unless the settings name other places.
 
     The methods give a thing one name in all tables (``prod_ident``, ``order_id``, ``customer_id``,
-    ``subscriber_id``), so that plans join by name. A table is opened when it is first used.
+    ``subscriber_id``), so that plans join by name. A table is opened when it is first used, and
+    refused with :class:`SchemaError` unless it has every declared column and type.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        remote_names: ExternalTable | None = None,
-        ack_tables: Sequence[ExternalTable] = (),
-    ):
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
+        if unknown := settings.inputs.keys() - schemas.INPUTS.keys():
+            raise SchemaError(f"no such input table: {', '.join(sorted(unknown))}")
         self.spark = spark
         self._folder = folder.rstrip("/")
-        self._remote_names = remote_names
-        self._ack_tables = ack_tables or [ExternalTable("parquet", self.path("load_acks"))]
+        self._remote_names = settings.remote_names
+        self._elsewhere = {"load_acks": settings.ack_tables, **settings.inputs}
         self._opened: dict[str, DataFrame] = {}
         self._kept: dict[Derivation, DataFrame] = {}
         self._wave_attributes: DataFrame | None = None
 
-    def path(self, table: str) -> str:
-        """Where a table lies."""
-        return f"{self._folder}/{table}.parquet"
-
-    def verify(self, table: str) -> None:
-        """Raise :class:`SchemaError` unless the files have every declared column and type."""
-        found = {f.name: f.dataType for f in self.spark.read.parquet(self.path(table)).schema}
-        problems = [
-            f"{f.name} is {found[f.name].simpleString()}, not {f.dataType.simpleString()}"
-            if f.name in found
-            else f"{f.name} is missing"
-            for f in schemas.INPUTS[table]
-            if found.get(f.name) != f.dataType
-        ]
-        if problems:
-            raise SchemaError(f"{table}: {'; '.join(problems)}")
+    def parts(self, table: str) -> Sequence[ExternalTable]:
+        """Where a table's rows lie."""
+        in_folder = ExternalTable("parquet", f"{self._folder}/{table}.parquet")
+        return self._elsewhere.get(table) or [in_folder]
+
+    def verify(self, *tables: str) -> None:
+        """Open tables now, so that a job refuses them before it writes anything."""
+        in_parallel(self.spark, self.raw, tables)
+        if "customer_names" in tables:
+            self.remote_names()
 
     def raw(self, table: str) -> DataFrame:
         """A table as stored, empty text included."""
         if table not in self._opened:
-            declared = schemas.INPUTS[table]
-            rows = self.spark.read.schema(declared).parquet(self.path(table))
-            self._opened[table] = rows.select(declared.names)
+            try:
+                parts = [part.read(self.spark, schemas.INPUTS[table]) for part in self.parts(table)]
+            except SchemaError as problem:
+                raise SchemaError(f"{table}: {problem}") from problem
+            self._opened[table] = stack(*parts)
         return self._opened[table]
 
+    def refresh(self, table: str) -> None:
+        """Look at a table anew when it is next used, to see the files that have arrived since."""
+        self._opened.pop(table, None)
+
     def table(self, table: str, **wanted: object) -> DataFrame:
         """A table under its own column names, filtered and cleaned as by :func:`cleaned`."""
         return cleaned(self.raw(table), **wanted)
@@ -181,8 +175,7 @@ class Sources:
 
     def acks(self, **wanted: object) -> DataFrame:
         """The target's answers. The filter is pushed into the read of each of its tables."""
-        tables = [table.read(self.spark, schemas.ACKS) for table in self._ack_tables]
-        return cleaned(stack(*tables), **wanted)
+        return self.table("load_acks", **wanted)
 
     def initial_state(self, table: str) -> DataFrame | None:
         """What a written table holds before its first write, if the input folder supplies it."""
