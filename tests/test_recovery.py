@@ -94,6 +94,80 @@ def test_an_abort_publishes_nothing(spark, settings, tmp_path, kind):
     assert commits(settings) == 0
 
 
+@pytest.mark.parametrize("kind", AMBIGUITIES)
+def test_a_whole_wave_that_aborts_publishes_none_of_its_stages(spark, settings, tmp_path, kind):
+    row = ("progress", "a", *"NNNN", None) if kind == "progress" else AMBIGUITIES[kind][1]
+    sources = Estate().subscriber("a").progress("a").add(*row).write(tmp_path)
+    strict = replace(settings, options=Options(abort_on_ambiguity=True))
+    migration = Migration(spark, sources, strict)
+    with pytest.raises(AmbiguousMatchError, match=kind):
+        migration.run()
+    assert commits(settings) == 0
+    assert not migration.finished("select") and migration.store.read("whitelist").isEmpty()
+
+
+def test_a_whole_wave_that_could_have_aborted_is_one_commit(spark, sources, settings):
+    strict = replace(settings, options=Options(abort_on_ambiguity=True))
+    for _ in range(2):
+        assert bag(jobs.migrate_wave(spark, sources, strict)) == bag(
+            [("a", True, 1, 6, 1, 0, False, 1), ("b", True, 1, 6, 1, 1, False, 0)]
+        )
+    assert commits(settings) == 1
+
+
+def test_an_abort_says_how_many_matches_are_ambiguous(spark, tmp_path):
+    estate = Estate()
+    for name in "abcdefg":
+        estate.subscriber(name).listed(name).attribute(f"P{name}", "installation_address", "x")
+    strict = Settings(options=Options(abort_on_ambiguity=True))
+    with pytest.raises(AmbiguousMatchError, match="^7 ambiguous .* ambiguous_matches lists"):
+        jobs.stage_service_points(spark, estate.write(tmp_path), strict)
+
+
+def test_names_and_answers_that_arrive_between_two_calls_are_taken_in(spark, settings, tmp_path):
+    estate = Estate().subscriber("a", customer="c").listed("a").progress("a")
+    migration = Migration(spark, estate.write(tmp_path), settings)
+    migration.confirm()
+    assert bag(jobs.follow_up_wave(spark, str(tmp_path), settings)) == bag([(0,) * 7])
+
+    estate.ack("a").write(tmp_path)
+    migration.confirm()
+    assert bag(migration.store.read("progress")) == bag([("a", *"YNNN", "c")])
+    estate.names("c", first=None).ack("c", "customers").write(tmp_path)
+    assert bag(jobs.follow_up_wave(spark, str(tmp_path), settings)) == bag([(1, 1, 0, 1, 0, 0, 1)])
+
+
+def test_every_reset_empties_its_tables_and_reopens_their_stages(spark, sources, settings):
+    migration = Migration(spark, sources, settings)
+    migration.select()
+    migration.stage()
+    jobs.reset_tables(spark, sources, settings, ["services"])
+    sizes = bag(jobs.reset_tables(spark, sources, settings, ["whitelist", "errors"]))
+    assert sizes.keys() >= {("services", 0, 0), ("whitelist", 3, 0), ("service_attrs", 12, 12)}
+    done = [migration.finished(step) for step in ("select", "stage services", "stage customers")]
+    assert done == [False, False, True]
+
+
+def test_restaging_invents_no_earlier_wave_and_doubles_only_what_is_kept(spark, sources, settings):
+    jobs.stage_wave(spark, sources, settings)
+    rows = {"services": 1, "service_attrs": 6, "service_points": 1, "customers": 2}
+    expected = [(table, WAVE, count) for table, count in rows.items()]
+    assert bag(jobs.reset_and_restage(spark, sources, settings)) == bag(expected)
+
+
+def test_a_selection_rewrites_only_the_waves_that_it_changes(spark, settings, tmp_path):
+    estate = Estate().subscriber("a").listed("old", wave=1).listed("a", wave=2).ack("a")
+    migration = Migration(spark, estate.write(tmp_path), settings)
+    migration.select()
+    migration.confirm()
+    untouched = migration.store.folders("whitelist", 1)
+    migration.for_wave(WAVE + 1).select()
+    assert migration.store.folders("whitelist", 1) == untouched
+    assert bag(migration.store.read("whitelist").select("mig_load_num", "mig_status_flg")) == bag(
+        [(1, "Y"), (2, "N"), (WAVE, "N"), (WAVE + 1, "N")]
+    )
+
+
 def test_repeats_that_nothing_looks_up_are_no_reason_to_abort(spark, settings, tmp_path):
     estate = Estate().subscriber("a").listed("a").subscriber("unlisted")
     sources = estate.attribute("Punlisted", "installation_address", "x").write(tmp_path)

@@ -12,7 +12,7 @@ from wavelift.cli import BATCH_JOBS
 from wavelift.sqltext import statement, statement_files
 
 DESCRIBED = sorted(BATCH_JOBS.keys() & statement_files().keys())
-# Checked in test_estimates.py and test_ingest.py instead.
+# Checked in test_estimates.py, test_ingest.py and test_recovery.py instead.
 UNDESCRIBED = {
     "approx_ack_latency",
     "approx_attribute_cardinality",
@@ -22,6 +22,8 @@ UNDESCRIBED = {
     "load_names_extract",
     "match_duplicate_customers",
     "predict_load_rejection",
+    "reset_and_restage",
+    "reset_tables",
 }
 
 

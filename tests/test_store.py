@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +96,23 @@ def test_audit_columns_are_returned_but_not_part_of_the_table(store, holds):
     assert store.read(TABLE).columns == STORED[TABLE].names
 
 
+def test_counted_rows_are_refused(store, holds):
+    with pytest.raises(ValueError, match="copies"):
+        store.publish(append(TABLE, holds(("a", 1)).withColumn("copies", F.lit(2))))
+
+
+def test_only_own_versions_are_deleted_and_only_after_their_time(spark, store, holds, tmp_path):
+    TableStore(spark, str(tmp_path)).publish(append(TABLE, holds(("earlier job", 1))))
+    (foreign,) = (tmp_path / TABLE).iterdir()
+    for name in ("superseded", "current"):
+        store.publish(replace(TABLE, holds((name, 1))))
+    for retention, unused in ((1, 2), (1, 2), (0, 1)):
+        store.sweep(timedelta(hours=retention))
+        assert len(store.unused_folders()) == unused
+    assert store.unused_folders() == [str(foreign)]
+    assert contents(store) == bag([("current", 1)])
+
+
 def test_two_writers_clash_only_on_the_same_table(spark, store, holds, tmp_path):
     rival = TableStore(spark, str(tmp_path))
     with store.transaction() as tables:

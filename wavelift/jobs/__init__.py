@@ -1,7 +1,6 @@
 """Jobs that change tables. Each takes a session, an input folder and :class:`Settings`."""
 
 from wavelift.jobs.delivery import deliver_wave, export_service_attrs
-from wavelift.jobs.drills import migrate_wave_restart, rerun_wave, reset_and_restage
 from wavelift.jobs.ingest import ingest_sources, load_names_extract, read_target_acks
 from wavelift.jobs.repairs import (
     catch_up_acks,
@@ -13,6 +12,7 @@ from wavelift.jobs.repairs import (
     upsert_customer_names,
     withdraw_wave,
 )
+from wavelift.jobs.resets import rerun_wave, reset_and_restage, reset_tables
 from wavelift.jobs.steps import (
     error_report,
     progress_fill_customer,
@@ -26,6 +26,7 @@ from wavelift.jobs.steps import (
 )
 from wavelift.jobs.waves import (
     confirm_wave,
+    follow_up_wave,
     migrate_wave,
     replay_waves,
     select_next_wave,
@@ -44,10 +45,10 @@ __all__ = [
     "deliver_wave",
     "error_report",
     "export_service_attrs",
+    "follow_up_wave",
     "ingest_sources",
     "load_names_extract",
     "migrate_wave",
-    "migrate_wave_restart",
     "progress_fill_customer",
     "progress_register",
     "quarantine_errors",
@@ -56,6 +57,7 @@ __all__ = [
     "replay_waves",
     "rerun_wave",
     "reset_and_restage",
+    "reset_tables",
     "restage_rejected",
     "select_next_wave",
     "select_wave",

@@ -6,6 +6,7 @@ import copy
 import dataclasses
 import logging
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from wavelift.operators.changes import insert
 from wavelift.operators.reshape import stack
 from wavelift.plans import confirmation, names, selection, staging, validation
-from wavelift.schemas import SUBSCRIBER_TARGETS, TARGETS, WAVE
+from wavelift.schemas import INPUTS, SUBSCRIBER_TARGETS, TARGETS, WAVE
 from wavelift.session import materialize, scratch_path
 from wavelift.settings import DEFAULTS, Settings
 from wavelift.sources.inputs import Sources
@@ -21,7 +22,19 @@ from wavelift.sources.store import TableStore, Write, append, replace
 
 log = logging.getLogger(__name__)
 
-_AMBIGUITIES_SHOWN = 5
+# Only reports read the attributes of orders.
+WAVE_INPUTS = tuple(table for table in INPUTS if table != "order_attrs")
+
+# The tables that each step writes. Emptying one of them makes the step unfinished.
+_STEP_TABLES = {
+    "select": {"whitelist", "progress"},
+    **{f"stage {table}": {table} for table in TARGETS},
+    "restage rejected": set(TARGETS),
+    "validate": {"customer_names", "errors", "crosswalk", "whitelist_check"},
+    "fill customers": {"progress"},
+    "confirm": {"progress"},
+    "summarize": {"replay_summary"},
+}
 
 
 class AmbiguousMatchError(RuntimeError):
@@ -32,7 +45,9 @@ class Migration:
     """One wave's run over an input folder, which is only read, and a store of written tables.
 
     Each stage can be started alone. It reads what earlier stages published, and publishes all of
-    its own tables or none. A stage that has finished under the same ``run_id`` is skipped.
+    its own tables or none. Selection and staging add rows, so they are skipped once they have
+    finished under the same ``run_id``. Validation and confirmation run whenever they are called,
+    and take in the names and answers that have come since.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS):
@@ -73,11 +88,19 @@ class Migration:
         return self.store.finished(self.step(name))
 
     def run(self) -> None:
-        """Take the wave through all four stages, or through those that are still to do."""
-        self.select()
-        self.stage()
-        self.validate()
-        self.confirm()
+        """Take the wave through all four stages, or through those that are still to do.
+
+        A run that is set to abort publishes its stages together at the end, or not at all.
+        """
+        self.sources.verify(*WAVE_INPUTS)
+        may_abort = self.settings.options.abort_on_ambiguity
+        with self.store.all_or_nothing() if may_abort else nullcontext():
+            self.select()
+            self.stage()
+            if not self._skips("validate"):
+                self.validate()
+            if not self._skips("confirm"):
+                self.confirm()
 
     def select(self) -> None:
         """List the subscribers who may move, and register the new ones in ``progress``."""
@@ -90,8 +113,14 @@ class Migration:
             entrants = selection.entrants(self.sources, wave, self.settings.run_time)
             reasons = selection.exclusions(self.sources, progress, options)
             listed = insert(selection.retire_wave(before, wave), entrants)
+            touched, waves = listed, None
+            if tables.folders("whitelist"):
+                reasons = materialize(reasons)
+                changing = {wave} | selection.waves_excluded_from(before, reasons, wave)
+                if None not in changing:
+                    touched, waves = listed.where(F.col(WAVE).isin(changing)), changing
             tables.write(
-                replace("whitelist", selection.apply_exclusions(listed, reasons, wave)),
+                replace("whitelist", selection.apply_exclusions(touched, reasons, wave), waves),
                 append("progress", selection.new_progress_rows(progress, listed, options)),
             )
 
@@ -114,14 +143,20 @@ class Migration:
             report = self.ambiguity_report(plan.ambiguities(pending))
             tables.write(*[append(name, plan.table(name), self.wave) for name in pending], *report)
 
+    def is_staged(self, table: str) -> bool:
+        """Whether some run, under whichever name, has staged the wave's selection in a table.
+
+        Rows of the wave prove nothing, as rejected records of the wave before are put there too.
+        """
+        return self.store.any_finished(f"stage {table}/wave={self.wave}/")
+
     def ensure_staged(self, targets: Iterable[str] = TARGETS) -> None:
-        """Stage the named tables unless some run, under whichever name, already has."""
-        self.stage([name for name in targets if not self.store.folders(name, self.wave)])
+        """Stage those of the named tables that aren't yet."""
+        self.stage([name for name in targets if not self.is_staged(name)])
 
     def validate(self) -> None:
         """Fetch customer names, and rebuild ``errors``, ``crosswalk`` and ``whitelist_check``."""
-        if self._skips("validate"):
-            return
+        self.sources.refresh("customer_names")
         wave, options = self.wave, self.settings.options
         with self.store.transaction(self.step("validate")) as tables:
             local = tables.read("customer_names", wave)
@@ -162,6 +197,7 @@ class Migration:
 
         Customers come from :meth:`crosswalk`, unless the caller already has one.
         """
+        self.sources.refresh("load_acks")
         accepted = confirmation.acceptances(self.sources, self.wave)
         self._update_progress("confirm", crosswalk, accepted)
 
@@ -172,8 +208,6 @@ class Migration:
     def _update_progress(
         self, name: str, crosswalk: DataFrame | None, accepted: DataFrame | None
     ) -> None:
-        if self._skips(name):
-            return
         with self.store.transaction(self.step(name)) as tables:
             progress = tables.read("progress")
             crosswalk = self.crosswalk() if crosswalk is None else crosswalk
@@ -183,13 +217,14 @@ class Migration:
                 progress = confirmation.set_flags(progress, accepted)
             tables.write(replace("progress", progress), *report)
 
-    def reset(self, names_to_empty: Iterable[str]) -> None:
-        """Empty the named tables, once per run. All others keep their rows."""
-        if self._skips("reset"):
-            return
+    def reset(self, names_to_empty: Collection[str]) -> None:
+        """Empty the named tables in all waves. The steps that wrote them are to do again."""
         with self.store.transaction(self.step("reset")) as tables:
             for name in names_to_empty:
                 tables.clear(name)
+            for step, written in _STEP_TABLES.items():
+                if not written.isdisjoint(names_to_empty):
+                    tables.reopen(f"{step}/")
 
     def ambiguity_report(self, found: Sequence[DataFrame]) -> list[Write]:
         """The write that logs ambiguous matches; raises instead if the run is set to abort."""
@@ -197,9 +232,15 @@ class Migration:
             return []
         report = stack(*found)
         if self.settings.options.abort_on_ambiguity:
-            if examples := report.take(_AMBIGUITIES_SHOWN):
-                shown = ", ".join(f"{kind} {key!r} ({count})" for kind, key, count in examples)
-                raise AmbiguousMatchError(f"ambiguous matches in wave {self.wave}, such as {shown}")
+            census = report.groupBy("kind").agg(
+                F.count("*"), F.min(F.struct("match_key", "match_count"))
+            )
+            if kinds := sorted(census.collect()):
+                shown = ", ".join(f"{n} like {kind} {key!r} ({of})" for kind, n, (key, of) in kinds)
+                raise AmbiguousMatchError(
+                    f"{sum(n for _, n, _ in kinds)} ambiguous matches stopped wave {self.wave}:"
+                    f" {shown}. The report ambiguous_matches lists them all."
+                )
             return []
         stamps = {"run_id": F.lit(self.settings.run_id), WAVE: F.lit(self.wave)}
         return [append("ambiguous_matches", report.withColumns(stamps), self.wave)]

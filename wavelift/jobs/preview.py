@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wavelift.jobs.migration import Migration
 from wavelift.operators.changes import insert
-from wavelift.operators.reshape import stack
+from wavelift.operators.reshape import COPIES, stack
 from wavelift.plans import confirmation, names, staging, validation
 from wavelift.schemas import SUBSCRIBER_TARGETS, TARGETS, WAVE
 from wavelift.settings import Settings
@@ -51,9 +51,13 @@ class WavePreview:
 
     def staged(self, table: str) -> DataFrame:
         """The wave's rows of a staging table. Until it is written, repeats are only counted."""
-        if self.store.folders(table, self.wave):
+        if self.migration.is_staged(table):
             return self.store.read(table, self.wave)
-        return self.staging_plan.counted(table)
+        planned = self.staging_plan.counted(table)
+        if not self.store.folders(table, self.wave):
+            return planned
+        rows = stack(planned, self.store.read(table, self.wave))
+        return rows.fillna({COPIES: 1}) if COPIES in rows.columns else rows
 
     def staged_tables(self, tables: Iterable[str] = TARGETS) -> dict[str, DataFrame]:
         """The wave's rows of several staging tables."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +68,8 @@ def validate_wave(spark: SparkSession, source_dir: str, settings: Settings = DEF
     """Check a wave, staging it first if nobody has, and return the check table.
 
     That is the wave's whitelist with each subscriber's customer, and with 'X' where the staged
-    row counts are wrong. Missing fields go to ``errors``. Neither changes the whitelist.
+    row counts are wrong. Missing fields go to ``errors``. Neither changes the whitelist. Every
+    call checks anew, with the names that have arrived since.
     """
     migration = Migration(spark, source_dir, settings)
     migration.ensure_staged()
@@ -79,7 +80,7 @@ def validate_wave(spark: SparkSession, source_dir: str, settings: Settings = DEF
 def confirm_wave(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Record which services, characteristics, service points and customers the target accepted.
 
-    Returns the progress ledger. Flags only ever turn 'Y'.
+    Returns the progress ledger. Flags only ever turn 'Y', so call it as often as answers come in.
     """
     migration = Migration(spark, source_dir, settings)
     migration.confirm()
@@ -93,17 +94,42 @@ def migrate_wave(spark: SparkSession, source_dir: str, settings: Settings = DEFA
     """
     migration = Migration(spark, source_dir, settings)
     migration.run()
-    store = migration.store
-    miscounts = store.read("whitelist_check").where(f"mig_status_flg_check = '{codes.MISCOUNTED}'")
+    return wave_outcome(migration.store.read, migration.wave)
+
+
+def follow_up_wave(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Validate and confirm a sent wave again, with the names and answers that have come since.
+
+    Returns one row of counts: local names, errors, 'X' check rows and each progress flag's 'Y'.
+    """
+    checked = validate_wave(spark, source_dir, settings)
+    progress = confirm_wave(spark, source_dir, settings)
+    store = Migration(spark, source_dir, settings).store
+    flags = [f"{flag} = '{codes.YES}' AS {flag.replace('flg', 'flags')}" for flag in PROGRESS_FLAGS]
+    return _count_true(
+        store.read("customer_names").selectExpr("true AS name_rows"),
+        store.read("errors").selectExpr("true AS error_rows"),
+        checked.selectExpr(f"mig_status_flg_check = '{codes.MISCOUNTED}' AS mismatch_rows"),
+        progress.selectExpr(*flags),
+    )
+
+
+def wave_outcome(read: Callable[[str], DataFrame], wave: int) -> DataFrame:
+    """How each subscriber listed in a wave fared, by the tables that ``read`` gives by name."""
+    of_wave = F.col(WAVE) == wave
+    own = {name: read(name).where(of_wave) for name in ("whitelist", *SUBSCRIBER_TARGETS)}
+    miscounts = read("whitelist_check").where(f"mig_status_flg_check = '{codes.MISCOUNTED}'")
     counts = sum_side_by_side(
         "subscriber_id",
-        store.read("whitelist", migration.wave).select(
+        own["whitelist"].select(
             "subscriber_id", F.lit(1).alias("listed"), selection.may_move().cast("int").alias("yes")
         ),
-        *validation.staged_rows(_staged(migration, SUBSCRIBER_TARGETS)),
-        store.read("errors").selectExpr("subscriber_id", "1 AS error_rows"),
+        *validation.staged_rows(own),
+        read("errors").selectExpr("subscriber_id", "1 AS error_rows"),
         miscounts.selectExpr("subscriber_id_check AS subscriber_id", "1 AS miscounts"),
-        store.read("progress").selectExpr(
+        read("progress").selectExpr(
             "subscriber_id", *[f"int({flag} = '{codes.YES}') AS {flag}" for flag in PROGRESS_FLAGS]
         ),
     )
@@ -142,7 +168,8 @@ def replay_waves(
     the step that it didn't finish.
     """
     replay = Migration(spark, source_dir, settings).renamed("replay")
-    replay.reset(["whitelist", "progress", "replay_summary"])
+    if not replay.finished("reset"):
+        replay.reset(["whitelist", "progress", "replay_summary"])
     crosswalk = None
     for migration in map(replay.for_wave, range(first_wave, settings.wave + 1)):
         if migration.finished("summarize"):
@@ -150,7 +177,8 @@ def replay_waves(
         migration.select()
         # Every wave lists the same subscribers, as the sources don't change, so one will do.
         crosswalk = migration.crosswalk() if crosswalk is None else crosswalk
-        migration.confirm(crosswalk)
+        if not migration.finished("confirm"):
+            migration.confirm(crosswalk)
         wave = migration.wave
         with migration.store.transaction(migration.step("summarize")) as tables:
             summary = _ledger_summary(tables.read("whitelist", wave), tables.read("progress"))
@@ -160,7 +188,7 @@ def replay_waves(
 
 def _ledger_summary(listed: DataFrame, progress: DataFrame) -> DataFrame:
     flags = [F.col(flag) == codes.YES for flag in PROGRESS_FLAGS]
-    facts = stack(
+    return _count_true(
         listed.select(
             F.lit(True).alias("listed_rows"), selection.may_move().alias("selected_rows")
         ),
@@ -170,11 +198,16 @@ def _ledger_summary(listed: DataFrame, progress: DataFrame) -> DataFrame:
             all_of(flags).alias("finished_rows"),
         ),
     )
+
+
+def _count_true(*parts: DataFrame) -> DataFrame:
+    """One row that says of each column of the parts in how many rows it is true."""
+    facts = stack(*parts)
     return facts.agg(*[total(F.col(name).cast("int")).alias(name) for name in facts.columns])
 
 
-def _staged(migration: Migration, tables: Iterable[str] = TARGETS) -> dict[str, DataFrame]:
-    return {name: migration.store.read(name, migration.wave) for name in tables}
+def _staged(migration: Migration) -> dict[str, DataFrame]:
+    return {name: migration.store.read(name, migration.wave) for name in TARGETS}
 
 
 def _stage_and_count(migration: Migration) -> DataFrame:

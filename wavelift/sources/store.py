@@ -9,27 +9,32 @@ write goes to a new folder, and a small commit file then lists the folders of ea
 
 Readers follow the newest commit, so they never see the files of a stage that didn't finish. The
 commit also names the finished steps, which is how a restart knows what to skip. Nothing is ever
-overwritten or deleted.
+overwritten, and a job deletes only versions that it wrote itself.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wavelift.operators.changes import conform
-from wavelift.operators.reshape import no_rows
+from wavelift.operators.reshape import COPIES, no_rows
 from wavelift.schemas import STORED, WAVE
 from wavelift.session import in_parallel
 from wavelift.sources.files import Folder
 
+# Gives a table's current rows from its written ones and the rows of its change log.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed a table while this one was writing it. Nothing was published."""
@@ -37,28 +42,36 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Write:
-    """Rows on their way into a table; see :func:`append` and :func:`replace`."""
+    """Rows on their way into some ``waves`` of a table, or into all of it."""
 
     table: str
     rows: DataFrame
     replaces: bool
-    wave: int | None = None
+    waves: Collection[int] | None = None
     audit: Sequence[str] = ()
 
 
 def append(table: str, rows: DataFrame, wave: int | None = None) -> Write:
     """Add rows to a table. Name the ``wave`` if they all belong to it."""
-    return Write(table, rows, replaces=False, wave=wave)
+    return Write(table, rows, replaces=False, waves=_listed(wave))
 
 
 def replace(
-    table: str, rows: DataFrame, wave: int | None = None, audit: Sequence[str] = ()
+    table: str,
+    rows: DataFrame,
+    wave: int | Collection[int] | None = None,
+    audit: Sequence[str] = (),
 ) -> Write:
-    """Replace a table, or only one ``wave`` of it, with ``rows``.
+    """Replace a table, or only the named ``wave`` or waves of it, with ``rows``.
 
     ``audit`` columns stay in the files to explain the change, but aren't part of the table.
     """
-    return Write(table, rows, replaces=True, wave=wave, audit=audit)
+    return Write(table, rows, replaces=True, waves=_listed(wave), audit=audit)
+
+
+def change_log(table: str) -> str:
+    """The table to which a stream appends its changes, so as not to rewrite ``table`` for them."""
+    return f"{table}_changes"
 
 
 @dataclass
@@ -68,14 +81,24 @@ class _Commit:
     steps: dict[str, int] = field(default_factory=dict)
 
 
-def _of_wave(folders: Sequence[str], wave: int | None) -> list[str]:
-    return [folder for folder in folders if wave is None or folder.endswith(f"/wave={wave}")]
+def _listed(wave: int | Collection[int] | None) -> Collection[int] | None:
+    return [wave] if isinstance(wave, int) else wave
+
+
+def _of_waves(folders: Sequence[str], waves: Collection[int] | None) -> list[str]:
+    endings = "" if waves is None else tuple(f"/wave={wave}" for wave in waves)
+    return [folder for folder in folders if folder.endswith(endings)]
+
+
+def _version_of(folder: str) -> str:
+    return folder.partition("/wave=")[0]
 
 
 class TableStore:
     """The written tables under one root folder.
 
     ``initial`` gives the rows that a table has before its first write, or None if it has none.
+    ``merges`` says how the :func:`change_log` of a table applies to it.
     """
 
     def __init__(
@@ -83,34 +106,57 @@ class TableStore:
         spark: SparkSession,
         root: str,
         initial: Callable[[str], DataFrame | None] = lambda table: None,
+        merges: Mapping[str, Merge] | None = None,
     ):
         self.spark = spark
         self.files = Folder(spark, root)
         self.initial = initial
+        self.merges = merges or {}
         self._known = _Commit()
+        self._held_back: Transaction | None = None
+        self._own_versions: dict[str, float | None] = {}
 
     def read(self, table: str, wave: int | None = None) -> DataFrame:
         """A table, or one wave of it, as it is now. Later commits don't affect the result."""
         return self.snapshot().read(table, wave)
 
     def folders(self, table: str, wave: int | None = None) -> list[str]:
-        """The paths of the folders that make up a table, or one wave of it."""
+        """The folders that make up a table, or one wave of it."""
         return self.snapshot().folders(table, wave)
 
     def finished(self, step: str, position: int = 0) -> bool:
         """Whether a step was committed; for a stream, whether it has got as far as ``position``."""
-        return self._latest().steps.get(step, -1) >= position
+        return self.snapshot().base.steps.get(step, -1) >= position
+
+    def any_finished(self, prefix: str) -> bool:
+        """Whether some step whose name starts with ``prefix`` was committed."""
+        return any(step.startswith(prefix) for step in self.snapshot().base.steps)
 
     def snapshot(self) -> Transaction:
         """A view of all tables as they are now."""
-        return Transaction(self, self._latest())
+        held = self._held_back
+        return Transaction(self, held.applied_to(held.base) if held else self._latest())
 
     @contextmanager
     def transaction(self, *steps: str, position: int = 0) -> Iterator[Transaction]:
         """Publish all writes of the block, and record ``steps`` as finished, unless it raises."""
         transaction = self.snapshot()
         yield transaction
-        self._commit(transaction, dict.fromkeys(steps, position))
+        transaction.steps |= dict.fromkeys(steps, position)
+        if self._held_back:
+            self._held_back.absorb(transaction)
+        else:
+            self._commit(transaction)
+
+    @contextmanager
+    def all_or_nothing(self) -> Iterator[None]:
+        """Let the block's transactions see each other, but publish them as one at its end."""
+        with self.transaction() as whole:
+            outer, self._held_back = self._held_back, whole
+            try:
+                yield
+            finally:
+                self._held_back = outer
 
     def publish(self, *writes: Write) -> list[DataFrame]:
         """Make ``writes`` in a transaction of their own, and return the rows as written."""
@@ -124,12 +170,38 @@ class TableStore:
             rows.withColumn("wave", F.col(WAVE)).write.parquet(
                 self.files.path(folder), partitionBy="wave"
             )
-            return [f"{folder}/{name}" for name in self.files.names(folder)]
+            waves = [f"{folder}/{name}" for name in self.files.names(folder)]
+            if not waves:
+                self.files.remove(folder)
+            return waves
         if wave is not None:
             folder += f"/wave={wave}"
         rows.write.parquet(self.files.path(folder))
         return [folder]
 
+    def sweep(self, retention: timedelta) -> None:
+        """Delete the versions that this object wrote and that have been superseded for a while.
+
+        ``retention`` is how long readers get to finish with a version.
+        """
+        in_use, now = self._versions_in_use(), time.monotonic()
+        for version, since in list(self._own_versions.items()):
+            if version in in_use:
+                self._own_versions[version] = None
+            elif since is None:
+                self._own_versions[version] = now
+            elif now - since >= retention.total_seconds():
+                self.files.remove(version)
+                self._own_versions.pop(version, None)
+
+    def unused_folders(self) -> list[str]:
+        """The versions that no table has any more, for an operator to delete while no job runs."""
+        found = {f"{table}/{name}" for table in STORED for name in self.files.names(table)}
+        return sorted(map(self.files.path, found - self._versions_in_use()))
+
+    def _versions_in_use(self) -> set[str]:
+        return {_version_of(name) for names in self._latest().folders.values() for name in names}
+
     def _latest(self) -> _Commit:
         names = self.files.names("commits") if self._known.version == 0 else []
         version = int(names[-1].removesuffix(".json")) if names else self._known.version
@@ -139,17 +211,18 @@ class TableStore:
             self._known = _Commit(**json.loads(self.files.read_text(_commit_name(version))))
         return self._known
 
-    def _commit(self, transaction: Transaction, steps: dict[str, int]) -> None:
+    def _commit(self, transaction: Transaction) -> None:
         base, changed = transaction.base, transaction.changed
-        while True:
+        while changed or transaction.steps:
             latest = self._latest()
             clashes = [t for t in changed if latest.folders.get(t) != base.folders.get(t)]
             if clashes:
                 raise ConcurrentWriteError(f"changed by another job: {', '.join(clashes)}")
-            commit = _Commit(latest.version + 1, latest.folders | changed, latest.steps | steps)
+            commit = transaction.applied_to(latest)
             text = json.dumps(asdict(commit), indent=1)
             if self.files.create_text(_commit_name(commit.version), text):
                 self._known = commit
+                self._own_versions.update(dict.fromkeys(map(_version_of, transaction.written)))
                 return
             if not self.files.exists(_commit_name(commit.version)):
                 raise OSError(f"can't write {self.files.path(_commit_name(commit.version))}")
@@ -166,31 +239,46 @@ class Transaction:
         self._store = store
         self.base = base
         self.changed: dict[str, list[str]] = {}
+        self.steps: dict[str, int | None] = {}
+        self.written: list[str] = []
 
     def read(self, table: str, wave: int | None = None) -> DataFrame:
         """A table, or one wave of it. Folders of other waves aren't even listed."""
-        inherited = self._inherited(table)
-        if inherited is None:
-            return self._scan(_of_wave(self._folders(table), wave), STORED[table])
-        return inherited if wave is None else inherited.where(F.col(WAVE) == wave)
+        rows = self._initial(table)
+        if rows is None:
+            rows = self._scan(self.folders(table, wave), STORED[table])
+        elif wave is not None:
+            rows = rows.where(F.col(WAVE) == wave)
+        if self.folders(change_log(table)):
+            merged = self._store.merges[table](rows, self.read(change_log(table), wave))
+            return conform(merged, STORED[table])
+        return rows
 
     def folders(self, table: str, wave: int | None = None) -> list[str]:
-        """The paths of the folders that make up a table, or one wave of it."""
-        return [self._store.files.path(folder) for folder in _of_wave(self._folders(table), wave)]
+        """The folders that make up a table, or one wave of it, oldest first."""
+        return _of_waves(self.changed.get(table, self.base.folders.get(table, [])), _listed(wave))
 
-    def write_count(self, table: str) -> int:
-        """How many writes a table's folders come from."""
-        return len({folder.split("/")[1] for folder in self._folders(table)})
+    def size(self, folders: Sequence[str]) -> int:
+        """The bytes in some folders."""
+        return sum(map(self._store.files.size, folders))
 
     def clear(self, table: str) -> None:
         """Empty a table. It stays readable, with its schema."""
         if table not in STORED:
             raise KeyError(f"no such table: {table}")
         self.changed[table] = []
+        if self.folders(change_log(table)):
+            self.changed[change_log(table)] = []
+
+    def reopen(self, prefix: str) -> None:
+        """Count no step whose name starts with ``prefix`` as finished any more."""
+        self.steps |= {step: None for step in self.base.steps if step.startswith(prefix)}
 
     def write(self, *writes: Write) -> list[DataFrame]:
         """Run writes to different tables side by side, and return the rows of each as written."""
-        batch = [*writes, *filter(None, map(self._carry_over, writes))]
+        if counted := [write.table for write in writes if COPIES in write.rows.columns]:
+            raise ValueError(f"counted rows would lose their copies in {', '.join(counted)}")
+        batch = [*filter(None, map(self._carry_over, writes)), *writes]
         layouts = [
             StructType([*STORED[write.table], *[write.rows.schema[name] for name in write.audit]])
             for write in batch
@@ -198,34 +286,57 @@ class Transaction:
 
         def write_files(number: int) -> list[str]:
             write = batch[number]
-            rows = conform(write.rows, layouts[number])
-            return self._store.write_files(write.table, rows, write.wave)
+            wave = min(write.waves) if write.waves and len(write.waves) == 1 else None
+            return self._store.write_files(write.table, conform(write.rows, layouts[number]), wave)
 
         written = in_parallel(self._store.spark, write_files, range(len(batch)))
         for write, folders in zip(batch, written):
-            old = self._folders(write.table)
-            dropped = _of_wave(old, write.wave) if write.replaces else []
-            self.changed[write.table] = [name for name in old if name not in dropped] + folders
-        return [self._scan(written[number], layouts[number]) for number in range(len(writes))]
+            if write.replaces and write.waves is None:
+                self.clear(write.table)
+            dropped = _of_waves(self.folders(write.table), write.waves) if write.replaces else []
+            self._swap(write.table, dropped, folders)
+        own = range(len(batch) - len(writes), len(batch))
+        return [self._scan(written[number], layouts[number]) for number in own]
+
+    def rewrite(
+        self, table: str, folders: Sequence[str], merged: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace some of a table's folders by a single write of their ``merged`` rows."""
+        rows = conform(merged(self._scan(folders, STORED[table])), STORED[table])
+        self._swap(table, folders, self._store.write_files(table, rows, None))
+
+    def absorb(self, later: Transaction) -> None:
+        """Take over the changes of a transaction that built on this one's."""
+        self.changed |= later.changed
+        self.steps |= later.steps
+        self.written += later.written
+
+    def applied_to(self, commit: _Commit) -> _Commit:
+        """The commit that follows from another one through these changes."""
+        steps = {step: at for step, at in (commit.steps | self.steps).items() if at is not None}
+        return _Commit(commit.version + 1, commit.folders | self.changed, steps)
+
+    def _swap(self, table: str, old: Sequence[str], new: list[str]) -> None:
+        self.changed[table] = [name for name in self.folders(table) if name not in old] + new
+        self.written += new
 
     def _carry_over(self, write: Write) -> Write | None:
-        """The initial rows that must move into the store, as ``write`` is the table's first."""
-        if write.replaces and write.wave is None:
-            return None
-        inherited = self._inherited(write.table)
-        if inherited is None:
+        """The rows that ``write`` leaves alone, if they aren't yet in the store as they should be.
+
+        That is so before a table's first write, and while its change log has entries.
+        """
+        settled = self._initial(write.table) is None and not self.folders(change_log(write.table))
+        if settled or (write.replaces and write.waves is None):
             return None
+        rest = self.read(write.table)
         if write.replaces:
-            inherited = inherited.where(~F.col(WAVE).eqNullSafe(write.wave))
-        return append(write.table, inherited)
+            rest = rest.where(F.col(WAVE).isNull() | ~F.col(WAVE).isin(*write.waves))
+        return replace(write.table, rest)
 
-    def _inherited(self, table: str) -> DataFrame | None:
+    def _initial(self, table: str) -> DataFrame | None:
         written = table in self.changed or table in self.base.folders
         return None if written else self._store.initial(table)
 
-    def _folders(self, table: str) -> list[str]:
-        return self.changed.get(table, self.base.folders.get(table, []))
-
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self._store.spark, schema)
