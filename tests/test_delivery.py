@@ -1,5 +1,8 @@
+"""What another system finds in the outbox, read without this library."""
+
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,8 +10,16 @@ import pytest
 
 from tests.estate import ABSENT, WAVE, Estate
 from tests.support import bag
-from wavelift import Settings, jobs
-from wavelift.sources.store import TableStore
+from wavelift import Migration, Settings, jobs
+from wavelift.sources.files import Folder
+from wavelift.sources.handover import Handover
+
+MANIFEST = [
+    ("services", 1, 2, 1),
+    ("service_attrs", 6, 12, 1),
+    ("service_points", 1, 2, 1),
+    ("customers", 1, 1, 1),
+]
 
 
 @pytest.fixture
@@ -18,38 +29,125 @@ def sources(tmp_path):
     return estate.listed("good").listed("faulty").listed("sibling").write(tmp_path / "sources")
 
 
+@pytest.fixture
+def settings(tmp_path):
+    return Settings(WAVE, store_dir=str(tmp_path / "store"))
+
+
+def plain(folder: Path, *columns: str):
+    return bag(pq.read_table(folder, columns=list(columns) or None))
+
+
 def test_failed_subscribers_are_held_and_a_delivery_replaces_only_its_wave(
-    spark, sources, tmp_path
+    spark, sources, settings, tmp_path
 ):
-    folder = str(tmp_path / "outbox")
-    earlier, current = Settings(WAVE - 1), Settings(WAVE, store_dir=str(tmp_path / "store"))
-    for settings in (earlier, current, current):
-        manifest = jobs.deliver_wave(spark, sources, settings, outbox_dir=folder)
-    assert bag(manifest) == bag(
+    outbox = tmp_path / "outbox"
+    for run in (Settings(WAVE - 1), settings, settings):
+        manifest = jobs.deliver_wave(spark, sources, run, outbox_dir=str(outbox))
+    assert bag(manifest) == plain(outbox / f"manifest/wave={WAVE}") == bag(MANIFEST)
+    assert plain(outbox / "services", "service_instance_id", "mig_load_num") == bag(
+        [("good", WAVE - 1), ("good", WAVE)]
+    )
+    assert plain(outbox / f"held_customers/wave={WAVE}", "customer_id") == bag([("Cfaulty",)])
+    for table, delivered, held, _ in MANIFEST:
+        assert plain(outbox / f"{table}/wave={WAVE}").total() == delivered
+        assert plain(outbox / f"held_{table}/wave={WAVE}").total() == held
+
+
+def test_a_table_that_was_reset_is_staged_again_in_full(spark, settings, tmp_path):
+    estate = Estate().subscriber("a", status="suspended").listed("a")
+    sources = estate.add("product_roles", "Pa", "customer", "Ca", "NCa").write(tmp_path)
+    jobs.stage_wave(spark, sources, settings)
+    jobs.reset_tables(spark, sources, settings, ["services"])
+    rows = {"services": 2, "service_attrs": 12, "service_points": 2, "customers": 1}
+    expected = [(table, count, 0, 1) for table, count in rows.items()]
+    assert bag(jobs.deliver_wave(spark, sources, settings)) == bag(expected)
+
+
+def test_restaged_records_are_not_taken_for_the_next_waves_staging(spark, settings, tmp_path):
+    estate = Estate().subscriber("again").listed("again").ack("again", flag="E")
+    sources = estate.subscriber("b").subscriber("c").progress("again", "NNNY").write(tmp_path)
+    jobs.restage_rejected(spark, sources, settings)
+    following = replace(settings, wave=WAVE + 1)
+    jobs.select_wave(spark, sources, following)
+    jobs.validate_wave(spark, sources, following)
+    assert bag(jobs.deliver_wave(spark, sources, following)) == bag(
         [
-            ("services", 1, 2, 1),
-            ("service_attrs", 6, 12, 1),
-            ("service_points", 1, 2, 1),
-            ("customers", 1, 1, 1),
+            ("services", 3, 0, 3),
+            ("service_attrs", 12, 0, 2),
+            ("service_points", 2, 0, 2),
+            ("customers", 2, 0, 2),
         ]
     )
-    outbox = TableStore(spark, folder)
-    assert bag(outbox.read("services").select("service_instance_id", "mig_load_num")) == bag(
-        [("good", WAVE - 1), ("good", WAVE)]
-    )
-    assert bag(outbox.read("held_customers", WAVE).select("customer_id")) == bag([("Cfaulty",)])
-    for entry in outbox.read("manifest", WAVE).collect():
-        files = Path(entry.folder).glob("*.parquet")
-        assert sum(pq.read_metadata(file).num_rows for file in files) == entry.delivered_rows
+
+
+def test_corrected_records_are_released_once_and_the_delivery_stays(spark, settings, tmp_path):
+    estate = Estate().subscriber("good").subscriber("fixed").subscriber("faulty", address=ABSENT)
+    estate.names("Cfixed", first=None, repo="local")
+    sources = estate.listed("good").listed("fixed").listed("faulty").write(tmp_path)
+    outbox = Path(settings.store_dir) / "outbox"
+    jobs.deliver_wave(spark, sources, settings)
+    delivered = sorted((outbox / "services").rglob("*"))
+    for _ in range(2):
+        records = jobs.release_held_records(spark, sources, settings)
+        assert bag(records.where("table_name IN ('service_attrs', 'customers')")) == bag(
+            [
+                ("service_attrs", "fixed", 6, True),
+                ("service_attrs", "faulty", 6, False),
+                ("customers", "Cfixed", 1, True),
+                ("customers", "Cfaulty", 1, False),
+            ]
+        )
+    assert sorted((outbox / "services").rglob("*")) == delivered
+    assert plain(outbox / "supplement_services", "service_instance_id") == bag([("fixed",)])
+    assert plain(outbox / "held_services", "service_instance_id") == bag([("faulty",)])
+    assert ("services", 1, 1, 1) in plain(outbox / f"supplement_manifest/wave={WAVE}/number=1")
+    errors = Migration(spark, sources, settings).store.read("errors")
+    assert bag(errors.select("subscriber_id")) == bag([("faulty",)])
+
+    jobs.deliver_wave(spark, sources, settings)
+    assert plain(outbox / "services", "service_instance_id") == bag(zip(["good", "fixed"]))
+    assert not list((outbox / "supplement_services").iterdir())
 
 
 def test_export_files_read_in_name_order_are_sorted(spark, sources, tmp_path):
-    folder = str(tmp_path / "outbox")
+    outbox = tmp_path / "outbox"
     for lines_per_file in (100, 4):
-        jobs.export_service_attrs(spark, sources, Settings(WAVE), folder, lines_per_file)
-    (current,) = TableStore(spark, folder).folders("service_attr_lines", WAVE)
-    files = [pq.ParquetFile(file).read() for file in sorted(Path(current).glob("*.parquet"))]
+        jobs.export_service_attrs(spark, sources, Settings(WAVE), str(outbox), lines_per_file)
+    paths = sorted((outbox / "service_attr_lines").rglob("*.parquet"))
+    files = [pq.ParquetFile(path).read() for path in paths]
     assert [file.num_rows for file in files] == [4, 4, 4, 4, 2]
     lines = [tuple(line.values()) for file in files for line in file.to_pylist()]
     assert [line[0] for line in lines] == list(range(1, 19))
     assert [line[1:] for line in lines] == sorted(line[1:] for line in lines)
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_a_handover_that_stops_between_renames_is_completed(spark, tmp_path, renames):
+    names, move, allowed = ["data", "manifest"], Folder.move, iter(range(renames))
+
+    def hand_over(version: str) -> None:
+        with Handover(spark, str(tmp_path)).replacing(names) as draft:
+            for name in names:
+                draft.create_text(f"{name}/version", version)
+
+    def versions() -> list[str | None]:
+        files = [tmp_path / name / "version" for name in names]
+        return [file.read_text() if file.exists() else None for file in files]
+
+    def flaky(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise OSError("made-up outage")
+        move(*arguments)
+
+    hand_over("old")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr(Folder, "move", flaky)
+        hand_over("new")
+    data, manifest = versions()
+    assert manifest in (None, data)
+    Handover(spark, str(tmp_path))
+    assert versions() == ["new", "new"]
+    hand_over("newer")
+    Handover(spark, str(tmp_path))
+    assert versions() == ["newer", "newer"]

@@ -32,6 +32,16 @@ def test_the_cleaned_copy_is_an_input_folder(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(repo" in final_plan(copy.products())
 
 
+def test_the_copy_lies_in_the_store_and_a_second_run_replaces_it(spark, tmp_path):
+    settings = Settings(store_dir=str(tmp_path / "store"))
+    for name in ("first", "second"):
+        jobs.ingest_sources(spark, Estate().listed(name).write(tmp_path / name), settings)
+    copy = tmp_path / "store" / "sources"
+    assert pq.read_table(copy / "whitelist.parquet")["subscriber_id"].to_pylist() == ["second"]
+    with pytest.raises(ValueError, match="never replaced"):
+        jobs.ingest_sources(spark, str(copy), settings)
+
+
 @pytest.mark.parametrize(
     "columns, complaint",
     [

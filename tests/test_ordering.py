@@ -4,15 +4,17 @@ import math
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, final_plan, frame
+from wavelift.operators import ordering
 from wavelift.operators.ordering import (
-    number_lines,
     running_total,
     stratified_sample,
     top_per_group,
+    write_lines,
 )
 
 
@@ -33,19 +35,29 @@ def test_running_total_crosses_ranges(many_ranges):
     assert "SinglePartition" not in final_plan(summed)
 
 
-def test_lines_are_numbered_in_order_and_copies_span_partitions(many_ranges):
+@pytest.mark.parametrize("files_per_folder, folders", [(100_000, 1), (4, 3)])
+def test_lines_are_numbered_in_order_and_copies_span_files(
+    many_ranges, tmp_path, monkeypatch, files_per_folder, folders
+):
+    monkeypatch.setattr(ordering, "_FILES_PER_FOLDER", files_per_folder)
     dice = random.Random(3)
     rows = [(dice.choice(["a", "B", "é", "😀", None]), dice.choice([1, 2, None])) for _ in range(60)]
     rows += [("b", 1)] * 35
-    lines = number_lines(frame(many_ranges, "text string, n long", *rows), lines_per_file=10)
-    in_order = sorted(rows, key=lambda row: [(cell is None, cell) for cell in row])
-    assert [tuple(row) for row in lines.withColumn("file", F.spark_partition_id()).collect()] == [
-        (number + 1, *row, number // 10) for number, row in enumerate(in_order)
+    write_lines(frame(many_ranges, "text string, n long", *rows), str(tmp_path / "lines"), 10)
+    files = sorted(tmp_path.rglob("*.parquet"))
+    found = [
+        (*line.values(), number)
+        for number, file in enumerate(files)
+        for line in pq.ParquetFile(file).read().to_pylist()
     ]
+    in_order = sorted(rows, key=lambda row: [(cell is None, cell) for cell in row])
+    assert found == [(number + 1, *row, number // 10) for number, row in enumerate(in_order)]
+    assert len({file.parent for file in files}) == folders
 
 
-def test_numbering_no_lines(spark):
-    assert number_lines(frame(spark, "text string"), lines_per_file=10).count() == 0
+def test_numbering_no_lines(spark, tmp_path):
+    write_lines(frame(spark, "text string"), str(tmp_path / "lines"), lines_per_file=10)
+    assert spark.read.parquet(str(tmp_path / "lines")).count() == 0
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark):

@@ -1,6 +1,6 @@
 """Jobs that change tables. Each takes a session, an input folder and :class:`Settings`."""
 
-from wavelift.jobs.delivery import deliver_wave, export_service_attrs
+from wavelift.jobs.delivery import deliver_wave, export_service_attrs, release_held_records
 from wavelift.jobs.ingest import ingest_sources, load_names_extract, read_target_acks
 from wavelift.jobs.repairs import (
     catch_up_acks,
@@ -54,6 +54,7 @@ __all__ = [
     "quarantine_errors",
     "read_target_acks",
     "refresh_progress_customers",
+    "release_held_records",
     "replay_waves",
     "rerun_wave",
     "reset_and_restage",

@@ -1,28 +1,51 @@
 """Handing staged rows to the target.
 
-Deliveries go to an outbox, which is a store of its own: a folder per table and wave, and commit
-files that name the current ones. Delivering a wave again replaces that wave and no other.
+Deliveries go to an outbox of plain Parquet folders, which any reader can use::
+
+    <table>/wave=5                        what was delivered
+    held_<table>/wave=5                   what is held back
+    manifest/wave=5                       there only while all of the above is complete
+    supplement_<table>/wave=5/number=1    held rows that were released later
+    supplement_manifest/wave=5/number=1
+    service_attr_lines/wave=5             the sorted load files
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelift.jobs.migration import Migration
 from wavelift.jobs.preview import WavePreview
+from wavelift.operators.changes import conform
 from wavelift.operators.joins import anti_join, semi_join
-from wavelift.operators.ordering import number_lines
+from wavelift.operators.ordering import write_lines
 from wavelift.operators.reshape import stack
-from wavelift.schemas import SUBSCRIBER_TARGETS, TARGETS, WAVE
-from wavelift.session import materialize
+from wavelift.plans import names, staging, validation
+from wavelift.schemas import ATTRIBUTE_LINES, MANIFEST, TARGETS
+from wavelift.session import in_parallel, materialize
 from wavelift.settings import DEFAULTS, Settings
-from wavelift.sources.store import TableStore, Transaction, replace
+from wavelift.sources.files import Folder
+from wavelift.sources.handover import Handover
+from wavelift.sources.store import replace
+
+
+def _open_outbox(migration: Migration, outbox_dir: str | None) -> Handover:
+    return Handover(migration.spark, outbox_dir or migration.store.files.path("outbox"))
+
 
+def _folders(pattern: str) -> dict[str, str]:
+    """A folder for each of the target's tables, whose name stands for ``{}`` in the pattern."""
+    return {table: pattern.format(table) for table in TARGETS}
 
-def open_outbox(migration: Migration, outbox_dir: str | None = None) -> TableStore:
-    """The outbox at ``outbox_dir``, by default inside the migration's store."""
-    return TableStore(migration.spark, outbox_dir or migration.store.files.path("outbox"))
+
+def _read(spark: SparkSession, root: Folder, folders: Mapping[str, str]) -> dict[str, DataFrame]:
+    return {
+        table: spark.read.schema(TARGETS[table].schema).parquet(root.path(folder))
+        for table, folder in folders.items()
+    }
 
 
 def deliver_wave(
@@ -33,49 +56,102 @@ def deliver_wave(
 ) -> DataFrame:
     """Deliver a wave as four datasets, holding back the subscribers that fail validation.
 
-    A customer goes only if one of its services does. Held rows are written apart, to
-    ``held_<table>``. The manifest is counted from the written files, published last and returned.
+    A customer goes only if one of its services does. The outbox is by default ``outbox`` in the
+    store. An earlier delivery of the wave is replaced, together with its supplements. The manifest
+    is counted from the written files, published last and returned.
+    """
+    migration = Migration(spark, source_dir, settings)
+    migration.ensure_staged()
+    wave, outbox = WavePreview(migration), _open_outbox(migration, outbox_dir)
+    part = f"wave={settings.wave}"
+    outdated = [f"supplement_{name}/{part}" for name in (*TARGETS, "manifest")]
+    _send(outbox, wave.staged_tables(), wave.failed(), "{}/" + part, part, outdated)
+    return spark.read.schema(MANIFEST).parquet(outbox.files.path(f"manifest/{part}"))
+
+
+def release_held_records(
+    spark: SparkSession,
+    source_dir: str,
+    settings: Settings = DEFAULTS,
+    outbox_dir: str | None = None,
+) -> DataFrame:
+    """Refresh the customer names, and send the held records that now pass as a supplement.
+
+    The wave is delivered first if it hasn't been. Each call adds a numbered supplement; nothing is
+    sent twice or recalled. Returns every record that the delivery held, with its ``row_count`` and
+    whether it has been ``released``.
     """
     migration = Migration(spark, source_dir, settings)
+    outbox, part = _open_outbox(migration, outbox_dir), f"wave={settings.wave}"
     migration.ensure_staged()
     wave = WavePreview(migration)
-    held = materialize(wave.failed().distinct().toDF("service_instance_id"))
-
-    def divided(table: str, keys: DataFrame, keep, hold) -> list:
-        staged, key = wave.staged(table), TARGETS[table].record_column
-        return [
-            replace(table, keep(staged, keys, key), settings.wave),
-            replace(f"held_{table}", hold(staged, keys, key), settings.wave),
-        ]
-
-    writes = [
-        write
-        for table in SUBSCRIBER_TARGETS
-        for write in divided(table, held, keep=anti_join, hold=semi_join)
-    ]
-    served = anti_join(wave.staged("services"), held, "service_instance_id")
-    writes += divided("customers", served, keep=semi_join, hold=anti_join)
-    with open_outbox(migration, outbox_dir).transaction() as outbox:
-        outbox.write(*writes)
-        entries = [_manifest_entry(outbox, table, settings.wave) for table in TARGETS]
-        (manifest,) = outbox.write(replace("manifest", stack(*entries), settings.wave))
-    return manifest.drop("folder", WAVE)
-
-
-def _manifest_entry(outbox: Transaction, table: str, wave: int) -> DataFrame:
+    if not outbox.files.exists(f"manifest/{part}"):
+        _send(outbox, wave.staged_tables(), wave.failed(), "{}/" + part, part)
+
+    held, supplements = _folders("held_{}/" + part), "supplement_{}/" + part
+    number = len(outbox.files.names(supplements.format("manifest"))) + 1
+    waiting, failed = _read(spark, outbox.files, held), _judge_with_fresh_names(wave)
+    _send(outbox, waiting, failed, f"{supplements}/number={number}", part)
+
+    def records(folders: Mapping[str, str], released: bool) -> DataFrame:
+        counts = staging.record_counts(_read(spark, outbox.files, folders))
+        return counts.withColumn("released", F.lit(released))
+
+    return stack(records(_folders(supplements), True), records(held, False))
+
+
+def _judge_with_fresh_names(wave: WavePreview) -> DataFrame:
+    """Publish refreshed names and the errors under them; return the subscribers that still fail."""
+    staged, number, options = wave.staged_tables(), wave.wave, wave.options
+    with wave.store.transaction() as tables:
+        local, remote = tables.read("customer_names", number), wave.sources.remote_names(number)
+        fresh = replace("customer_names", names.upserted_names(local, remote), number)
+        (fresh,) = tables.write(fresh)
+        bad_names = validation.name_findings(fresh, staged["services"], options)
+        errors = validation.error_report(staged, bad_names, number, options)
+        (errors,) = tables.write(replace("errors", errors))
+    wrong = validation.miscounted(staged, fresh, wave.crosswalk(), wave.listed(), options)
+    return stack(errors.select("subscriber_id"), wrong.select("subscriber_id"))
+
+
+def _send(
+    outbox: Handover,
+    rows: Mapping[str, DataFrame],
+    failed: DataFrame,
+    pattern: str,
+    part: str,
+    outdated: Sequence[str] = (),
+) -> None:
+    """Put what passes in the folders of ``pattern``, hold the rest, and add a manifest last."""
+    spark = failed.sparkSession
+    failed = materialize(failed.distinct().toDF("service_instance_id"))
+    served = anti_join(rows["services"], failed, "service_instance_id")
+    sent, held = _folders(pattern), _folders("held_{}/" + part)
+    contents, manifest = {}, pattern.format("manifest")
+    for table, target in TARGETS.items():
+        keys, named, other = (served, sent, held) if table == "customers" else (failed, held, sent)
+        for folders, choose in ((named, semi_join), (other, anti_join)):
+            chosen = choose(rows[table], keys, target.record_column)
+            contents[folders[table]] = conform(chosen, target.schema)
+
+    with outbox.replacing([*outdated, *contents, manifest]) as draft:
+        in_parallel(spark, lambda name: contents[name].write.parquet(draft.path(name)), contents)
+        gone, kept = _read(spark, draft, sent), _read(spark, draft, held)
+        entries = stack(*[_manifest_entry(table, gone[table], kept[table]) for table in TARGETS])
+        entries.coalesce(1).write.parquet(draft.path(manifest))
+
+
+def _manifest_entry(table: str, sent: DataFrame, held: DataFrame) -> DataFrame:
     record = F.col(TARGETS[table].record_column).alias("record_id")
     rows = stack(
-        outbox.read(table, wave).select(record, F.lit(True).alias("delivered")),
-        outbox.read(f"held_{table}", wave).select(F.lit(False).alias("delivered")),
+        sent.select(record, F.lit(True).alias("delivered")),
+        held.select(F.lit(False).alias("delivered")),
     )
-    (folder,) = outbox.folders(table, wave)
     return rows.agg(
         F.lit(table).alias("table_name"),
         F.count_if("delivered").alias("delivered_rows"),
         F.count_if(~F.col("delivered")).alias("held_rows"),
         F.count_distinct("record_id").alias("delivered_records"),
-        F.lit(folder).alias("folder"),
-        F.lit(wave).alias(WAVE),
     )
 
 
@@ -88,10 +164,12 @@ def export_service_attrs(
 ) -> DataFrame:
     """Write the wave's characteristics as numbered lines, sorted by service, name and value.
 
-    Reading the files of ``service_attr_lines`` in name order gives the lines in order.
+    They replace ``service_attr_lines/wave=N`` in the outbox. Reading its files in the order of
+    their paths gives the lines in order.
     """
-    wave = WavePreview.open(spark, source_dir, settings)
-    lines = number_lines(wave.staged("service_attrs"), lines_per_file)
-    outbox = open_outbox(wave.migration, outbox_dir)
-    (lines,) = outbox.publish(replace("service_attr_lines", lines, settings.wave))
-    return lines
+    wave = WavePreview.open(spark, source_dir, settings, ["service_attrs"])
+    outbox, name = _open_outbox(wave.migration, outbox_dir), f"service_attr_lines/wave={wave.wave}"
+    with outbox.replacing([name]) as draft:
+        write_lines(wave.staged("service_attrs"), draft.path(name), lines_per_file)
+    reader = spark.read.schema(ATTRIBUTE_LINES)
+    return reader.parquet(outbox.files.path(name), recursiveFileLookup=True)

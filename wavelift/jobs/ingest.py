@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from wavelift.schemas import WAVE
 from wavelift.session import in_parallel, materialize, scratch_path
 from wavelift.settings import DEFAULTS, Settings
 from wavelift.sources.extract import RAW_LINE, read_extract
+from wavelift.sources.files import Folder
+from wavelift.sources.handover import Handover
 from wavelift.sources.inputs import Sources
 from wavelift.sources.store import TableStore, replace
 
@@ -31,19 +35,33 @@ def ingest_sources(
 
     Nothing is written if any table lacks a column or has a wrong type. The copy is an input folder
     for the other jobs, partitioned by ``repo`` so that they scan only the repository they need.
-    ``cleaned_dir`` must not hold the tables yet.
+    It goes to ``cleaned_dir``, by default ``sources`` in the store, and replaces an earlier one.
     """
-    sources = Sources(spark, source_dir, settings)
-    copies = Sources(spark, cleaned_dir or scratch_path(spark, "cleaned"))
+    migration = Migration(spark, source_dir, settings)
+    sources = migration.sources
     sources.verify(*schemas.INPUTS)
+    copies = {f"{table}.parquet": sources.table(table) for table in schemas.INPUTS}
+    write_input_folder(sources, copies, cleaned_dir or migration.store.files.path("sources"))
+    return stack(*[_column_counts(table, sources.raw(table)) for table in schemas.INPUTS])
 
-    def copy(table: str) -> None:
-        rows = sources.table(table)
-        folders = "repo" if "repo" in rows.columns else None
-        rows.write.parquet(copies.path(table), partitionBy=folders)
 
-    in_parallel(spark, copy, schemas.INPUTS)
-    return stack(*[_column_counts(table, sources.raw(table)) for table in schemas.INPUTS])
+def write_input_folder(sources: Sources, tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Replace the named entries of a folder with tables made from ``sources``, by ``repo``."""
+    spark = sources.spark
+    read = {Folder(spark, path).uri for table in schemas.INPUTS for path in sources.paths(table)}
+    if any(Folder(spark, f"{folder}/{name}").uri in read for name in tables):
+        raise ValueError(f"{folder} holds the input tables, which are never replaced")
+
+    with Handover(spark, folder).replacing(list(tables)) as draft:
+
+        def write(name: str) -> None:
+            rows, path = tables[name], draft.path(name)
+            rows.write.parquet(path, partitionBy="repo" if "repo" in rows.columns else None)
+            # Without rows, a partitioned table has no file to carry its schema.
+            if not draft.names(name):
+                rows.limit(0).write.parquet(path, mode="append")
+
+        in_parallel(spark, write, tables)
 
 
 def _column_counts(table: str, rows: DataFrame) -> DataFrame:

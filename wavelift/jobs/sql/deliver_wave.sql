@@ -1,6 +1,4 @@
-WITH held AS (
-    SELECT subscriber_id FROM $error_report UNION SELECT subscriber_id FROM $reconcile_detail
-),
+WITH held AS $failed_subscribers,
 served AS (SELECT customer_id FROM $stage_services WHERE service_instance_id NOT IN (FROM held)),
 records AS (
     SELECT *,

@@ -15,7 +15,7 @@ from wavelift.operators.reshape import COPIES, tally
 from wavelift.session import materialize
 
 # Spark pads file numbers to five digits; beyond that, name order and number order part ways.
-_MAX_FILES = 100_000
+_FILES_PER_FOLDER = 100_000
 _SAMPLE_BUCKET_BITS = 14
 
 
@@ -46,30 +46,32 @@ def running_total(
     return joined.select(*rows.columns, before.alias(name)), grand_total
 
 
-def number_lines(rows: DataFrame, lines_per_file: int) -> DataFrame:
-    """Sort by all columns, nulls last, and add a gapless ``line_number`` that starts at 1.
+def write_lines(rows: DataFrame, path: str, lines_per_file: int) -> None:
+    """Write rows sorted by all columns, nulls last, with a gapless ``line_number`` from 1.
 
-    Partition ``i`` of the result holds the ``i``-th run of lines in order, so writing it gives
-    equally long files whose names sort like their rows. Equal rows travel as one counted row and
+    All files but the last have ``lines_per_file`` lines, and their paths sort like their rows.
+    More than 100,000 files are put in numbered subfolders. Equal rows travel as one counted row and
     are expanded in the files that they span, so a huge group of copies is split like any other.
     ``rows`` may already be counted.
     """
-    columns = rows.drop(COPIES).columns
+    if lines_per_file < 1:
+        raise ValueError(f"a file needs at least one line, not {lines_per_file}")
+    columns, size = rows.drop(COPIES).columns, lines_per_file
     order = [F.col(name).asc_nulls_last() for name in columns]
     runs, lines = running_total(tally(rows), order, COPIES, "_before")
-    size = max(lines_per_file, -(-lines // _MAX_FILES))
-    files = f"sequence(_before div {size}, (_before + {COPIES} - 1) div {size})"
-    pieces = runs.selectExpr("*", f"explode({files}) AS _file").selectExpr(
+    spanned = f"sequence(_before div {size}, (_before + {COPIES} - 1) div {size})"
+    pieces = runs.selectExpr("*", f"explode({spanned}) AS _file").selectExpr(
         *columns,
         "CAST(_file AS int) AS _file",
+        f"format_string('%05d', _file div {_FILES_PER_FOLDER}) AS volume",
         f"greatest(_before, _file * {size}) + 1 AS _first",
         f"least(_before + {COPIES}, (_file + 1) * {size}) AS _last",
     )
-    return (
-        pieces.repartitionById(max(1, -(-lines // size)), "_file")
-        .sortWithinPartitions("_first")
-        .select(F.explode(F.sequence("_first", "_last")).alias("line_number"), *columns)
-    )
+    files = max(1, -(-lines // size))
+    volumes = ["volume"] if files > _FILES_PER_FOLDER else []
+    number = F.explode(F.sequence("_first", "_last")).alias("line_number")
+    numbered = pieces.repartitionById(files, "_file").select(number, *columns, *volumes)
+    numbered.sortWithinPartitions(*volumes, "line_number").write.parquet(path, partitionBy=volumes)
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: int) -> DataFrame:

@@ -151,6 +151,10 @@ TARGETS = {
 SUBSCRIBER_TARGETS = ("services", "service_attrs", "service_points")
 PROGRESS_FLAGS = tuple(target.progress_flag for target in TARGETS.values())
 
+# What is handed to the target besides its four tables.
+MANIFEST = _schema(table_name=_TEXT, delivered_rows=_LONG, held_rows=_LONG, delivered_records=_LONG)
+ATTRIBUTE_LINES = StructType([StructField("line_number", _LONG), *TARGETS["service_attrs"].schema])
+
 # The tables that one wave changes on its way from selection to confirmation.
 WAVE_TABLES = {
     "whitelist": WHITELIST,
@@ -188,19 +192,6 @@ STORED = {
         started_rows=_LONG,
         finished_rows=_LONG,
     ),
-    # Handed to the target.
-    **{f"held_{name}": target.schema for name, target in TARGETS.items()},
-    "manifest": _schema(
-        table_name=_TEXT,
-        delivered_rows=_LONG,
-        held_rows=_LONG,
-        delivered_records=_LONG,
-        folder=_TEXT,
-        mig_load_num=_LONG,
-    ),
-    "service_attr_lines": _schema(
-        line_number=_LONG, service_instance_id=_TEXT, name=_TEXT, value=_TEXT, mig_load_num=_LONG
-    ),
     # Kept current by streams.
     "ack_counts": _schema(
         target_table=_TEXT,

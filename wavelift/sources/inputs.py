@@ -12,7 +12,7 @@ from wavelift.functions.text import empty_as_null
 from wavelift.operators.reshape import stack
 from wavelift.session import in_parallel, materialize
 from wavelift.settings import DEFAULTS, Settings
-from wavelift.sources.external import ExternalTable, SchemaError
+from wavelift.sources.external import CATALOG, ExternalTable, SchemaError
 
 # A table that follows from the sources alone, whatever the wave.
 Derivation = Callable[["Sources"], DataFrame]
@@ -64,6 +64,10 @@ class Sources:
         in_folder = ExternalTable("parquet", f"{self._folder}/{table}.parquet")
         return self._elsewhere.get(table) or [in_folder]
 
+    def paths(self, table: str) -> list[str]:
+        """The locations of those parts of a table that are files."""
+        return [part.location for part in self.parts(table) if part.format not in (CATALOG, "jdbc")]
+
     def verify(self, *tables: str) -> None:
         """Open tables now, so that a job refuses them before it writes anything."""
         in_parallel(self.spark, self.raw, tables)
