@@ -44,7 +44,8 @@ def results(request, spark, folders):
     ]
 
     def run(job, inputs):
-        return BATCH_JOBS[job](spark, str(folders[inputs])).toArrow()
+        own = {"output_schema": inputs} if job == "migrate_in_catalog" else {}
+        return BATCH_JOBS[job](spark, str(folders[inputs]), **own).toArrow()
 
     pool = ThreadPoolExecutor(5)
     yield {case: pool.submit(run, *case) for case in cases}

@@ -1,5 +1,6 @@
 """Jobs that change tables. Each takes a session, an input folder and :class:`Settings`."""
 
+from wavelift.jobs.catalog import migrate_in_catalog
 from wavelift.jobs.delivery import deliver_wave, export_service_attrs, release_held_records
 from wavelift.jobs.ingest import ingest_sources, load_names_extract, read_target_acks
 from wavelift.jobs.repairs import (
@@ -13,6 +14,7 @@ from wavelift.jobs.repairs import (
     withdraw_wave,
 )
 from wavelift.jobs.resets import rerun_wave, reset_and_restage, reset_tables
+from wavelift.jobs.source_repair import repair_sources
 from wavelift.jobs.steps import (
     error_report,
     progress_fill_customer,
@@ -48,6 +50,7 @@ __all__ = [
     "follow_up_wave",
     "ingest_sources",
     "load_names_extract",
+    "migrate_in_catalog",
     "migrate_wave",
     "progress_fill_customer",
     "progress_register",
@@ -55,6 +58,7 @@ __all__ = [
     "read_target_acks",
     "refresh_progress_customers",
     "release_held_records",
+    "repair_sources",
     "replay_waves",
     "rerun_wave",
     "reset_and_restage",

@@ -25,9 +25,14 @@ class Folder:
         """The full path of an entry."""
         return f"{self.root}/{name}"
 
+    @property
+    def qualified(self) -> str:
+        """The folder's path with its scheme, which means the same in any session."""
+        return self._fs.makeQualified(self._hadoop_path(self.root)).toString()
+
     @property
     def uri(self) -> str:
-        """The folder's address with its scheme, for libraries other than Spark."""
+        """The same with odd characters escaped, for libraries other than Spark."""
         return self._fs.makeQualified(self._hadoop_path(self.root)).toUri().toASCIIString()
 
     def create_until_exit(self) -> None:

@@ -14,6 +14,9 @@ from wavelift.session import in_parallel, materialize
 from wavelift.settings import DEFAULTS, Settings
 from wavelift.sources.external import CATALOG, ExternalTable, SchemaError
 
+# The written tables whose first rows come with the inputs.
+STATE_TABLES = ("whitelist", "progress", "customer_names")
+
 # A table that follows from the sources alone, whatever the wave.
 Derivation = Callable[["Sources"], DataFrame]
 
@@ -185,4 +188,4 @@ class Sources:
         """What a written table holds before its first write, if the input folder supplies it."""
         if table == "customer_names":
             return self.table(table, repo=codes.LOCAL).drop("repo")
-        return self.table(table) if table in ("whitelist", "progress") else None
+        return self.table(table) if table in STATE_TABLES else None
