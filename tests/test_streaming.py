@@ -7,10 +7,12 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.estate import DAY, WAVE, Estate
 from tests.support import arrow_table, bag
-from wavelift import Migration, Settings, codes
+from wavelift import Migration, Settings, codes, jobs
+from wavelift.operators.buckets import BucketedTable
 from wavelift.schemas import INPUTS
 from wavelift.sources.store import TableStore
 from wavelift.streaming import monitors, overdue, runner, stages
@@ -34,15 +36,17 @@ class Harness:
             self.spark, self.sources, Settings(WAVE, store_dir=str(self.folder / "store"))
         )
 
-    def arrive(self, arrivals: Estate) -> None:
-        for table in self.tables:
+    def arrive(self, *batches: Estate) -> None:
+        for arrivals, table in itertools.product(batches, self.tables):
             file = self.folder / table / f"{next(self.numbers)}.parquet"
             pq.write_table(arrow_table(INPUTS[table], arrivals.rows[table]), file)
         self.run()
 
     def run(self) -> None:
-        feeds = [read_feed(self.spark, str(self.folder / table), table) for table in self.tables]
-        self.start(*feeds, self.migration(), Pace(state_partitions=2)).awaitTermination()
+        feeds = [read_feed(self.spark, str(self.folder / table), table, 1) for table in self.tables]
+        pace = Pace(state_partitions=2, retention=timedelta(0))
+        self.query = self.start(*feeds, self.migration(), pace)
+        self.query.awaitTermination()
 
     def redeliver_last_batch(self) -> None:
         """Act as if the process died after the store's commit but before Spark's own."""
@@ -189,3 +193,64 @@ def test_the_ledger_follows_the_answers(stream):
     assert bag(acks.migration().store.read("progress")) == bag(
         [("a", *"YNNY", "Ca"), ("a", *"YNNY", "Ca"), ("b", *"NNYN", None)]
     )
+
+
+def test_small_batches_leave_a_large_ledger_alone_and_the_store_bounded(stream):
+    estate = Estate()
+    for number in range(5000):
+        estate.progress(f"s{number}")
+    acks = stream(stages.confirm_continuously, "load_acks", estate=estate)
+    acks.arrive(Estate())
+    store = acks.migration().store
+    ledger = store.folders("progress")
+    acks.arrive(*[Estate().ack(f"s{number}") for number in range(50)])
+    assert store.folders("progress") == ledger
+    assert store.read("progress").where("service_flg = 'Y'").count() == 50
+    assert len(list(acks.folder.glob("store/progress*/*"))) < 20
+    assert max(file.stat().st_size for file in acks.folder.glob("store/commits/*.json")) < 1500
+
+
+def test_a_hold_is_not_applied_to_rows_that_are_listed_after_it(spark, stream):
+    estate = Estate().subscriber("a").listed("a").listed("a", wave=WAVE - 1)
+    items = stream(stages.hold_open_orders, "order_items", estate=estate)
+    items.arrive(Estate().captured_order("a", "Ha", "open", None))
+    migration = items.migration()
+    assert not migration.store.folders("whitelist")
+    listed = jobs.select_wave(spark, items.sources, migration.settings)
+    assert bag(listed.select("mig_load_num", "mig_status_flg")) == bag(
+        [(WAVE - 1, "Y"), (WAVE, "N"), (WAVE, "Y")]
+    )
+
+
+def test_the_backlog_is_the_same_once_its_change_log_is_merged(stream, monkeypatch):
+    monkeypatch.setattr(runner, "_COMPACT_AT_WRITES", 2)
+    both = stream(overdue.watch_overdue, "whitelist", "load_acks")
+    both.arrive(Estate().listed("late").listed("never"), Estate().ack("early"))
+    assert not both.migration().store.folders("overdue_selections_changes")
+    both.arrive(Estate().listed("early").ack("late", created=DAY + HOUR))
+    backlog = both.migration().store.read("overdue_selections")
+    assert bag(backlog.select("subscriber_id")) == bag([("never",)])
+
+
+def test_staging_batches_are_compacted_and_count_as_the_waves_staging(stream, monkeypatch):
+    monkeypatch.setattr(runner, "_COMPACT_AT_WRITES", 2)
+    estate = Estate().subscriber("a").subscriber("b").subscriber("c")
+    whitelist = stream(stages.stage_services_continuously, "whitelist", estate=estate)
+    whitelist.arrive(*[Estate().listed(name) for name in "abc"])
+    migration = whitelist.migration()
+    assert bag(migration.store.read("services").select("service_instance_id")) == bag(zip("abc"))
+    assert len(migration.store.folders("services")) == 1 and migration.is_staged("services")
+
+
+def test_state_is_on_disk_and_the_callers_session_is_left_alone(spark, stream):
+    before, names = spark.conf.getAll, stream(monitors.follow_names, "customer_names")
+    names.arrive(Estate().names("c"))
+    (state,) = names.query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2 and "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.getAll == before
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark):
+    near = BucketedTable(spark.range(2000), "id", buckets=20).near(spark.range(7, 8))
+    assert 7 in {row.id for row in near.collect()} and near.count() < 200
+    assert near.select(F.input_file_name()).distinct().count() == 1

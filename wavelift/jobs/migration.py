@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wavelift.operators.changes import insert
 from wavelift.operators.reshape import stack
-from wavelift.plans import confirmation, names, selection, staging, validation
+from wavelift.plans import confirmation, deadlines, names, selection, staging, validation
 from wavelift.schemas import INPUTS, SUBSCRIBER_TARGETS, TARGETS, WAVE
 from wavelift.session import materialize, scratch_path
 from wavelift.settings import DEFAULTS, Settings
@@ -36,6 +36,13 @@ _STEP_TABLES = {
     "summarize": {"replay_summary"},
 }
 
+# How the change logs of streams apply to their tables.
+_MERGES = {
+    "progress": confirmation.set_flags,
+    "whitelist": selection.apply_holds,
+    "overdue_selections": deadlines.still_unanswered,
+}
+
 
 class AmbiguousMatchError(RuntimeError):
     """A lookup that needs one match found several, and the run is set to abort."""
@@ -55,7 +62,7 @@ class Migration:
         self.settings = settings
         self.sources = Sources(spark, source_dir, settings)
         root = settings.store_dir or scratch_path(spark, "store")
-        self.store = TableStore(spark, root, self.sources.initial_state)
+        self.store = TableStore(spark, root, self.sources.initial_state, _MERGES)
 
     @property
     def wave(self) -> int:

@@ -86,6 +86,11 @@ def exclude(whitelist: DataFrame, subscribers: DataFrame, wave: int) -> DataFram
     return update_in(whitelist, subscribers, "subscriber_id", _EXCLUDED, F.col(WAVE) == wave)
 
 
+def apply_holds(whitelist: DataFrame, holds: DataFrame) -> DataFrame:
+    """Set the rows of each held pair of subscriber and wave to 'N'."""
+    return update_in(whitelist, holds, ["subscriber_id", WAVE], _EXCLUDED)
+
+
 def exclusions(sources: Sources, progress: DataFrame, options: Options) -> DataFrame:
     """One row per subscriber that something holds back, with a flag per reason.
 

@@ -168,6 +168,8 @@ WAVE_TABLES = {
     ),
 }
 
+_OVERDUE = _schema(subscriber_id=_TEXT, mig_load_num=_LONG, selected_at=_TIME, due_at=_TIME)
+
 # Every table that a store can hold.
 STORED = {
     **WAVE_TABLES,
@@ -212,15 +214,9 @@ STORED = {
     "latest_names": extended(NAMES, batch_id=_LONG),
     "admitted_subscribers": _schema(subscriber_id=_TEXT),
     "order_holds": _schema(subscriber_id=_TEXT, order_id=_TEXT, mig_load_num=_LONG),
-    "overdue_changes": _schema(
-        subscriber_id=_TEXT,
-        mig_load_num=_LONG,
-        period=_LONG,
-        selected_at=_TIME,
-        earliest=_TIME,
-        latest=_TIME,
-    ),
-    "overdue_selections": _schema(
-        subscriber_id=_TEXT, mig_load_num=_LONG, selected_at=_TIME, due_at=_TIME
-    ),
+    "overdue_selections": _OVERDUE,
+    # Change logs, which streams append to instead of rewriting the table of that name.
+    "progress_changes": _schema(target_table=_TEXT, record_id=_TEXT),
+    "whitelist_changes": _schema(subscriber_id=_TEXT, mig_load_num=_LONG),
+    "overdue_selections_changes": extended(_OVERDUE, period=_LONG, earliest=_TIME, latest=_TIME),
 }

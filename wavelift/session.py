@@ -20,7 +20,6 @@ _Result = TypeVar("_Result")
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _CONF = {
     # Adaptive execution splits hot join keys, and joins by hash instead of sorting once it has
     # measured that every partition of one side fits.
@@ -32,9 +31,6 @@ _CONF = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Streams drop no late rows, so their state grows with the keys and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The jobs run unattended, so nothing is recorded for interactive use.
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

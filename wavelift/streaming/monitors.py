@@ -50,8 +50,7 @@ def count_acks(
         ACK_COUNTS.upsert(counts.where("new_rows > 0").withColumn("alert", alert), batch_id, tables)
 
     new = first_arrivals(cleaned(acks).dropna(subset="created"))
-    store = migration.store
-    return start_stream(new, store, ACK_COUNTS.name, apply_batch, pace, output_mode="update")
+    return start_stream(new, migration.store, ACK_COUNTS.name, apply_batch, pace)
 
 
 def announce_completions(

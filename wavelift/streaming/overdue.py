@@ -1,34 +1,29 @@
 """Selections that the target hasn't answered in time.
 
 A stream-to-stream outer join would need watermarks, which drop late rows and hold back the latest
-selections, and it would pair every selection of a subscriber with every answer. Instead time is
-cut into periods as long as the deadline. A selection's window then touches two periods, and is
-answered exactly if the first one's latest answer or the second one's earliest falls within it. So
-two times per subscriber, wave and period are all the state that answers need, and a batch reads
-only the periods that it touches.
+selections, and it would pair every selection of a subscriber with every answer. Instead the state
+is the first and last answer of each period, as in :mod:`wavelift.plans.deadlines`. A batch reads
+only the periods that it touches, and writes only those and its selections, to a change log.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wavelift import codes
-from wavelift.functions.logic import in_any_row
-from wavelift.functions.times import seconds_between, wall_clock
 from wavelift.jobs.migration import Migration
-from wavelift.operators.joins import spread_join
 from wavelift.operators.reshape import stack
+from wavelift.plans.deadlines import PERIOD_KEY, period, with_periods
 from wavelift.schemas import WAVE
 from wavelift.sources.inputs import cleaned
-from wavelift.sources.store import Transaction, replace
-from wavelift.streaming.runner import CATCH_UP, Pace, start_stream
+from wavelift.sources.store import Transaction
+from wavelift.streaming.runner import CATCH_UP, Pace, amend, start_stream
 
-_EPOCH = datetime(1970, 1, 1)
-_PERIOD_KEY = ["subscriber_id", WAVE, "period"]
+_TABLE = "overdue_selections"
 
 
 def watch_overdue(
@@ -43,60 +38,32 @@ def watch_overdue(
     Either stream may run ahead of the other. A selection is listed from its arrival until a
     timely answer is seen, so while the streams run, readers compare ``due_at`` with the clock.
     """
-    selections = cleaned(whitelist, mig_status_flg=codes.YES).selectExpr(
-        "subscriber_id", WAVE, "created AS selected_at"
+    selections = cleaned(whitelist, mig_status_flg=codes.YES).select(
+        "subscriber_id",
+        WAVE,
+        F.col("created").alias("selected_at"),
+        (F.col("created") + F.lit(deadline)).alias("due_at"),
     )
-    answers = cleaned(acks, target_table="services").selectExpr(
-        "record_id AS subscriber_id", WAVE, "created AS answered_at"
+    answers = cleaned(acks, target_table="services").select(
+        F.col("record_id").alias("subscriber_id"),
+        WAVE,
+        F.col("created").alias("answered_at"),
+        period("created", F.lit(int(deadline.total_seconds()))).alias("period"),
     )
 
     def apply_batch(batch: DataFrame, batch_id: int, tables: Transaction) -> None:
-        # Written first, so that the stateful batch is read once and whole.
-        (changes,) = tables.write(replace("overdue_changes", batch))
-        fresh = changes.where("selected_at IS NOT NULL")
-        waiting = stack(tables.read("overdue_selections"), fresh).select(selections.columns)
-        periods = changes.where("earliest IS NOT NULL").drop("selected_at")
-        tables.write(replace("overdue_selections", _unanswered(waiting, periods, deadline)))
+        amend(tables, _TABLE, batch)
 
-    changes = _changes(selections.dropna(), answers.dropna(), deadline)
-    name = "overdue_selections"
-    return start_stream(changes, migration.store, name, apply_batch, pace, output_mode="update")
+    changes = _changes(selections.dropna(), answers.dropna())
+    return start_stream(changes, migration.store, _TABLE, apply_batch, pace, output_mode="update")
 
 
-def _period(time: str, deadline: timedelta) -> Column:
-    seconds = F.floor(seconds_between(wall_clock(_EPOCH), F.col(time))).cast("long")
-    return F.floor(seconds / int(deadline.total_seconds()))
-
-
-def _with_periods(selections: DataFrame, deadline: timedelta) -> DataFrame:
-    """Each selection twice, with either ``period`` that its window touches."""
-    first = _period("selected_at", deadline)
-    return selections.withColumn("period", F.explode(F.array(first, first + 1)))
-
-
-def _changes(selections: DataFrame, answers: DataFrame, deadline: timedelta) -> DataFrame:
+def _changes(selections: DataFrame, answers: DataFrame) -> DataFrame:
     """Per batch its selections, and the ``earliest`` and ``latest`` answer of each period in play.
 
     A selection also sends an empty row to its two periods, which brings out what they remember.
     """
-    events = stack(
-        selections,
-        _with_periods(selections, deadline).drop("selected_at"),
-        answers.withColumn("period", _period("answered_at", deadline)),
-    )
-    return events.groupBy(*_PERIOD_KEY, "selected_at").agg(
+    events = stack(selections, with_periods(selections).select(PERIOD_KEY), answers)
+    return events.groupBy(*PERIOD_KEY, "selected_at", "due_at").agg(
         F.min("answered_at").alias("earliest"), F.max("answered_at").alias("latest")
     )
-
-
-def _unanswered(selections: DataFrame, periods: DataFrame, deadline: timedelta) -> DataFrame:
-    windows = selections.withColumn("due_at", F.col("selected_at") + F.lit(deadline))
-    in_time = F.expr(
-        "earliest BETWEEN selected_at AND due_at OR latest BETWEEN selected_at AND due_at"
-    )
-    return (
-        spread_join(_with_periods(windows, deadline), periods, _PERIOD_KEY, "left")
-        .groupBy(*windows.columns)
-        .agg(in_any_row(in_time).alias("answered"))
-        .where("NOT answered")
-    )

@@ -1,9 +1,12 @@
-"""Reading feeds, and writing micro-batches to the store exactly once."""
+"""Reading feeds, and writing micro-batches to the store exactly once and at their own cost."""
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +15,22 @@ from pyspark.sql.streaming import StreamingQuery
 from wavelift.operators.reshape import greatest_row
 from wavelift.schemas import BATCH, INPUTS
 from wavelift.session import SHUFFLE_PARTITIONS, task_count
-from wavelift.sources.store import TableStore, Transaction, append, replace
+from wavelift.sources.store import TableStore, Transaction, append, change_log, replace
 
-# A table that a stream appends to and reads again is rewritten after this many writes.
+# A wave of a table that a stream appends to is compacted once it has this many folders.
 _COMPACT_AT_WRITES = 16
+# A change log is merged into its table once the table is at most this many times as large.
+_MERGE_AT_RATIO = 4
+_SALTS = 64
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+# Streams drop no late rows, so their state grows with the keys and must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(
@@ -27,15 +42,20 @@ def read_feed(
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+    """Each distinct row of a stream once, in the batch that first brings it.
 
-    ``dropDuplicates`` would send every copy of a row to the one task that holds its state. This
-    aggregation merges copies before the shuffle. A batch has one timestamp, also when it is
-    delivered again, so a row is new exactly if it was first and last seen at the same time.
+    The state is a 16-byte digest per row. Copies are first thinned out under a salt, so the task
+    that holds a row's state sees only a few of them however many arrive.
     """
-    seen = rows.withColumn("_seen", F.current_timestamp())
-    verdicts = seen.groupBy(*rows.columns).agg((F.min("_seen") == F.max("_seen")).alias("_new"))
-    return verdicts.where("_new").drop("_new")
+    content = F.to_json(F.struct(*rows.columns), _EXACT_TIMES)
+    keyed = rows.withColumns(
+        {
+            "_digest": F.unhex(F.substring(F.sha2(content, 256), 1, 32)),
+            "_salt": F.spark_partition_id() % _SALTS,
+        }
+    )
+    thinned = keyed.dropDuplicates(["_digest", "_salt"])
+    return thinned.dropDuplicates(["_digest"]).select(rows.columns)
 
 
 @dataclass(frozen=True)
@@ -46,10 +66,13 @@ class Pace:
         interval: The time between batches, such as ``"5 minutes"``. Without it the stream works
             through what has arrived and stops, which suits a scheduler.
         state_partitions: Fixed at a stream's first start. By default at least one per core.
+        retention: How long readers get to finish with a table version that the stream wrote and
+            has since superseded. After that the stream deletes it.
     """
 
     interval: str | None = None
     state_partitions: int | None = None
+    retention: timedelta = timedelta(hours=6)
 
 
 CATCH_UP = Pace()
@@ -62,12 +85,13 @@ def start_stream(
     apply_batch: Callable[[DataFrame, int, Transaction], object],
     pace: Pace,
     output_mode: str = "append",
+    steps: Sequence[str] = (),
 ) -> StreamingQuery:
     """Pass each micro-batch to ``apply_batch`` inside a transaction that records the batch id.
 
     After a stop Spark delivers the last batch again. If its transaction was committed it is
     skipped, and otherwise none of it was ever visible. The checkpoint lives in the store, so the
-    two can't drift apart.
+    two can't drift apart. ``steps`` are those of a batch job for which the stream stands in.
     """
     step = f"stream {name}"
 
@@ -76,30 +100,66 @@ def start_stream(
             # Stateful operators only save their state once the batch has been read.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction(step, position=batch_id) as tables:
+        with store.transaction(step, *steps, position=batch_id) as tables:
             apply_batch(batch, batch_id, tables)
+        store.sweep(pace.retention)
 
+    partitions = pace.state_partitions or task_count(rows.sparkSession)
+    rows = _in_own_session(rows, {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: str(partitions)})
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = (
+    return (
         rows.writeStream.foreachBatch(publish)
         .outputMode(output_mode)
         .option("checkpointLocation", store.files.path(f"streams/{name}"))
         .trigger(**trigger)
+        .start()
     )
-    # A stream copies the session's settings when it starts, and has no option of its own for this.
-    spark = rows.sparkSession
-    usual = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, pace.state_partitions or task_count(spark))
+
+
+def _in_own_session(rows: DataFrame, conf: dict[str, str]) -> DataFrame:
+    """``rows`` in a copy of their session. A stream has no settings but those of its session."""
+    shared = rows.sparkSession
+    own = shared.newSession()
+    for key, value in (shared.conf.getAll | conf).items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        return writer.start()
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+        shared.catalog.dropGlobalTempView(view)
 
 
-def compact(tables: Transaction, name: str, merged: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace a table by its ``merged`` rows if many batches have appended to it."""
-    if tables.write_count(name) >= _COMPACT_AT_WRITES:
-        tables.write(replace(name, merged(tables.read(name))))
+def compact(
+    tables: Transaction, name: str, merged: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> bool:
+    """Rewrite the newest folders of each wave that has many as one; say whether any had.
+
+    An older folder is included only if it is at most twice as large as all newer ones together,
+    so a row is rewritten a logarithmic number of times.
+    """
+    waves = defaultdict(list)
+    for folder in tables.folders(name):
+        waves[folder.partition("/wave=")[2]].append(folder)
+    crowded = [folders for folders in waves.values() if len(folders) >= _COMPACT_AT_WRITES]
+    for folders in crowded:
+        sizes = [tables.size([folder]) for folder in folders]
+        small = (at for at, size in enumerate(sizes) if size <= 2 * sum(sizes[at + 1 :]))
+        tables.rewrite(name, folders[next(small, -2) :], merged)
+    return bool(crowded)
+
+
+def amend(tables: Transaction, name: str, changes: DataFrame, wave: int | None = None) -> None:
+    """Change a table without rewriting it: readers apply its change log.
+
+    The table is rewritten only when the log has grown to a good part of its size, so that the cost
+    of that is shared by as many changes.
+    """
+    log = change_log(name)
+    tables.write(append(log, changes, wave))
+    if compact(tables, log, lambda rows: rows.distinct()):
+        if tables.size(tables.folders(name)) <= _MERGE_AT_RATIO * tables.size(tables.folders(log)):
+            tables.write(replace(name, tables.read(name)))
 
 
 @dataclass(frozen=True)

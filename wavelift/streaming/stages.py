@@ -12,14 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wavelift import codes
 from wavelift.jobs.migration import Migration
+from wavelift.operators.buckets import BucketedTable
 from wavelift.operators.joins import semi_join, spread_join
 from wavelift.operators.reshape import stack
 from wavelift.plans import confirmation, orders, selection, staging
 from wavelift.schemas import WAVE
-from wavelift.session import in_parallel, materialize
+from wavelift.session import discard, in_parallel, materialize
 from wavelift.sources.inputs import cleaned, item_columns
 from wavelift.sources.store import Transaction, append, replace
-from wavelift.streaming.runner import CATCH_UP, Pace, compact, first_arrivals, start_stream
+from wavelift.streaming.runner import CATCH_UP, Pace, amend, compact, first_arrivals, start_stream
 
 
 def stage_services_continuously(
@@ -27,22 +28,27 @@ def stage_services_continuously(
 ) -> StreamingQuery:
     """Append a subscriber's services when its first 'Y' row arrives, and never again.
 
-    The product tables stand still, so they are joined once at the start, and a batch only picks
-    its subscribers from the result.
+    The product tables stand still, so they are joined once at the start. A batch reads only those
+    buckets of the result in which its subscribers are.
     """
-    wave, options = migration.wave, migration.settings.options
-    everyone = staging.Staging.prepare(migration.sources, None, wave, options, ["services"])
+    sources, wave, options = migration.sources, migration.wave, migration.settings.options
+    everyone = staging.wave_products(sources, None, options, ["services"])
+    everyone = BucketedTable(everyone, "subscriber_id")
 
     def apply_batch(batch: DataFrame, batch_id: int, tables: Transaction) -> None:
         # Written first, so that the stateful batch is read once and whole, whatever the joins do.
-        (subscribers,) = tables.write(append("admitted_subscribers", batch))
-        plan = everyone.limited_to(subscribers)
+        (subscribers,) = tables.write(replace("admitted_subscribers", batch))
+        products = semi_join(everyone.near(subscribers), subscribers, "subscriber_id")
+        plan = staging.Staging(sources, materialize(products), wave, options)
         report = migration.ambiguity_report(plan.ambiguities(["services"]))
         tables.write(append("services", plan.table("services"), wave), *report)
+        discard(plan.products)
+        compact(tables, "services")
+        compact(tables, "ambiguous_matches")
 
     newcomers = first_arrivals(staging.admitted(cleaned(whitelist), wave, options))
-    name = f"services_of_wave_{wave}"
-    return start_stream(newcomers, migration.store, name, apply_batch, pace, output_mode="update")
+    name, steps = f"services_of_wave_{wave}", [migration.step("stage services")]
+    return start_stream(newcomers, migration.store, name, apply_batch, pace, steps=steps)
 
 
 def hold_open_orders(
@@ -50,32 +56,33 @@ def hold_open_orders(
 ) -> StreamingQuery:
     """Turn selected subscribers to 'N' as soon as an unfinished order arrives for them.
 
-    ``items`` is the stream of order items. The blocking orders are logged in ``order_holds``, also
-    for subscribers that are already held, and holds are never lifted. Only the wave's own part of
-    the whitelist is rewritten, and only by a batch that brings a hold.
+    ``items`` is the stream of order items, and the selection is the one at the stream's start. The
+    blocking orders are logged in ``order_holds``, also for subscribers that are already held, and
+    holds are never lifted. A batch reads only the buckets of its own orders and products, and
+    writes only its holds.
     """
-    sources, wave = migration.sources, migration.wave
-    # The other tables stand still, so they are reduced once instead of in every batch.
-    headers, subscribers = in_parallel(
+    sources, store, wave = migration.sources, migration.store, migration.wave
+    chosen = selection.selected(store.read("whitelist", wave))
+    watched = stack(chosen, store.read("order_holds", wave))
+    carriers = semi_join(orders.ordering_subscribers(sources), watched, "subscriber_id").distinct()
+    headers, carriers = in_parallel(
         migration.spark,
-        materialize,
-        [orders.captured_orders(sources), orders.ordering_subscribers(sources).distinct()],
+        lambda table: BucketedTable(*table),
+        [(orders.captured_orders(sources), "order_id"), (carriers, "prod_ident")],
     )
 
     def apply_batch(batch: DataFrame, batch_id: int, tables: Transaction) -> None:
-        listed = tables.read("whitelist", wave)
-        watched = stack(selection.selected(listed), tables.read("order_holds", wave))
-        blocking = orders.blocking_items(batch, headers).select("order_id", "prod_ident").distinct()
-        carriers = semi_join(subscribers, watched, "subscriber_id")
-        holds = spread_join(carriers, blocking, "prod_ident")
+        blocking = orders.blocking_items(batch, headers.near(batch))
+        blocking = blocking.select("order_id", "prod_ident").distinct()
+        holds = spread_join(carriers.near(batch), blocking, "prod_ident")
         holds = holds.select("subscriber_id", "order_id", F.lit(wave).alias(WAVE)).distinct()
         (holds,) = tables.write(append("order_holds", holds, wave))
         if not holds.isEmpty():
-            tables.write(replace("whitelist", selection.exclude(listed, holds, wave), wave))
+            amend(tables, "whitelist", holds, wave)
         compact(tables, "order_holds", lambda logged: logged.distinct())
 
     captured = item_columns(cleaned(items, repo=codes.CAPTURE))
-    return start_stream(captured, migration.store, f"holds_of_wave_{wave}", apply_batch, pace)
+    return start_stream(captured, store, f"holds_of_wave_{wave}", apply_batch, pace)
 
 
 def held_subscribers(migration: Migration) -> DataFrame:
@@ -92,16 +99,16 @@ def confirm_continuously(
 ) -> StreamingQuery:
     """Keep the progress ledger current as the target's answers arrive.
 
-    Customers are filled in before the first batch. A batch with acceptances rewrites the ledger,
-    which has about a row per subscriber, so choose an interval of minutes for a large one.
+    Customers are filled in before the first batch. A batch writes only its own acceptances, to the
+    ledger's change log, which every reader of the store applies.
     """
     wave = migration.wave
-    migration.fill_customers()
+    if not migration.finished("fill customers"):
+        migration.fill_customers()
 
     def apply_batch(accepted: DataFrame, batch_id: int, tables: Transaction) -> None:
         if not accepted.isEmpty():
-            progress = confirmation.set_flags(tables.read("progress"), accepted)
-            tables.write(replace("progress", progress))
+            amend(tables, "progress", accepted.select("target_table", "record_id").distinct())
 
     accepted = cleaned(acks, mig_load_num=wave, mig_status_flg=codes.ACCEPTED)
     return start_stream(accepted, migration.store, f"confirm_wave_{wave}", apply_batch, pace)
