@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.estate import ABSENT, WAVE, Estate
+from tests.estate import ABSENT, DAY, WAVE, Estate
 from tests.support import bag
 from wavelift import AmbiguousMatchError, Migration, Options, Settings, jobs, reports
 from wavelift.schemas import TARGETS, WAVE_TABLES
@@ -237,3 +237,48 @@ def test_rejected_records_are_restaged_once_and_the_old_rows_stay(spark, setting
     store = Migration(spark, sources, settings).store
     assert bag(store.read("services").select("mig_load_num")) == bag([(WAVE,), (WAVE + 1,)])
     assert store.read("service_attrs", WAVE + 1).count() == 0
+
+
+def stored_after(job, spark, estate, settings, table):
+    """What another process reads from a table once a job has run."""
+    sources = estate.write(Path(settings.store_dir).with_name("sources"))
+    job(spark, sources, settings)
+    return Migration(spark, sources, settings).store.read(table)
+
+
+def test_a_deduplicated_ledger_keeps_every_confirmation(spark, settings):
+    estate = Estate().progress("a", "YNNN", "c").progress("a", "NNYN").progress(None, "YYYY")
+    estate.progress("b", customer="c").progress("b", customer="d")
+    ledger = stored_after(jobs.dedupe_progress, spark, estate, settings, "progress")
+    assert bag(ledger) == bag([("a", *"YNYN", "c"), ("b", *"NNNN", None)])
+
+
+def test_a_compacted_whitelist_keeps_the_selection_and_else_the_newest_row(spark, settings):
+    later = DAY.replace(hour=1)
+    estate = Estate().listed("a").listed("a", "N", created=later).listed(None)
+    estate.listed("a", "N", 1).listed("a", "N", 1, later).listed("a", "N", 1, None)
+    listed = stored_after(jobs.compact_whitelist, spark, estate, settings, "whitelist")
+    assert bag(listed.drop("order_id", "sub_type")) == bag(
+        [("a", "Y", WAVE, DAY), ("a", "N", 1, later)]
+    )
+
+
+def test_refreshed_customers_are_stored_and_the_flags_stay(spark, settings):
+    estate = Estate().subscriber("a").subscriber("two").listed("a").listed("two")
+    estate.add("product_roles", "Ptwo", "customer", "second", "N")
+    for name in ("a", "two", "gone"):
+        estate.progress(name, "YNNY", "old")
+    ledger = stored_after(jobs.refresh_progress_customers, spark, estate, settings, "progress")
+    customers = {"a": "Ca", "two": "old", "gone": None}
+    assert bag(ledger) == bag((name, *"YNNY", customer) for name, customer in customers.items())
+
+
+def test_quarantine_is_stored_with_its_reasons_and_spares_other_waves(spark, settings):
+    estate = Estate().subscriber("good").subscriber("bad", address="")
+    estate.listed("good").listed("bad").listed("bad", wave=1)
+    listed = stored_after(jobs.quarantine_errors, spark, estate, settings, "whitelist")
+    assert bag(listed.select("subscriber_id", "mig_load_num", "mig_status_flg")) == bag(
+        [("good", WAVE, "Y"), ("bad", WAVE, "N"), ("bad", 1, "Y")]
+    )
+    errors = TableStore(spark, settings.store_dir).read("errors")
+    assert bag(errors.select("subscriber_id", "table_name")) == bag([("bad", "service_points")])
