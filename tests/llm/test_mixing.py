@@ -47,7 +47,8 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, budget):
     weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(order)}
     for source, target in reshared(sizes, weights, budget * sizes.total(), 2).items():
         own = by_source[source]
-        assert all(r.target == pytest.approx(target) and r.source_size == sizes[source] for r in own)
+        assert all(r.target == pytest.approx(target) for r in own)
+        assert {r.source_size for r in own} == {sizes[source]}
         assert abs(sum(r.size * r.copies for r in own) - target) <= max(r.size for r in own) / 2
         copies = {r.copies for r in own}
         assert max(copies) <= min(2, min(copies) + 1)
@@ -55,8 +56,8 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, budget):
 
 def test_the_mix_holds_the_planned_copies_whatever_the_order_of_rows(spark):
     rows = sourced_rows()
-    docs, weights = documents(spark, rows, SOURCE), frame(spark, "source string, weight int")
-    weights = weights.union(frame(spark, weights.schema, ("B", 1), ("B", 2), (None, 1), ("a", None)))
+    docs = documents(spark, rows, SOURCE)
+    weights = frame(spark, "source string, weight int", ("B", 1), ("B", 2), (None, 1), ("a", None))
     plan = plan_mix(docs, weights, budget=0.4).collect()
     mixed = mix_sources(documents(spark, rows[::-1], SOURCE).repartition(5), weights, budget=0.4)
     assert bag(mixed) == Counter(row[:3] for row in plan for _ in range(row.copies))

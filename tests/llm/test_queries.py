@@ -51,7 +51,8 @@ def test_a_job_matches_its_statement(spark, folder, job, statement):
 def test_the_mix_is_half_again_as_large_as_the_corpus(spark, folder):
     plan = queries.source_mix(spark, str(folder)).collect()
     assert all(row.taken in (0, row.size, 2 * row.size) for row in plan)
-    assert sum(row.taken for row in plan) / sum(row.size for row in plan) == pytest.approx(1.5, 0.05)
+    size = sum(row.size for row in plan)
+    assert sum(row.taken for row in plan) == pytest.approx(1.5 * size, rel=0.05)
 
 
 def test_quality_is_predicted_for_documents_whose_labels_were_held_out(spark, data_dir):

@@ -44,7 +44,8 @@ def test_any_range_of_a_file_reads_back(parts, planes, data):
     ids = [value for part in parts for value in part]
     first = data.draw(st.integers(0, len(ids) - 1))
     stop = data.draw(st.integers(first + 1, len(ids)))
-    assert read_ids(pa.BufferReader(file_of(parts, planes)), first, stop).tolist() == ids[first:stop]
+    file = pa.BufferReader(file_of(parts, planes))
+    assert read_ids(file, first, stop).tolist() == ids[first:stop]
 
 
 @pytest.mark.parametrize("bits", [1, 8])

@@ -74,6 +74,11 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def row_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of lists."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive parts of a batch of whole texts, each of a size that is safe to expand."""
     for first, stop in slices(unpack(texts)[1], SLICE_BYTES):

@@ -80,7 +80,8 @@ def filter_frequent_lines(
     depleted = (left < rules.min_words) | (left * 100 < words * rules.min_kept_percent)
     text = F.when(F.col("text").isNotNull(), F.col("cleaned"))
     rows = rows.withColumns({"text": text, "base_failed": failed, "kept": ~failed & ~depleted})
-    return widen(rows, docs, *_MEASURES, "base_failed", "n_removed_lines", "n_removed_words", "kept")
+    verdict = ("base_failed", "n_removed_lines", "n_removed_words", "kept")
+    return widen(rows, docs, *_MEASURES, *verdict)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

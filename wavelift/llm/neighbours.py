@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavelift.llm.arrays import ranges, run_starts
+from wavelift.llm.arrays import ranges, row_lists, run_starts
 from wavelift.llm.frames import ship_library, stored
 from wavelift.operators.ordering import top_per_group
 from wavelift.session import task_count
@@ -167,8 +167,7 @@ def nearest_neighbours(
 
     @F.arrow_udf("array<int>")
     def leaves_of(embeddings: pa.Array) -> pa.Array:
-        leaves = shared.value.leaves_of(_matrix(embeddings))
-        return pa.ListArray.from_arrays(np.arange(len(leaves) + 1) * leaves.shape[1], leaves.ravel())
+        return row_lists(shared.value.leaves_of(_matrix(embeddings)))
 
     indexed = stored(rows.withColumn("leaves", leaves_of("embedding")))
     indexed = indexed.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
@@ -189,7 +188,7 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10) ->
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the rows of :func:`exact_neighbours` that a search found; 1 if there are none."""
+    """The share of the :func:`exact_neighbours` that a search found; 1 if there are none."""
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit"))
     compared = exact.join(hits, ["query_id", "vec_id"], "left")
     hit, wanted = compared.agg(F.count("hit"), F.count("*")).first()
@@ -232,10 +231,11 @@ def _visit(
         for first in range(0, len(batch), step):
             part = batch[first : first + step]
             searches = (forest.search(query) for query in _matrix(part["embedding"]))
-            leaves = np.array([sorted(islice(found, forest.visits)) for found in searches], np.int32)
-            query, cells = np.repeat(np.arange(len(part)), forest.visits), leaves.ravel() >> cell_bits
+            visited = [sorted(islice(search, forest.visits)) for search in searches]
+            leaves = np.array(visited, np.int32).ravel()
+            query, cells = np.repeat(np.arange(len(part)), forest.visits), leaves >> cell_bits
             heads = run_starts(query << 32 | cells)
-            lists = pa.ListArray.from_arrays(np.append(heads, leaves.size), leaves.ravel())
+            lists = pa.ListArray.from_arrays(np.append(heads, len(leaves)), leaves)
             columns = [*part.take(query[heads]).columns, pa.array(cells[heads]), lists]
             yield pa.record_batch(columns, ["vec_id", "embedding", "cell", "leaves"])
 

@@ -72,11 +72,11 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 10
     joined = F.aggregate("parts.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
     padded = F.rpad(joined, sequence_length * ID.itemsize, F.lit(np.array(pad_id, ID).tobytes()))
     sequences = pieces.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", padded.alias("ids"), F.col("parts.length").alias("lengths"))
+    return sequences.withColumns({"ids": padded, "lengths": F.col("parts.length")}).drop("parts")
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and the offset there of each item, placing the longest first, each where it first fits.
+    """Each item's bin and offset there, when the longest go first, each where it first fits.
 
     Leaves of the tree hold the room left in the bins, and inner nodes the most below them.
     """

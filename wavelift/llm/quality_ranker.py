@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavelift.llm.arrays import Words, odd_factors, run_starts, text_slices
+from wavelift.llm.arrays import Words, odd_factors, row_lists, run_starts, text_slices
 from wavelift.llm.frames import narrow, ship_library, stored, widen
 
 # The kinds of bytes whose share of a text is measured.
@@ -52,8 +52,8 @@ def text_measures(texts: pa.Array) -> np.ndarray:
     free = iter(rows)
     for part in text_slices(texts):
         words = Words(part)
-        lengths = words.ends - words.starts
-        for (a, b), (begin, end) in zip(pairwise(words.bounds), pairwise(words.offsets), strict=True):
+        lengths, extents = words.ends - words.starts, pairwise(words.offsets)
+        for (a, b), (begin, end) in zip(pairwise(words.bounds), extents, strict=True):
             row = next(free)
             if a < b:
                 row[:_WORD_MEASURES] = _word_measures(words.symbols[a:b], lengths[a:b])
@@ -180,8 +180,7 @@ def _labelled_sample(
 
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
-        offsets = np.arange(len(texts) + 1) * width
-        return pa.ListArray.from_arrays(offsets, text_measures(texts).ravel())
+        return row_lists(text_measures(texts))
 
     ship_library(docs.sparkSession)
     draw = F.xxhash64(F.lit(seed), "doc_id")

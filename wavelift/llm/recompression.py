@@ -68,7 +68,7 @@ def _cut(docs: DataFrame, window: int, spare_first: bool, layout: Layout | None)
 
 
 class Symbols(NamedTuple):
-    """Symbols that spell the words ``start`` to ``stop`` and were decided by ``low`` to ``high``."""
+    """Symbols for the words ``start`` to ``stop``, decided by those from ``low`` to ``high``."""
 
     name: np.ndarray
     start: np.ndarray

@@ -19,7 +19,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -123,10 +123,8 @@ def read_ids(file: pa.NativeFile, first: int, stop: int) -> np.ndarray:
     positions = np.frombuffer(index, _POSITION)
     content = memoryview(file.read_at(int(positions[-1] - positions[0]), int(positions[0])))
     parts = (decompressor.decompress(content[a:b]) for a, b in pairwise(positions - positions[0]))
-    ids = [
-        planes.join([next(parts) for _ in range(planes.count)], min(chunk_ids, size - n * chunk_ids))
-        for n in chunks
-    ]
+    sizes = (min(chunk_ids, size - chunk * chunk_ids) for chunk in chunks)
+    ids = [planes.join(list(islice(parts, planes.count)), count) for count in sizes]
     return np.concatenate(ids)[first % chunk_ids :][: stop - first]
 
 
@@ -147,7 +145,7 @@ def write_token_files(
         end_id: The id that ends a document.
         planes: The layout of the files.
     """
-    target = Folder(docs.sparkSession, folder)
+    target, planes = Folder(docs.sparkSession, folder), planes or Planes()
     if target.exists("index"):
         raise FileExistsError(target.path("index"))
     definition, uri = share_tokenizer(docs.sparkSession, tokenizer), target.uri
@@ -155,7 +153,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             encoder = encoder_for(definition.value)
-            yield from _write_file(chain([first], batches), uri, encoder, end_id, planes or Planes())
+            yield from _write_file(chain([first], batches), uri, encoder, end_id, planes)
 
     # The last two keys let a range end inside a large group of equal ids or even equal rows.
     order = [F.col("doc_id").asc_nulls_last(), "text_hash", "origin"]

@@ -50,6 +50,8 @@ _WORDWISE = [
         {"type": "Sequence", "pretokenizers": _INTO_WORDS},
     ),
 ]
+# Flags that make an added token depend on the text beside it.
+_LOOKING_AROUND = ("lstrip", "rstrip", "single_word")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -78,7 +80,7 @@ class Encoder:
             (parts["normalizer"], parts["pre_tokenizer"]) in _WORDWISE
             and not parts["model"].get("dropout")
             and not any(character.isspace() for character in added)
-            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in parts["added_tokens"])
+            and not any(token[flag] for token in parts["added_tokens"] for flag in _LOOKING_AROUND)
         )
         self._pieces = self._ids = pa.array([], pa.binary())
         self._uses = np.zeros(0, np.int32)
