@@ -173,8 +173,8 @@ def test_a_wave_is_selected_from_temporary_views(spark):
 
 def test_any_job_refuses_a_missing_column_or_table(spark, tmp_path):
     sources = Estate().progress("a").ack("a").write(tmp_path)
-    mistyped = ExternalTable("parquet", f"{sources}/load_acks.parquet", columns={"record_id": "rid"})
-    with pytest.raises(SchemaError, match="load_acks: rid is missing"):
+    mistyped = ExternalTable("parquet", f"{sources}/load_acks.parquet", columns={"record_id": "id"})
+    with pytest.raises(SchemaError, match="load_acks: id is missing"):
         jobs.confirm_wave(spark, sources, Settings(ack_tables=(mistyped,)))
 
     assert reports.open_order_subscribers(spark, sources).isEmpty()

@@ -198,7 +198,8 @@ def misspelt_codes(
 
     def misspelt(table: str) -> DataFrame:
         columns = _DECISIVE_CODES[table]
-        pairs = [f"'{name}', if({_CODED_WHERE.get(name, 'true')}, {name}, NULL)" for name in columns]
+        coded = {name: _CODED_WHERE.get(name, "true") for name in columns}
+        pairs = [f"'{name}', if({where}, {name}, NULL)" for name, where in coded.items()]
         meanings = [
             F.when(F.col("column_name") == name, _read_as(code))
             for name, known in columns.items()

@@ -15,7 +15,7 @@ from wavelift.jobs.migration import Migration
 from wavelift.operators.buckets import BucketedTable
 from wavelift.operators.joins import semi_join, spread_join
 from wavelift.operators.reshape import stack
-from wavelift.plans import confirmation, orders, selection, staging
+from wavelift.plans import orders, selection, staging
 from wavelift.schemas import WAVE
 from wavelift.session import discard, in_parallel, materialize
 from wavelift.sources.inputs import cleaned, item_columns
