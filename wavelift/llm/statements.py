@@ -3,19 +3,32 @@
 The statements compare every window and shingle directly, so they suit small tables only.
 """
 
+_BYTES = "regexp_extract_all(hex(encode(text)), '..')"
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
+
+def _windows(symbols: str, table: str, width: int) -> str:
+    """Each ``symbol`` of a list with its ``place``, and the ``phrase`` of ``width`` from there."""
+    return f"""(
+    SELECT *, place + {width - 1} <= n AS is_whole, string_agg(symbol, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING
+    ) AS phrase
+    FROM (
+        SELECT doc_id, len(list) AS n, unnest(list) AS symbol, generate_subscripts(list, 1) AS place
+        FROM (SELECT doc_id, {symbols} AS list FROM {table})
+    )
+)"""
+
+
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE lowered AS (
     SELECT doc_id,
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([
-        array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))
-    ]) AS shingle
-    FROM (SELECT doc_id, {_WORDS} AS words FROM lowered)
-    WHERE len(words) > 0
+    SELECT DISTINCT doc_id, phrase AS shingle
+    FROM {_windows(_WORDS, "lowered", 4)}
+    WHERE is_whole OR place = 1
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ), common AS (
@@ -36,23 +49,14 @@ FROM sizes JOIN reached USING (doc_id)
 GROUP BY doc_id, n
 """
 
-REPEATED_BYTES = """
-WITH texts AS (
-    SELECT doc_id, regexp_extract_all(hex(encode(coalesce(text, ''))), '..') AS bytes
-    FROM documents
-), windows AS (
-    SELECT doc_id, unnest(range(1, len(bytes) - 48)) AS place,
-        unnest([array_to_string(bytes[i:i + 49], '') FOR i IN range(1, len(bytes) - 48)]) AS content
-    FROM texts
-), repeated AS (
-    SELECT doc_id, place, place AS start
-    FROM windows
-    QUALIFY min(doc_id) OVER (PARTITION BY content) < doc_id
+REPEATED_BYTES = f"""
+WITH windows AS (
+    SELECT *, if(is_whole AND min(doc_id) OVER (PARTITION BY phrase) < doc_id, place, NULL) AS start
+    FROM {_windows(_BYTES, "documents", 50)}
 ), judged AS (
-    SELECT doc_id, place, byte,
+    SELECT doc_id, place, symbol AS byte,
         coalesce(max(start) OVER (PARTITION BY doc_id ORDER BY place) > place - 50, false) AS goes
-    FROM (SELECT doc_id, unnest(bytes) AS byte, generate_subscripts(bytes, 1) AS place FROM texts)
-    LEFT JOIN repeated USING (doc_id, place)
+    FROM windows
 ), spanned AS (
     SELECT *, goes AND NOT lag(goes, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens
     FROM judged
@@ -66,21 +70,13 @@ GROUP BY doc_id
 """
 
 REPEATED_WORDS = f"""
-WITH texts AS (
-    SELECT doc_id, {_WORDS} AS words FROM documents
-), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 33)) AS place,
-        unnest([array_to_string(words[i:i + 34], ' ') FOR i IN range(1, len(words) - 33)]) AS phrase
-    FROM texts
-), repeated AS (
-    SELECT doc_id, place, place AS start
-    FROM windows
-    QUALIFY count(*) OVER (PARTITION BY phrase) > 1
+WITH windows AS (
+    SELECT *, if(is_whole AND count(*) OVER (PARTITION BY phrase) > 1, place, NULL) AS start
+    FROM {_windows(_WORDS, "documents", 35)}
 ), judged AS (
-    SELECT doc_id, place, word,
+    SELECT doc_id, place, symbol AS word,
         coalesce(max(start) OVER (PARTITION BY doc_id ORDER BY place) > place - 35, false) AS goes
-    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
-    LEFT JOIN repeated USING (doc_id, place)
+    FROM windows
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
@@ -92,9 +88,7 @@ LINE_QUALITY = rf"""
 WITH texts AS (
     SELECT doc_id, source, coalesce(text, '') AS whole, {_WORDS} AS words FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 3)) AS place,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS phrase
-    FROM texts
+    FROM {_windows(_WORDS, "documents", 5)} WHERE is_whole
 ), repeats AS (
     SELECT doc_id, count(DISTINCT covered) AS n
     FROM (
