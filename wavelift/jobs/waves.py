@@ -104,15 +104,18 @@ def follow_up_wave(
 
     Returns one row of counts: local names, errors, 'X' check rows and each progress flag's 'Y'.
     """
-    checked = validate_wave(spark, source_dir, settings)
-    progress = confirm_wave(spark, source_dir, settings)
-    store = Migration(spark, source_dir, settings).store
+    migration = Migration(spark, source_dir, settings)
+    migration.ensure_staged()
+    migration.validate()
+    migration.confirm()
+    read = migration.store.read
+    miscounted = F.col("mig_status_flg_check") == codes.MISCOUNTED
     flags = [f"{flag} = '{codes.YES}' AS {flag.replace('flg', 'flags')}" for flag in PROGRESS_FLAGS]
     return _count_true(
-        store.read("customer_names").selectExpr("true AS name_rows"),
-        store.read("errors").selectExpr("true AS error_rows"),
-        checked.selectExpr(f"mig_status_flg_check = '{codes.MISCOUNTED}' AS mismatch_rows"),
-        progress.selectExpr(*flags),
+        read("customer_names").selectExpr("true AS name_rows"),
+        read("errors").selectExpr("true AS error_rows"),
+        read("whitelist_check").select(miscounted.alias("mismatch_rows")),
+        read("progress").selectExpr(*flags),
     )
 
 
