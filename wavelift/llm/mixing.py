@@ -6,8 +6,8 @@ proportional to size" (1997): documents are ranked by the odds of a uniform draw
 inclusion odds, and the first ones are taken. A document whose probability reaches 1 is certain.
 
 The sample's size is fixed in words, not documents, so a source misses its target by at most half
-a document. No source is sorted whole: ranks are counted in buckets, and only the bucket in which
-the sample ends is ordered.
+a document. No source is sorted whole: its words are counted in buckets of ranks, then in finer ones
+within the bucket in which the sample ends, and only what is left after that is ordered.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from wavelift.llm.frames import narrow, ship_library, stored, widen
 from wavelift.operators.joins import spread_join
 from wavelift.operators.ordering import running_total
 
-_RANK_BUCKETS = 1 << 16
+_RANK_BUCKETS = (1 << 8, 1 << 16, 1 << 24)
 _GRADES_PER_DOUBLING = 16
 _IMPORTANCE_RANGE = (1e-12, 1e12)
 
@@ -169,26 +169,17 @@ def _cutoffs(census: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source the rank below which the documents come nearest to the remainder."""
     ranked = spread_join(census.where("size > 0"), sources, "origin")
     ranked = ranked.select("origin", "size", "remainder", _rank().alias("rank"))
-    ranked = ranked.withColumn("bucket", F.floor(F.col("rank") * _RANK_BUCKETS))
-    words = F.sum("size").alias("size")
-
-    def before(order: str) -> Column:
-        return F.sum("size").over(Window.partitionBy("origin").orderBy(order)) - F.col("size")
-
-    last = (
-        ranked.groupBy("origin", "remainder", "bucket")
-        .agg(words)
-        .withColumn("wanted", F.col("remainder") - before("bucket"))
-        .where("wanted >= 0 AND wanted < size")
-        .select("origin", "bucket", "wanted")
-    )
-    left_out = before("rank") + F.col("size") / 2 > F.col("wanted")
-    limit = F.when(left_out, F.col("rank")).otherwise((F.col("bucket") + 1) / _RANK_BUCKETS)
-    return (
-        spread_join(ranked, last, ["origin", "bucket"])
-        .groupBy("origin", "bucket", "wanted", "rank")
-        .agg(words)
-        .select("origin", limit.alias("limit"))
-        .groupBy("origin")
-        .agg(F.min("limit").alias("cutoff"))
-    )
+
+    def in_order(key: str) -> DataFrame:
+        """Per source and key its words, and the part of the remainder that is left for them."""
+        summed = ranked.groupBy("origin", "remainder", key).agg(F.sum("size").alias("size"))
+        before = F.sum("size").over(Window.partitionBy("origin").orderBy(key)) - F.col("size")
+        return summed.withColumn("remainder", F.col("remainder") - before)
+
+    for buckets in _RANK_BUCKETS:
+        ranked = ranked.withColumn("bucket", F.floor(F.col("rank") * buckets))
+        last = in_order("bucket").where("remainder >= 0 AND remainder < size").drop("size")
+        ranked = stored(spread_join(ranked.drop("remainder"), last, ["origin", "bucket"]))
+    beyond_all = (F.floor(F.col("rank") * _RANK_BUCKETS[-1]) + 1) / _RANK_BUCKETS[-1]
+    limit = F.when(F.expr("size / 2 > remainder"), F.col("rank")).otherwise(beyond_all)
+    return in_order("rank").groupBy("origin").agg(F.min(limit).alias("cutoff"))
