@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import islice, product
 from random import Random
+from string import ascii_lowercase
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_carried, documents, odd_rows, prose, with_clashes, words_of
@@ -53,6 +56,15 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     assert found[10] == (bodies[10], 0, True)
 
 
+@pytest.mark.parametrize("count", [1, 2, 8, 9, 60_000])
+def test_any_number_of_frequent_lines_is_found_among_the_others(spark, count):
+    names = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), count)]
+    rows = [(0, "\n".join(f"{name}\n{name}{own}" for name in names), "s") for own in "!?"]
+    result = filter_frequent_lines(documents(spark, rows, SOURCE), rules=LineRules(max_documents=1))
+    expected = ["\n".join(name + own for name in names) for own in "!?"]
+    assert sorted(row.text for row in result.collect()) == expected
+
+
 def test_a_line_must_exceed_both_limits_and_the_host_may_be_computed(spark):
     rows = [(n, f"own {'x' * n}\n{'shared' * (n < 3)}", f"http://a.example/{n}") for n in range(10)]
     docs, host = documents(spark, rows, ", url string"), F.try_parse_url("url", F.lit("HOST"))

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wavelift.functions.logic import is_true
 from wavelift.llm.frames import WORD, narrow, single_spaced, stored, text_or_empty, widen
 from wavelift.operators.joins import spread_join
 
@@ -101,7 +102,7 @@ def _line_key(line: Column) -> Column:
 
 
 def _frequent_lines(rows: DataFrame, rules: LineRules) -> DataFrame:
-    """Per host that has any, the keys of its ``frequent`` lines."""
+    """Per host that has any, the sorted keys of its ``frequent`` lines."""
     texts = rows.select(
         "host",
         F.xxhash64(text_or_empty()).alias("text_hash"),
@@ -115,18 +116,31 @@ def _frequent_lines(rows: DataFrame, rules: LineRules) -> DataFrame:
         spread_join(common, hosts, "host")
         .where(F.col("count") > F.col("documents") * rules.max_share)
         .groupBy("host")
-        .agg(F.collect_list("line").alias("frequent"))
+        .agg(F.sort_array(F.collect_list("line")).alias("frequent"))
     )
 
 
+def _is_among(key: Column, ordered: Column) -> Column:
+    """Whether a sorted array holds ``key``, by binary search. Null holds nothing."""
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, further) <= key, further).otherwise(place)
+
+    bits = F.sequence(F.log2(F.size(ordered)).cast("int"), F.lit(0))
+    return is_true(F.get(ordered, F.aggregate(bits, F.lit(0), advance)) == key)
+
+
 def _strip(text: Column, frequent: Column) -> Column:
     """A struct of the ``cleaned`` text and the numbers of removed lines and words."""
 
-    def parted(lines: Column, hits: Column) -> Column:
-        def goes(line: Column) -> Column:
-            return F.coalesce(F.array_contains(hits, line["key"]), F.lit(False))
+    def judged(line: Column) -> Column:
+        goes = _let(_line_key(line), lambda key: _is_among(key, frequent))
+        return F.struct(line.alias("text"), goes.alias("goes"))
 
-        gone, kept = F.filter(lines, goes)["text"], F.filter(lines, lambda x: ~goes(x))["text"]
+    def parted(lines: Column) -> Column:
+        gone = F.filter(lines, lambda line: line["goes"])["text"]
+        kept = F.filter(lines, lambda line: ~line["goes"])["text"]
         lost = F.regexp_count(F.array_join(gone, " "), F.lit(WORD))
         return F.struct(
             F.array_join(kept, "\n").alias("cleaned"),
@@ -134,13 +148,7 @@ def _strip(text: Column, frequent: Column) -> Column:
             lost.cast("long").alias("n_removed_words"),
         )
 
-    def keyed(line: Column) -> Column:
-        return F.struct(line.alias("text"), _line_key(line).alias("key"))
-
-    return _let(
-        F.transform(F.split(text, "\n"), keyed),
-        lambda lines: _let(F.array_intersect(frequent, lines["key"]), lambda x: parted(lines, x)),
-    )
+    return _let(F.transform(F.split(text, "\n"), judged), parted)
 
 
 def _measure(text: Column, window: int) -> Column:
