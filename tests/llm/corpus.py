@@ -58,8 +58,9 @@ def documents(spark: SparkSession, rows: Sequence[tuple], more: str = "") -> Dat
 
 
 def with_clashes(docs: DataFrame, *names: str) -> DataFrame:
-    """Add a column that holds its own name for each name, and for some awkward ones."""
+    """Add a column that holds its own name for each name, and awkward names and types."""
     names = (*names, "other_0", "other_2", "a.b c")
+    docs = docs.selectExpr("*", "TIMESTAMP '2024-03-10' AS seen", "struct(1.5 AS price) AS nested")
     return docs.select("*", *(F.lit(name).alias(name) for name in names))
 
 

@@ -29,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wavelift.llm.arrays import Bytes, mix, offsets_of, pack, ranges, run_starts, slices, unpack
@@ -130,10 +131,12 @@ def remove_repeats(rows: DataFrame, matcher: Matcher, layout: Layout) -> DataFra
         .mapInArrow(lambda batches: _match(batches, matcher), _RANGES)
     )
     result = StructType([*blocks.drop(*_CONSUMED).schema, *StructType.fromDDL(_RESULT)])
+    # A caller's time columns arrive in the session's zone, but must go back in UTC.
+    types = to_arrow_schema(result)
     return (
         blocks.groupBy("block")
         .cogroup(repeated.groupBy("block"))
-        .applyInArrow(lambda block, found: _cut_out(block, found, matcher), result)
+        .applyInArrow(lambda block, found: _cut_out(block, found, matcher).cast(types), result)
     )
 
 
