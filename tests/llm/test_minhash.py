@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tests.support import bag
+from wavelift.llm import minhash
 from wavelift.llm.minhash import CirculantMinHash, drop_near_duplicates, mark_near_duplicates
 
 
@@ -56,7 +57,9 @@ def brute_force(rows: list[tuple], width: int) -> tuple[list[set], list[int]]:
         CirculantMinHash(shingle_words=5, band_rows=1, tile_texts=7),
     ],
 )
-def test_components_are_those_of_comparing_all_pairs(spark, method):
+def test_components_are_those_of_comparing_all_pairs(spark, monkeypatch, method):
+    # So few that the components are found across many contractions.
+    monkeypatch.setattr(minhash, "_LINKS_AT_ONCE", method.tile_texts)
     rows = similar_rows()
     sets, groups = brute_force(rows, method.shingle_words)
     expected = Counter()

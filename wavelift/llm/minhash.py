@@ -34,11 +34,14 @@ from wavelift.llm.arrays import Words, mix, odd_factors, offsets_of, run_starts,
 from wavelift.llm.frames import WORD, narrow, ship_library, stored, text_or_empty, widen
 from wavelift.operators.components import connected_components
 from wavelift.operators.joins import semi_join, spread_join
+from wavelift.session import discard
 
 _UNIVERSE_BITS = 22
 _SHINGLES_AT_ONCE = 512
 _COLUMNS_AT_ONCE = 4096
 _TILE_SHINGLES = 500_000
+_LINKS_AT_ONCE = 250_000
+_STARS = "node long, component long"
 
 
 @dataclass(frozen=True)
@@ -163,13 +166,44 @@ def _grouped_texts(rows: DataFrame, method: CirculantMinHash) -> DataFrame:
 
     members = followers.select(F.explode(F.array("node", "leader")).alias("node"))
     sets = stored(_shingle_sets(rows, semi_join(texts, members, "node"), method))
-    groups = connected_components(_links_to_leaders(followers, sets, method))
+    groups = _components(_links_to_leaders(followers, sets, method))
     unsettled = stored(_unsettled(followers, groups, sets, method))
     if not unsettled.isEmpty():
-        groups = connected_components(groups.union(_links_in_tiles(unsettled, sets, method)))
-    return texts.join(groups, "node", "left").select(
-        "digest", "doc_id", "n_shingles", F.coalesce("component", "node").alias("group")
-    )
+        groups = _components(groups.union(stored(_links_in_tiles(unsettled, sets, method))))
+    group = F.coalesce("component", "node").alias("group")
+    grouped = texts.join(groups, "node", "left").select("digest", "doc_id", "n_shingles", group)
+    grouped = stored(grouped)
+    for table in (texts, followers, sets, unsettled):
+        discard(table)
+    return grouped
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """Connected components of written links, which each task first contracts as far as it can."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((0, 2), np.int64)
+        for batch in batches:
+            held = np.concatenate((held, np.column_stack(batch.columns)))
+            if len(held) >= _LINKS_AT_ONCE:
+                yield _stars(held)
+                held = held[:0]
+        yield _stars(held)
+
+    gathered = links.coalesce(1 + links.count() // _LINKS_AT_ONCE)
+    return connected_components(gathered.mapInArrow(contract, _STARS))
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """The same connections as some pairs of nodes make, as one link per node to the least."""
+    nodes, ends = np.unique(links.ravel(), return_inverse=True)
+    ends, least = ends.reshape(-1, 2), np.arange(len(nodes))
+    while len(ends := ends[least[ends[:, 0]] != least[ends[:, 1]]]):
+        np.minimum.at(least, least[ends].max(1), least[ends].min(1))
+        while (least[least] < least).any():
+            least = least[least]
+    stars = pa.record_batch({"node": nodes, "component": nodes[least]})
+    return stars.filter(nodes[least] < nodes)
 
 
 def _signed_texts(rows: DataFrame, method: CirculantMinHash) -> DataFrame:
@@ -263,7 +297,7 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, method: CirculantMinHas
     return (
         tiled.select("bucket", tile.alias("tile"), "group", "shingles")
         .groupBy("bucket", "tile")
-        .applyInArrow(lambda texts: _link_tile(texts, method), "node long, component long")
+        .applyInArrow(lambda texts: _link_tile(texts, method), _STARS)
     )
 
 
@@ -280,8 +314,5 @@ def _link_tile(texts: pa.Table, method: CirculantMinHash) -> pa.Table:
         has = np.zeros((len(group), min(_COLUMNS_AT_ONCE, recurs.sum() - first)), np.float32)
         has[row[here], column[here] - first] = 1
         common += (has @ has.T).astype(np.int64)
-    linked = method.similar(common, sizes[:, None] + sizes) | (group[:, None] == group)
-    least = group
-    while ((reached := np.where(linked, least, least[:, None]).min(1)) < least).any():
-        least = reached
-    return pa.table({"node": group, "component": least}).filter(least < group)
+    linked = method.similar(common, sizes[:, None] + sizes) & (group[:, None] < group)
+    return pa.table(_stars(group[np.argwhere(linked)]))
