@@ -87,6 +87,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array | pa.ChunkedArray, end_id: int) -> tuple[np.ndarray, ...]:
         """The ids of all texts in a row, each followed by ``end_id``, and the texts' offsets."""
+        # Arrow's allocator would hold on to each outgrown copy of the remembered pieces.
+        pa.default_memory_pool().release_unused()
         data, offsets = unpack(texts)
         cuts = self._cuts(data, offsets)
         pieces = pack(data, cuts).dictionary_encode()
