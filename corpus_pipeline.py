@@ -18,6 +18,7 @@ from wavelift.llm.quality_ranker import drop_poor, train_ranker
 from wavelift.llm.queries import MIX_BUDGET, PACKING_TOKENIZER, SOURCE_WEIGHTS, read_table
 from wavelift.llm.recompression import strip_repeated_words
 from wavelift.llm.tokens import tokenizer_file
+from wavelift.session import discard
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +66,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = source = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        given, docs = docs, stored(stage(spark, docs, sf_dir))
+        if given is not source:
+            discard(given)
     return docs
