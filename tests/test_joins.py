@@ -3,7 +3,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.estate import Estate
 from tests.support import bag, final_plan, frame
+from wavelift import ExternalTable, Options, Settings
 from wavelift.operators.joins import (
     anti_join,
     lookup_one,
@@ -13,6 +15,9 @@ from wavelift.operators.joins import (
     semi_join,
     spread_join,
 )
+from wavelift.plans.staging import wave_products
+from wavelift.schemas import INPUTS
+from wavelift.sources.inputs import Sources
 
 
 @pytest.fixture
@@ -98,5 +103,21 @@ def test_every_join_of_a_chain_on_one_key_is_split(cluster, join, hash_limit):
     assert plan.count(f"{join}(skew=true)") == plan.count(join) == 3
 
 
+def test_a_product_with_a_third_of_all_subscribers_is_split_in_staging(cluster, tmp_path):
+    # A partition is split by the tasks that wrote it, and so few rows would be merged into one.
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows, keys = lopsided(cluster)
+    views = {
+        "product_attrs": rows.selectExpr("key", "'subscriber_id'", "payload", "'installed'"),
+        "products": keys.selectExpr("key", "string(NULL)", "'SUBI000'", "'active'", "'installed'"),
+        "product_roles": keys.selectExpr("key", "'customer'", "string(value)", "string(NULL)"),
+    }
+    for table, content in views.items():
+        content.toDF(*INPUTS[table].names).createTempView(table)
+    settings = Settings(inputs={table: [ExternalTable("table", table)] for table in views})
+    sources = Sources(cluster, Estate().write(tmp_path), settings)
+    assert final_plan(wave_products(sources, None, Options())).count("Join(skew=true)") == 2
+
+
 def test_not_in_broadcasts_nothing(cluster):
     assert "Broadcast" not in final_plan(not_in(*lopsided(cluster), "key"))
