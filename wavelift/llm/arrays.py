@@ -10,7 +10,7 @@ import pyarrow as pa
 import xxhash
 
 # Working arrays are several times the size of their text, so batches are cut to about this.
-SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -81,8 +81,9 @@ def row_lists(matrix: np.ndarray) -> pa.Array:
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive parts of a batch of whole texts, each of a size that is safe to expand."""
-    for first, stop in slices(unpack(texts)[1], SLICE_BYTES):
+    for first, stop in slices(unpack(texts)[1], _SLICE_BYTES):
         yield texts[first:stop]
+    pa.default_memory_pool().release_unused()
 
 
 class Bytes:

@@ -109,9 +109,12 @@ class CirculantMinHash:
 @lru_cache(maxsize=1)
 def _permutations(seed: int, coordinates: int) -> tuple[np.ndarray, np.ndarray]:
     """The first permutation, and a view whose row i has all shifts of the second one at i."""
-    random, universe = np.random.default_rng(seed), np.arange(1 << _UNIVERSE_BITS, dtype=np.uint32)
-    first, second = random.permutation(universe), random.permutation(universe)
-    return first, sliding_window_view(np.append(second, second[: coordinates - 1]), coordinates)
+    random, size = np.random.default_rng(seed), 1 << _UNIVERSE_BITS
+    first, second = (np.arange(size + extra, dtype=np.uint32) for extra in (0, coordinates - 1))
+    random.shuffle(first)
+    random.shuffle(second[:size])
+    second[size:] = second[: coordinates - 1]
+    return first, sliding_window_view(second, coordinates)
 
 
 def mark_near_duplicates(docs: DataFrame, method: CirculantMinHash | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavelift.llm.arrays import SLICE_BYTES, pack, slices, unpack
+from wavelift.llm.arrays import pack, slices, unpack
 from wavelift.llm.frames import narrow, ship_library, stored
 from wavelift.llm.tokens import ID, Encoder, encoder_for, share_tokenizer
 from wavelift.operators.ordering import running_total
@@ -40,6 +40,7 @@ from wavelift.sources.files import Folder
 _MAGIC = b"TOKPLANE"
 _TRAILER = struct.Struct("<QII8s")
 _POSITION = np.dtype("<u8")
+_TEXT_BYTES_AT_ONCE = 8 << 20
 _IDS_READ_AT_ONCE = 1 << 21
 _WRITTEN = "doc_id long, file string, position long, n_tokens long"
 
@@ -205,7 +206,7 @@ def _write_file(
     with files.open_output_stream(f"{root}/tokens/{name}") as stream:
         writer = TokenWriter(stream, planes)
         for batch in batches:
-            for first, stop in slices(unpack(batch["text"])[1], 2 * SLICE_BYTES):
+            for first, stop in slices(unpack(batch["text"])[1], _TEXT_BYTES_AT_ONCE):
                 ids, offsets = encoder.encode(batch["text"][first:stop], end_id)
                 yield pa.record_batch(
                     {
