@@ -63,6 +63,14 @@ def test_the_facts_about_a_product_meet_in_few_shuffles(large, data_dir):
     assert plan.count("Exchange") <= 14 and plan.count("Join") <= 4
 
 
+def test_confirmation_joins_the_ledger_once_by_subscriber_and_once_by_customer(large, data_dir):
+    sources = Sources(large, str(data_dir / "sf0.001"))
+    crosswalk = frame(large, "subscriber string, customer string", ("a", "Ca"))
+    accepted = confirmation.acceptances(sources, 5)
+    plan = planned(confirmation.confirmed_progress(sources.table("progress"), crosswalk, accepted))
+    assert plan.count("Exchange") <= 6 and plan.count("Join") == 2
+
+
 @pytest.mark.parametrize("report", [reports.whitelist_candidates, reports.subscriber_products])
 def test_copies_times_copies_are_made_by_several_tasks(spark, tmp_path, report):
     estate = Estate().subscriber("a")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.support import bag, frame
 from wavelift.operators.changes import merge_inserts, merge_update, update_from
 from wavelift.operators.joins import not_in
 from wavelift.operators.reshape import repeat, tally
-from wavelift.plans.confirmation import set_flags
+from wavelift.plans.confirmation import confirmed_progress, fill_customers, set_flags
 from wavelift.schemas import PROGRESS, TARGETS
 
 COLUMNS = "key string, value long"
@@ -67,3 +67,18 @@ def test_flags_turn_on_for_accepted_records_and_never_off(spark, ledger, accepte
     answers = frame(spark, "target_table string, record_id string", *accepted)
     found = set_flags(frame(spark, PROGRESS, *ledger), answers)
     assert bag(found) == bag(confirmed(*row) for row in ledger)
+
+
+@few_examples
+@given(ledger=LEDGERS, pairs=st.lists(st.tuples(KEYS, KEYS), max_size=4), accepted=ACCEPTANCES)
+@example(
+    ledger=[(key, *"NNNN", customer) for key in ("a", "b", "c", None) for customer in ("c", None)],
+    pairs=[("a", "b"), ("b", None), ("c", "a"), ("c", "b"), (None, "b")],
+    accepted=[("customers", "b"), ("services", "c"), ("services", None)],
+)
+def test_confirming_equals_filling_customers_and_then_setting_flags(spark, ledger, pairs, accepted):
+    progress = frame(spark, PROGRESS, *ledger)
+    crosswalk = frame(spark, "subscriber string, customer string", *pairs)
+    answers = frame(spark, "target_table string, record_id string", *accepted)
+    in_steps = set_flags(fill_customers(progress, crosswalk), answers)
+    assert bag(confirmed_progress(progress, crosswalk, answers)) == bag(in_steps)

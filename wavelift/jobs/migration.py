@@ -219,9 +219,10 @@ class Migration:
             progress = tables.read("progress")
             crosswalk = self.crosswalk() if crosswalk is None else crosswalk
             report = self.ambiguity_report([confirmation.fill_ambiguities(progress, crosswalk)])
-            progress = confirmation.fill_customers(progress, crosswalk)
-            if accepted is not None:
-                progress = confirmation.set_flags(progress, accepted)
+            if accepted is None:
+                progress = confirmation.fill_customers(progress, crosswalk)
+            else:
+                progress = confirmation.confirmed_progress(progress, crosswalk, accepted)
             tables.write(replace("progress", progress), *report)
 
     def reset(self, names_to_empty: Collection[str]) -> None:

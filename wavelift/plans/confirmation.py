@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wavelift import codes
 from wavelift.functions.logic import in_any_row
 from wavelift.operators.changes import merge_update, update
 from wavelift.operators.joins import semi_join, spread_join
-from wavelift.operators.reshape import sum_side_by_side
+from wavelift.operators.reshape import stack, sum_side_by_side
 from wavelift.plans.staging import as_ambiguities
 from wavelift.plans.validation import customers_of
 from wavelift.schemas import TARGETS
@@ -25,6 +25,12 @@ def _without_customer(progress: DataFrame) -> DataFrame:
     return progress.where("customer_id IS NULL AND subscriber_id IS NOT NULL")
 
 
+def _fill_facts(progress: DataFrame, crosswalk: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that add up to each subscriber's ``customers``, and to its ``blanks`` without one."""
+    blanks = _without_customer(progress).selectExpr("subscriber_id", "1 AS blanks")
+    return customers_of(crosswalk).withColumn("customers", F.lit(1)), blanks
+
+
 def fill_customers(progress: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Give the crosswalk's one customer to all rows of a subscriber that has a row without any."""
     needed = semi_join(customers_of(crosswalk), _without_customer(progress), "subscriber_id")
@@ -33,29 +39,37 @@ def fill_customers(progress: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def fill_ambiguities(progress: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The subscribers for which :func:`fill_customers` meets several customers or blank rows."""
-    counts = sum_side_by_side(
-        "subscriber_id",
-        customers_of(crosswalk).selectExpr("subscriber_id", "1 AS customers"),
-        _without_customer(progress).selectExpr("subscriber_id", "1 AS blanks"),
-    )
+    customers, blanks = _fill_facts(progress, crosswalk)
+    counts = sum_side_by_side("subscriber_id", customers.drop("customer_id"), blanks)
     matches = counts.selectExpr("subscriber_id", "customers * blanks AS matches")
     return as_ambiguities(matches.where("matches > 1"), "progress")
 
 
+def _found_by(key: str, records: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The records that go by a key of the ledger, and an aggregate per table: is there one?"""
+    tables = [name for name, target in TARGETS.items() if target.progress_key == key]
+    rows = records.where(F.col("target_table").isin(tables))
+    found = [in_any_row(F.col("target_table") == name).alias(name) for name in tables]
+    return rows.select(F.col("record_id").alias(key), "target_table"), found
+
+
+def _match_by(key: str, progress: DataFrame, records: DataFrame) -> DataFrame:
+    rows, found = _found_by(key, records)
+    return spread_join(progress, rows.groupBy(key).agg(*found), key, "left")
+
+
 def _match_records(progress: DataFrame, records: DataFrame) -> DataFrame:
     """Add a column per target table that is true if ``records`` has the row's record for it.
 
     The three tables that go by subscriber share one join, and the customers take a second.
     """
-    for key in ("subscriber_id", "customer_id"):
-        tables = [name for name, target in TARGETS.items() if target.progress_key == key]
-        found = (
-            records.where(F.col("target_table").isin(tables))
-            .groupBy(F.col("record_id").alias(key))
-            .agg(*[in_any_row(F.col("target_table") == name).alias(name) for name in tables])
-        )
-        progress = spread_join(progress, found, key, "left")
-    return progress
+    return _match_by("customer_id", _match_by("subscriber_id", progress, records), records)
+
+
+def _flagged(matched: DataFrame) -> DataFrame:
+    for name, target in TARGETS.items():
+        matched = update(matched, F.col(name), {target.progress_flag: codes.YES})
+    return matched
 
 
 def set_flags(progress: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -64,10 +78,7 @@ def set_flags(progress: DataFrame, accepted: DataFrame) -> DataFrame:
     One acceptance is enough, even for a service's six characteristics, and an accepted customer
     flags all its subscribers. Applying the same answers again changes nothing.
     """
-    rows = _match_records(progress, accepted)
-    for name, target in TARGETS.items():
-        rows = update(rows, F.col(name), {target.progress_flag: codes.YES})
-    return rows.select(progress.columns)
+    return _flagged(_match_records(progress, accepted)).select(progress.columns)
 
 
 def clear_flags(progress: DataFrame, withdrawn: DataFrame) -> DataFrame:
@@ -80,8 +91,18 @@ def clear_flags(progress: DataFrame, withdrawn: DataFrame) -> DataFrame:
 
 
 def confirmed_progress(progress: DataFrame, crosswalk: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The ledger after confirmation. Customers are filled first, as their flag goes by customer."""
-    return set_flags(fill_customers(progress, crosswalk), accepted)
+    """The ledger after :func:`fill_customers` and then :func:`set_flags`, in two joins.
+
+    All that is known about a subscriber is aggregated at once. The customer's flag comes last, as
+    it goes by the customer that was just filled in.
+    """
+    answers, found = _found_by("subscriber_id", accepted)
+    facts = stack(answers, *_fill_facts(progress, crosswalk)).groupBy("subscriber_id")
+    fills = F.expr("sum(customers) = 1 AND sum(blanks) > 0").alias("fills")
+    news = facts.agg(*found, fills, F.max("customer_id").alias("filled"))
+    rows = spread_join(progress, news, "subscriber_id", "left")
+    rows = update(rows, F.col("fills"), {"customer_id": F.col("filled")})
+    return _flagged(_match_by("customer_id", rows, accepted)).select(progress.columns)
 
 
 def flag_rows(progress: DataFrame) -> DataFrame:
