@@ -40,6 +40,19 @@ def test_shards_are_even_and_only_a_huge_group_of_copies_is_split(docs):
     assert len({row.shard for row in placed if 2000 <= row.doc_id < 3000}) == 8
 
 
+@pytest.mark.parametrize("repeated", [(5, "the same row again"), (None, None)])
+def test_a_huge_group_of_repeated_rows_is_split_too(spark, repeated):
+    rows = [*((n, f"text {n}") for n in range(2000)), *[repeated] * 1000]
+    docs = documents(spark, rows).repartition(4)
+    slot_map = plan_shards(docs, shards=8, slots=1024)
+    placed = assign_shards(docs, slot_map).collect()
+    sizes = bytes_per_shard(placed)
+    assert Counter(row[:2] for row in placed) == Counter(rows)
+    assert max(sizes.values()) < 1.01 * min(sizes.values())
+    assert len({(row.shard, row.position) for row in placed}) == len(rows)
+    assert set(assign_shards(documents(spark, rows[::-1]), slot_map).collect()) == set(placed)
+
+
 def test_odd_rows_get_their_size_and_gapless_positions(spark):
     rows = odd_rows(Random(1))
     docs = documents(spark, rows)

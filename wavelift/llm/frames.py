@@ -10,9 +10,10 @@ from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wavelift.functions.logic import is_true
 from wavelift.session import materialize, scratch_path, task_count
 from wavelift.sources.files import Folder
 
@@ -20,6 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STRETCH_BITS = 20
 
 
 def narrow(docs: DataFrame, **derived: Column) -> DataFrame:
@@ -70,6 +72,25 @@ def stored(rows: DataFrame) -> DataFrame:
         conf.set(_FREE_SHUFFLES, before)
 
 
+def number_repeats(rows: DataFrame, among: Column, *keys: str) -> DataFrame:
+    """Add ``turn``, which numbers the rows ``among`` those with equal keys from 0; others get 0.
+
+    No hash can part rows that are equal, but this number can. Stretches of at most a million rows
+    are numbered apart and only their counts meet, so no group comes to one task. The stretches are
+    written first, so a task that runs again finds the same ones. ``rows`` is read twice.
+    """
+    placed = {"repeated": F.struct(*keys), "serial": F.monotonically_increasing_id()}
+    chosen = stored(rows.where(among).withColumns(placed))
+    chosen = chosen.withColumn("stretch", F.shiftright("serial", _STRETCH_BITS))
+    earlier = F.sum("count").over(Window.partitionBy("repeated").orderBy("stretch"))
+    counts = chosen.groupBy("repeated", "stretch").count()
+    counts = counts.select("repeated", "stretch", (earlier - F.col("count")).alias("first_turn"))
+    within = F.row_number().over(Window.partitionBy("repeated", "stretch").orderBy("serial"))
+    numbered = chosen.join(counts, ["repeated", "stretch"])
+    numbered = numbered.select(*rows.columns, (F.col("first_turn") + within - 1).alias("turn"))
+    return numbered.union(rows.where(~is_true(among)).withColumn("turn", F.lit(0)))
+
+
 def map_numbered_groups(
     rows: DataFrame, number: str, groups: int, work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:

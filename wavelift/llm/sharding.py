@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wavelift.llm.frames import narrow, stored, text_or_empty, widen
+from wavelift.llm.frames import narrow, number_repeats, stored, text_or_empty, widen
 from wavelift.sources.files import Folder
 
 RECORD_OVERHEAD = 16
@@ -33,7 +33,8 @@ class SlotMap:
         shards: The number of shards.
         owners: The shard of each slot.
         spread_texts: Equal texts share a slot, except those with these hashes. Their copies
-            outweighed a whole shard when the map was made, so they go by id.
+            outweighed a whole shard when the map was made, so they go by id, and rows that share
+            the id too are dealt over the slots in turn.
     """
 
     version: int
@@ -75,9 +76,10 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
 
     The size is the UTF-8 bytes of the text, of any length and none if null, plus 16. Every row
     gives one row, and an empty table none. Within a shard, rows are ordered by slot, then by id
-    with nulls first, then by a hash of the text. Repeated rows take neighbouring positions.
+    with nulls first, then by a hash of the text. Repeated rows take neighbouring positions, unless
+    their text is one of the map's ``spread_texts``.
     """
-    rows = _records(docs).withColumn("virtual_slot", _slot(slot_map))
+    rows = _slotted(_records(docs), slot_map)
     owners = F.from_json(F.lit(json.dumps(slot_map.owners)), "array<int>")
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("virtual_slot"))
     slots = (
@@ -129,14 +131,19 @@ def _records(docs: DataFrame) -> DataFrame:
     return narrow(docs).withColumns({"text_hash": F.xxhash64(text_or_empty()), "size": size})
 
 
-def _slot(slot_map: SlotMap) -> Column:
-    spread = F.col("text_hash").isin(slot_map.spread_texts)
-    key = F.when(spread, F.xxhash64("text_hash", "doc_id")).otherwise(F.col("text_hash"))
-    return F.pmod(key, F.lit(len(slot_map.owners))).cast("int")
+def _slotted(records: DataFrame, slot_map: SlotMap) -> DataFrame:
+    slots = F.lit(len(slot_map.owners))
+    slot = F.pmod("text_hash", slots)
+    if slot_map.spread_texts:
+        spread = F.col("text_hash").isin(slot_map.spread_texts)
+        records = number_repeats(records, spread, "text_hash", "doc_id")
+        dealt = (F.pmod(F.xxhash64("text_hash", "doc_id"), slots) + F.col("turn")) % slots
+        slot = F.when(spread, dealt).otherwise(slot)
+    return records.withColumn("virtual_slot", slot.cast("int"))
 
 
 def _slot_bytes(records: DataFrame, slot_map: SlotMap) -> list[int]:
-    found = dict(records.groupBy(_slot(slot_map).alias("slot")).agg(F.sum("size")).collect())
+    found = dict(_slotted(records, slot_map).groupBy("virtual_slot").agg(F.sum("size")).collect())
     return [found.get(slot, 0) for slot in range(len(slot_map.owners))]
 
 
