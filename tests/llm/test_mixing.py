@@ -72,6 +72,21 @@ def test_chances_follow_importance_and_the_most_important_are_certain(spark):
     assert shares == {0: pytest.approx(0.2, abs=0.03), 1: pytest.approx(0.6, abs=0.03), 2: 1}
 
 
+@pytest.mark.parametrize("budget", [0.5, 1.4])
+def test_a_sample_can_end_inside_a_large_group_of_repeated_rows(spark, budget):
+    rows = [(7, "a b c", "s")] * 600 + [(None, "d e", None)] * 301
+    rows += [(n, f"w{n}", "s") for n in range(10, 40)]
+    docs = documents(spark, rows, SOURCE).repartition(5)
+    weights = frame(spark, "source string, weight int", ("s", 3), (None, 1))
+    plan = plan_mix(docs, weights, budget).collect()
+    assert Counter(row[:3] for row in plan) == Counter(rows)
+    for source, longest in (("s", 3), (None, 2)):
+        own = [row for row in plan if row.source == source]
+        assert abs(sum(row.size * row.copies for row in own) - own[0].target) <= longest / 2
+    mixed = mix_sources(documents(spark, rows[::-1], SOURCE), weights, budget)
+    assert bag(mixed) == Counter(row[:3] for row in plan for _ in range(row.copies))
+
+
 def test_empty_tables_null_importance_and_clashing_columns(spark):
     nothing = documents(spark, [], SOURCE)
     assert plan_mix(nothing, cyclic_weights(nothing, [1])).count() == 0

@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wavelift.functions.logic import is_true
 from wavelift.llm.arrays import Words, text_slices
-from wavelift.llm.frames import narrow, ship_library, stored, widen
+from wavelift.llm.frames import narrow, number_repeats, ship_library, stored, widen
 from wavelift.operators.joins import spread_join
 from wavelift.operators.ordering import running_total
+from wavelift.session import discard
 
 _RANK_BUCKETS = (1 << 8, 1 << 16, 1 << 24)
 _GRADES_PER_DOUBLING = 16
@@ -50,7 +52,8 @@ def plan_mix(
 
     Every row gives one row, and an empty table none. Texts of any length are counted whole; a null
     one has size 0. Null is a source like any other. The draw depends on the seed, id and text
-    alone, so reruns agree, and repeated rows are drawn together. A null id is drawn like any other.
+    alone, so reruns agree. Repeated rows tie; if the sample ends among them, as many are taken as
+    come nearest to the target. A null id is drawn like any other.
 
     Args:
         docs: Documents with a ``source``.
@@ -94,8 +97,15 @@ def _planned(
     census = stored(rows.select("origin", "size", "importance", "draw"))
     sources = stored(_with_scale(census, _targets(census, weights, budget, max_copies)))
     sources = stored(sources.join(_cutoffs(census, sources), "origin", "left"))
-    extra = F.coalesce(_rank() < F.col("cutoff"), F.lit(False)).cast("long")
-    return spread_join(rows, sources, "origin").withColumn("copies", F.col("whole") + extra)
+    discard(census)
+    rows = spread_join(rows, sources, "origin").withColumn("rank", _rank())
+    parted = F.expr("quota > 0 AND quota < tied")
+    if sources.where(parted).isEmpty():
+        rows = rows.withColumn("turn", F.lit(0))
+    else:
+        rows = number_repeats(rows, parted & F.expr("rank = cutoff"), "origin")
+    extra = is_true(F.expr("rank < cutoff OR rank = cutoff AND turn < quota"))
+    return rows.withColumn("copies", F.col("whole") + extra.cast("long"))
 
 
 def _origin() -> Column:
@@ -166,20 +176,24 @@ def _rank() -> Column:
 
 
 def _cutoffs(census: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per source the rank below which the documents come nearest to the remainder."""
+    """Per source the sample's last rank, the rows ``tied`` at that ``cutoff``, and their ``quota``.
+
+    All rows below the cutoff and the quota of those at it come nearest to the remainder.
+    """
     ranked = spread_join(census.where("size > 0"), sources, "origin")
     ranked = ranked.select("origin", "size", "remainder", _rank().alias("rank"))
 
-    def in_order(key: str) -> DataFrame:
-        """Per source and key its words, and the part of the remainder that is left for them."""
-        summed = ranked.groupBy("origin", "remainder", key).agg(F.sum("size").alias("size"))
+    def last_of(key: str) -> DataFrame:
+        """Per source the key at which the sample ends, its words and rows, and what remains."""
+        sums = F.sum("size").alias("size"), F.count("*").alias("tied")
+        summed = ranked.groupBy("origin", "remainder", key).agg(*sums)
         before = F.sum("size").over(Window.partitionBy("origin").orderBy(key)) - F.col("size")
-        return summed.withColumn("remainder", F.col("remainder") - before)
+        summed = summed.withColumn("remainder", F.col("remainder") - before)
+        return summed.where("remainder >= 0 AND remainder < size")
 
     for buckets in _RANK_BUCKETS:
         ranked = ranked.withColumn("bucket", F.floor(F.col("rank") * buckets))
-        last = in_order("bucket").where("remainder >= 0 AND remainder < size").drop("size")
+        last = last_of("bucket").drop("size", "tied")
         ranked = stored(spread_join(ranked.drop("remainder"), last, ["origin", "bucket"]))
-    beyond_all = (F.floor(F.col("rank") * _RANK_BUCKETS[-1]) + 1) / _RANK_BUCKETS[-1]
-    limit = F.when(F.expr("size / 2 > remainder"), F.col("rank")).otherwise(beyond_all)
-    return in_order("rank").groupBy("origin").agg(F.min(limit).alias("cutoff"))
+    quota = F.expr("floor(tied * remainder / size + 0.5)").alias("quota")
+    return last_of("rank").select("origin", F.col("rank").alias("cutoff"), "tied", quota)
