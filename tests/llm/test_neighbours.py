@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import with_clashes
 from tests.support import frame
+from wavelift.llm import neighbours
 from wavelift.llm.neighbours import (
     ForestSettings,
     exact_neighbours,
@@ -64,6 +65,23 @@ def test_copies_of_one_vector_are_tiled_and_ties_go_to_the_smaller_id(spark):
     assert by_rank(found) == brute_force(points, range(0, 300, 4), 5)
 
 
+def test_a_huge_group_of_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    points = clustered(900)
+    points[300:600] = points[300]
+    repeated = [(301, points[301].tolist())] * 50
+    vectors = frame(spark, VECTORS, *enumerate(points.tolist()), *repeated)
+    compared, rerank = [], neighbours._rerank
+
+    def recording(indexed, *rest):
+        compared.append(indexed.where("vec_id BETWEEN 300 AND 599").count())
+        return rerank(indexed, *rest)
+
+    monkeypatch.setattr(neighbours, "_rerank", recording)
+    found = exact_neighbours(vectors, vectors.where("vec_id % 3 = 0"), 5)
+    assert by_rank(found) == brute_force(points, range(0, 900, 3), 5)
+    assert compared == [6]
+
+
 def test_unusable_rows_take_no_part_and_a_repeated_id_is_listed_once(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
     rows = [(0, [1.0, 0.0]), (1, [4.0, 4.0]), (1, [4.0, 4.0]), (2, [1.0, 1.0]), (2, [9.0, 9.0])]

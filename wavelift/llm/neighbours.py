@@ -6,7 +6,8 @@ splitting planes is least, in whichever tree that is. The rows of the leaves tha
 ranked by their exact distance.
 
 Rows and queries meet by subtree, so a query goes only where it has leaves to visit. A subtree with
-too many rows or queries, as copies of one vector cause, is cut into tiles.
+too many rows or queries is cut into tiles. Copies of one vector, which no plane can part, are
+represented there by the few ids that win their tie, so they are never compared pair by pair.
 
 How many leaves a query must visit depends on the data: few where vectors cluster, many where they
 don't. So that number is measured on the sample, against brute force, for a wanted recall.
@@ -27,8 +28,9 @@ from pyspark.sql import functions as F
 
 from wavelift.llm.arrays import ranges, row_lists, run_starts
 from wavelift.llm.frames import ship_library, stored
+from wavelift.operators.joins import anti_join, semi_join
 from wavelift.operators.ordering import top_per_group
-from wavelift.session import task_count
+from wavelift.session import discard, task_count
 
 _PILOT_QUERIES = 200
 _LEAVES_AT_ONCE = 1 << 20
@@ -155,8 +157,10 @@ def nearest_neighbours(
     ship_library(spark)
     rows, queries = _usable(vectors), _usable(queries)
     lengths = rows.groupBy(F.size("embedding").alias("length")).count()
-    dimensions, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     rows, queries = (table.where(F.size("embedding") == dimensions) for table in (rows, queries))
+    rows = stored(_tie_winners(rows, count))
+    size = rows.count()
 
     sample = _sample(rows, size, max(1, settings.sample_values // dimensions), settings.seed)
     forest = grow_forest(sample, count, settings)
@@ -170,6 +174,7 @@ def nearest_neighbours(
         return row_lists(shared.value.leaves_of(_matrix(embeddings)))
 
     indexed = stored(rows.withColumn("leaves", leaves_of("embedding")))
+    discard(rows)
     indexed = indexed.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
     visits = queries.repartition(task_count(spark), "vec_id").mapInArrow(
         lambda batches: _visit(batches, shared.value, cell_bits),
@@ -201,6 +206,19 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(finite & F.exists("embedding", lambda value: value != 0))
 
 
+def _tie_winners(rows: DataFrame, count: int) -> DataFrame:
+    """The rows that can be among the ``count`` nearest of any query; this changes no result.
+
+    Copies of a vector lie in the same leaves and at the same distance, and ties go to the smaller
+    id. So only their ``count`` least ids can be returned, or the next for a query among those.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64("embedding"))
+    frequent = stored(hashed.groupBy("hash").count().where(F.col("count") > count + 1))
+    copies = semi_join(hashed, frequent, "hash").select(rows.columns).distinct()
+    winners = top_per_group(copies, "embedding", [F.col("vec_id")], count + 1)
+    return anti_join(hashed, frequent, "hash").select(rows.columns).union(winners.drop("place"))
+
+
 def _sample(rows: DataFrame, size: int, wanted: int, seed: int) -> np.ndarray:
     """At most ``wanted`` vectors in a seeded order; one placeholder if there are none."""
     draw = F.xxhash64(F.lit(seed), "vec_id", "embedding")
