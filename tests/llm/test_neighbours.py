@@ -82,6 +82,14 @@ def test_a_huge_group_of_copies_is_not_compared_pair_by_pair(spark, monkeypatch)
     assert compared == [6]
 
 
+@pytest.mark.parametrize("centre, spread", [(1e9, 1), (1e160, 1e150), (1e-150, 1e-152)])
+def test_close_vectors_far_from_the_origin_are_ranked_exactly(spark, centre, spread):
+    points = centre + spread * np.random.default_rng(2).normal(size=(200, 6))
+    vectors = frame(spark, "vec_id long, embedding array<double>", *enumerate(points.tolist()))
+    found = exact_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 5)
+    assert by_rank(found) == brute_force(points, range(0, 200, 20), 5)
+
+
 def test_unusable_rows_take_no_part_and_a_repeated_id_is_listed_once(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
     rows = [(0, [1.0, 0.0]), (1, [4.0, 4.0]), (1, [4.0, 4.0]), (2, [1.0, 1.0]), (2, [9.0, 9.0])]

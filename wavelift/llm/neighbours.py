@@ -34,6 +34,7 @@ from wavelift.session import discard, task_count
 
 _PILOT_QUERIES = 200
 _LEAVES_AT_ONCE = 1 << 20
+_QUERIES_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -284,6 +285,24 @@ def _rerank(indexed: DataFrame, visits: DataFrame, count: int, tile_rows: int) -
     )
 
 
+def _estimates(
+    points: np.ndarray, queries: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """Each query, its squared distances to the points less a constant, and a bound on rounding.
+
+    A matrix product gives these far faster than subtraction does, but less precisely. A point whose
+    estimate exceeds another's by more than the bound is certainly farther away.
+    """
+    squares, limits = np.einsum("ij,ij->i", points, points), np.finfo(np.float64)
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        block = queries[first : first + _QUERIES_AT_ONCE]
+        with np.errstate(over="ignore", invalid="ignore"):
+            estimates = -2 * block @ points.T
+            estimates += squares
+            scale = 4 * (points.shape[1] + 4) * (squares.max() + (block * block).sum(1))
+        yield from zip(block, estimates, scale * limits.eps + limits.tiny, strict=True)
+
+
 def _rerank_tile(rows: pa.Table, queries: pa.Table, count: int) -> pa.Table:
     found: list[dict[int, float]] = [{} for _ in range(len(queries))]
     query_ids = queries["vec_id"].to_numpy()
@@ -291,15 +310,16 @@ def _rerank_tile(rows: pa.Table, queries: pa.Table, count: int) -> pa.Table:
         rows = rows.sort_by("leaf")
         ids, leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
         points, surplus = _matrix(rows["embedding"]), len(ids) - len(np.unique(ids))
-        asked = zip(query_ids, _matrix(queries["embedding"]), queries["leaves"], found, strict=True)
-        for own, query, visited, best in asked:
+        estimated = _estimates(points, _matrix(queries["embedding"]))
+        asked = zip(query_ids, estimated, queries["leaves"], found, strict=True)
+        for own, (query, estimates, slack), visited, best in asked:
             first = np.searchsorted(leaves, visited.values)
             near = ranges(first, np.searchsorted(leaves, visited.values, "right") - first)
             near = near[ids[near] != own]
+            if len(near) > count + surplus and math.isfinite(slack):
+                rough = estimates[near]
+                near = near[rough <= np.partition(rough, count + surplus)[count + surplus] + slack]
             distances = _distances(points[near], query)
-            if len(near) > count + surplus:
-                close = distances <= np.partition(distances, count + surplus)[count + surplus]
-                near, distances = near[close], distances[close]
             for place in np.lexsort((ids[near], distances)):
                 best.setdefault(ids[near[place]], distances[place])
                 if len(best) == count:
