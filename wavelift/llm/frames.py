@@ -30,12 +30,20 @@ def narrow(docs: DataFrame, **derived: Column) -> DataFrame:
     An operator can then name its working columns freely; :func:`widen` restores the rest.
     """
     numbered = [f"other_{place}" for place in range(len(docs.columns))]
-    doc_id, text = (numbered[docs.columns.index(name)] for name in ("doc_id", "text"))
+    doc_id, text = (numbered[_place_of(name, docs.columns)] for name in ("doc_id", "text"))
     rows = docs.select("*", *derived.values()).toDF(*numbered, *derived)
     known = {"doc_id": F.col(doc_id).cast("long"), "text": F.col(text).cast("string")}
     return rows.withColumns(known).drop(doc_id, text)
 
 
+def _place_of(name: str, columns: list[str]) -> int:
+    """Where the column with this very name is or, failing that, one that differs only in case."""
+    for spellings in (columns, [column.lower() for column in columns]):
+        if name in spellings:
+            return spellings.index(name)
+    raise ValueError(f"documents need a column {name}, but have only {columns}")
+
+
 def widen(rows: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
     """Narrowed rows with the columns of ``docs`` again, then ``added``, which replace namesakes."""
     carried = set(rows.columns)
