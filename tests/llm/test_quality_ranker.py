@@ -7,7 +7,13 @@ import pytest
 
 from tests.llm.corpus import assert_carried, documents, odd_rows, prose, with_clashes
 from tests.support import bag, frame
-from wavelift.llm.quality_ranker import drop_poor, fit_preferences, score_quality, train_ranker
+from wavelift.llm.quality_ranker import (
+    drop_poor,
+    fit_preferences,
+    score_quality,
+    train_on_preferences,
+    train_ranker,
+)
 
 LABELS = "doc_id long, quality int"
 
@@ -82,3 +88,27 @@ def test_empty_tables_and_clashing_columns(spark, docs, labels):
     assert score_quality(nothing, train_ranker(nothing, labels)).count() == 0
     docs = with_clashes(docs, "strength", "quality", "vote", "score")
     assert_carried(score_quality(docs, train_ranker(docs, labels)), "strength", "quality", "vote")
+
+
+def test_judged_pairs_rank_unseen_documents_and_the_quantile_cuts_them(spark):
+    random = Random(4)
+    # Made-up junk: the more symbols a text has, the worse it is judged.
+    junk = [random.randrange(40) for _ in range(400)]
+    docs = documents(spark, [(n, prose(random, 50) + " $#" * k) for n, k in enumerate(junk)])
+    pairs = [random.sample(range(200), 2) for _ in range(1500)]
+    pairs = [(a, b) for a, b in pairs if junk[a] < junk[b]]
+    ranker = train_on_preferences(docs, frame(spark, "winner int, loser int", *pairs), 500)
+    scored = score_quality(docs, ranker, reject_share=0.25).collect()
+    score = {row.doc_id: row.score for row in scored}
+    unseen = [(a, b) for a in range(200, 400) for b in range(200, 400) if junk[a] < junk[b]]
+    assert sum(score[a] > score[b] for a, b in unseen) > 0.95 * len(unseen)
+    assert 95 <= sum(not row.kept for row in scored) <= 100
+
+
+@pytest.mark.parametrize(
+    "pairs", [[], [(None, 9003), (9003, 9003), (9003, 1)], [(9005, 9000), (9000, 9005)]]
+)
+def test_missing_unusable_or_contrary_pairs_teach_nothing(spark, pairs):
+    docs = documents(spark, odd_rows(Random(1)))
+    ranker = train_on_preferences(docs, frame(spark, "winner long, loser long", *pairs))
+    assert {row[-2:] for row in score_quality(docs, ranker, 0.5).collect()} == {(0.5, True)}

@@ -1,9 +1,10 @@
 """Scores documents for quality with a Bradley-Terry model, and cuts the corpus at a quantile.
 
-Labels become preference pairs of a better and a worse document. The model gives each text a
-strength, and is fitted so that the logistic function of the difference in strength is the chance of
-the preference. Strength is a sum of piecewise linear functions of measures of the whole text, so
-both too much and too little of something can count against it. Nothing but the text is an input.
+It learns from pairs of a better and a worse document, which are given or drawn from labels. The
+model gives each text a strength, and is fitted so that the logistic function of the difference in
+strength is the chance of the preference. Strength is a sum of piecewise linear functions of
+measures of the whole text, so both too much and too little of something can count against it.
+Nothing but the text is an input.
 
 Differences fix no zero, so the line between keeping and rejecting comes from the corpus: it is the
 quantile of all documents' strengths that matches the share of poor ones.
@@ -12,7 +13,7 @@ quantile of all documents' strengths that matches the share of poor ones.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +36,7 @@ _BYTE_KINDS = (
 )
 _KIND_OF_BYTE = np.array([np.isin(np.arange(256), list(kind)) for kind in _BYTE_KINDS], float)
 _WORD_MEASURES = 6
+_MEASURES = _WORD_MEASURES + len(_BYTE_KINDS)
 _PHRASE_WORDS = 3
 _SHORT_WORD_BYTES = 3
 _KNOT_QUANTILES = (0, 0.02, 0.5, 0.98, 1)
@@ -48,7 +50,7 @@ def text_measures(texts: pa.Array) -> np.ndarray:
 
     All are 0 for a text without words.
     """
-    rows = np.zeros((len(texts), _WORD_MEASURES + len(_BYTE_KINDS)))
+    rows = np.zeros((len(texts), _MEASURES))
     free = iter(rows)
     for part in text_slices(texts):
         words = Words(part)
@@ -103,6 +105,9 @@ class Ranker:
         return strength(text)
 
 
+_INDIFFERENT = Ranker(np.zeros((_MEASURES, 1)), np.zeros(0), np.zeros(0), np.zeros(0))
+
+
 def _ramps(measures: np.ndarray, knots: np.ndarray) -> np.ndarray:
     """How far, from 0 to 1, each measure has come between each two of its neighbouring knots."""
     widths = np.diff(knots)
@@ -159,39 +164,89 @@ def train_ranker(
     """
     measures, good = _labelled_sample(docs, labels, max_labelled, seed)
     if good.all() or not good.any():
-        nothing = np.zeros((measures.shape[1], 1))
-        return Ranker(nothing, np.zeros(0), np.zeros(0), np.zeros(0))
-    quantiles = [np.quantile(measures[side], _KNOT_QUANTILES, axis=0) for side in (good, ~good)]
-    knots = np.sort(np.concatenate(quantiles).T)
+        return _INDIFFERENT
+    knots = _knots(measures[good], measures[~good])
     ramps, random = _ramps(measures, knots), np.random.default_rng(seed)
     differences = random.choice(ramps[good], pairs) - random.choice(ramps[~good], pairs)
-    # Dividing by a ramp's width penalises the squared slope, so narrow ramps can't fit noise.
-    widths = np.diff(knots) / np.maximum(np.ptp(knots, axis=1, keepdims=True), _TOLERANCE)
-    penalties = smoothing / len(good) / np.maximum(widths.ravel(), _TOLERANCE)
-    weights = fit_preferences(differences, penalties)
+    weights = fit_preferences(differences, _penalties(knots, smoothing / len(good)))
     return Ranker(knots, weights, np.sort(ramps[good] @ weights), np.sort(ramps[~good] @ weights))
 
 
-def _labelled_sample(
-    docs: DataFrame, labels: DataFrame, size: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The measures of at most ``size`` labelled documents, and which of them are good."""
-    width = _WORD_MEASURES + len(_BYTE_KINDS)
+def train_on_preferences(
+    docs: DataFrame,
+    preferences: DataFrame,
+    max_pairs: int = 20_000,
+    smoothing: float = 0.01,
+    seed: int = 1,
+) -> Ranker:
+    """Fit a ranker to judged pairs, such as people give. Scoring then needs a ``reject_share``.
+
+    A pair is ignored if an id is null or without a document, or if both are the same. Repeated
+    pairs each count, and contrary ones offset each other. Of several texts with one id, that with
+    the least measures counts. Without any pair nothing is learnt, and all texts are equally strong.
+
+    Args:
+        docs: The documents.
+        preferences: The ids of the ``winner`` and the ``loser`` of each comparison.
+        max_pairs: The model is fitted in memory on at most so many pairs, drawn by hash.
+        smoothing: The penalty on steep effects, as a multiple of one pair's loss.
+        seed: Chooses the sample.
+    """
+    sides = ("winner", "loser")
+    pairs = preferences.select(*(F.col(side).cast("long") for side in sides))
+    pairs = pairs.where("winner <> loser").orderBy(F.xxhash64(F.lit(seed), *sides), *sides)
+    pairs = stored(pairs.limit(max_pairs))
+    judged = _measured(docs, pairs.select(F.explode(F.array(*sides)).alias("doc_id")).distinct())
+    judged = stored(judged.groupBy("doc_id").agg(F.min("x").alias("x")))
+    for side in sides:
+        pairs = pairs.join(judged.toDF(side, f"{side}_x"), side)
+    sample = pairs.toArrow().sort_by([(side, "ascending") for side in sides])
+    if not len(sample):
+        return _INDIFFERENT
+    won, lost = (_matrix(sample[f"{side}_x"]) for side in sides)
+    knots = _knots(won, lost)
+    differences = _ramps(won, knots) - _ramps(lost, knots)
+    weights = fit_preferences(differences, _penalties(knots, smoothing / len(sample)))
+    return replace(_INDIFFERENT, knots=knots, weights=weights)
+
+
+def _knots(better: np.ndarray, worse: np.ndarray) -> np.ndarray:
+    quantiles = [np.quantile(side, _KNOT_QUANTILES, axis=0) for side in (better, worse)]
+    return np.sort(np.concatenate(quantiles).T)
+
+
+def _penalties(knots: np.ndarray, smoothing: float) -> np.ndarray:
+    """Dividing by a ramp's width penalises the squared slope, so narrow ramps can't fit noise."""
+    widths = np.diff(knots) / np.maximum(np.ptp(knots, axis=1, keepdims=True), _TOLERANCE)
+    return smoothing / np.maximum(widths.ravel(), _TOLERANCE)
+
+
+def _measured(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """A bounded ``sample`` of ids with the measures ``x`` of their texts, which aren't shuffled."""
 
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
         return row_lists(text_measures(texts))
 
     ship_library(docs.sparkSession)
+    found = narrow(docs).join(F.broadcast(stored(sample)), "doc_id")
+    return found.select(*sample.columns, measure("text").alias("x"))
+
+
+def _matrix(measures: pa.ChunkedArray) -> np.ndarray:
+    return measures.combine_chunks().flatten().to_numpy().reshape(-1, _MEASURES)
+
+
+def _labelled_sample(
+    docs: DataFrame, labels: DataFrame, size: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The measures of at most ``size`` labelled documents, and which of them are good."""
     draw = F.xxhash64(F.lit(seed), "doc_id")
     votes = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("double")).dropna()
     votes = votes.groupBy("doc_id").agg(F.avg("quality").alias("vote")).where("vote <> 0.5")
-    # At most ``size`` rows, so the texts can stay where they are.
-    chosen = F.broadcast(stored(votes.orderBy(draw, "doc_id").limit(size)))
-    found = narrow(docs).join(chosen, "doc_id").select("doc_id", "vote", measure("text").alias("x"))
+    found = _measured(docs, votes.orderBy(draw, "doc_id").limit(size))
     sample = found.distinct().orderBy(draw, "doc_id", "x").limit(size).toArrow()
-    measures = sample["x"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-    return measures, sample["vote"].to_numpy() > 0.5
+    return _matrix(sample["x"]), sample["vote"].to_numpy() > 0.5
 
 
 def score_quality(docs: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
