@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -38,8 +39,11 @@ class Harness:
 
     def arrive(self, *batches: Estate) -> None:
         for arrivals, table in itertools.product(batches, self.tables):
-            file = self.folder / table / f"{next(self.numbers)}.parquet"
+            number = next(self.numbers)
+            file = self.folder / table / f"{number}.parquet"
             pq.write_table(arrow_table(INPUTS[table], arrivals.rows[table]), file)
+            # Spark reads files in the order of their times, which tie when written this quickly.
+            os.utime(file, (file.stat().st_mtime + number,) * 2)
         self.run()
 
     def run(self) -> None:
