@@ -73,6 +73,27 @@ def test_a_line_must_exceed_both_limits_and_the_host_may_be_computed(spark):
         assert result.agg(F.sum("n_removed_lines")).first()[0] == removed
 
 
+def own_line(number: int) -> str:
+    return "own " + "".join(ascii_lowercase[int(digit)] for digit in str(number))
+
+
+def test_the_limit_does_not_rise_with_the_size_of_the_host(spark):
+    footers = ["\nHome"] * 6 + ["\nin five texts"] * 5 + [""] * 989
+    rows = [(n, own_line(n) + footer * 2, "large") for n, footer in enumerate(footers)]
+    result = filter_frequent_lines(documents(spark, rows, SOURCE))
+    expected = [(n, own_line(n), 2, 2) if n < 6 else (n, text, 0, 0) for n, text, _ in rows]
+    found = result.select("doc_id", "text", "n_removed_lines", "n_removed_words")
+    assert bag(found) == bag(expected)
+
+
+def test_short_lines_are_spared_only_on_request(spark):
+    rows = [(n, f" Yes  {n}00 \n{own_line(n)}\n\tlog  in\r", "s") for n in range(6)]
+    docs = documents(spark, rows, SOURCE)
+    for length, lines, words in ((1, 2, 4), (5, 2, 4), (6, 1, 2), (7, 0, 0)):
+        result = filter_frequent_lines(docs, rules=LineRules(max_share=0, min_line_length=length))
+        assert bag(result.select("n_removed_lines", "n_removed_words")) == {(lines, words): 6}
+
+
 def test_empty_tables_clashing_columns_and_no_python_in_tasks(spark):
     assert filter_frequent_lines(documents(spark, [], SOURCE)).count() == 0
     names = ("host", "frequent", "cleaned", "lines")

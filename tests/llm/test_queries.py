@@ -8,6 +8,7 @@ from itertools import accumulate
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -48,6 +49,17 @@ def test_a_job_matches_its_statement(spark, folder, job, statement):
     assert_same_table(job(spark, str(folder)).toArrow(), expected)
 
 
+def test_a_large_source_loses_a_rare_footer_in_the_job_and_its_statement(spark, tmp_path):
+    pages = ["x" * (n + 1) + "\nall rights reserved" * (n < 6) for n in range(700)]
+    docs = pa.table({"doc_id": range(700), "text": pages, "source": ["large"] * 700})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    found = queries.line_quality(spark, str(tmp_path)).toArrow()
+    assert found.sort_by("doc_id")["n_removed_words"].to_pylist() == [3] * 6 + [0] * 694
+    with duckdb.connect() as connection:
+        connection.register("documents", docs)
+        assert_same_table(found, connection.sql(statements.LINE_QUALITY).to_arrow_table())
+
+
 def test_the_mix_is_half_again_as_large_as_the_corpus(spark, folder):
     plan = queries.source_mix(spark, str(folder)).collect()
     assert all(row.taken in (0, row.size, 2 * row.size) for row in plan)

@@ -1,9 +1,10 @@
 """Removes lines that many documents of a host share, and rejects documents left with too little.
 
 Everything here is built-in Spark functions. Only hashes of lines are shuffled to be counted, and
-they are aggregated before the shuffle, so neither a large host nor a ubiquitous line burdens one
-task. A host's frequent lines come back as one list. It has at most the host's mean number of lines
-per document divided by ``max_share`` entries, however many documents the host has.
+they are aggregated before the shuffle. Each text's lines then meet the frequent ones in a join that
+can split a hot key, and are regrouped by text. So neither a large host nor a ubiquitous line
+burdens one task, and no list is longer than one text. The texts themselves are shuffled at most
+once, and only if the cleaned ``text`` is read.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ from pyspark.sql import functions as F
 
 from wavelift.functions.logic import is_true
 from wavelift.llm.frames import WORD, narrow, single_spaced, stored, text_or_empty, widen
-from wavelift.operators.joins import spread_join
+from wavelift.operators.joins import semi_join, spread_join
+from wavelift.session import discard
 
 _SYMBOL = "[#*$%&|<>]"
 _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_LOSSES = ("n_removed_lines", "n_removed_words")
+_TEXT_KEY = ("host", "digest")
 
 
 @dataclass(frozen=True)
@@ -28,23 +32,29 @@ class LineRules:
 
     Attributes:
         max_documents: A line stays if at most so many of the host's documents have it,
-        max_share: or at most this share of them. Equal texts count as one document.
+        max_share: or at most this share of them, which by default spares none. Equal texts count
+            as one document.
         min_words: A document needs so many words, both before and after lines are removed.
         min_kept_percent: It must keep this much of its words.
         repeat_window: Windows of so many words are checked for occurring twice in a text,
         max_repeat_percent: and may cover this much of its words.
+        min_line_length: A line with fewer characters, once normalised, stays however many
+            documents have it. By default that is only a line without a word.
     """
 
     max_documents: int = 5
-    max_share: float = 0.01
+    max_share: float = 0.0
     min_words: int = 10
     min_kept_percent: int = 30
     repeat_window: int = 5
     max_repeat_percent: int = 20
+    min_line_length: int = 1
 
     def __post_init__(self) -> None:
-        if not 0 < self.max_share <= 1:
-            raise ValueError(f"max_share must lie in (0, 1], not {self.max_share}")
+        if not 0 <= self.max_share <= 1:
+            raise ValueError(f"max_share must lie in [0, 1], not {self.max_share}")
+        if self.min_line_length < 1:
+            raise ValueError(f"min_line_length must be at least 1, not {self.min_line_length}")
 
 
 def filter_frequent_lines(
@@ -70,19 +80,20 @@ def filter_frequent_lines(
     """
     rules = rules or LineRules()
     host = F.col(host) if isinstance(host, str) else host
-    rows = narrow(docs, host=F.struct(host.alias("name")))
-    rows = spread_join(rows, stored(_frequent_lines(rows, rules)), "host", "left")
+    digest = F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
+    rows = narrow(docs, host=F.struct(host.alias("name"))).withColumn("digest", digest)
+    removals = _removals(rows, rules)
+    # Measured before the join, so that a caller who reads only the figures shuffles no text.
     rows = rows.select("*", _unnest(_measure(text_or_empty(), rules.repeat_window)))
-    rows = rows.select("*", _unnest(_strip(text_or_empty(), F.col("frequent"))))
+    rows = spread_join(rows, removals, _TEXT_KEY, "left").fillna(0, _LOSSES)
 
     words, left = F.col("n_words"), F.col("n_words") - F.col("n_removed_words")
     repetitive = F.col("n_repeat_words") * 100 > words * rules.max_repeat_percent
     failed = (words < rules.min_words) | repetitive
     depleted = (left < rules.min_words) | (left * 100 < words * rules.min_kept_percent)
-    text = F.when(F.col("text").isNotNull(), F.col("cleaned"))
+    text = _strip(F.col("text"), F.col("places"))
     rows = rows.withColumns({"text": text, "base_failed": failed, "kept": ~failed & ~depleted})
-    verdict = ("base_failed", "n_removed_lines", "n_removed_words", "kept")
-    return widen(rows, docs, *_MEASURES, *verdict)
+    return widen(rows, docs, *_MEASURES, "base_failed", *_LOSSES, "kept")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -95,29 +106,48 @@ def _unnest(record: Column) -> Column:
     return F.inline(F.array(record))
 
 
-def _line_key(line: Column) -> Column:
-    """The hash of a normalised line; null for one without a word."""
-    normal = single_spaced(F.regexp_replace(F.lower(line), "[0-9]+", "0"))
-    return F.when(line.rlike(WORD), F.xxhash64(normal))
+def _describe(line: Column, min_length: int) -> Column:
+    """A struct of a normalised line's hash ``key`` and number of ``words``; null if too short."""
 
+    def of_normal(normal: Column) -> Column:
+        spaces = F.octet_length(normal) - F.octet_length(F.replace(normal, F.lit(" ")))
+        described = F.struct(F.xxhash64(normal).alias("key"), (spaces + 1).alias("words"))
+        return F.when(F.length(normal) >= min_length, described)
 
-def _frequent_lines(rows: DataFrame, rules: LineRules) -> DataFrame:
-    """Per host that has any, the sorted keys of its ``frequent`` lines."""
-    texts = rows.select(
-        "host",
-        F.xxhash64(text_or_empty()).alias("text_hash"),
-        F.array_distinct(F.transform(F.split(text_or_empty(), "\n"), _line_key)).alias("lines"),
+    return _let(single_spaced(F.regexp_replace(F.lower(line), "[0-9]+", "0")), of_normal)
+
+
+def _removals(rows: DataFrame, rules: LineRules) -> DataFrame:
+    """Per distinct text of a host that loses lines, their sorted ``places`` and the losses."""
+    described = F.transform(
+        F.split(text_or_empty(), "\n"), lambda line: _describe(line, rules.min_line_length)
     )
-    texts = stored(texts.dropDuplicates(["host", "text_hash"]))
-    hosts = texts.groupBy("host").agg(F.count("*").alias("documents"))
-    lines = texts.select("host", F.explode("lines").alias("line")).where("line IS NOT NULL")
-    common = lines.groupBy("host", "line").count().where(F.col("count") > rules.max_documents)
-    return (
-        spread_join(common, hosts, "host")
-        .where(F.col("count") > F.col("documents") * rules.max_share)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list("line")).alias("frequent"))
+    texts = stored(rows.select(*_TEXT_KEY, described.alias("lines")).dropDuplicates([*_TEXT_KEY]))
+    frequent = stored(_frequent_lines(texts, rules))
+    lines = texts.select(*_TEXT_KEY, F.posexplode("lines").alias("place", "line"))
+    gone = semi_join(lines.select(*_TEXT_KEY, "place", "line.*"), frequent, ["host", "key"])
+    removals = stored(
+        gone.groupBy(*_TEXT_KEY).agg(
+            F.sort_array(F.collect_list("place")).alias("places"),
+            F.count("*").alias("n_removed_lines"),
+            F.sum("words").alias("n_removed_words"),
+        )
     )
+    discard(texts)
+    discard(frequent)
+    return removals
+
+
+def _frequent_lines(texts: DataFrame, rules: LineRules) -> DataFrame:
+    """The ``host`` and ``key`` of every line that too many of a host's distinct texts have."""
+    keys = texts.select("host", F.explode(F.array_distinct("lines.key")).alias("key"))
+    counts = keys.where("key IS NOT NULL").groupBy("host", "key").count()
+    frequent = counts.where(F.col("count") > rules.max_documents)
+    if rules.max_share:
+        hosts = texts.groupBy("host").agg(F.count("*").alias("documents"))
+        frequent = spread_join(frequent, hosts, "host")
+        frequent = frequent.where(F.col("count") > F.col("documents") * rules.max_share)
+    return frequent.select("host", "key")
 
 
 def _is_among(key: Column, ordered: Column) -> Column:
@@ -131,24 +161,10 @@ def _is_among(key: Column, ordered: Column) -> Column:
     return is_true(F.get(ordered, F.aggregate(bits, F.lit(0), advance)) == key)
 
 
-def _strip(text: Column, frequent: Column) -> Column:
-    """A struct of the ``cleaned`` text and the numbers of removed lines and words."""
-
-    def judged(line: Column) -> Column:
-        goes = _let(_line_key(line), lambda key: _is_among(key, frequent))
-        return F.struct(line.alias("text"), goes.alias("goes"))
-
-    def parted(lines: Column) -> Column:
-        gone = F.filter(lines, lambda line: line["goes"])["text"]
-        kept = F.filter(lines, lambda line: ~line["goes"])["text"]
-        lost = F.regexp_count(F.array_join(gone, " "), F.lit(WORD))
-        return F.struct(
-            F.array_join(kept, "\n").alias("cleaned"),
-            F.size(gone).cast("long").alias("n_removed_lines"),
-            lost.cast("long").alias("n_removed_words"),
-        )
-
-    return _let(F.transform(F.split(text, "\n"), judged), parted)
+def _strip(text: Column, places: Column) -> Column:
+    """A text without the lines at the sorted ``places``. With null for those it is unchanged."""
+    kept = F.filter(F.split(text, "\n"), lambda line, place: ~_is_among(place, places))
+    return F.when(places.isNull(), text).otherwise(F.array_join(kept, "\n"))
 
 
 def _measure(text: Column, window: int) -> Column:

@@ -100,15 +100,14 @@ WITH texts AS (
     SELECT *, len({_WORDS}) AS words,
         regexp_replace(lower(array_to_string({_WORDS}, ' ')), '[0-9]+', '0', 'g') AS normal
     FROM (
-        SELECT doc_id, source, md5(whole) AS digest, unnest(string_split(whole, chr(10))) AS text,
-            count(DISTINCT whole) OVER (PARTITION BY source) AS of_host
+        SELECT doc_id, source, md5(whole) AS digest, unnest(string_split(whole, chr(10))) AS text
         FROM texts
     )
     WHERE words > 0
 ), by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT text) AS duplicates,
-        count(*) FILTER (holders > greatest(5, 0.01::DOUBLE * of_host)) AS removed,
-        sum(words) FILTER (holders > greatest(5, 0.01::DOUBLE * of_host)) AS lost
+        count(*) FILTER (holders > 5) AS removed,
+        sum(words) FILTER (holders > 5) AS lost
     FROM (SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, normal) AS holders FROM lines)
     GROUP BY 1
 )
