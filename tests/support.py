@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
+from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -54,3 +57,32 @@ def final_plan(rows: DataFrame) -> str:
     """Run ``rows`` and return the physical plan as adaptive execution left it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Shuffled(NamedTuple):
+    rows: float
+    size: float
+
+
+def shuffled_by(action: Callable[[], DataFrame | None]) -> Shuffled:
+    """About how many rows and bytes are shuffled for what ``action`` writes and returns."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(rows: DataFrame) -> None:
+        rows.collect()
+        explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+        plans.append(explain(rows._jdf.queryExecution(), "formatted"))
+
+    def recording(writer, *arguments, **options):
+        record(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        if (result := action()) is not None:
+            record(result)
+    stage = r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w)\w*, rowCount=([\d.E+]+)"
+    stages = re.findall(stage, "".join(plans))
+    return Shuffled(
+        sum(float(rows) for _, _, rows in stages),
+        sum(float(size) * 1024 ** "BKMG".index(unit) for size, unit, _ in stages),
+    )

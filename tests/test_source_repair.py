@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import pytest
+
 from tests.estate import Estate
-from tests.support import bag
+from tests.support import bag, shuffled_by
 from wavelift import Settings, jobs
 from wavelift.jobs.source_repair import REPAIRED_TABLES, unrepaired
+from wavelift.operators import sieve
 from wavelift.sources.inputs import Sources
 
 
@@ -26,3 +29,20 @@ def test_a_repair_shows_its_effect_publishes_nothing_and_can_be_undone(spark, tm
     for table in REPAIRED_TABLES:
         restored = unrepaired(spark, str(store / "repaired"), table)
         assert bag(restored) == bag(Sources(spark, sources).table(table))
+
+
+@pytest.mark.parametrize("overfull", [False, True])
+def test_sound_rows_are_copied_whether_or_not_they_are_sifted_out(
+    spark, tmp_path, monkeypatch, overfull
+):
+    if overfull:
+        monkeypatch.setattr(sieve, "WORDS", 1)
+    n, estate = 20_000, Estate().subscriber("a")
+    for number in [*range(n), *range(30)]:
+        estate.attribute(f"P{number}", "serial_number", str(number))
+    sources, repaired = estate.write(tmp_path / "sources"), str(tmp_path / "repaired")
+    shuffled = shuffled_by(lambda: jobs.repair_sources(spark, sources, Settings(), repaired))
+    assert overfull or n < shuffled.rows < 1.1 * n
+    stored = bag(Sources(spark, sources).table("product_attrs"))
+    assert bag(Sources(spark, repaired).table("product_attrs")) == bag(stored.keys())
+    assert bag(unrepaired(spark, repaired, "product_attrs")) == stored

@@ -14,7 +14,7 @@ from wavelift.jobs.migration import Migration
 from wavelift.operators.reshape import stack
 from wavelift.plans import confirmation
 from wavelift.schemas import WAVE
-from wavelift.session import in_parallel, materialize, scratch_path
+from wavelift.session import COMPRESSION, in_parallel, materialize, scratch_path
 from wavelift.settings import DEFAULTS, Settings
 from wavelift.sources.extract import RAW_LINE, read_extract
 from wavelift.sources.files import Folder
@@ -56,7 +56,8 @@ def write_input_folder(sources: Sources, tables: Mapping[str, DataFrame], folder
 
         def write(name: str) -> None:
             rows, path = tables[name], draft.path(name)
-            rows.write.parquet(path, partitionBy="repo" if "repo" in rows.columns else None)
+            by_repo = "repo" if "repo" in rows.columns else None
+            rows.write.parquet(path, partitionBy=by_repo, compression=COMPRESSION)
             # Without rows, a partitioned table has no file to carry its schema.
             if not draft.names(name):
                 rows.limit(0).write.parquet(path, mode="append")

@@ -18,6 +18,8 @@ _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# A wave's tables are mostly identifiers, which Parquet's default codec hardly shortens.
+COMPRESSION = "zstd"
 
 _MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _CONF = {
