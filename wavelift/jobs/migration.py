@@ -55,12 +55,18 @@ class Migration:
     its own tables or none. Selection and staging add rows, so they are skipped once they have
     finished under the same ``run_id``. Validation and confirmation run whenever they are called,
     and take in the names and answers that have come since.
+
+    Jobs that follow each other over the same installed base and orders can be given one opened
+    :class:`Sources` in place of the folder. They then share what follows from those tables alone.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS):
+    def __init__(
+        self, spark: SparkSession, source_dir: str | Sources, settings: Settings = DEFAULTS
+    ):
         self.spark = spark
         self.settings = settings
-        self.sources = Sources(spark, source_dir, settings)
+        is_open = isinstance(source_dir, Sources)
+        self.sources = source_dir if is_open else Sources(spark, source_dir, settings)
         root = settings.store_dir or scratch_path(spark, "store")
         self.store = TableStore(spark, root, self.sources.initial_state, _MERGES)
 

@@ -14,6 +14,7 @@ from wavelift.operators.reshape import stack, sum_side_by_side
 from wavelift.plans import selection, staging, validation
 from wavelift.schemas import PROGRESS_FLAGS, SUBSCRIBER_TARGETS, TARGETS, WAVE
 from wavelift.settings import DEFAULTS, Settings
+from wavelift.sources.inputs import Sources
 from wavelift.sources.store import replace
 
 
@@ -64,7 +65,9 @@ def stage_own_wave_only(
     )
 
 
-def validate_wave(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def validate_wave(
+    spark: SparkSession, source_dir: str | Sources, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Check a wave, staging it first if nobody has, and return the check table.
 
     That is the wave's whitelist with each subscriber's customer, and with 'X' where the staged

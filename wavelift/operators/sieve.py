@@ -7,9 +7,10 @@ With ten million fingerprints it passes about one stranger in twenty, and with m
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavelift.functions.logic import is_true
@@ -18,6 +19,9 @@ WORDS = 2**20
 _BITS_PER_KEY = 3
 _FINGERPRINT_BITS = 40
 
+# Drops rows that a later join would drop anyway.
+Sift = Callable[[DataFrame], DataFrame]
+
 
 def fingerprint(*columns: Column | str) -> Column:
     """A short hash, which is equal where the columns are."""
@@ -44,3 +48,21 @@ def sifted(rows: DataFrame, sieve: DataFrame, hashed: Column, passing: bool = Tr
     mask = _mask(hashed)
     passes = (_word(hashed) == F.col("_word")) & is_true(F.col("_bits").bitwiseAND(mask) == mask)
     return rows.join(F.broadcast(sieve), passes, "left_semi" if passing else "left_anti")
+
+
+def unsifted(rows: DataFrame) -> DataFrame:
+    """The ``Sift`` that drops nothing."""
+    return rows
+
+
+def may_broadcast(spark: SparkSession) -> bool:
+    """Whether the session hasn't turned broadcasts off."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def likely_in(others: DataFrame, key: str) -> Sift:
+    """Drops most rows whose key isn't in ``others``, or none if broadcasts are turned off."""
+    if not may_broadcast(others.sparkSession):
+        return unsifted
+    sieve = sieve_of(others, fingerprint(key))
+    return lambda rows: sifted(rows, sieve, fingerprint(key))

@@ -9,6 +9,7 @@ from wavelift import codes
 from wavelift.functions.logic import in_any_row
 from wavelift.operators.joins import semi_join, spread_join
 from wavelift.operators.reshape import merge_flags, tally
+from wavelift.operators.sieve import Sift, unsifted
 from wavelift.plans.products import known_subscribers
 from wavelift.sources.inputs import Sources
 
@@ -65,7 +66,7 @@ def fulfilment_orders(sources: Sources, completed_only: bool = False) -> DataFra
     return headers.select("order_id")
 
 
-def additions(sources: Sources, completed_only: bool = False) -> DataFrame:
+def additions(sources: Sources, completed_only: bool = False, sift: Sift = unsifted) -> DataFrame:
     """``prod_ident`` of each of the :func:`adding_items`, and its header rows in ``copies``."""
     headers = tally(fulfilment_orders(sources, completed_only))
-    return spread_join(adding_items(sources), headers, "order_id").drop("order_id")
+    return spread_join(sift(adding_items(sources)), headers, "order_id").drop("order_id")

@@ -13,6 +13,7 @@ from wavelift.functions.text import decode_prefix
 from wavelift.operators.hierarchy import lift
 from wavelift.operators.joins import semi_join, spread_join
 from wavelift.operators.reshape import COPIES, repeat, stack, tally
+from wavelift.operators.sieve import Sift, unsifted
 from wavelift.sources.inputs import Sources
 
 
@@ -51,19 +52,30 @@ def provisioned_products(sources: Sources) -> DataFrame:
     return sources.attributes(codes.PROVISIONED_ATTR).select("prod_ident")
 
 
+def counted_carriers(sources: Sources, subscribers: DataFrame | None = None) -> DataFrame:
+    """``prod_ident``, ``subscriber_id``, ``copies`` for some subscribers, or for all."""
+    carriers = sources.subscribers()
+    if subscribers is not None:
+        carriers = semi_join(carriers, subscribers, "subscriber_id")
+    return tally(carriers)
+
+
 def subscriber_products(
-    sources: Sources, subscribers: DataFrame | None = None, due: DataFrame | None = None
+    sources: Sources,
+    subscribers: DataFrame | None = None,
+    due: DataFrame | None = None,
+    carriers: DataFrame | None = None,
 ) -> DataFrame:
     """The :func:`due_products`, or those given, with each ``subscriber_id`` that they carry.
 
+    A caller that already has the subscribers' :func:`counted_carriers` gives those instead.
+
     Repeated product and attribute rows multiply, and are meant to: validation finds them by
     counting. Both sides are counted before the join, so that only their ``copies`` multiply.
     """
-    carriers = sources.subscribers()
-    if subscribers is not None:
-        carriers = semi_join(carriers, subscribers, "subscriber_id")
+    carriers = counted_carriers(sources, subscribers) if carriers is None else carriers
     due = due_products(sources) if due is None else due
-    rows = spread_join(tally(carriers), due, "prod_ident")
+    rows = spread_join(carriers, due, "prod_ident")
     return rows.withColumn(COPIES, F.expr(f"{COPIES} * product_rows"))
 
 
@@ -71,18 +83,20 @@ def due_products(
     sources: Sources,
     facts: Sequence[DataFrame] = (),
     merges: Mapping[str, Callable[[str], Column]] | None = None,
+    sift: Sift = unsifted,
     **wanted: object,
 ) -> DataFrame:
     """Live products that aren't provisioned in the new system yet.
 
     Returns each distinct ``prod_ident``, ``prod_num``, ``status`` with its ``product_rows``. Other
     ``facts`` about products come along without a join: ``merges`` names their columns, each with
-    the aggregate, such as sum or max, that merges a product's values.
+    the aggregate, such as sum or max, that merges a product's values. ``sift`` drops products that
+    the caller has no use for before any of this is shuffled.
     """
     live = sources.products(**wanted).where(is_live()).withColumn("product_rows", F.lit(1))
     provisioned = provisioned_products(sources).withColumn("provisioned", F.lit(True))
     merges = {"provisioned": F.max, **(merges or {})}
-    versions = stack(live, provisioned, *facts).groupBy("prod_ident", "prod_num", "status")
+    versions = sift(stack(live, provisioned, *facts)).groupBy("prod_ident", "prod_num", "status")
     versions = versions.agg(
         F.sum("product_rows").alias("product_rows"),
         *[merge(name).alias(name) for name, merge in merges.items()],

@@ -27,8 +27,10 @@ from wavelift.operators.reshape import (
     sum_side_by_side,
     to_attributes,
 )
+from wavelift.operators.sieve import Sift, likely_in, may_broadcast, unsifted
 from wavelift.plans import orders, selection
 from wavelift.plans.products import (
+    counted_carriers,
     dsl_chain_counts,
     due_products,
     is_internet_in_service,
@@ -37,7 +39,7 @@ from wavelift.plans.products import (
     technology,
 )
 from wavelift.schemas import SUBSCRIBER_TARGETS, TARGETS, WAVE
-from wavelift.session import in_parallel, materialize
+from wavelift.session import COMPRESSION, in_parallel, materialize
 from wavelift.settings import Options
 from wavelift.sources.inputs import Sources
 
@@ -63,31 +65,39 @@ def wave_products(
     The rows are counted. The tables that go by subscriber also need the number of a product's
     customer ``roles``, null if it has none, and services need it per customer. Service points and
     customers need its installation. Sources that none of the tables needs aren't read.
+
+    Few of all products carry one of the given subscribers. Those are written out first, so that
+    the rows about the others can be sifted out where they are read.
     """
+    carriers, sift = counted_carriers(sources, subscribers), unsifted
+    if subscribers is not None and may_broadcast(sources.spark):
+        carriers = materialize(carriers, compression=COMPRESSION)
+        sift = likely_in(carriers, "prod_ident")
     installed = "service_points" in tables or "customers" in tables
-    due = _installations(sources, options) if installed else due_products(sources)
+    due = _installations(sources, options, sift) if installed else due_products(sources, sift=sift)
     if options.strict_filters:
         due = due.where(is_internet_in_service())
-    products = subscriber_products(sources, subscribers, due).drop("product_rows")
+    products = subscriber_products(sources, due=due, carriers=carriers).drop("product_rows")
     if any(table in tables for table in SUBSCRIBER_TARGETS):
         keys = ["prod_ident", "customer_id"] if "services" in tables else ["prod_ident"]
-        owners = sources.owners().groupBy(*keys).agg(F.count("*").alias("roles"))
+        owners = sift(sources.owners()).groupBy(*keys).agg(F.count("*").alias("roles"))
         products = spread_join(products, owners, "prod_ident", "left")
     return products
 
 
-def _installations(sources: Sources, options: Options) -> DataFrame:
+def _installations(sources: Sources, options: Options, sift: Sift) -> DataFrame:
     """The due products with their ``additions`` by orders, their ``addresses`` and ``point_id``.
 
     The point id is null unless there is exactly one address row, and the bare prefix if that row
     is empty. This lets validation tell an empty address from a missing one.
     """
     addresses = sources.attribute(codes.ADDRESS_ATTR, "address").withColumn("addresses", F.lit(1))
-    additions = orders.additions(sources, completed_only=options.strict_filters)
+    additions = orders.additions(sources, completed_only=options.strict_filters, sift=sift)
     due = due_products(
         sources,
         facts=[addresses, additions.withColumnRenamed(COPIES, "additions")],
         merges={"additions": F.sum, "addresses": F.sum, "address": F.max},
+        sift=sift,
     )
     point_id = concat_present(F.lit(codes.ADDRESS_PREFIX), "address")
     return due.withColumn("point_id", F.when(F.col("addresses") == 1, point_id)).drop("address")
