@@ -7,6 +7,7 @@ import pytest
 from tests.estate import Estate
 from tests.support import bag, shuffled_by
 from wavelift import Migration
+from wavelift.operators.joins import spread_join
 from wavelift.plans.products import dsl_chain_counts
 from wavelift.sources.inputs import Sources
 
@@ -39,3 +40,12 @@ def test_runs_over_the_same_opened_sources_walk_the_product_tree_once(large, tmp
     again.stage(["service_attrs"])
     assert again.sources.derived(dsl_chain_counts) is chains
     assert again.store.read("service_attrs").count() == 6
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right", "full", "left_semi", "left_anti"])
+def test_a_spread_join_shuffles_no_more_than_a_plain_one(large, how):
+    left = large.range(MANY).selectExpr("id % 2 AS l", "string(id * 7919) AS key")
+    right = large.range(100, MANY + 100).selectExpr("string(id * 7919) AS key", "id % 3 AS r")
+    plain, spread = left.join(right, "key", how), spread_join(left, right, "key", how)
+    assert shuffled_by(lambda: spread).size < 1.05 * shuffled_by(lambda: plain).size
+    assert spread.columns == plain.columns and bag(spread) == bag(plain)

@@ -11,12 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavelift.functions.logic import is_true
+from wavelift.functions.logic import all_of, is_true
 
 Keys = str | Sequence[str]
 
 MATCHES = "match_count"
-_SPREAD = "_spread"
 
 
 def key_list(on: Keys) -> list[str]:
@@ -31,12 +30,19 @@ def spread_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner")
     come straight from a shuffle and nothing downstream relies on the join's partitioning. A side
     that was just aggregated by the key, or a second join or aggregation on it, breaks that, and
     the hot key lands in one task. Joining on a hash of the key as well changes no result, but
-    gives the join a partitioning that no other operator shares.
+    gives the join a partitioning that no other operator shares. The hash stands only in the join's
+    condition: as a column it would be shuffled with every row, and it doesn't compress.
     """
     keys = key_list(on)
-    spread = F.hash(F.lit(how), *keys)
-    left, right = left.withColumn(_SPREAD, spread), right.withColumn(_SPREAD, spread)
-    return left.join(right, [*keys, _SPREAD], how).drop(_SPREAD)
+    ours, theirs = [f"_left_{key}" for key in keys], [f"_right_{key}" for key in keys]
+    left = left.withColumnsRenamed(dict(zip(keys, ours)))
+    right = right.withColumnsRenamed(dict(zip(keys, theirs)))
+    equal = all_of(F.col(one) == F.col(other) for one, other in zip(ours, theirs))
+    spread = F.hash(F.lit(how), *ours) == F.hash(F.lit(how), *theirs)
+    keeps_right = how.startswith(("right", "full", "outer"))
+    merged = map(F.coalesce, ours, theirs) if keeps_right else map(F.col, ours)
+    named = [column.alias(key) for column, key in zip(merged, keys)]
+    return left.join(right, equal & spread, how).select(*named, "*").drop(*ours, *theirs)
 
 
 def _distinct_keys(rows: DataFrame, on: Keys) -> DataFrame:
