@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from tests.estate import Estate
-from tests.support import bag, shuffled_by
+from tests.estate import WAVE, Estate
+from tests.support import bag, frame, shuffled_by
 from wavelift import Migration
 from wavelift.operators.joins import spread_join
+from wavelift.plans import selection
+from wavelift.plans.orders import open_order_links
 from wavelift.plans.products import dsl_chain_counts
 from wavelift.sources.inputs import Sources
 
@@ -49,3 +51,29 @@ def test_a_spread_join_shuffles_no_more_than_a_plain_one(large, how):
     plain, spread = left.join(right, "key", how), spread_join(left, right, "key", how)
     assert shuffled_by(lambda: spread).size < 1.05 * shuffled_by(lambda: plain).size
     assert spread.columns == plain.columns and bag(spread) == bag(plain)
+
+
+def test_exclusions_leave_rows_that_are_already_excluded_where_they_are(large, tmp_path):
+    estate = Estate().listed("moved").listed("moved", None).listed("free")
+    for n in range(MANY):
+        estate.listed(f"old{n}", "N", 1)
+    whitelist = Sources(large, estate.write(tmp_path)).table("whitelist")
+    columns = "subscriber_id string, open_header boolean, moved boolean, multi_dsl boolean"
+    reasons = frame(large, columns, ("moved", False, True, False))
+    flags = selection.apply_exclusions(whitelist, reasons, WAVE).select("mig_status_flg")
+    assert 0 < shuffled_by(lambda: flags).rows < 100
+    assert bag(flags) == bag("Y" + "N" * (MANY + 2))
+
+
+@pytest.mark.parametrize(
+    "derivation, row",
+    [(dsl_chain_counts, ("a", "DSLV50", 1)), (open_order_links, ("a", True, False))],
+    ids=["chains", "orders"],
+)
+def test_screening_shuffles_neither_accessories_nor_closed_orders(large, tmp_path, derivation, row):
+    estate = Estate().subscriber("a", open_item="open")
+    for n in range(MANY):
+        estate.product(f"X{n}", "Pa", "CPE000").captured_order("a", f"H{n}", *["completed"] * 2)
+    found = derivation(Sources(large, estate.write(tmp_path)))
+    assert 0 < shuffled_by(lambda: found).rows < 100
+    assert bag(found) == bag([row])

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wavelift import codes
 from wavelift.functions.logic import in_any_row
 from wavelift.operators.joins import semi_join, spread_join
-from wavelift.operators.reshape import merge_flags, tally
-from wavelift.operators.sieve import Sift, unsifted
+from wavelift.operators.reshape import merge_flags, stack, tally
+from wavelift.operators.sieve import Sift, likely_in, unsifted
 from wavelift.plans.products import known_subscribers
 from wavelift.sources.inputs import Sources
 
@@ -27,9 +27,9 @@ def ordering_subscribers(sources: Sources) -> DataFrame:
     return semi_join(carriers, sources.products(codes.CAPTURE), "prod_ident")
 
 
-def captured_orders(sources: Sources) -> DataFrame:
+def captured_orders(sources: Sources, sift: Sift = unsifted) -> DataFrame:
     """One row per captured ``order_id``; ``open_header`` if any of its header rows is open."""
-    headers = sources.headers(codes.CAPTURE)
+    headers = sift(sources.headers(codes.CAPTURE))
     return headers.groupBy("order_id").agg(in_any_row(is_open("order_status")).alias("open_header"))
 
 
@@ -40,12 +40,19 @@ def blocking_items(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def open_order_links(sources: Sources) -> DataFrame:
-    """``subscriber_id``, ``open_item``, ``open_header`` per product on an unfinished order."""
-    items = blocking_items(sources.items(codes.CAPTURE), captured_orders(sources))
-    existing = sources.products(codes.CAPTURE).selectExpr("prod_ident", "true AS captured")
+    """``subscriber_id``, ``open_item``, ``open_header`` per product on an unfinished order.
+
+    Finished orders and their products, which are most, are sifted out before any shuffle.
+    """
+    items, headers = sources.items(codes.CAPTURE), sources.headers(codes.CAPTURE)
+    unfinished = stack(items.where(is_open("item_status")), headers.where(is_open("order_status")))
+    by_order = likely_in(unfinished, "order_id")
+    sift = likely_in(by_order(items), "prod_ident")
+    items = blocking_items(by_order(items), captured_orders(sources, by_order))
+    existing = sift(sources.products(codes.CAPTURE)).selectExpr("prod_ident", "true AS captured")
     products = merge_flags("prod_ident", items.select("prod_ident", *OPEN_REASONS), existing)
     blocked = products.where("captured AND (open_item OR open_header)")
-    carriers = known_subscribers(sources, codes.CAPTURE)
+    carriers = sift(known_subscribers(sources, codes.CAPTURE))
     return spread_join(carriers, blocked, "prod_ident").select("subscriber_id", *OPEN_REASONS)
 
 

@@ -13,7 +13,7 @@ from wavelift.functions.text import decode_prefix
 from wavelift.operators.hierarchy import lift
 from wavelift.operators.joins import semi_join, spread_join
 from wavelift.operators.reshape import COPIES, repeat, stack, tally
-from wavelift.operators.sieve import Sift, unsifted
+from wavelift.operators.sieve import Sift, likely_in, unsifted
 from wavelift.sources.inputs import Sources
 
 
@@ -145,11 +145,14 @@ def count_at_subscriptions(sources: Sources, lines: DataFrame) -> DataFrame:
     """Move facts about lines two levels up, and count in ``copies`` the chains that lead there.
 
     A chain goes from a line of any status through an active access. Equal facts are merged at every
-    level, so repeated rows and large families add to a count instead of multiplying rows.
+    level, so repeated rows and large families add to a count instead of multiplying rows. Most
+    products that lie on no chain at a level are sifted out before its join.
     """
-    rows = tally(lines)
+    rows, wanted = tally(lines), lines
     for level in (sources.products(), sources.products(status=codes.ACTIVE)):
-        rows = tally(lift(rows, level, "prod_ident", "parent_ident"))
+        nodes = likely_in(wanted, "prod_ident")(level)
+        rows = tally(lift(rows, nodes, "prod_ident", "parent_ident"))
+        wanted = nodes.selectExpr("parent_ident AS prod_ident")
     return rows
 
 

@@ -32,6 +32,10 @@ def may_move() -> Column:
     return F.col("mig_status_flg") == codes.YES
 
 
+def _is_excluded() -> Column:
+    return F.col("mig_status_flg").eqNullSafe(codes.NO)
+
+
 def selected(whitelist: DataFrame) -> DataFrame:
     """``subscriber_id`` of the whitelist rows that let a known subscriber move, repeats kept."""
     return whitelist.where(may_move()).select("subscriber_id").dropna()
@@ -122,15 +126,16 @@ def exclusion_rules(own_wave: Column) -> dict[str, Column]:
 
 
 def apply_exclusions(whitelist: DataFrame, reasons: DataFrame, wave: int) -> DataFrame:
-    """Set rows to 'N' by the :func:`exclusion_rules`, all in one join."""
-    judged = spread_join(whitelist, reasons, "subscriber_id", "left")
+    """Set rows to 'N' by the :func:`exclusion_rules`, all in one join of those that aren't yet."""
+    judged = spread_join(whitelist.where(~_is_excluded()), reasons, "subscriber_id", "left")
     barred = any_of(exclusion_rules(F.col(WAVE) == wave).values())
-    return update(judged, barred, _EXCLUDED).select(whitelist.columns)
+    judged = update(judged, barred, _EXCLUDED).select(whitelist.columns)
+    return stack(judged, whitelist.where(_is_excluded()))
 
 
 def waves_excluded_from(whitelist: DataFrame, reasons: DataFrame, wave: int) -> set[int | None]:
     """The waves in which :func:`apply_exclusions` would change a row."""
-    standing = whitelist.where(~F.col("mig_status_flg").eqNullSafe(codes.NO))
+    standing = whitelist.where(~_is_excluded())
     barred = any_of(exclusion_rules(F.col(WAVE) == wave).values())
     waves = spread_join(standing, reasons, "subscriber_id").where(barred).select(WAVE).distinct()
     return {row[WAVE] for row in waves.collect()}

@@ -127,7 +127,12 @@ class Staging:
         tables: Collection[str] = TARGETS,
     ) -> Staging:
         """Write out what the named ``tables`` share, for some subscribers or for all."""
-        steps = [lambda: materialize(wave_products(sources, subscribers, options, tables))]
+
+        def write_products() -> DataFrame:
+            rows = wave_products(sources, subscribers, options, tables)
+            return materialize(rows, compression=COMPRESSION)
+
+        steps = [write_products]
         if "service_attrs" in tables:
             steps.append(lambda: sources.keep(dsl_chain_counts))
         products, *_ = in_parallel(sources.spark, lambda step: step(), steps)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wavelift import codes, schemas
 from wavelift.functions.text import empty_as_null
 from wavelift.operators.reshape import stack
-from wavelift.session import in_parallel, materialize
+from wavelift.session import COMPRESSION, in_parallel, materialize
 from wavelift.settings import DEFAULTS, Settings
 from wavelift.sources.external import CATALOG, ExternalTable, SchemaError
 
@@ -102,7 +102,9 @@ class Sources:
     def keep(self, *derivations: Derivation) -> None:
         """Write derived tables to the scratch folder, so that later stages and waves reuse them."""
         missing = [derivation for derivation in derivations if derivation not in self._kept]
-        written = in_parallel(self.spark, lambda derivation: materialize(derivation(self)), missing)
+        written = in_parallel(
+            self.spark, lambda derive: materialize(derive(self), compression=COMPRESSION), missing
+        )
         self._kept.update(zip(missing, written))
 
     def products(self, repo: str = codes.INSTALLED, **wanted: object) -> DataFrame:
@@ -121,7 +123,8 @@ class Sources:
                 "repo": (codes.INSTALLED, codes.CAPTURE),
                 "prod_spec_char_ident": codes.WAVE_ATTRS,
             }
-            self._wave_attributes = materialize(self.table("product_attrs", **folders), [*folders])
+            used = self.table("product_attrs", **folders)
+            self._wave_attributes = materialize(used, [*folders], COMPRESSION)
 
     def attributes(self, *names: str, repo: str = codes.INSTALLED) -> DataFrame:
         """``prod_ident``, ``attr_name``, ``val`` of the named attributes, or of all."""

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from wavelift.operators.changes import conform
 from wavelift.operators.reshape import COPIES, no_rows
 from wavelift.schemas import STORED, WAVE
-from wavelift.session import in_parallel
+from wavelift.session import COMPRESSION, in_parallel
 from wavelift.sources.files import Folder
 
 # Gives a table's current rows from its written ones and the rows of its change log.
@@ -168,7 +168,7 @@ class TableStore:
         folder = f"{table}/{uuid.uuid4().hex}"
         if wave is None and WAVE in rows.columns:
             rows.withColumn("wave", F.col(WAVE)).write.parquet(
-                self.files.path(folder), partitionBy="wave"
+                self.files.path(folder), partitionBy="wave", compression=COMPRESSION
             )
             waves = [f"{folder}/{name}" for name in self.files.names(folder)]
             if not waves:
@@ -176,7 +176,7 @@ class TableStore:
             return waves
         if wave is not None:
             folder += f"/wave={wave}"
-        rows.write.parquet(self.files.path(folder))
+        rows.write.parquet(self.files.path(folder), compression=COMPRESSION)
         return [folder]
 
     def sweep(self, retention: timedelta) -> None:
