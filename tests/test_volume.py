@@ -6,9 +6,9 @@ import pytest
 
 from tests.estate import WAVE, Estate
 from tests.support import bag, frame, shuffled_by
-from wavelift import Migration
+from wavelift import Migration, Options, Settings, jobs
 from wavelift.operators.joins import spread_join
-from wavelift.plans import selection
+from wavelift.plans import selection, validation
 from wavelift.plans.orders import open_order_links
 from wavelift.plans.products import dsl_chain_counts
 from wavelift.sources.inputs import Sources
@@ -77,3 +77,27 @@ def test_screening_shuffles_neither_accessories_nor_closed_orders(large, tmp_pat
     found = derivation(Sources(large, estate.write(tmp_path)))
     assert 0 < shuffled_by(lambda: found).rows < 100
     assert bag(found) == bag([row])
+
+
+def test_a_second_follow_up_takes_in_the_news_but_not_the_installed_base(large, tmp_path):
+    estate = Estate().subscriber("a", customer="c").listed("a").progress("a")
+    for n in range(MANY):
+        estate.product(f"X{n}", None, "SUBV000")
+    settings = Settings(store_dir=str(tmp_path / "store"))
+    sources, counts = Sources(large, estate.write(tmp_path / "sources"), settings), []
+
+    def follow_up() -> None:
+        counts.extend(jobs.follow_up_wave(large, sources, settings).collect())
+
+    follow_up()
+    estate.ack("a").names("c", first=None).write(tmp_path / "sources")
+    assert 0 < shuffled_by(follow_up).rows < 200
+    assert counts == [(0,) * 7, (1, 1, 0, 1, 0, 0, 0)]
+
+
+def test_services_of_customers_with_good_names_are_not_shuffled(large, tmp_path):
+    names = Sources(large, Estate().names("7", first=None).write(tmp_path)).remote_names()
+    ids = ["string(id) AS service_instance_id", "string(id) AS customer_id"]
+    found = validation.name_findings(names, large.range(MANY).selectExpr(*ids), Options())
+    assert 0 < shuffled_by(lambda: found).rows < 100
+    assert bag(found.select("subscriber_id")) == bag("7")

@@ -101,13 +101,17 @@ def migrate_wave(spark: SparkSession, source_dir: str, settings: Settings = DEFA
 
 
 def follow_up_wave(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source_dir: str | Sources, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Validate and confirm a sent wave again, with the names and answers that have come since.
 
     Returns one row of counts: local names, errors, 'X' check rows and each progress flag's 'Y'.
+    Calls that are given the same opened sources read the installed base for the crosswalk once.
+    Names and answers are read afresh either way.
     """
     migration = Migration(spark, source_dir, settings)
+    if isinstance(source_dir, Sources):
+        source_dir.keep(*validation.crosswalk_sides(settings.options))
     migration.ensure_staged()
     migration.validate()
     migration.confirm()
