@@ -101,3 +101,12 @@ def test_services_of_customers_with_good_names_are_not_shuffled(large, tmp_path)
     found = validation.name_findings(names, large.range(MANY).selectExpr(*ids), Options())
     assert 0 < shuffled_by(lambda: found).rows < 100
     assert bag(found.select("subscriber_id")) == bag("7")
+
+
+def test_staging_customers_shuffles_no_roles_on_products_outside_the_wave(large, tmp_path):
+    estate = Estate().subscriber("a").listed("a")
+    for n in range(MANY):
+        estate.add("product_roles", f"X{n}", "payer", f"C{n}", "N")
+    migration = Migration(large, estate.write(tmp_path))
+    assert 0 < shuffled_by(lambda: migration.stage(["customers"])).rows < 100
+    assert bag(migration.store.read("customers").select("customer_id")) == bag([("Ca",)])

@@ -12,6 +12,7 @@ from wavelift.jobs.migration import Migration
 from wavelift.operators.reshape import stack, sum_side_by_side
 from wavelift.schemas import SUBSCRIBER_TARGETS, TARGETS, WAVE, WAVE_TABLES
 from wavelift.settings import DEFAULTS, Settings
+from wavelift.sources.inputs import Sources
 from wavelift.sources.store import TableStore
 
 # The flag that marks a row of note, in the tables that have one.
@@ -68,7 +69,7 @@ def table_sizes(store: TableStore, name: str) -> DataFrame:
 
 def reset_and_restage(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: str | Sources,
     settings: Settings = DEFAULTS,
     tables: Sequence[str] = SUBSCRIBER_TARGETS,
 ) -> DataFrame:

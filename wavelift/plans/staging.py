@@ -211,7 +211,8 @@ class Staging:
     def _customers(self) -> DataFrame:
         """The parties, in any role, that have an account and a product that an order added."""
         roles = self.sources.roles(*[codes.CUSTOMER_ROLE] if self.options.strict_filters else [])
-        parties = semi_join(roles, self.products.where("additions > 0"), "prod_ident")
+        added = self.products.where("additions > 0")
+        parties = semi_join(likely_in(added, "prod_ident")(roles), added, "prod_ident")
         account_type = decode_prefix("type_code", codes.ACCOUNT_TYPE_BY_PREFIX)
         types = self.sources.accounts().select("customer_id", account_type.alias("account_type"))
         numbers = parties.select("customer_id", "customer_code")
