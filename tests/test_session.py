@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from wavelift.session import SHUFFLE_PARTITIONS, materialize, scratch_path, task_count
+from wavelift.streaming.runner import _in_own_session
 
 
 def cluster_session(cores: int, master: str = "yarn") -> Mock:
@@ -37,3 +38,11 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 @pytest.mark.parametrize("cores, tasks", [(2, 400), (4000, 4000)])
 def test_work_is_cut_for_executors_that_have_yet_to_arrive(cores, tasks):
     assert task_count(cluster_session(cores)) == tasks
+
+
+def test_a_stream_starts_from_a_session_that_was_built_twice(spark, tmp_path):
+    session = spark.newSession()
+    settings = session._jsparkSession.sessionState().conf()
+    settings.setConfString("spark.checkpoint.dir", str(tmp_path))
+    rows = _in_own_session(session.range(3), {SHUFFLE_PARTITIONS: "7"})
+    assert rows.sparkSession.conf.get(SHUFFLE_PARTITIONS) == "7" and rows.count() == 3

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -121,7 +122,12 @@ def _in_own_session(rows: DataFrame, conf: dict[str, str]) -> DataFrame:
     shared = rows.sparkSession
     own = shared.newSession()
     for key, value in (shared.conf.getAll | conf).items() - own.conf.getAll.items():
-        own.conf.set(key, value)
+        try:
+            own.conf.set(key, value)
+        except AnalysisException as refusal:
+            # A second getOrCreate leaves settings of the whole application among the session's.
+            if key in conf or refusal.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
     view = f"stream_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:
