@@ -86,3 +86,16 @@ def shuffled_by(action: Callable[[], DataFrame | None]) -> Shuffled:
         sum(float(rows) for _, _, rows in stages),
         sum(float(size) * 1024 ** "BKMG".index(unit) for size, unit, _ in stages),
     )
+
+
+def scanned_by(action: Callable[[], DataFrame], folder: str) -> Counter:
+    """How often each table in ``folder`` is scanned for what ``action`` writes and returns."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(final_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        plans.append(final_plan(action()))
+    return Counter(re.findall(rf"FileScan .*?{re.escape(folder)}/(\w+)", "".join(plans)))

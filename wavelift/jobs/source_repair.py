repair_sources: drop repeated scans from the trial waves

Symptom: Each trial wave scanned the order items and the crosswalk once more than it needed, and read a ledger that no state depends on.
Evidence: Two sieves had slightly other inputs than their joins, so Spark shared no shuffle between them. At sf0.01: 802,828 rows read, 218 scans, 326 stages.
Fix: Make both sieves from the rows that are joined, and keep the ledger and the excluded whitelist rows out of the comparison. Both trials still write every table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4616 -> 3722 s, shuffle 5.39 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 7.07 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 491 -> 491 MB; at 6 GB of input CPU 16443 -> 10937 s, shuffle 40.30 -> 39.28 GB, spill 1.73 -> 1.46 GB, read 42.27 -> 41.10 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 3828 -> 2478 s, shuffle 4.88 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 7.08 -> 6.88 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 491 -> 491 MB.

@@ -15,8 +15,9 @@ from wavelift.jobs.migration import Migration
 from wavelift.jobs.waves import wave_outcome
 from wavelift.operators.reshape import COPIES, repeat, stack, tally
 from wavelift.operators.sieve import fingerprint, sieve_of, sifted
+from wavelift.plans.selection import may_move
 from wavelift.plans.validation import COUNT_COLUMNS, EXPECTED_COUNTS
-from wavelift.schemas import INPUTS
+from wavelift.schemas import INPUTS, WAVE_TABLES
 from wavelift.session import COMPRESSION, in_parallel, materialize
 from wavelift.settings import DEFAULTS, Settings
 from wavelift.sources.inputs import STATE_TABLES, Sources
@@ -131,5 +132,9 @@ def _states(trial: Migration, start: dict[str, DataFrame], name: str) -> DataFra
     trial.validate()
     counts = [F.col(count) == EXPECTED_COUNTS[count] for count in COUNT_COLUMNS.values()]
     ready = all_of(counts) & F.expr("error_rows = 0 AND NOT count_mismatch")
-    chosen = wave_outcome(trial.store.read, trial.wave).where("selected")
+    # Neither excluded whitelist rows nor the ledger's flags bear on a state.
+    tables = {table: trial.store.read(table) for table in WAVE_TABLES}
+    tables["whitelist"] = tables["whitelist"].where(may_move())
+    tables["progress"] = tables["progress"].limit(0)
+    chosen = wave_outcome(tables.get, trial.wave).where("selected")
     return chosen.select("subscriber_id", F.when(ready, "ready").otherwise("defective").alias(name))

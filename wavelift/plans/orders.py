@@ -42,13 +42,16 @@ def blocking_items(items: DataFrame, orders: DataFrame) -> DataFrame:
 def open_order_links(sources: Sources) -> DataFrame:
     """``subscriber_id``, ``open_item``, ``open_header`` per product on an unfinished order.
 
-    Finished orders and their products, which are most, are sifted out before any shuffle.
+    Finished orders and their products, which are most, are sifted out before any shuffle. The
+    products' sieve is made from the very items that are joined, none of them without a product, so
+    it reuses their shuffles and needs no scan of its own.
     """
     items, headers = sources.items(codes.CAPTURE), sources.headers(codes.CAPTURE)
     unfinished = stack(items.where(is_open("item_status")), headers.where(is_open("order_status")))
     by_order = likely_in(unfinished, "order_id")
-    sift = likely_in(by_order(items), "prod_ident")
-    items = blocking_items(by_order(items), captured_orders(sources, by_order))
+    items = by_order(items.where("prod_ident IS NOT NULL"))
+    items = blocking_items(items, captured_orders(sources, by_order))
+    sift = likely_in(items, "prod_ident")
     existing = sift(sources.products(codes.CAPTURE)).selectExpr("prod_ident", "true AS captured")
     products = merge_flags("prod_ident", items.select("prod_ident", *OPEN_REASONS), existing)
     blocked = products.where("captured AND (open_item OR open_header)")

@@ -179,6 +179,8 @@ def whitelist_check(listed: DataFrame, crosswalk_table: DataFrame, wrong: DataFr
 
 def snapshot_ambiguities(listed: DataFrame, crosswalk_table: DataFrame) -> DataFrame:
     """The wave's subscribers for which :func:`whitelist_check` finds several customers."""
-    repeated = repeated_keys(customers_of(crosswalk_table), "subscriber_id")
+    # The join drops null keys anyway. Without them the sieve has the same input, and shares it.
+    known = customers_of(crosswalk_table).where("subscriber_id IS NOT NULL")
+    repeated = repeated_keys(known, "subscriber_id")
     concerned = likely_in(repeated, "subscriber_id")(listed)
     return as_ambiguities(semi_join(repeated, concerned, "subscriber_id"), "snapshot")
