@@ -4,7 +4,7 @@ import pytest
 
 from tests.estate import Estate
 from tests.support import bag, shuffled_by
-from wavelift import Settings, jobs
+from wavelift import Migration, Settings, jobs
 from wavelift.jobs.source_repair import REPAIRED_TABLES, unrepaired
 from wavelift.operators import sieve
 from wavelift.sources.inputs import Sources
@@ -46,3 +46,16 @@ def test_sound_rows_are_copied_whether_or_not_they_are_sifted_out(
     stored = bag(Sources(spark, sources).table("product_attrs"))
     assert bag(Sources(spark, repaired).table("product_attrs")) == bag(stored.keys())
     assert bag(unrepaired(spark, repaired, "product_attrs")) == stored
+
+
+def test_the_second_trial_waits_for_the_first(spark, tmp_path, monkeypatch):
+    begun = []
+
+    def stop(trial):
+        begun.append(trial)
+        raise InterruptedError
+
+    monkeypatch.setattr(Migration, "select", stop)
+    with pytest.raises(InterruptedError):
+        jobs.repair_sources(spark, Estate().write(tmp_path))
+    assert len(begun) == 1

repair_sources: run the two trial waves in turn

Symptom: The job outgrew 1500 MB in Spark's driver process at sf0.1.
Evidence: Both waves planned and broadcast at the same time. The peak was 1468 MB at sf0.01, and 1514 MB when the run at sf0.1 was stopped.
Fix: Start the second trial once the first has ended.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 4616 -> 3722 s, shuffle 5.39 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 7.07 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 491 -> 491 MB; at 6 GB of input CPU 16443 -> 10937 s, shuffle 40.30 -> 39.28 GB, spill 1.73 -> 1.46 GB, read 42.27 -> 41.10 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 3828 -> 2478 s, shuffle 4.88 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 7.08 -> 6.88 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 491 -> 491 MB.

@@ -75,7 +75,8 @@ def repair_sources(
         "state_after": Migration(spark, folder, dataclasses.replace(trial, inputs={})),
     }
     state = {table: migration.store.read(table) for table in STATE_TABLES}
-    before, after = in_parallel(spark, lambda name: _states(trials[name], state, name), trials)
+    # One after the other, so that the sieves of two waves aren't held in memory at once.
+    before, after = (_states(trial, state, name) for name, trial in trials.items())
     compared = before.join(after, "subscriber_id", "full").fillna(_EXCLUDED, list(trials))
     return compared.where("state_before <> state_after")
 
