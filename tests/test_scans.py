@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from tests.estate import Estate
+from tests.estate import ABSENT, Estate
 from tests.support import bag, frame, scanned_by
-from wavelift import jobs
+from wavelift import Migration, Options, Settings, jobs
 from wavelift.plans import validation
 from wavelift.plans.orders import open_order_links
+from wavelift.schemas import WAVE_TABLES
 from wavelift.sources.inputs import Sources
 
 
@@ -21,6 +22,17 @@ def large(spark):
     return session
 
 
+@pytest.fixture
+def odd_sources(tmp_path):
+    """A sound subscriber beside repeated rows, null keys, empty text and a missing address."""
+    estate = Estate().subscriber("a").subscriber("twice").subscriber("twice")
+    estate.subscriber("homeless", address=ABSENT).subscriber("unowned", customer=None)
+    estate.subscriber("").attribute(None, "subscriber_id", "a")
+    for subscriber in ("a", "twice", "twice", "homeless", "unowned", None):
+        estate.listed(subscriber)
+    return estate.write(tmp_path / "sources")
+
+
 def test_the_sieve_of_blocked_products_needs_no_scan_of_its_own(large, tmp_path):
     estate = Estate().subscriber("a", open_item="open").subscriber("closed")
     estate.subscriber("b", open_item=None, open_header="open")
@@ -54,3 +66,30 @@ def test_a_repair_compares_states_without_reading_the_ledgers(large, tmp_path):
     assert bag(changed) == bag([("a", "defective", "ready")])
     read = " ".join(changed.inputFiles())
     assert "/services/" in read and "/progress/" not in read
+
+
+def test_a_rerun_joins_the_sources_once_and_leaves_what_two_runs_do(large, odd_sources, tmp_path):
+    # With quarantine, the first validation changes the whitelist that the second one reads.
+    options = Options(quarantine=True)
+    apart = Migration(large, odd_sources, Settings(options=options))
+    for stage in (Migration.select, Migration.stage, Migration.validate):
+        stage(apart)
+        stage(apart.renamed("rerun"))
+    settings = Settings(store_dir=str(tmp_path / "store"), options=options)
+    scans = scanned_by(lambda: jobs.rerun_wave(large, odd_sources, settings), odd_sources)
+    store = Migration(large, odd_sources, settings).store
+    for table in (*WAVE_TABLES, "ambiguous_matches"):
+        assert bag(store.read(table)) == bag(apart.store.read(table))
+    assert len(store.files.names("crosswalk")) == 2
+    # For the products, for the crosswalk, and for each run's customers.
+    assert scans["product_roles"] == 4
+
+
+def test_a_rerun_resumes_after_its_first_staging(spark, tmp_path):
+    sources = Estate().subscriber("a").write(tmp_path / "sources")
+    settings = Settings(store_dir=str(tmp_path / "store"))
+    stopped = Migration(spark, sources, settings)
+    stopped.select()
+    stopped.stage()
+    sizes = bag(jobs.rerun_wave(spark, sources, settings))
+    assert ("services", 2, None) in sizes and ("crosswalk", 1, None) in sizes

rerun_wave: join the sources once for both runs

Symptom: The second staging and the second validation repeated the first ones' joins of products, attributes, roles and orders.
Evidence: Neither the sources nor the subscribers change in between. At ten times sf0.1: 54,729,627 rows read, 142 scans, 255 stages, 464 MB shuffled.
Fix: Give both stagings one plan, and the second validation the first one's crosswalk pairs. Each run still writes all its tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2067 -> 1613 s, shuffle 3.89 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.39 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 491 -> 491 MB; at 6 GB of input CPU 7690 -> 6027 s, shuffle 31.35 -> 23.76 GB, spill 0.12 -> 0.06 GB, read 23.11 -> 18.90 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2043 -> 1528 s, shuffle 3.49 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.25 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 491 -> 491 MB.

@@ -167,14 +167,18 @@ class Migration:
         """Stage those of the named tables that aren't yet."""
         self.stage([name for name in targets if not self.is_staged(name)])
 
-    def validate(self) -> None:
-        """Fetch customer names, and rebuild ``errors``, ``crosswalk`` and ``whitelist_check``."""
+    def validate(self, pairs: DataFrame | None = None) -> None:
+        """Fetch customer names, and rebuild ``errors``, ``crosswalk`` and ``whitelist_check``.
+
+        The crosswalk comes from the sources, unless the caller already has its ``pairs``.
+        """
         self.sources.refresh("customer_names")
         wave, options = self.wave, self.settings.options
         with self.store.transaction(self.step("validate")) as tables:
             local = tables.read("customer_names", wave)
             fetched = names.missing_names(self.sources, local, wave, options)
-            pairs = validation.crosswalk(self.sources, tables.read("whitelist"), options)
+            if pairs is None:
+                pairs = validation.crosswalk(self.sources, tables.read("whitelist"), options)
             _, crosswalk = tables.write(
                 append("customer_names", fetched), replace("crosswalk", pairs)
             )

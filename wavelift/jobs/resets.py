@@ -27,11 +27,20 @@ def rerun_wave(spark: SparkSession, source_dir: str, settings: Settings = DEFAUL
 
     A rerun has a ``run_id`` of its own, which tells it from a restart. Appended tables grow (the
     staged rows double, and validation marks them), while rebuilt tables are replaced.
+
+    Both runs write all their tables. They stage and validate the same subscribers from the same
+    sources, so the products to stage and the crosswalk's pairs are worked out once.
     """
     first = Migration(spark, source_dir, settings)
-    for stage in (Migration.select, Migration.stage, Migration.validate):
-        stage(first)
-        stage(first.renamed("rerun"))
+    rerun = first.renamed("rerun")
+    first.select()
+    rerun.select()
+    resumed = all(first.finished(f"stage {table}") for table in TARGETS)
+    plan = None if resumed else first.staging_plan()
+    first.stage(plan=plan)
+    rerun.stage(plan=plan)
+    first.validate()
+    rerun.validate(first.crosswalk())
 
     def size(table: str) -> DataFrame:
         flagged = F.count_if(F.expr(_FLAGGED[table])) if table in _FLAGGED else F.lit(None)
