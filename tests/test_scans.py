@@ -9,7 +9,7 @@ from tests.support import bag, frame, scanned_by
 from wavelift import Migration, Options, Settings, jobs
 from wavelift.plans import validation
 from wavelift.plans.orders import open_order_links
-from wavelift.schemas import WAVE_TABLES
+from wavelift.schemas import TARGETS, WAVE_TABLES
 from wavelift.sources.inputs import Sources
 
 
@@ -93,3 +93,32 @@ def test_a_rerun_resumes_after_its_first_staging(spark, tmp_path):
     stopped.stage()
     sizes = bag(jobs.rerun_wave(spark, sources, settings))
     assert ("services", 2, None) in sizes and ("crosswalk", 1, None) in sizes
+
+
+def test_validating_and_starting_over_scan_the_attributes_once(large, odd_sources, tmp_path):
+    settings = Settings(store_dir=str(tmp_path / "store"))
+    sources, checks = Sources(large, odd_sources, settings), []
+
+    def start_over():
+        checks.append(jobs.validate_wave(large, sources, settings))
+        jobs.reset_tables(large, odd_sources, settings, [*TARGETS, "whitelist", "crosswalk"])
+        again = Migration(large, sources, settings)
+        again.select()
+        again.stage()
+        again.validate()
+        checks.append(again.store.read("whitelist_check"))
+        return checks[-1]
+
+    scans = scanned_by(start_over, odd_sources)
+    # The new selection bars the subscriber whose DSL line is repeated.
+    for check, repeated in zip(checks, "XN", strict=True):
+        found = check.select("subscriber_id_check", "mig_status_flg_check", "customer_id_check")
+        assert bag(found).keys() == {
+            ("a", "Y", "Ca"),
+            ("twice", repeated, "Ctwice"),
+            ("homeless", "Y", "Chomeless"),
+            ("unowned", "Y", None),
+            (None, "Y", None),
+        }
+    # Each staging reads the roles twice, and both crosswalks together once.
+    assert (scans["product_attrs"], scans["product_roles"]) == (1, 5)

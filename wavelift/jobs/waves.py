@@ -73,8 +73,15 @@ def validate_wave(
     That is the wave's whitelist with each subscriber's customer, and with 'X' where the staged
     row counts are wrong. Missing fields go to ``errors``. Neither changes the whitelist. Every
     call checks anew, with the names that have arrived since.
+
+    Staging reads the attributes many times, so they are split first. Later jobs that are given the
+    same opened sources reuse those, and what the crosswalk needs of the installed base.
     """
     migration = Migration(spark, source_dir, settings)
+    if not all(map(migration.is_staged, TARGETS)):
+        migration.sources.split_attributes()
+    if isinstance(source_dir, Sources):
+        source_dir.keep(*validation.crosswalk_sides(settings.options))
     migration.ensure_staged()
     migration.validate()
     return migration.store.read("whitelist_check")
